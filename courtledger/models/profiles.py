@@ -1,0 +1,145 @@
+"""Models of what kind of player someone is: playing styles, positions and comparable seasons."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from courtledger.functions.numbers import measure
+from courtledger.models.fitting import feature_vector, fit_and_reload, report_evaluation
+from courtledger.operators.joins import lookup_join
+from courtledger.operators.neighbors import nearest_neighbors
+from courtledger.plans.box_scores import played
+from courtledger.plans.league import League
+from courtledger.session import run_together
+from courtledger.sources.commits import write_export
+from courtledger.sources.workspace import materialize, scratch_folder
+
+STYLE_MEASURES = ("pts", "fg3a", "oreb", "dreb", "ast", "stl", "blk")
+POSITIONS = ["G", "F", "C"]
+
+_PLAYERS_PER_PARTITION = 200_000
+_CLUSTERING_SEEDS = (1, 2, 3, 4)
+
+
+def career_sums(box_scores: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per player: the ``games`` played, their ``total_mins`` and the sum of each measure."""
+    sums = (F.sum(measure(name)).alias(name) for name in measures)
+    return played(box_scores).groupBy("player_id").agg(F.count("*").alias("games"), F.sum(measure("mins")).alias("total_mins"), *sums)
+
+
+def playing_styles(box_scores: DataFrame, model_folder: str, styles: int = 6, min_minutes: float = 200) -> DataFrame:
+    """k-means on standardised production per minute. The centres and the scaling go to ``model_folder``."""
+    careers = career_sums(box_scores, STYLE_MEASURES).where(F.col("total_mins") >= min_minutes)
+    rates = materialize(careers.withColumns({name: F.col(name) / F.col("total_mins") for name in STYLE_MEASURES}))
+    players, means, spreads = rates.agg(
+        F.count("*"), F.array(*map(F.avg, STYLE_MEASURES)), F.array(*map(_spread, STYLE_MEASURES))
+    ).first()
+    points = rates.withColumns(
+        {
+            name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
+            for name, mean, spread in zip(STYLE_MEASURES, means, spreads)
+        }
+    )
+    assigned = materialize(_cluster(points, players, styles))
+    centres = assigned.groupBy("archetype").agg(F.array(*map(F.avg, STYLE_MEASURES)).alias("centre"))
+    scaling = {
+        "measures": F.lit(list(STYLE_MEASURES)),
+        "means": F.lit(means).cast("array<double>"),
+        "spreads": F.lit(spreads).cast("array<double>"),
+    }
+    write_export(centres.withColumns(scaling), f"{model_folder}/centres", "parquet")
+
+    distance = F.sqrt(sum((F.col(name) - F.get("centre", at)) ** 2 for at, name in enumerate(STYLE_MEASURES)))
+    return assigned.join(F.broadcast(centres), "archetype").select("player_id", "total_mins", "archetype", distance.alias("distance"))
+
+
+def player_archetypes(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+    """Every regular player's playing style, out of six, and their distance from its centre."""
+    return playing_styles(League.landed(spark, folder).box_scores, model_folder or scratch_folder(spark, "model"))
+
+
+def predicted_positions(players: DataFrame, box_scores: DataFrame, model_folder: str, min_games: int = 10) -> DataFrame:
+    """Multinomial logistic regression of guard, forward or centre on production per minute and body size.
+
+    Players whose id ends in 0 or 5 are held out to measure its accuracy.
+    """
+    initial = F.substring("position", 1, 1)
+    feet, inches = (F.regexp_extract("height", r"^([0-9])-([0-9]{1,2})\z", part).try_cast("double") for part in (1, 2))
+    features = [F.zeroifnull(F.try_divide(name, "total_mins")) for name in STYLE_MEASURES]
+    # Sizes are taken from a typical value. An unknown one counts as typical and is flagged.
+    for size, typical in ((12 * feet + inches, 78), (F.nullifzero(measure("weight")), 215)):
+        features += [F.zeroifnull(size - typical), size.isNull().cast("double")]
+    regulars = career_sums(box_scores, STYLE_MEASURES).where(F.col("games") >= min_games)
+    examples = materialize(
+        regulars.join(players, "player_id").select(
+            "player_id",
+            F.when(initial.isin(POSITIONS), initial).alias("known_position"),
+            F.substring("player_id", -1, 1).isin("0", "5").alias("held_out"),
+            feature_vector(*features),
+        )
+    )
+    known, held_out = F.isnotnull("known_position"), F.col("held_out")
+    training = examples.where(known & ~held_out).select("known_position", "features", F.lit(1.0).alias("weight"))
+    # A nearly weightless example of each position keeps the fit defined when one never occurs.
+    anchors = players.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(POSITIONS)), feature_vector(*[F.lit(0.0)] * len(features)), F.lit(1e-3)
+    )
+    label = F.array_position(F.lit(POSITIONS), F.col("known_position")) - 1.0
+    estimator = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4)
+    model, path = fit_and_reload(estimator, training.union(anchors).withColumn("label", label), model_folder)
+
+    predicted = F.get(F.lit(POSITIONS), F.col("prediction").cast("int"))
+    scored = model.transform(examples).select("player_id", "known_position", held_out, predicted.alias("predicted_position"))
+    commonest = training.agg(F.mode("known_position", deterministic=True)).first()[0]
+    hits = ((F.col("known_position") == guess).cast("double") for guess in (F.col("predicted_position"), commonest))
+    report_evaluation(scored.where(known & held_out), "accuracy", *hits, path)
+    return scored
+
+
+def position_classifier(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+    """The likely position of every player with ten games, for filling the gaps in the player records."""
+    league = League.landed(spark, folder)
+    return predicted_positions(league.players, league.box_scores, model_folder or scratch_folder(spark, "model"))
+
+
+def comparable_seasons(season_stats: DataFrame, k: int = 5) -> DataFrame:
+    """Each regular-season line's ``k`` nearest lines of other players, in standard deviations of that season."""
+    regular = season_stats.where(F.col("season_type") == "regular")
+    lines = materialize(regular.select("season", "player_id", "team_id", *STYLE_MEASURES))
+    spreads = lines.groupBy("season").agg(F.array(*map(_spread, STYLE_MEASURES)).alias("spreads"))
+    point = F.array(*(F.zeroifnull(F.try_divide(name, F.get("spreads", at))) for at, name in enumerate(STYLE_MEASURES)))
+    points = lookup_join(lines, spreads, ["season"]).select("season", "player_id", "team_id", point)
+    found = nearest_neighbors(materialize(points.toDF("space", "owner", "item", "point")), len(STYLE_MEASURES), k)
+    return found.select("owner", "space", "item", "place", "neighbor_owner", "neighbor_item", "distance").toDF(
+        "player_id", "season", "team_id", "neighbor_no", "similar_player_id", "similar_team_id", "distance"
+    )
+
+
+def similar_player_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar lines of other players for every regular-season line, for scouting."""
+    return comparable_seasons(League.landed(spark, folder).season_stats)
+
+
+def _spread(name: str) -> Column:
+    """The population standard deviation, but exactly 0 for a constant, where it could be rounding noise."""
+    return F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0)
+
+
+def _cluster(points: DataFrame, count: int, clusters: int) -> DataFrame:
+    """Add ``archetype`` from the tightest of several seeded k-means runs."""
+    if not count:
+        return points.withColumn("archetype", F.lit(0))
+    # The seeding samples by partition and position, so both are fixed to make the clusters repeat.
+    laid_out = materialize(
+        points.select("*", feature_vector(*map(F.col, STYLE_MEASURES)))
+    ).repartition(1 + count // _PLAYERS_PER_PARTITION, "player_id").sortWithinPartitions("player_id")
+    runs = (KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="archetype") for seed in _CLUSTERING_SEEDS)
+    models = run_together(points.sparkSession, *(partial(run.fit, laid_out) for run in runs))
+    best = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))
+    return best.transform(laid_out).drop("features")

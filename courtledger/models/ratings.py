@@ -1,0 +1,157 @@
+"""Ratings of teams and players. Each is an iteration over distributed tables; no vector is ever collected."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from courtledger.functions.numbers import measure
+from courtledger.operators.checks import union_all
+from courtledger.operators.joins import join_known, lookup_join
+from courtledger.operators.linear import Progress, conjugate_gradient
+from courtledger.plans.games import by_side, decided, scored, with_own_side
+from courtledger.plans.league import League
+from courtledger.schemas import PHASE
+from courtledger.sources.workspace import materialize, scratch_folder
+
+AVERAGE_STRENGTH = 100.0
+# Every team counts as having also tied this many games against an average opponent.
+PRIOR_GAMES = 5
+
+ELO_START, ELO_SCALE, ELO_STEP = 1500.0, 400.0, 60.0
+_ELO_SCHEMA = "team_id string, month_start date, games bigint, rating double"
+
+GAME_MINUTES = 48
+IMPACT_PENALTY = 20.0
+
+
+def strength_ratings(games: DataFrame, tolerance: float = 2e-5) -> DataFrame:
+    """Ratings such that each is the mean, over the team's games, of its margin plus the opponent's rating.
+
+    Each phase is rated alone, but all are solved together as one block-diagonal system. Every rating is
+    within the relative ``tolerance`` of the exact solution.
+    """
+    key = [*PHASE, "team_id"]
+    pairings = materialize(
+        by_side(scored(games).dropna(subset="season"))
+        .groupBy(*key, "opponent_id")
+        .agg(F.count("*").alias("games"), F.sum("margin").alias("margin"))
+    )
+    system = pairings.groupBy(*key).agg(
+        F.sum("games").alias("games"),
+        (F.sum("games") + float(PRIOR_GAMES)).alias("diagonal"),
+        F.sum("margin").cast("double").alias("target"),
+    )
+    matrix = materialize(
+        pairings.select(*key, "opponent_id", (-F.col("games")).alias("entry")).unionByName(
+            system.select(*key, F.col("team_id").alias("opponent_id"), F.col("diagonal").alias("entry"))
+        )
+    )
+
+    def multiply(vector: DataFrame) -> DataFrame:
+        terms = lookup_join(matrix, vector.withColumnRenamed("team_id", "opponent_id"), [*PHASE, "opponent_id"])
+        return terms.selectExpr(*key, "entry * value AS product")
+
+    def converged(progress: Progress) -> bool:
+        # Each diagonal entry exceeds the rest of its row by PRIOR_GAMES, which bounds the error.
+        return progress.largest_residual / PRIOR_GAMES <= max(tolerance * progress.smallest_solution, 1e-10)
+
+    # With every rating at the average, what remains to be explained is just the margins.
+    solved = conjugate_gradient(system, key, multiply, converged, offset=AVERAGE_STRENGTH)
+    return solved.join(system, key).select(*key, "games", F.col("solution").alias("rating"))
+
+
+def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoring margins adjusted for the strength of the opponents, per team and phase; 100 is average."""
+    return strength_ratings(League.landed(spark, folder).games)
+
+
+def elo_ratings(games: DataFrame) -> DataFrame:
+    """Each team's Elo rating after every month in which it played.
+
+    All games of a month use the ratings from its start, and a rating moves by the *mean* surprise. Months
+    must follow each other, but each is one distributed step whose result is written before the next.
+    """
+    spark, folder = games.sparkSession, scratch_folder(games.sparkSession, "elo")
+    pairings = materialize(
+        by_side(decided(games))
+        .groupBy(F.trunc("game_date_est", "month").alias("month_start"), "team_id", "opponent_id")
+        .agg(F.count("*").alias("games"), F.count_if(F.col("margin") > 0).alias("wins"))
+        .sortWithinPartitions("month_start")
+    )
+    months = sorted(row.month_start for row in pairings.select("month_start").distinct().collect())
+
+    own, other = (F.coalesce(name, F.lit(ELO_START)) for name in ("rating", "opponent_rating"))
+    surprise = (F.col("wins") - F.col("games") / (1 + F.pow(10.0, (other - own) / ELO_SCALE))).alias("surprise")
+    played = F.sum("games").alias("games")
+    moved = (F.max(own) + F.zeroifnull(ELO_STEP * F.sum("surprise") / F.sum("games"))).alias("rating")
+
+    read, paths = spark.read.schema(_ELO_SCHEMA).parquet, []
+    ratings = read(folder).limit(0)
+    for month in months:
+        before = ratings.select("team_id", "rating")
+        rated = lookup_join(pairings.where(F.col("month_start") == month), before, ["team_id"])
+        rated = lookup_join(rated, before.toDF("opponent_id", "opponent_rating"), ["opponent_id"])
+        after = union_all([rated.select("team_id", "rating", "games", surprise), before])
+        paths.append(f"{folder}/{month}")
+        after.groupBy("team_id").agg(F.lit(month).alias("month_start"), played, moved).write.parquet(paths[-1])
+        ratings = read(paths[-1])
+    return read(*paths).dropna(subset="games") if paths else ratings
+
+
+def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's strength through time, as Elo ratings updated month by month."""
+    return elo_ratings(League.landed(spark, folder).games)
+
+
+def player_impacts(game_log: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+    """Ridge regression of each game's home margin on the minutes of its players, plus a home edge.
+
+    The normal equations are solved without forming them, since their entries would be all pairs of players
+    in a game: each iteration multiplies by the design matrix and then by its transpose. The home edge is
+    one more unknown, under a null id and without a penalty.
+    """
+    sign = F.when(F.col("at_home"), 1).otherwise(-1)
+    appearances = materialize(
+        with_own_side(scored(game_log))
+        .where(measure("mins") > 0)
+        .select(
+            "game_id",
+            "player_id",
+            (sign * measure("mins") / GAME_MINUTES).alias("weight"),
+            (sign * F.col("margin")).alias("home_margin"),
+        )
+    )
+    complete_games = materialize(
+        appearances.groupBy("game_id", "home_margin")
+        .agg(((F.min("weight") < 0) & (F.max("weight") > 0)).alias("both_sides"))
+        .where("both_sides")
+        .select("game_id", "home_margin", F.lit(1.0).alias("weight"))
+    )
+    design = materialize(union_all([join_known(appearances, complete_games.select("game_id"), "game_id"), complete_games]))
+
+    penalty = F.when(F.isnotnull("player_id"), IMPACT_PENALTY).otherwise(0.0)
+    system = design.groupBy("player_id").agg(
+        F.count("*").alias("games"),
+        (F.sum(F.col("weight") ** 2) + penalty).alias("diagonal"),
+        F.sum(F.col("weight") * F.col("home_margin")).alias("target"),
+    )
+
+    def multiply(vector: DataFrame) -> DataFrame:
+        margins = lookup_join(design, vector, ["player_id"]).groupBy("game_id").agg(F.expr("sum(weight * value) AS margin"))
+        fitted = lookup_join(design, margins, ["game_id"]).selectExpr("player_id", "weight * margin AS product")
+        return fitted.unionByName(vector.select("player_id", (penalty * F.col("value")).alias("product")))
+
+    def converged(progress: Progress) -> bool:
+        return progress.scaled_residual <= tolerance**2 * progress.first_scaled_residual
+
+    solved = conjugate_gradient(system, ["player_id"], multiply, converged)
+    home_edge = solved.where(F.isnull("player_id")).agg(F.max("solution")).first()[0]
+    return solved.join(system, "player_id").select(
+        "player_id", "games", F.col("solution").alias("impact"), F.lit(home_edge).cast("double").alias("home_edge")
+    )
+
+
+def adjusted_plus_minus(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's effect on the margin per 48 minutes, allowing for teammates, opponents and the venue."""
+    return player_impacts(League.landed(spark, folder).game_log)
