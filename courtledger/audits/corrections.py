@@ -109,7 +109,7 @@ def _rate_versions(versions: DataFrame, staged_games: DataFrame) -> DataFrame:
     side = ["game_id", "team_id"]
     contested = F.isnotnull("dup")
     undisputed_points = versions.groupBy(*side).agg(
-        F.sum(F.when(~contested, measure("pts"))).alias("undisputed_pts"),
+        F.sum(F.when(~contested, measure("pts")).otherwise(0)).alias("undisputed_pts"),
         (F.min(F.when(contested, F.col("player_id"))) == F.max(F.when(contested, F.col("player_id")))).alias("alone"),
     )
     in_context = lookup_join(lookup_join(versions.where(contested), undisputed_points, side), _sides(staged_games), side)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions.text import MISSING, is_filled
+from courtledger.operators.aggregates import value_counts
 from courtledger.operators.checks import any_null, dangling_keys, key_violations, union_all
 from courtledger.operators.layout import spread
 from courtledger.operators.ranking import top_key_counts
@@ -75,13 +76,6 @@ def field_violations(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(offending_values(read_landed(spark, folder, table), table) for table in (BOX_SCORE_FILE, GAME_FILE))
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct ``text`` of each column, named by ``column_name``, with its ``occurrences``."""
-    cells = rows.select(F.posexplode(F.array(*columns)).alias("position", "text"))
-    counted = cells.groupBy("position", "text").agg(F.count("*").alias("occurrences"))
-    return counted.select(F.get(F.lit(list(columns)), "position").alias("column_name"), "text", "occurrences")
-
-
 def profile_columns(raw: DataFrame, table: Table) -> DataFrame:
     """One row of statistics per text column. Values are counted first, so each distinct one is tested once."""
     text, occurrences = F.col("text"), F.col("occurrences")

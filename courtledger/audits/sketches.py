@@ -83,12 +83,13 @@ def heavy_ids(box_scores: DataFrame, share: float = 0.005) -> DataFrame:
     To allow for the sketches' error, ids down to nine tenths of that share may be listed too.
     """
     threshold = 0.9 * share
-    leaders = (F.expr(f"approx_top_k({name}, {int(1 / threshold) + 1}, {_TRACKED_IDS})").alias(name) for name in IDS)
+    most_possible = int(1 / threshold) + 1
+    leaders = (F.expr(f"approx_top_k({name}, {most_possible}, {_TRACKED_IDS})").alias(name) for name in IDS)
     return (
         box_scores.agg(F.count("*").alias("total_rows"), *leaders)
         .unpivot("total_rows", list(IDS), "column_name", "leaders")
         .select("column_name", F.inline("leaders").alias("key_value", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= threshold * F.col("total_rows"))
+        .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= threshold * F.col("total_rows")))
     )
 
 

@@ -12,16 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MARK = ":"
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The look-behinds stop a failed match from being retried inside itself, which would take quadratic time.
+_STRING = r'"(?<!\\")((?:[^"\\]++|\\.)*+)"'
 # A number in the place of an object key stays unmarked, and so stays a syntax error.
-_NUMBER = r"(-?+(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![ \t\r\n]*+:)"
+_NUMBER = r"(?<![0-9])(-?+(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![ \t\r\n]*+:)"
 _ZERO = r"^-?0(?:[.]0+)?(?:[eE][+-]?[0-9]+)?:\z"
 _END = "end"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_response(payload: Column) -> Column:
-    """An array holding the whole document as one cell; null unless ``payload`` is one complete JSON text."""
+    """An array whose first cell is the whole document. Ask :func:`is_complete` before trusting it."""
     marked = F.regexp_replace(payload, f"(?s){_STRING}|{_NUMBER}", f'"$2{_MARK}$1"')
     # No payload can yield an unmarked string, so reaching this one proves that all of it was read.
     return F.from_json(F.concat(F.lit("["), marked, F.lit(f',"{_END}"]')), "array<string>", _STRICT)

@@ -24,7 +24,7 @@ STYLE_MEASURES = ("pts", "fg3a", "oreb", "dreb", "ast", "stl", "blk")
 POSITIONS = ["G", "F", "C"]
 
 _PLAYERS_PER_PARTITION = 200_000
-_CLUSTERING_SEEDS = (1, 2, 3, 4)
+_SEEDS = (1, 2, 3, 4)
 
 
 def career_sums(box_scores: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -133,13 +133,14 @@ def _spread(name: str) -> Column:
 
 def _cluster(points: DataFrame, count: int, clusters: int) -> DataFrame:
     """Add ``archetype`` from the tightest of several seeded k-means runs."""
-    if not count:
+    # MLlib fails when asked for more clusters than there are different points.
+    clusters = points.select(*STYLE_MEASURES).distinct().limit(clusters).count()
+    if clusters < 2:
         return points.withColumn("archetype", F.lit(0))
     # The seeding samples by partition and position, so both are fixed to make the clusters repeat.
-    laid_out = materialize(
-        points.select("*", feature_vector(*map(F.col, STYLE_MEASURES)))
-    ).repartition(1 + count // _PLAYERS_PER_PARTITION, "player_id").sortWithinPartitions("player_id")
-    runs = (KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="archetype") for seed in _CLUSTERING_SEEDS)
+    partitioned = points.repartition(1 + count // _PLAYERS_PER_PARTITION, "player_id").sortWithinPartitions("player_id")
+    laid_out = checkpoint(partitioned.select("*", feature_vector(*map(F.col, STYLE_MEASURES))))
+    runs = (KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="archetype") for seed in _SEEDS)
     models = run_together(points.sparkSession, *(partial(run.fit, laid_out) for run in runs))
     best = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))
     return best.transform(laid_out).drop("features")

@@ -39,6 +39,11 @@ _PACKED = (*_VERBATIM, *SHOTS)
 _NULLABLE = ("start_position", "plus_minus", *SHOTS)
 
 
+def published_ratio(ratio: Column) -> Column:
+    """A raw or staged percentage as it is published: null if missing, else its leading number to 3 decimals."""
+    return F.when(~ratio.isin("", MISSING), reformat_fixed(scrub_apostrophes(ratio), 3))
+
+
 def pack_versions(raw: DataFrame, *carried: str) -> DataFrame:
     """Stage raw (or already staged) box scores as key, ``version`` and the ``carried`` columns. Repeats stay."""
     key = (staged_column(name).alias(name) for name in BOX_SCORE_KEY)
@@ -117,11 +122,8 @@ def _version() -> Column:
     verbatim = F.col("verbatim")
     whole_marker = f"(?<![^{SEPARATOR}]){MISSING}(?![^{SEPARATOR}])"
     values = F.when(verbatim.contains(MISSING), F.regexp_replace(verbatim, whole_marker, "")).otherwise(verbatim)
-    return F.concat_ws(SEPARATOR, values, F.transform(F.array(*SHOTS), _three_decimals))
-
-
-def _three_decimals(ratio: Column) -> Column:
-    return F.when(~ratio.isin("", MISSING), reformat_fixed(scrub_apostrophes(ratio), 3)).otherwise("")
+    ratios = F.array_join(F.transform(F.array(*SHOTS), published_ratio), SEPARATOR, "")
+    return F.concat_ws(SEPARATOR, values, ratios)
 
 
 def _restore_missing(cell: Column, nullable: Column) -> Column:

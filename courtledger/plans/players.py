@@ -17,7 +17,7 @@ from courtledger.operators.versions import latest_per_key
 from courtledger.schemas import DEFAULT_WIDTH, PLAYER_BASICS, PLAYER_PAYLOADS
 from courtledger.sources.workspace import materialize
 
-# The cells that a usable profile must have. The first 13 are the first 13 player columns.
+# The cells that a usable profile must have.
 PROFILE_FIELDS = (
     "PERSON_ID FIRST_NAME LAST_NAME JERSEY BIRTHDATE SCHOOL COUNTRY HEIGHT WEIGHT "
     "DRAFT_YEAR DRAFT_ROUND DRAFT_NUMBER POSITION FROM_YEAR TO_YEAR"
@@ -84,15 +84,21 @@ def latest_players(records: DataFrame) -> DataFrame:
     return latest_per_key(records, PLAYER_BASICS.key, RESPONSE_ORDER).select(*PLAYER_BASICS.columns)
 
 
-def _cell(name: str) -> Column:
+def profile_cell(name: str) -> Column:
+    """One cell of a judged response's ``profile``."""
     return F.get("profile", PROFILE_FIELDS.index(name))
 
 
+def profile_year(name: str) -> Column:
+    """A year in a usable response's ``profile``; null if it is blank."""
+    return _filled_text(name).try_cast("int")
+
+
 @cache
 def _verdict() -> Column:
     widths = F.lit([PLAYER_BASICS.widths.get(name.lower(), DEFAULT_WIDTH) for name in PROFILE_FIELDS])
     overruns = F.zip_with("profile", widths, lambda cell, width: cells.text_length(cell) > width)
-    bad_year = _is_bad_year(_cell("FROM_YEAR")) | _is_bad_year(_cell("TO_YEAR"))
+    bad_year = _is_bad_year(profile_cell("FROM_YEAR")) | _is_bad_year(profile_cell("TO_YEAR"))
     return (
         F.when(~F.col("complete"), "not_json")
         .when(F.isnull("names"), "no_row")
@@ -108,13 +114,17 @@ def _is_bad_year(cell: Column) -> Column:
 
 
 def _filled_text(name: str) -> Column:
-    cell = _cell(name)
+    cell = profile_cell(name)
     return F.when(~cells.is_blank(cell), scrub_apostrophes(cells.cell_text(cell)))
 
 
 @cache
 def _player_columns(as_of_year: int | None) -> tuple[Column, ...]:
-    *texts, first_year, last_year = map(_filled_text, PROFILE_FIELDS)
-    first_year, last_year = first_year.try_cast("int"), last_year.try_cast("int")
-    texts += [F.nullifzero(year_span(first_year, last_year)).cast("string"), activity_status(last_year, as_of_year)]
-    return tuple(F.coalesce(text, F.lit(MISSING)).alias(name) for text, name in zip(texts, PLAYER_BASICS.columns))
+    first_year, last_year = profile_year("FROM_YEAR"), profile_year("TO_YEAR")
+    derived = {
+        "player_id": _filled_text("PERSON_ID"),
+        "experience": F.nullifzero(year_span(first_year, last_year)).cast("string"),
+        "status": activity_status(last_year, as_of_year),
+    }
+    texts = {name: derived[name] if name in derived else _filled_text(name.upper()) for name in PLAYER_BASICS.columns}
+    return tuple(F.coalesce(text, F.lit(MISSING)).alias(name) for name, text in texts.items())

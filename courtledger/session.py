@@ -18,6 +18,8 @@ SETTINGS = {
     # Joins carry no hints: adaptive execution measures each side, then broadcasts it or splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs write one checkpoint per step and only need the last.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -104,12 +104,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now; later changes do not show in the result."""
-        commits = self._current_commits()
-        oldest = self._scan(commits[:1])
-        if len(commits) > 1:
-            changes = self._scan(commits[1:])
-            oldest = delete_keys(oldest, changes, self.key).unionByName(self._newest(changes))
-        return oldest.where(_LIVE).select(*self.table.columns)
+        return self._resolved().where(_LIVE).select(*self.table.columns)
 
     def lookup(self, scope: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``scope`` in all its columns, which are part of the key."""
@@ -144,7 +139,7 @@ class KeyedTable:
     def _change(self, marked: DataFrame) -> None:
         self._write(marked, "change")
         if len(self._current_commits()) > self.max_changes:
-            self.overwrite(self.read())
+            self._write(self._resolved(), "snapshot")
 
     def _write(self, marked: DataFrame, kind: str) -> None:
         number = self.log.next_number()
@@ -163,6 +158,15 @@ class KeyedTable:
         rows = self.log.spark.read.schema(layout.ddl).parquet(*(commit.path for commit in commits))
         return rows if commits else rows.limit(0)
 
+    def _resolved(self) -> DataFrame:
+        """The newest entry of each key, deleted or not. The snapshot needs no shuffle while changes are few."""
+        commits = self._current_commits()
+        snapshot = self._scan(commits[:1])
+        if len(commits) <= 1:
+            return snapshot
+        changes = self._scan(commits[1:])
+        return delete_keys(snapshot, changes, self.key).unionByName(self._newest(changes))
+
     def _history(self, scope: DataFrame) -> DataFrame:
         return keep_keys(self._scan(self._current_commits()), scope, scope.columns)
 

@@ -82,16 +82,13 @@ class GameMatching(StreamJob):
 
     def prepare(self, headers: DataFrame, box_scores: DataFrame) -> DataFrame:
         both = union_all(
-            stream.select("game_id", "landed_at", F.lit(stream is headers).alias("is_header"))
-            for stream in (headers, box_scores)
+            stream.select("game_id", "landed_at", F.lit(is_header), F.lit(int(not is_header))).toDF(*ARRIVALS.columns)
+            for stream, is_header in ((headers, True), (box_scores, False))
         )
         return both.where(is_filled(F.col("game_id")))
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
-        counted = batch.groupBy("game_id", "landed_at").agg(
-            F.bool_or("is_header").alias("has_header"), F.count_if(~F.col("is_header")).alias("box_rows")
-        )
-        self.arrivals.append(counted, number)
+        self.arrivals.append(_per_instant(batch), number)
         self.matches.put(match_headers(keep_keys(self.arrivals.read(), self.arrivals.read(number), ["game_id"])))
 
     def result(self) -> DataFrame:
@@ -107,7 +104,7 @@ def match_headers(arrivals: DataFrame) -> DataFrame:
     """
     reach = MATCH_HOURS * 3_600_000_000
     instant = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "landed_at")
-    points = arrivals.withColumn("instant", instant).selectExpr(
+    points = _per_instant(arrivals).withColumn("instant", instant).selectExpr(
         "game_id",
         f"""stack(3,
             has_header, instant - {reach}, 'opens', landed_at, 0L, NULL,
@@ -168,3 +165,8 @@ class FeedHealth(StreamJob):
 
     def result(self) -> DataFrame:
         return self.health.read()
+
+
+def _per_instant(arrivals: DataFrame) -> DataFrame:
+    totals = F.bool_or("has_header").alias("has_header"), F.sum("box_rows").alias("box_rows")
+    return arrivals.groupBy("game_id", "landed_at").agg(*totals)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame
 
 from courtledger.sql_checks import sql_files, uses
 
@@ -37,7 +40,7 @@ class Statements:
     def query(self, sql: str, *used: str) -> pa.Table:
         for name in used:
             self._create(name)
-        return self.connection.execute(sql).to_arrow_table()
+        return self.connection.sql(sql).to_arrow_table()
 
     def _create(self, name: str) -> None:
         if name not in self.done:
@@ -61,6 +64,29 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
                 assert _same(got, wanted), f"{actual.slice(at, 1).to_pylist()} != {expected.slice(at, 1).to_pylist()}"
 
 
+class BackgroundResults:
+    """Computes several small Spark results side by side, which mostly wait for planning, and hands them out."""
+
+    def __init__(self, jobs: Mapping[object, Callable[[], DataFrame]]):
+        self.pool = ThreadPoolExecutor(max_workers=5)
+        self.results = {name: self.pool.submit(lambda job=job: job().toArrow()) for name, job in jobs.items()}
+
+    def __getitem__(self, name: object) -> pa.Table:
+        return self.results[name].result()
+
+    def __enter__(self) -> BackgroundResults:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.pool.shutdown(cancel_futures=True)
+
+
+def selected_cases(request: pytest.FixtureRequest, parameter: str) -> list:
+    """The values of ``parameter`` among the tests of the requesting module that are going to run."""
+    tests = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]
+    return [test.callspec.params[parameter] for test in tests if parameter in test.callspec.params]
+
+
 def _plain(data_type: pa.DataType) -> object:
     if pa.types.is_list(data_type):
         return [_plain(data_type.value_type)]
