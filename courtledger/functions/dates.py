@@ -10,7 +10,7 @@ _LEADING_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?=[ T]|\z)"
 
 def text_to_date(text: Column) -> Column:
     """A real ``yyyy-MM-dd`` date, optionally followed by a space or ``T`` and anything. Otherwise null."""
-    return F.regexp_substr(text, F.lit(_LEADING_DATE)).try_cast("date")
+    return F.regexp_extract(text, _LEADING_DATE, 0).try_cast("date")
 
 
 def month_number(date: Column) -> Column:

@@ -41,9 +41,14 @@ def integer_prefix(text: Column) -> Column:
     return F.when(text.isNotNull(), digits.try_cast("bigint"))
 
 
+def is_int_sized(text: Column) -> Column:
+    """Whether ``text`` is a plain decimal of up to nine whole digits."""
+    return text.rlike(_INT_SIZED_DECIMAL)
+
+
 def text_to_int(text: Column) -> Column:
     """A plain decimal of up to nine whole digits, rounded half away from zero. Anything else is null."""
-    return F.when(text.rlike(_INT_SIZED_DECIMAL), text.try_cast("decimal(10,0)").try_cast("int"))
+    return F.when(is_int_sized(text), text.try_cast("decimal(10,0)").try_cast("int"))
 
 
 def clock_minutes(text: Column) -> Column:

@@ -18,7 +18,7 @@ from courtledger.plans.box_scores import played
 from courtledger.plans.league import League
 from courtledger.session import run_together
 from courtledger.sources.commits import write_export
-from courtledger.sources.workspace import materialize, scratch_folder
+from courtledger.sources.workspace import checkpoint, materialize, scratch_folder
 
 STYLE_MEASURES = ("pts", "fg3a", "oreb", "dreb", "ast", "stl", "blk")
 POSITIONS = ["G", "F", "C"]

@@ -68,14 +68,6 @@ def bound_violations(rows: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataF
     return rows.where(exceeds_bounds(pairs))
 
 
-def count_violations(checks: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check: ``check_name`` and the number of ``violations``, 0 included."""
-    return union_all(
-        found.agg(F.lit(name).alias("check_name"), F.count("*").alias("violations"))
-        for name, found in checks.items()
-    )
-
-
 def constraint_checks(table: Table, rows: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The violations of a table's key and foreign keys. ``rows`` holds it and its parents by name."""
     own = rows[table.name]

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.sources.filesystem import file_size
+
+SMALL_INPUT_BYTES = 32 * 1024**2
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that are costly to process, if they lie in fewer files than cores.
@@ -12,10 +19,18 @@ def spread(rows: DataFrame) -> DataFrame:
     A Parquet row group cannot be split, so a few files may keep only a few cores busy. Tables of many
     files are returned unchanged and are not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
-        return rows
-    return rows.repartition(cores)
+    return rows.repartition(_cores(rows)) if _few_files(rows) else rows
+
+
+def spread_small(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Bring forward the shuffle on ``key`` for an input so small that Spark would scan it on one or two cores.
+
+    Larger inputs are returned unchanged, so their hot keys are still reduced before they are shuffled.
+    """
+    files = _few_files(rows)
+    if files and sum(file_size(rows.sparkSession, path) for path in files) <= SMALL_INPUT_BYTES:
+        return rows.repartition(_cores(rows), *key)
+    return rows
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -26,3 +41,13 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline_outer(F.array(values)))
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _few_files(rows: DataFrame) -> list[str]:
+    """The files behind ``rows`` if there are fewer than cores, else none."""
+    files = [] if rows.isStreaming else rows.inputFiles()
+    return [unquote(uri) for uri in files] if len(files) < _cores(rows) else []

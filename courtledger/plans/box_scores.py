@@ -9,7 +9,7 @@ The rules, in the order in which they apply to staged rows:
 5. A player and game that still has several versions is withheld; none is picked.
 6. Rows of unknown games or teams are withheld.
 
-This is by far the largest table, so between the scan and its one shuffle a version travels *packed*: as
+This is by far the largest table, so a version travels through shuffles and joins *packed*: as
 its key and a single text. That is a third of the size of 22 short columns, and quicker to compare.
 """
 
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.numbers import reformat_fixed
 from courtledger.functions.text import MISSING, SEPARATOR, pack, scrub_apostrophes, staged_column, unpack
-from courtledger.operators.cleaning import REASON, join_rules, nullify_sentinel, usable_rules
-from courtledger.operators.joins import flag_known
+from courtledger.operators.cleaning import REASON, join_rules, usable_rules
+from courtledger.operators.joins import flag_known, join_known
+from courtledger.operators.layout import spread_small, with_columns_once
 from courtledger.operators.versions import CONTESTED, settle_versions
 from courtledger.plans.staging import staging_reason
 from courtledger.schemas import BOX_SCORE_FILE, BOX_SCORE_KEY, MEASURES, PLAYER_GAME_STATS, SHOTS
@@ -48,8 +49,9 @@ def pack_versions(raw: DataFrame, *carried: str) -> DataFrame:
     """Stage raw (or already staged) box scores as key, ``version`` and the ``carried`` columns. Repeats stay."""
     key = (staged_column(name).alias(name) for name in BOX_SCORE_KEY)
     fitting = raw.where(staging_reason(raw, BOX_SCORE_FILE).isNull())
+    keyed = spread_small(fitting.select(*key, *_PACKED, *carried), BOX_SCORE_KEY)
     # Two projections: as one, the generated method is too long for the JVM to compile and runs far slower.
-    narrow = fitting.select(*key, _verbatim_values().alias("verbatim"), *SHOTS, *carried)
+    narrow = keyed.select(*BOX_SCORE_KEY, _verbatim_values().alias("verbatim"), *SHOTS, *carried)
     return narrow.select(*BOX_SCORE_KEY, _version().alias(VERSION), *carried)
 
 
@@ -61,11 +63,16 @@ def published_form() -> Column:
     return F.when(absent, F.substring_index(version, SEPARATOR, leading)).otherwise(version)
 
 
+def with_team_id(packed: DataFrame) -> DataFrame:
+    """Add ``team_id``, the first packed value, without unpacking the others."""
+    return packed.withColumn("team_id", _restore_missing(F.substring_index(VERSION, SEPARATOR, 1), F.lit(False)))
+
+
 def unpack_versions(packed: DataFrame) -> DataFrame:
     """The 24 box-score columns of packed versions, followed by any other columns."""
-    others = [name for name in packed.columns if name not in (*BOX_SCORE_KEY, VERSION)]
-    columns = (_unpacked(name).alias(name) if name in _PACKED else name for name in COLUMNS)
-    return packed.withColumn("cells", unpack(published_form())).select(*columns, *others)
+    others = [name for name in packed.columns if name not in (*COLUMNS, VERSION)]
+    columns = (_unpacked(name) if name in _PACKED else name for name in COLUMNS)
+    return with_columns_once(packed, cells=unpack(published_form())).select(*columns, *others)
 
 
 def distinct_versions(packed: DataFrame) -> DataFrame:
@@ -80,21 +87,27 @@ def flagged_versions(packed: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def settled_box_scores(packed: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The players and games left with exactly one version after the corrections; ids are not yet checked.
+    """The packed rows left as their key's only version after the corrections. Ids are not yet checked.
 
     A correction treats all copies of a version alike, so it can be applied before they merge. That lets a
     single shuffle do both the merging and the search for conflicts.
     """
     settled = settle_versions(_join_corrections(packed, corrections, "left_anti"), BOX_SCORE_KEY)
-    return unpack_versions(settled.where(~F.col(CONTESTED)).drop(CONTESTED))
+    return settled.where(~F.col(CONTESTED)).drop(CONTESTED)
+
+
+def clean_box_scores(settled: DataFrame, players: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
+    """The settled rows of known players, teams and games, unpacked, with the columns of ``games``."""
+    rows = join_known(settled, players.select("player_id"), "player_id")
+    rows = join_known(with_team_id(rows), teams.select("team_id"), "team_id")
+    return unpack_versions(join_known(rows, games, "game_id"))
 
 
 def judge_box_scores(versions: DataFrame, players: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
     """Every flagged version, unpacked, with the ``reason`` of the first rule that removes it, if any."""
     # Counting with a condition, not after a filter, lets both uses of the versions share one shuffle.
     standing = versions.groupBy(*BOX_SCORE_KEY).agg(F.count_if(~F.col(CORRECTED)).alias("standing"))
-    flagged = flag_known(versions, standing.where(F.col("standing") > 1), BOX_SCORE_KEY, CONTESTED)
-    flagged = flagged.withColumn("team_id", _restore_missing(F.substring_index(VERSION, SEPARATOR, 1), F.lit(False)))
+    flagged = flag_known(with_team_id(versions), standing.where(F.col("standing") > 1), BOX_SCORE_KEY, CONTESTED)
     for parent, column in ((players, "player_id"), (games, "game_id"), (teams, "team_id")):
         flagged = flag_known(flagged, parent, [column], f"{column}_known")
     reason = (
@@ -132,7 +145,7 @@ def _restore_missing(cell: Column, nullable: Column) -> Column:
 
 @cache
 def _unpacked(name: str) -> Column:
-    return _restore_missing(F.get("cells", _PACKED.index(name)), F.lit(name in _NULLABLE))
+    return _restore_missing(F.get("cells", _PACKED.index(name)), F.lit(name in _NULLABLE)).alias(name)
 
 
 def _join_corrections(packed: DataFrame, corrections: DataFrame, how: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.dates import text_to_date
-from courtledger.functions.numbers import text_to_int
-from courtledger.functions.text import MISSING, staged_column
+from courtledger.functions.numbers import is_int_sized, text_to_int
+from courtledger.functions.text import MISSING, scrub_apostrophes, staged_column
 from courtledger.operators.cleaning import REASON, accepted, rejected
 from courtledger.operators.joins import equi_join, flag_known, interval_join
 from courtledger.operators.versions import CONTESTED, settle_versions
@@ -103,6 +103,6 @@ def with_own_side(game_log: DataFrame) -> DataFrame:
 @cache
 def typing_reason() -> Column:
     """``'bad_date'``, ``'bad_score'`` or null, for a raw or a staged header."""
-    bad_home, bad_away = ((score != MISSING) & text_to_int(score).isNull() for score in map(staged_column, SCORES))
-    bad_date = text_to_date(staged_column("game_date_est")).isNull()
+    bad_home, bad_away = (~score.isin("", MISSING) & ~is_int_sized(score) for score in map(F.col, SCORES))
+    bad_date = text_to_date(scrub_apostrophes(F.col("game_date_est"))).isNull()
     return F.when(bad_date, "bad_date").when(bad_home | bad_away, "bad_score")

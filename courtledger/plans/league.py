@@ -124,8 +124,7 @@ class League:
     @cached_property
     def game_log(self) -> DataFrame:
         """The clean box scores, each with all columns of its game."""
-        of_known_teams = join_known(self._dated_box_scores, self.teams.select("team_id"), "team_id")
-        return self._of_known_players(of_known_teams)
+        return box_scores.clean_box_scores(self._settled_box_scores, self.players, self.games, self.teams)
 
     @cached_property
     def box_scores(self) -> DataFrame:
@@ -133,16 +132,14 @@ class League:
 
     @cached_property
     def season_stats(self) -> DataFrame:
+        labelled = join_known(self._settled_box_scores, self.games.select("game_id", *schemas.PHASE), "game_id")
+        averages = season_averages(box_scores.unpack_versions(labelled), self.teams)
         # Player and team are grouping keys, so unknown ones can be dropped from the far smaller result.
-        return self._of_known_players(season_averages(self._dated_box_scores, self.teams))
+        return join_known(averages, self.players.select("player_id"), "player_id")
 
     @cached_property
-    def _dated_box_scores(self) -> DataFrame:
-        settled = box_scores.settled_box_scores(self.packed_box_scores, self.corrections)
-        return join_known(settled, self.games, "game_id")
-
-    def _of_known_players(self, rows: DataFrame) -> DataFrame:
-        return join_known(rows, self.players.select("player_id"), "player_id")
+    def _settled_box_scores(self) -> DataFrame:
+        return box_scores.settled_box_scores(self.packed_box_scores, self.corrections)
 
 
 def _read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -76,7 +76,8 @@ def player_records(judged: DataFrame, player_ids: DataFrame, as_of_year: int | N
     Blank cells become ``'None'``, and so does an experience of 0 years.
     """
     usable = keep_keys(judged.where(F.col("verdict") == USABLE), player_ids, ["player_id"])
-    return usable.select(*_player_columns(as_of_year), "response_id", "fetched_at")
+    with_texts = usable.withColumn("texts", F.transform("profile", _filled_text))
+    return with_texts.select(*_player_columns(as_of_year), "response_id", "fetched_at")
 
 
 def latest_players(records: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def profile_cell(name: str) -> Column:
 
 def profile_year(name: str) -> Column:
     """A year in a usable response's ``profile``; null if it is blank."""
-    return _filled_text(name).try_cast("int")
+    return _filled_text(profile_cell(name)).try_cast("int")
 
 
 @cache
@@ -113,18 +114,21 @@ def _is_bad_year(cell: Column) -> Column:
     return ~cells.is_blank(cell) & ~cells.cell_text(cell).rlike(r"^[0-9]{1,4}\z")
 
 
-def _filled_text(name: str) -> Column:
-    cell = profile_cell(name)
+def _filled_text(cell: Column) -> Column:
     return F.when(~cells.is_blank(cell), scrub_apostrophes(cells.cell_text(cell)))
 
 
 @cache
 def _player_columns(as_of_year: int | None) -> tuple[Column, ...]:
-    first_year, last_year = profile_year("FROM_YEAR"), profile_year("TO_YEAR")
+    def text(field: str) -> Column:
+        return F.get("texts", PROFILE_FIELDS.index(field))
+
+    first_year, last_year = text("FROM_YEAR").try_cast("int"), text("TO_YEAR").try_cast("int")
     derived = {
-        "player_id": _filled_text("PERSON_ID"),
+        # Most jobs need only the id. Taking it from the profile lets Spark skip the other texts for them.
+        "player_id": _filled_text(profile_cell("PERSON_ID")),
         "experience": F.nullifzero(year_span(first_year, last_year)).cast("string"),
         "status": activity_status(last_year, as_of_year),
     }
-    texts = {name: derived[name] if name in derived else _filled_text(name.upper()) for name in PLAYER_BASICS.columns}
-    return tuple(F.coalesce(text, F.lit(MISSING)).alias(name) for name, text in texts.items())
+    values = {name: derived[name] if name in derived else text(name.upper()) for name in PLAYER_BASICS.columns}
+    return tuple(F.coalesce(value, F.lit(MISSING)).alias(name) for name, value in values.items())

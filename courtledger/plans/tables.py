@@ -18,7 +18,6 @@ from courtledger.plans.seasons import leaderboard
 from courtledger.plans.summaries import describe_tables
 from courtledger.schemas import Table
 from courtledger.sources.catalog import Database
-from courtledger.sources.workspace import materialize
 
 
 def refreshed_table(league: League, database: Database, table: Table) -> DataFrame:

@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.getFileStatus(hadoop_path).getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, hadoop_path = locate(spark, path)
     filesystem.mkdirs(hadoop_path)

@@ -12,7 +12,7 @@ from courtledger.plans.box_scores import pack_versions, published_form
 from courtledger.plans.staging import is_too_long
 from courtledger.schemas import BOX_SCORE_FILE, BOX_SCORE_KEY, LANDED_AT, Field, Table, text, typed
 from courtledger.sources.commits import AppendTable, KeyedTable
-from courtledger.streaming.runtime import StreamJob, cached
+from courtledger.streaming.runtime import StreamJob
 
 SIGHTINGS = Table("sightings", (*text("game_id player_id"), Field("digest", "binary"), LANDED_AT))
 ALERTS = Table(
