@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from courtledger.audits.consistency import count_faults
 from courtledger.functions.numbers import measure, text_to_int
 from courtledger.operators.aggregates import count_by_key, duplicate_keys
-from courtledger.operators.cleaning import rule_position
+from courtledger.operators.corrections import CORRECTED, rule_position
 from courtledger.operators.joins import keep_keys, lookup_join
 from courtledger.operators.versions import latest_per_key
-from courtledger.plans.box_scores import COLUMNS, CORRECTED, VERSION, flagged_versions, pack_versions, unpack_versions
+from courtledger.plans.box_scores import COLUMNS, VERSION, flagged_versions, pack_versions, unpack_versions
 from courtledger.plans.league import League
 from courtledger.schemas import BOX_SCORE_KEY, CORRECTIONS, LANDED_BOX_SCORES
 from courtledger.sources.workspace import materialize

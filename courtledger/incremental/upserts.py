@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.functions.text import MISSING
-from courtledger.operators.cleaning import corrected_rows
+from courtledger.operators.corrections import corrected_rows
+from courtledger.operators.layout import spread_small
 from courtledger.plans.staging import stage
 from courtledger.schemas import BOX_SCORE_FILE, BOX_SCORE_KEY, LANDED_AT, LANDED_BOX_SCORES, LANDED_GAMES
 from courtledger.sources.commits import KeyedTable
@@ -27,7 +28,8 @@ def merge_delivery(stored: KeyedTable, delivery: DataFrame) -> None:
     That is a total order on versions, so neither the order of deliveries nor a replay changes the outcome.
     """
     text_columns = stored.table.without(LANDED_AT.name)
-    stored.merge(stage(delivery, text_columns), [LANDED_AT.name, *text_columns.columns])
+    staged = spread_small(stage(delivery, text_columns), stored.key)
+    stored.merge(staged, [LANDED_AT.name, *text_columns.columns])
 
 
 def apply_corrections(stored: KeyedTable, corrections: DataFrame) -> None:

@@ -87,7 +87,7 @@ def elo_ratings(games: DataFrame) -> DataFrame:
     moved = (F.max(own) + F.zeroifnull(ELO_STEP * F.sum("surprise") / F.sum("games"))).alias("rating")
 
     read, paths = spark.read.schema(_ELO_SCHEMA).parquet, []
-    ratings = read(folder).limit(0)
+    ratings = read().limit(0)
     for month in months:
         before = ratings.select("team_id", "rating")
         rated = lookup_join(pairings.where(F.col("month_start") == month), before, ["team_id"])
@@ -131,10 +131,12 @@ def player_impacts(game_log: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     design = materialize(union_all([join_known(appearances, complete_games.select("game_id"), "game_id"), complete_games]))
 
     penalty = F.when(F.isnotnull("player_id"), IMPACT_PENALTY).otherwise(0.0)
-    system = design.groupBy("player_id").agg(
-        F.count("*").alias("games"),
-        (F.sum(F.col("weight") ** 2) + penalty).alias("diagonal"),
-        F.sum(F.col("weight") * F.col("home_margin")).alias("target"),
+    system = materialize(
+        design.groupBy("player_id").agg(
+            F.count("*").alias("games"),
+            (F.sum(F.col("weight") ** 2) + penalty).alias("diagonal"),
+            F.sum(F.col("weight") * F.col("home_margin")).alias("target"),
+        )
     )
 
     def multiply(vector: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Row-level cleaning: markers for missing values, clipping, correction rules and reasons for removal."""
+"""Row-level cleaning: markers for missing values, clipping, and reasons for removal."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.text import MISSING, staged_column
-from courtledger.operators.joins import equi_join
 
 # A *judged* table has this column: null on the rows to keep, otherwise why the row is set aside.
 REASON = "reason"
@@ -46,39 +45,3 @@ def clip_text(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     return rows.withColumns(
         {name: F.coalesce(F.substring(name, 1, width), empty) for name, width in widths.items()}
     )
-
-
-def usable_rules(corrections: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The distinct correction rules that can match: the key, ``position`` in ``columns`` and ``bad_value``.
-
-    A rule names a row by its key, a ``column_name`` (in any case) and the ``bad_value`` found there; null
-    matches null. Rules with a null key part or an unknown column match nothing.
-    """
-    rules = corrections.select(*key, rule_position(columns).alias("position"), "bad_value")
-    return rules.dropna(subset=[*key, "position"]).distinct()
-
-
-def rule_position(columns: Sequence[str]) -> Column:
-    """Where the column that a rule names stands in ``columns``, from 0; null if it is not there."""
-    return F.nullifzero(F.find_in_set(F.lower("column_name"), F.lit(",".join(columns)))) - 1
-
-
-def join_rules(rows: DataFrame, rules: DataFrame, key: Sequence[str], named_value: Column, how: str) -> DataFrame:
-    """Join rows to the usable rules that name them. ``named_value`` is the row's value at ``position``."""
-    return equi_join(rows, rules, key, how, named_value.eqNullSafe(F.col("bad_value")))
-
-
-def corrected_rows(
-    rows: DataFrame, corrections: DataFrame, key: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """The rows that a correction rule names."""
-    rules = usable_rules(corrections, key, columns)
-    return join_rules(rows, rules, key, F.get(F.array(*columns), "position"), "left_semi")
-
-
-def delete_corrections(
-    rows: DataFrame, corrections: DataFrame, key: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """The rows that no correction rule names."""
-    rules = usable_rules(corrections, key, columns)
-    return join_rules(rows, rules, key, F.get(F.array(*columns), "position"), "left_anti")

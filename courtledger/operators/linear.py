@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 from courtledger.sources.workspace import materialize
 
 _VECTORS = ("diagonal", "solution", "residual", "direction", "direction_product")
+_REDUCTIONS = (
+    "max(abs(residual))",
+    "min(abs(solution))",
+    "sum(residual * residual / diagonal)",
+    "sum(product * residual / diagonal)",
+)
 
 
 class Progress(NamedTuple):
@@ -42,20 +48,12 @@ def conjugate_gradient(
     state = system.selectExpr(
         *key, "diagonal", f"{offset}D AS solution", "target AS residual", "0D AS direction", "0D AS direction_product"
     )
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in (*_VECTORS, "product")]
     first = previous = step = None
     for _ in range(max_iterations):
         terms = multiply(state.selectExpr(*key, "residual / diagonal AS value"))
-        state = materialize(
-            state.unionByName(terms, allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(*(F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in (*_VECTORS, "product")))
-        )
-        largest, smallest, scaled, curvature = state.selectExpr(
-            "max(abs(residual))",
-            "min(abs(solution))",
-            "sum(residual * residual / diagonal)",
-            "sum(product * residual / diagonal)",
-        ).first()
+        state = materialize(state.unionByName(terms, allowMissingColumns=True).groupBy(*key).agg(*sums))
+        largest, smallest, scaled, curvature = state.selectExpr(*_REDUCTIONS).first()
         first = first or scaled
         if not scaled or converged(Progress(largest, smallest, scaled, first)):
             return state.select(*key, "solution")

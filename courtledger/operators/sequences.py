@@ -1,21 +1,23 @@
 """Running totals, look-backs and runs within ordered groups of any size.
 
-A window partitioned by a key puts all rows of a hot key in one task. Here the rows are first cut into
-evenly sized *blocks* of consecutive rows, and windows run per key and block. Only the key at the end of a
-block can continue in the next, so what must be carried over is at most one row per block.
+A window partitioned by a key puts all rows of a hot key in one task. So groups are measured first, and those
+that are too large are cut into *blocks* of consecutive rows. Windows then run per key and block, and one
+summary row per block carries the earlier blocks into the later ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from courtledger.operators.joins import equi_join, lookup_join
+from courtledger.operators.aggregates import count_by_key
+from courtledger.operators.joins import delete_keys, keep_keys, lookup_join
 from courtledger.sources.workspace import materialize
 
+BLOCK_ROWS = 100_000
 _BLOCK = "_block"
 
 
@@ -58,26 +60,19 @@ def last_values(value: Column, n: int) -> Fold:
 
 def look_back(rows: DataFrame, key: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
     """Add one column per fold, which summarises the key's earlier rows. ``order`` must be unique per key."""
+    rows = materialize(rows)
+    hot_keys = count_by_key(rows, key, "size").where(F.col("size") > BLOCK_ROWS)
+    hot_rows = hot_keys.agg(F.sum("size")).first()[0]
+    timeline = Window.partitionBy(*key).orderBy(*order)
+    in_one_window = {name: fold.over(fold.element, timeline) for name, fold in folds.items()}
+    if not hot_rows:
+        return rows.withColumns(in_one_window)
+
     # Range boundaries come from a sample, so the blocks are written once for all branches to agree on them.
-    blocks = materialize(rows.repartitionByRange(*key, *order).withColumn(_BLOCK, F.spark_partition_id()))
-    inside = Window.partitionBy(*key, _BLOCK).orderBy(*order)
-    across = Window.partitionBy(*key).orderBy(_BLOCK)
-    within_block = {name: fold.over(fold.element, inside) for name, fold in folds.items()}
-
-    continuing = blocks.groupBy(_BLOCK).agg(F.max(F.struct(*key)).alias("key")).select("key.*")
-    block_totals = (
-        equi_join(blocks, F.broadcast(continuing), key, "left_semi")
-        .withColumns({**within_block, "_closes_block": F.lead(_BLOCK).over(inside).isNull()})
-        .where("_closes_block")
-        .select(*key, _BLOCK, *(fold.join(F.col(name), fold.element).alias(name) for name, fold in folds.items()))
-    )
-    carried = block_totals.select(
-        *key, _BLOCK, *(fold.over(F.col(name), across).alias(f"_carried_{name}") for name, fold in folds.items())
-    )
-    return lookup_join(blocks.withColumns(within_block), F.broadcast(carried), [*key, _BLOCK]).select(
-        *rows.columns,
-        *(fold.join(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, fold in folds.items()),
-    )
+    in_ranges = keep_keys(rows, hot_keys, key).repartitionByRange(1 + hot_rows // BLOCK_ROWS, *key, *order)
+    blocks = materialize(in_ranges.withColumn(_BLOCK, F.spark_partition_id()))
+    ordinary = delete_keys(rows, hot_keys, key).withColumns(in_one_window)
+    return ordinary.unionByName(_look_back_in_blocks(blocks, key, order, folds))
 
 
 def number_runs(rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -90,6 +85,23 @@ def number_runs(rows: DataFrame, key: Sequence[str], order: Sequence[str], value
     )
 
 
+def _look_back_in_blocks(
+    blocks: DataFrame, key: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
+    inside = Window.partitionBy(*key, _BLOCK).orderBy(*order)
+    across = Window.partitionBy(*key).orderBy(_BLOCK)
+    within_block = blocks.withColumns({name: fold.over(fold.element, inside) for name, fold in folds.items()})
+    last_rows = within_block.withColumn("_last", F.lead(_BLOCK).over(inside).isNull()).where("_last")
+    totals = last_rows.withColumns({name: fold.join(F.col(name), fold.element) for name, fold in folds.items()})
+    carried = totals.select(
+        *key, _BLOCK, *(fold.over(F.col(name), across).alias(f"_carried_{name}") for name, fold in folds.items())
+    )
+    return lookup_join(within_block, materialize(carried), [*key, _BLOCK]).select(
+        *blocks.drop(_BLOCK).columns,
+        *(fold.join(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, fold in folds.items()),
+    )
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

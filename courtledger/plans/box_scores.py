@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.numbers import reformat_fixed
 from courtledger.functions.text import MISSING, SEPARATOR, pack, scrub_apostrophes, staged_column, unpack
-from courtledger.operators.cleaning import REASON, join_rules, usable_rules
+from courtledger.operators.cleaning import REASON
+from courtledger.operators.corrections import CORRECTED, flag_corrections
 from courtledger.operators.joins import flag_known, join_known
 from courtledger.operators.layout import spread_small, with_columns_once
 from courtledger.operators.versions import CONTESTED, settle_versions
@@ -30,7 +31,6 @@ from courtledger.plans.staging import staging_reason
 from courtledger.schemas import BOX_SCORE_FILE, BOX_SCORE_KEY, MEASURES, PLAYER_GAME_STATS, SHOTS
 
 COLUMNS = PLAYER_GAME_STATS.columns
-CORRECTED = "corrected"
 VERSION = "version"
 
 # The values of a packed version, in order. Every missing value is packed as empty text. When unpacked, it
@@ -49,10 +49,9 @@ def pack_versions(raw: DataFrame, *carried: str) -> DataFrame:
     """Stage raw (or already staged) box scores as key, ``version`` and the ``carried`` columns. Repeats stay."""
     key = (staged_column(name).alias(name) for name in BOX_SCORE_KEY)
     fitting = raw.where(staging_reason(raw, BOX_SCORE_FILE).isNull())
-    keyed = spread_small(fitting.select(*key, *_PACKED, *carried), BOX_SCORE_KEY)
     # Two projections: as one, the generated method is too long for the JVM to compile and runs far slower.
-    narrow = keyed.select(*BOX_SCORE_KEY, _verbatim_values().alias("verbatim"), *SHOTS, *carried)
-    return narrow.select(*BOX_SCORE_KEY, _version().alias(VERSION), *carried)
+    narrow = fitting.select(*key, _verbatim_values().alias("verbatim"), *SHOTS, *carried)
+    return spread_small(narrow, BOX_SCORE_KEY).select(*BOX_SCORE_KEY, _version().alias(VERSION), *carried)
 
 
 @cache
@@ -82,8 +81,7 @@ def distinct_versions(packed: DataFrame) -> DataFrame:
 
 def flagged_versions(packed: DataFrame, corrections: DataFrame) -> DataFrame:
     """One packed row per version, with ``corrected`` set if a rule deletes it."""
-    matched = _join_corrections(packed, corrections, "left")
-    return matched.select(*packed.columns, F.isnotnull("position").alias(CORRECTED)).distinct()
+    return _flag_corrections(packed, corrections).distinct()
 
 
 def settled_box_scores(packed: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -92,8 +90,8 @@ def settled_box_scores(packed: DataFrame, corrections: DataFrame) -> DataFrame:
     A correction treats all copies of a version alike, so it can be applied before they merge. That lets a
     single shuffle do both the merging and the search for conflicts.
     """
-    settled = settle_versions(_join_corrections(packed, corrections, "left_anti"), BOX_SCORE_KEY)
-    return settled.where(~F.col(CONTESTED)).drop(CONTESTED)
+    standing = _flag_corrections(packed, corrections).where(~F.col(CORRECTED)).drop(CORRECTED)
+    return settle_versions(standing, BOX_SCORE_KEY).where(~F.col(CONTESTED)).drop(CONTESTED)
 
 
 def clean_box_scores(settled: DataFrame, players: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
@@ -148,8 +146,8 @@ def _unpacked(name: str) -> Column:
     return _restore_missing(F.get("cells", _PACKED.index(name)), F.lit(name in _NULLABLE)).alias(name)
 
 
-def _join_corrections(packed: DataFrame, corrections: DataFrame, how: str) -> DataFrame:
+def _flag_corrections(packed: DataFrame, corrections: DataFrame) -> DataFrame:
     columns = (*BOX_SCORE_KEY, *_PACKED)
     cell = F.get(F.concat(F.array(*BOX_SCORE_KEY), unpack(published_form())), "position")
     named_value = _restore_missing(cell, F.col("position").isin(*map(columns.index, _NULLABLE)))
-    return join_rules(packed, usable_rules(corrections, BOX_SCORE_KEY, columns), BOX_SCORE_KEY, named_value, how)
+    return flag_corrections(packed, corrections, BOX_SCORE_KEY, columns, named_value)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger import schemas
+from courtledger.operators.corrections import CORRECTED
 from courtledger.operators.joins import flag_known, join_known
-from courtledger.plans.box_scores import CORRECTED, unpack_versions
+from courtledger.plans.box_scores import unpack_versions
 from courtledger.plans.build import refresh
 from courtledger.plans.games import flag_known_sides, labelled_headers, typing_reason
 from courtledger.plans.league import League

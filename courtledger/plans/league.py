@@ -36,7 +36,7 @@ _BUILT_IN = {schemas.SEASONS: defaults.built_in_calendar, schemas.CORRECTIONS: d
 
 
 class League:
-    """Composes the cleaning steps. Nothing runs until an action, and only the feeds in use are opened.
+    """Composes the cleaning steps. Only the feeds in use are opened, and only a count of the rules runs early.
 
     ``raw`` returns the feed with a given layout. An ``as_of_year`` of None follows the clock.
     """

@@ -5,13 +5,11 @@ from __future__ import annotations
 import hashlib
 import json
 from dataclasses import astuple
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger import schemas
-from courtledger.operators.checks import union_all
 from courtledger.operators.joins import lookup_join
 from courtledger.plans.build import Build, Output, built_from
 from courtledger.plans.league import League
@@ -47,6 +45,7 @@ class RefreshAttempt:
         self.database = database
         self.build = Build(league, database)
         self.progress = KeyedTable(database.spark, database.location, PROGRESS)
+        self.digests: dict[Table, str] = {}
         self.earlier = {record.table_name: record for record in self.progress.read().collect()}
         self.number = 1 + max((record.built_in_attempt for record in self.earlier.values()), default=0)
 
@@ -69,16 +68,16 @@ class RefreshAttempt:
         self.progress.put(inline_table(self.database.spark, [(table.name, self.number, fingerprint, output)], PROGRESS))
 
     def _fingerprint(self, table: Table) -> str:
-        parts = [self._feed_digests[feed.name] for feed in _FEEDS[table]]
+        parts = [self._digest(feed) for feed in _FEEDS[table]]
         parts += [self._fingerprint(parent) for parent in built_from(table)]
         if table == schemas.PLAYER_BASICS:
             parts.append(str(self.league.as_of_year))
         return hashlib.sha256(" ".join(parts).encode()).hexdigest()
 
-    @cached_property
-    def _feed_digests(self) -> dict[str, str]:
-        feeds = (feed for table_feeds in _FEEDS.values() for feed in table_feeds)
-        return dict(union_all(_content_digest(self.league.raw(feed), feed.name) for feed in feeds).collect())
+    def _digest(self, feed: Table) -> str:
+        if feed not in self.digests:
+            self.digests[feed] = _content_digest(self.league.raw(feed))
+        return self.digests[feed]
 
 
 def resume_refresh(spark: SparkSession, folder: str, stop_at: Table = schemas.PLAYER_GAME_STATS) -> DataFrame:
@@ -91,9 +90,8 @@ def resume_refresh(spark: SparkSession, folder: str, stop_at: Table = schemas.PL
     return RefreshAttempt(league, database).run()
 
 
-def _content_digest(rows: DataFrame, name: str) -> DataFrame:
+def _content_digest(rows: DataFrame) -> str:
     """A digest of a feed's rows that does not depend on their order or on how they lie in files."""
     # The hash skips nulls, so a separator after each value keeps (null, 'a') apart from ('a', null).
     row_hash = F.expr(f"xxhash64({', '.join(f'{column}, 0' for column in rows.columns)})")
-    digest = F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(38,0)")))
-    return rows.agg(F.lit(name).alias("feed"), digest.alias("digest"))
+    return rows.agg(F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(38,0)")))).first()[0]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.text import exceeds_widths, staged_column
 from courtledger.operators.cleaning import REASON, fill_sentinel
+from courtledger.operators.layout import spread_small
 from courtledger.schemas import Table
 from courtledger.sources.csv_files import OVERFULL_RECORD
 
@@ -36,6 +37,6 @@ def stage(raw: DataFrame, table: Table) -> DataFrame:
 def judge_staging(raw: DataFrame, table: Table) -> DataFrame:
     """Every raw row: staged if it fits, otherwise with its original values and a ``reason``."""
     fits = F.col(REASON).isNull()
-    return raw.withColumn(REASON, staging_reason(raw, table)).withColumns(
+    return spread_small(raw, table.key).withColumn(REASON, staging_reason(raw, table)).withColumns(
         {name: F.when(fits, staged_column(name)).otherwise(F.col(name)) for name in table.widths}
     )

@@ -11,6 +11,8 @@ from courtledger.sources.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_run_folders: dict[str, str] = {}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own process."""
@@ -31,11 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder in the shared folder. It is removed when the application ends."""
-    filesystem, path = locate(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
-    return filesystem.makeQualified(path).toString()
+    """A path for a new folder within the shared folder. It is removed when the application ends."""
+    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,8 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     Use it for a result that feeds several branches. Later steps prune its columns and see its true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    path = scratch_folder(spark, "table")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -53,3 +52,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of a loop's state with a reliable checkpoint, which starts up faster than a table."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _run_folder(spark: SparkSession, shared: str) -> str:
+    """This process's own folder in ``shared``: made here under a new name, and the only one ever removed."""
+    if shared not in _run_folders:
+        filesystem, path = locate(spark, f"{shared}/courtledger-{uuid.uuid4().hex}")
+        filesystem.mkdirs(path)
+        filesystem.deleteOnExit(path)
+        _run_folders[shared] = filesystem.makeQualified(path).toString()
+    return _run_folders[shared]

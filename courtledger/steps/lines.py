@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.text import MISSING
 from courtledger.operators import aggregates, checks
-from courtledger.operators.cleaning import delete_corrections, nullify_when
+from courtledger.operators.cleaning import nullify_when
+from courtledger.operators.corrections import delete_corrections
 from courtledger.operators.joins import delete_keys, lookup_join, orphan_keys
 from courtledger.operators.ranking import preview
 from courtledger.plans.box_scores import COLUMNS, published_ratio

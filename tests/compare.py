@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -18,18 +17,14 @@ FEEDS = "game_details games teams seasons player_ids player_payloads corrections
 
 
 class Statements:
-    """Runs named statements on one landing area and keeps their results as tables.
+    """Runs named statements on one landing area and keeps their results as tables."""
 
-    ``feed_sql`` replaces a feed by a query, in which ``{feed}`` stands for the landed table.
-    """
-
-    def __init__(self, folder: str, *extra_folders: Path, feed_sql: Mapping[str, str] | None = None):
+    def __init__(self, folder: str):
         self.connection = duckdb.connect()
-        self.files = sql_files(*extra_folders)
+        self.files = sql_files()
         self.done: set[str] = set()
         for feed in FEEDS:
-            query = (feed_sql or {}).get(feed, "FROM {feed}").format(feed=f"'{folder}/{feed}.parquet'")
-            self.connection.execute(f"CREATE VIEW {feed} AS {query}")
+            self.connection.execute(f"CREATE VIEW {feed} AS FROM '{folder}/{feed}.parquet'")
 
     def table(self, name: str) -> pa.Table:
         return self.query(f"FROM {name}", name)

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from courtledger import schemas
+from courtledger.incremental.season_changes_sql import SEASON_CHANGES_SQL
 from courtledger.incremental.season_store import SeasonStore, incremental_season_stats
 from courtledger.incremental.upserts import apply_corrections, latest_box_scores, latest_games, merge_delivery
 from courtledger.plans.league import League
@@ -83,16 +84,7 @@ def test_the_store_follows_late_rows_a_stop_and_a_changed_calendar(spark, tmp_pa
     assert listed(store.calendar.read()) == listed(frame(spark, schemas.SEASONS, feeds["seasons"]))
 
 
-def test_catching_up_reports_the_difference_between_two_rebuilds(spark, rough_folder, rough_sql):
-    def by_key(rows: list[dict]) -> dict:
-        return {tuple(row[name] for name in schemas.SEASON_STATS.key): row for row in rows}
-
-    early = dict.fromkeys(["games", "game_details"], "FROM {feed} WHERE landed_at < '2022-01-01'")
-    old, new = (by_key(sql.rows("season_stats")) for sql in (Statements(rough_folder, feed_sql=early), rough_sql))
-    expected = {key: {**row, "change_type": "delete"} for key, row in old.items()}
-    for key, row in new.items():
-        expected[key] = {**row, "change_type": "insert" if key not in old else "same" if old[key] == row else "update"}
-    assert {row["change_type"] for row in expected.values()} == {"insert", "delete", "update", "same"}
-
-    found = incremental_season_stats(spark, rough_folder).toArrow().to_pylist()
-    assert len(found) == len(expected) and by_key(found) == expected
+def test_catching_up_reports_the_difference_between_two_rebuilds(spark, rough_folder):
+    expected = Statements(rough_folder).query(SEASON_CHANGES_SQL)
+    assert set(expected["change_type"].to_pylist()) == {"insert", "delete", "update", "same"}
+    assert_same_table(incremental_season_stats(spark, rough_folder).toArrow(), expected)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtledger import schemas
-from courtledger.operators import aggregates, checks, cleaning, joins, ranking, versions
+from courtledger.operators import aggregates, checks, cleaning, corrections, joins, ranking, versions
 from tests.feeds import frame, listed, phase, tuples
 
 
@@ -60,15 +60,21 @@ def test_diff_names_every_kind_of_change(spark):
     ]
 
 
-def test_a_rule_matches_one_key_column_and_exact_value(spark):
-    rows = tuples(spark, "id string, fga string", [("a", "8.0"), ("a", "8"), ("b", None), ("c", "8.0"), (None, "8.0")])
-    rules = tuples(
-        spark,
-        "id string, column_name string, bad_value string",
-        [("a", "FGA", "8.0"), ("a", "fga", "8.0"), ("b", "Fga", None), ("c", "shots", "8.0"), (None, "fga", "8.0")],
+@pytest.mark.parametrize("idle_rules", [0, 50], ids=["few rules", "crowded keys"])
+def test_a_rule_matches_one_key_column_and_exact_value(spark, idle_rules):
+    wrong = [("a", "8.0"), ("b", None), ("d", "1")]
+    right = [(None, "8.0"), ("a", "8"), ("a", "8"), ("c", "8.0")]
+    rules = [("a", "FGA", "8.0"), ("a", "fga", "8.0"), ("b", "Fga", None), ("b", "id", "b"), ("d", "fga", "1")]
+    rules += [("c", "shots", "8.0"), (None, "fga", "8.0")]
+    rules += [(key, "fga", f"-{number}") for key in "abc" for number in range(idle_rules)]
+    arguments = (
+        tuples(spark, "id string, fga string", wrong + right),
+        tuples(spark, "id string, column_name string, bad_value string", rules),
+        ["id"],
+        ["id", "fga"],
     )
-    assert listed(cleaning.corrected_rows(rows, rules, ["id"], ["fga"])) == [("a", "8.0"), ("b", None)]
-    assert listed(cleaning.delete_corrections(rows, rules, ["id"], ["fga"])) == [(None, "8.0"), ("a", "8"), ("c", "8.0")]
+    assert listed(corrections.corrected_rows(*arguments)) == wrong
+    assert listed(corrections.delete_corrections(*arguments)) == right
 
 
 def test_nullify_when_tests_the_old_value(spark):

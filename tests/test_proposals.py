@@ -7,7 +7,7 @@ from datetime import timedelta
 from courtledger import schemas
 from courtledger.audits.corrections import propose_corrections, proposed_rules
 from courtledger.operators.aggregates import duplicate_keys
-from courtledger.operators.cleaning import delete_corrections
+from courtledger.operators.corrections import delete_corrections
 from courtledger.plans.box_scores import COLUMNS
 from courtledger.plans.league import League
 from courtledger.schemas import BOX_SCORE_KEY

@@ -8,16 +8,14 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from courtledger.operators import sequences
 from courtledger.operators.sequences import last_values, look_back, max_of, number_runs, sum_of
-from courtledger.session import session_settings
 from tests.feeds import listed, tuples
 
 
-@pytest.fixture(params=[1, 40], ids=["one block", "blocks shorter than the look-back"])
-def blocks(request, spark):
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": request.param}
-    with session_settings(spark, settings):
-        yield
+@pytest.fixture(params=[1000, 40, 5], ids=["no hot key", "one hot key", "blocks shorter than the look-back"])
+def blocks(request, monkeypatch):
+    monkeypatch.setattr(sequences, "BLOCK_ROWS", request.param)
 
 
 def histories(values: list) -> dict[str | None, list]:
