@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtledger.functions.numbers import clock_minutes, measure
+from courtledger.functions.numbers import clock_minutes, measure, measures
 from courtledger.operators.joins import lookup_join
 from courtledger.operators.ranking import PLACE, top_per_group, with_rank_counts
 from courtledger.plans.box_scores import played
@@ -136,7 +136,7 @@ def efficiency_lines(game_log: DataFrame) -> DataFrame:
     """True shooting, effective field goals, points per 36 minutes and share of the team's plays."""
     counts, spent = ("mins", "pts", "fgm", "fg3m", "fga", "fta", "tos"), ("fga", "fta", "tos")
     side = ["game_id", "team_id"]
-    games = materialize(played(game_log).select("game_id", *SEASON_STATS.key, *(measure(name).alias(name) for name in counts)))
+    games = materialize(played(game_log).select("game_id", *SEASON_STATS.key, *measures(counts)))
     team_totals = games.groupBy(*side).agg(*(F.sum(name).alias(f"team_{name}") for name in spent))
     total = {name: F.sum(name) for name in (*counts, *(f"team_{name}" for name in spent))}
     shots = total["fga"] + FREE_THROW_WEIGHT * total["fta"]

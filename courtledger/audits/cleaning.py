@@ -62,5 +62,7 @@ def orphan_players(spark: SparkSession, folder: str) -> DataFrame:
     """Players with box scores but no record: what their removal costs, and whether they are on the id list."""
     league = League.landed(spark, folder)
     orphans = delete_keys(league.box_score_versions.where(~F.col(CORRECTED)), league.players, ["player_id"])
-    losses = orphans.groupBy("player_id").agg(F.count("*").alias("box_scores"), F.count_distinct("game_id").alias("games"))
+    losses = orphans.groupBy("player_id").agg(
+        F.count("*").alias("box_scores"), F.count_distinct("game_id").alias("games")
+    )
     return flag_known(losses, league.raw(PLAYER_IDS).distinct(), ["player_id"], "listed")

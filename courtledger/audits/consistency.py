@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.functions.numbers import measure
+from courtledger.functions.numbers import measure, number_or_zero
 from courtledger.operators.checks import bound_violations, exceeds_bounds
 from courtledger.operators.joins import lookup_join
+from courtledger.operators.layout import with_columns_once
 from courtledger.plans.box_scores import played
 from courtledger.plans.games import by_side
 from courtledger.plans.league import League
@@ -15,32 +16,36 @@ from courtledger.schemas import BOX_SCORE_KEY, SHOTS
 
 # Percentages are stated to three decimals, so they may be off by half of the last one.
 TOLERANCE = 0.00051
+_CHECKED = ("pts", "reb", "oreb", "dreb", *SHOTS, *(count for pair in SHOTS.values() for count in pair))
 
 
-def expected_values() -> dict[str, Column]:
-    """What each derived column of a box score should be, given its counts; null where it cannot be told."""
-    sums = {"pts": 2 * measure("fgm") + measure("fg3m") + measure("ftm"), "reb": measure("oreb") + measure("dreb")}
-    ratios = {
-        name: F.when(F.isnotnull(name) & (measure(attempted) > 0), F.try_divide(measure(made), measure(attempted)))
-        for name, (made, attempted) in SHOTS.items()
-    }
-    return sums | ratios
+def with_arithmetic(box_scores: DataFrame) -> DataFrame:
+    """Add ``wrong_sums``: the derived columns that disagree with a row's counts, stated and expected.
+
+    A percentage is only checked if it is there and shots were attempted.
+    """
+    numbers = box_scores.withColumn("_numbers", F.transform(F.array(*_CHECKED), number_or_zero))
+    value = {name: F.get("_numbers", at) for at, name in enumerate(_CHECKED)}
+    expected = {"pts": 2 * value["fgm"] + value["fg3m"] + value["ftm"], "reb": value["oreb"] + value["dreb"]}
+    for name, (made, attempted) in SHOTS.items():
+        expected[name] = F.when(F.isnotnull(name) & (value[attempted] > 0), F.try_divide(value[made], value[attempted]))
+    checks = (
+        F.struct(F.lit(name).alias("check_name"), value[name].alias("stated"), due.alias("expected"))
+        for name, due in expected.items()
+    )
+    wrong = F.filter(F.array(*checks), lambda check: F.abs(check["stated"] - check["expected"]) > TOLERANCE)
+    return with_columns_once(numbers, wrong_sums=wrong).drop("_numbers")
 
 
-def count_faults() -> Column:
-    """In how many ways a box score contradicts itself: wrong sums or ratios, or more made than attempted."""
-    faults = [F.abs(measure(name) - expected) > TOLERANCE for name, expected in expected_values().items()]
-    return sum(fault.eqNullSafe(True).cast("int") for fault in (*faults, exceeds_bounds(SHOTS.values())))
+def with_fault_count(box_scores: DataFrame) -> DataFrame:
+    """Add ``faults``: the wrong sums and ratios of a row, plus one if it has more made than attempted."""
+    impossible = exceeds_bounds(SHOTS.values()).eqNullSafe(True).cast("int")
+    return with_arithmetic(box_scores).withColumn("faults", F.array_size("wrong_sums") + impossible).drop("wrong_sums")
 
 
 def arithmetic_errors(box_scores: DataFrame) -> DataFrame:
     """One row per played box score and derived column that disagrees with its own counts."""
-    checks = (
-        F.struct(F.lit(name).alias("check_name"), measure(name).alias("stated"), expected.alias("expected"))
-        for name, expected in expected_values().items()
-    )
-    compared = played(box_scores).select(*BOX_SCORE_KEY, F.inline(F.array(*checks)))
-    return compared.where(F.abs(F.col("stated") - F.col("expected")) > TOLERANCE)
+    return with_arithmetic(played(box_scores)).select(*BOX_SCORE_KEY, F.inline("wrong_sums"))
 
 
 def box_score_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +86,9 @@ def header_problems(games: DataFrame, staged_games: DataFrame) -> DataFrame:
     """One row per clean game and way in which its headers contradict themselves or the calendar."""
     crossed = (F.col("team_id_home") != F.col("home_team_id")) | (F.col("team_id_away") != F.col("visitor_team_id"))
     delivered = staged_games.groupBy("game_id").agg(
-        F.bool_or(crossed).alias("crossed_ids"), F.min("season").alias("lowest_label"), F.max("season").alias("highest_label")
+        F.bool_or(crossed).alias("crossed_ids"),
+        F.min("season").alias("lowest_label"),
+        F.max("season").alias("highest_label"),
     )
     home, away, season = F.col("pts_home"), F.col("pts_away"), F.col("season")
     problems = {

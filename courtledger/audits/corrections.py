@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.audits.consistency import count_faults
+from courtledger.audits.consistency import with_fault_count
 from courtledger.functions.numbers import measure, text_to_int
 from courtledger.operators.aggregates import count_by_key, duplicate_keys
 from courtledger.operators.corrections import CORRECTED, rule_position
@@ -105,18 +105,22 @@ def propose_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rate_versions(versions: DataFrame, staged_games: DataFrame) -> DataFrame:
-    """The contested versions (those with a ``dup``) as key, ``merit`` and ``cells``."""
-    side = ["game_id", "team_id"]
-    contested = F.isnotnull("dup")
-    undisputed_points = versions.groupBy(*side).agg(
+    """The contested versions (those with a ``dup``) as key, ``merit`` and ``cells``.
+
+    The final score can only vouch for a version if its player is the only one in dispute on that side.
+    """
+    side, contested = ["game_id", "team_id"], F.isnotnull("dup")
+    disputed_player = F.when(contested, F.col("player_id"))
+    teammates = versions.groupBy(*side).agg(
         F.sum(F.when(~contested, measure("pts")).otherwise(0)).alias("undisputed_pts"),
-        (F.min(F.when(contested, F.col("player_id"))) == F.max(F.when(contested, F.col("player_id")))).alias("alone"),
+        (F.min(disputed_player) == F.max(disputed_player)).alias("only_dispute"),
     )
-    in_context = lookup_join(lookup_join(versions.where(contested), undisputed_points, side), _sides(staged_games), side)
-    fits_score = F.col("alone") & (F.col("undisputed_pts") + measure("pts") == F.col("final_score"))
+    in_context = lookup_join(with_fault_count(versions.where(contested)), teammates, side)
+    in_context = lookup_join(in_context, _final_scores(staged_games), side)
+    fits_score = F.col("only_dispute") & (F.col("undisputed_pts") + measure("pts") == F.col("final_score"))
     merit = F.struct(
         F.isnotnull("in_header").alias("plays_in_game"),
-        (-count_faults()).alias("adds_up"),
+        (-F.col("faults")).alias("adds_up"),
         fits_score.eqNullSafe(True).alias("fits_final_score"),
         "landed_later",
         "delivered_more_often",
@@ -124,14 +128,9 @@ def _rate_versions(versions: DataFrame, staged_games: DataFrame) -> DataFrame:
     return in_context.select(*BOX_SCORE_KEY, merit.alias("merit"), F.array(*_TELLING_ORDER).alias("cells"))
 
 
-def _sides(staged_games: DataFrame) -> DataFrame:
+def _final_scores(staged_games: DataFrame) -> DataFrame:
     """One row per game and team that any header names, with the score from the latest header that has one."""
-
-    def side(team: str, score: str) -> Column:
-        return F.struct(F.col(team).alias("team_id"), text_to_int(F.col(score)).alias("score"))
-
-    sides = staged_games.select(
-        "game_id", "landed_at", F.inline(F.array(side("home_team_id", "pts_home"), side("visitor_team_id", "pts_away")))
-    )
+    both_sides = "stack(2, home_team_id, pts_home, visitor_team_id, pts_away) AS (team_id, score)"
+    sides = staged_games.selectExpr("game_id", "landed_at", both_sides).withColumn("score", text_to_int(F.col("score")))
     latest = F.max(F.struct(F.isnotnull("score"), "landed_at", "score"))
     return sides.groupBy("game_id", "team_id").agg(latest["score"].alias("final_score"), F.lit(True).alias("in_header"))

@@ -73,7 +73,8 @@ def offending_values(raw: DataFrame, table: Table) -> DataFrame:
 
 def field_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The values in box scores and games that are null although required, or too long."""
-    return union_all(offending_values(read_landed(spark, folder, table), table) for table in (BOX_SCORE_FILE, GAME_FILE))
+    tables = (BOX_SCORE_FILE, GAME_FILE)
+    return union_all(offending_values(read_landed(spark, folder, table), table) for table in tables)
 
 
 def profile_columns(raw: DataFrame, table: Table) -> DataFrame:

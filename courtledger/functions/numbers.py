@@ -5,6 +5,7 @@ Box scores keep their measures as text. These expressions never raise on bad tex
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column
@@ -35,10 +36,15 @@ def measure(name: str) -> Column:
     return number_or_zero(F.col(name))
 
 
+def measures(names: Iterable[str]) -> list[Column]:
+    """:func:`measure` of several columns, each under its own name."""
+    return [measure(name).alias(name) for name in names]
+
+
 def integer_prefix(text: Column) -> Column:
     """The signed digits that ``text`` starts with: ``'3.9'`` is 3. No digits is 0, and null stays null."""
-    digits = F.coalesce(F.regexp_substr(text, F.lit(_LEADING_INTEGER)), F.lit("0"))
-    return F.when(text.isNotNull(), digits.try_cast("bigint"))
+    digits = F.regexp_extract(text, _LEADING_INTEGER, 0)
+    return F.when(digits == "", 0).otherwise(digits.try_cast("bigint"))
 
 
 def is_int_sized(text: Column) -> Column:

@@ -19,7 +19,8 @@ def profile_versions(records: DataFrame) -> DataFrame:
     open a new version.
     """
     profile = F.struct(*PLAYER_BASICS.without("player_id").columns).alias("profile")
-    fetches = latest_per_key(records, ["player_id", "fetched_at"], ["response_id"]).select("player_id", "fetched_at", profile)
+    fetch = ["player_id", "fetched_at"]
+    fetches = latest_per_key(records, fetch, ["response_id"]).select(*fetch, profile)
     openings = number_runs(fetches, ["player_id"], ["fetched_at"], "profile").where("NOT profile <=> previous_value")
     # Each opening starts its own version and ends the one before.
     bounds = openings.selectExpr(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.audits.consistency import count_faults
+from courtledger.audits.consistency import with_fault_count
 from courtledger.functions.numbers import clock_minutes, measure
 from courtledger.operators.joins import lookup_join
 from courtledger.plans.box_scores import played
@@ -15,6 +15,7 @@ from courtledger.sources.workspace import materialize
 WATCHED = ("pts", "fga", "fg3a", "fta", "oreb", "dreb", "ast", "stl", "blk", "tos", "pf")
 # A player's rates start as this many minutes of the league's, so newcomers are judged against everyone.
 PRIOR_MINUTES = 60.0
+_IDS = ("game_id", "player_id", "team_id")
 
 
 def unusual_lines(box_scores: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -24,36 +25,18 @@ def unusual_lines(box_scores: DataFrame, threshold: float = 5.0) -> DataFrame:
     Poisson deviance residual, which is near normal even for rare events such as blocks, scaled down where a
     measure varies more than Poisson across the league. Self-contradicting lines are left to the rule checks.
     """
-    minutes = F.greatest(clock_minutes(F.col("mins")), F.lit(1.0)).alias("minutes")
-    counts = (F.greatest(measure(name), F.lit(0.0)).alias(name) for name in WATCHED)
-    lines = materialize(
-        played(box_scores).select("game_id", "player_id", "team_id", minutes, *counts, count_faults().alias("faults"))
-    ).where(F.col("faults") == 0)
-
-    totals = [F.sum(name).alias(f"total_{name}") for name in ("minutes", *WATCHED)]
-    league = lines.agg(*totals).first()
-    compared = lookup_join(lines, materialize(lines.groupBy("player_id").agg(*totals)), ["player_id"])
-
-    expected = {}
-    for name in WATCHED:
-        league_rate = ((league[f"total_{name}"] or 0.0) + 1) / ((league.total_minutes or 0.0) + 1)
-        elsewhere = F.col(f"total_{name}") - F.col(name) + PRIOR_MINUTES * league_rate
-        expected[f"expected_{name}"] = F.col("minutes") * elsewhere / (F.expr("total_minutes - minutes") + PRIOR_MINUTES)
-    compared = compared.withColumns(expected)
-    residuals = {name: _deviance_residual(F.col(name), F.col(f"expected_{name}")) for name in WATCHED}
-    spreads = compared.agg(*(F.sqrt(F.avg(residual**2)) for residual in residuals.values())).first()
-
-    findings = (
-        F.struct(
-            F.lit(name).alias("measure_name"),
-            F.col(name).alias("stated"),
-            F.col(f"expected_{name}").alias("expected"),
-            (residuals[name] / max(spread or 0.0, 1.0)).alias("score"),
-        )
-        for name, spread in zip(WATCHED, spreads)
+    sound = with_fault_count(played(box_scores)).where(F.col("faults") == 0)
+    counts = sound.select(
+        *_IDS,
+        F.greatest(clock_minutes(F.col("mins")), F.lit(1.0)).alias("minutes"),
+        *(F.greatest(measure(name), F.lit(0.0)).alias(name) for name in WATCHED),
     )
-    scored = compared.select("game_id", "player_id", "team_id", "minutes", F.inline(F.array(*findings)))
-    return scored.where(F.abs("score") > threshold)
+    compared = _with_expected_counts(materialize(counts))
+    residual = _deviance_residual(F.col("stated"), F.col("expected"))
+    spreads = compared.groupBy("measure_name").agg(F.greatest(F.sqrt(F.avg(residual**2)), F.lit(1.0)).alias("spread"))
+    # There is one spread per watched measure.
+    scored = compared.join(F.broadcast(spreads), "measure_name").withColumn("score", residual / F.col("spread"))
+    return scored.where(F.abs("score") > threshold).select(*compared.columns, "score")
 
 
 def box_score_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +44,22 @@ def box_score_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return unusual_lines(League.landed(spark, folder).box_scores)
 
 
+def _with_expected_counts(lines: DataFrame) -> DataFrame:
+    """One row per line and watched measure, with its ``stated`` and its ``expected`` count."""
+    totals = [F.zeroifnull(F.sum(name)).alias(f"total_{name}") for name in ("minutes", *WATCHED)]
+    league = lines.agg(*totals).first()
+    other_minutes = F.col("total_minutes") - F.col("minutes") + PRIOR_MINUTES
+    comparisons = []
+    for name in WATCHED:
+        league_rate = (league[f"total_{name}"] + 1) / (league.total_minutes + 1)
+        other_games = F.col(f"total_{name}") - F.col(name) + PRIOR_MINUTES * league_rate
+        expected = F.try_divide(F.col("minutes") * other_games, other_minutes)
+        comparisons += [F.lit(name), F.col(name), expected]
+    with_careers = lookup_join(lines, materialize(lines.groupBy("player_id").agg(*totals)), ["player_id"])
+    per_measure = F.stack(F.lit(len(WATCHED)), *comparisons).alias("measure_name", "stated", "expected")
+    return with_careers.select(*_IDS, "minutes", per_measure)
+
+
 def _deviance_residual(stated: Column, expected: Column) -> Column:
     half_deviance = F.zeroifnull(stated * F.log(F.try_divide(stated, expected))) - (stated - expected)
     return F.signum(stated - expected) * F.sqrt(2 * F.greatest(half_deviance, F.lit(0.0)))

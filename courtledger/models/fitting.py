@@ -1,63 +1,60 @@
-"""What the predictive models share: features from earlier days only, saving, and the evaluation report."""
+"""What the fitted models share: feature vectors, saving and reloading, and the evaluation report."""
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.schemas import Field, Table, typed
 from courtledger.sources.commits import write_export
 from courtledger.sources.landed import inline_table
 
-# Games before this day train the forecasts; the others test them.
-FIRST_TEST_DAY = date(2021, 9, 1)
-EVALUATION = Table("evaluation", (Field("metric"), Field("rows", "bigint"), *typed("model baseline", "double"), Field("model_path")))
+EVALUATION = Table(
+    "evaluation", (Field("metric"), Field("rows", "bigint"), *typed("model baseline", "double"), Field("model_path"))
+)
+ANCHOR_WEIGHT = 1e-3
 
 log = logging.getLogger(__name__)
 
 
-def earlier_totals(
-    games: DataFrame, key: str, values: Sequence[str], horizons: Mapping[str, int | None]
-) -> DataFrame:
-    """Per key and game date, the games and sums of ``values`` on *earlier* dates, as ``<horizon>_<value>``.
+def feature_vector(features: Sequence[Column | str]) -> Column:
+    return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
+
+
+def with_anchors(training: DataFrame, labels: Sequence[float], dimensions: int) -> DataFrame:
+    """The ``label`` and ``features`` of the training rows, with a ``weight`` and one anchor per label.
 
-    A horizon is a number of playing days to look back, or None for all. Games are first summed per day, so
-    even the busiest key brings only one row a day to the window, and no game sees its own day's results.
+    An anchor is a nearly weightless example at the origin. It keeps a fit defined when a young league has
+    no training rows yet, or none with that label.
     """
-    days = games.groupBy(key, "game_date_est").agg(F.count("*").alias("games"), *(F.sum(name).alias(name) for name in values))
-    timeline = Window.partitionBy(key).orderBy("game_date_est")
-    totals = (
-        F.zeroifnull(F.sum(name).over(timeline.rowsBetween(-back if back else Window.unboundedPreceding, -1))).alias(
-            f"{horizon}_{name}"
-        )
-        for horizon, back in horizons.items()
-        for name in ("games", *values)
+    anchors = training.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(labels))), feature_vector([F.lit(0.0)] * dimensions), F.lit(ANCHOR_WEIGHT)
     )
-    return days.select(key, "game_date_est", *totals)
+    return training.select("label", "features", F.lit(1.0).alias("weight")).union(anchors)
 
 
-def feature_vector(*features: Column) -> Column:
-    return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
-
+class SavedModel:
+    """Fits a model, saves it under a new name in ``folder``, and scores with the copy loaded from there."""
 
-def fit_and_reload(estimator: Estimator, training: DataFrame, model_folder: str) -> tuple[Model, str]:
-    """Fit, save under a new name, and return the model loaded from there: the one that scoring will use."""
-    fitted = estimator.fit(training)
-    path = f"{model_folder}/model-{uuid.uuid4().hex}"
-    fitted.save(path)
-    return type(fitted).load(path), path
+    def __init__(self, estimator: Estimator, training: DataFrame, folder: str):
+        self.folder = folder
+        self.path = f"{folder}/model-{uuid.uuid4().hex}"
+        fitted = estimator.fit(training)
+        fitted.save(self.path)
+        self.model = type(fitted).load(self.path)
 
+    def score(self, examples: DataFrame) -> DataFrame:
+        return self.model.transform(examples)
 
-def report_evaluation(scored: DataFrame, metric: str, model: Column, baseline: Column, model_path: str) -> None:
-    """Log the mean of a per-row score for the model and a baseline, and export it beside the model."""
-    rows, achieved, to_beat = scored.agg(F.count("*"), F.avg(model), F.avg(baseline)).first()
-    log.info("%s on %d held-out rows: %s, baseline %s", metric, rows, achieved, to_beat)
-    report = inline_table(scored.sparkSession, [(metric, rows, achieved, to_beat, model_path)], EVALUATION)
-    write_export(report, f"{model_path.rpartition('/')[0]}/{EVALUATION.name}", "json")
+    def report(self, held_out: DataFrame, metric: str, own: Column, baseline: Column) -> None:
+        """Log the mean of a per-row measure for this model and for a baseline, and export it beside the model."""
+        rows, achieved, to_beat = held_out.agg(F.count("*"), F.avg(own), F.avg(baseline)).first()
+        log.info("%s on %d held-out rows: %s, baseline %s", metric, rows, achieved, to_beat)
+        report = inline_table(held_out.sparkSession, [(metric, rows, achieved, to_beat, self.path)], EVALUATION)
+        write_export(report, f"{self.folder}/{EVALUATION.name}", "json")

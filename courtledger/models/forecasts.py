@@ -11,44 +11,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions.numbers import measure
-from courtledger.models.fitting import FIRST_TEST_DAY, earlier_totals, feature_vector, fit_and_reload, report_evaluation
+from courtledger.models.features import earlier_totals
+from courtledger.models.fitting import SavedModel, feature_vector, with_anchors
 from courtledger.operators.joins import lookup_join
 from courtledger.plans.box_scores import played
 from courtledger.plans.games import SIDES, by_side, decided
 from courtledger.plans.league import League
+from courtledger.schemas import BOX_SCORE_KEY
 from courtledger.sources.workspace import materialize, scratch_folder
 
+# Games before this day train the forecasts; the others test them.
+FIRST_TEST_DAY = date(2021, 9, 1)
+
 TEAM_HORIZONS = {"all": None, "recent": 30}
 PLAYER_HORIZONS = {"all": None, "season": 30, "recent": 8}
 # A team's record is diluted with this many even games, so that a short one counts for little.
 TEAM_PRIOR_GAMES = 5
+# Larger margins and point totals are typing errors. They are clipped for learning, so that one cannot ruin a fit.
+MAX_MARGIN, MAX_POINTS = 80, 100
 _NEVER_CERTAIN = 1e-6
 
 
 def home_win_forecast(games: DataFrame, model_folder: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
     """Logistic regression on how much better the home team's past margins are than the visitor's."""
-    results = materialize(decided(games))
-    history = earlier_totals(by_side(results), "team_id", ["margin"], TEAM_HORIZONS)
-    form = F.array(*(F.col(f"{span}_margin") / (F.col(f"{span}_games") + TEAM_PRIOR_GAMES) for span in TEAM_HORIZONS))
-    examples = results
-    for side in SIDES:
-        known = history.select(F.col("team_id").alias(side), "game_date_est", form.alias(f"{side}_form"))
-        examples = lookup_join(examples, known, [side, "game_date_est"])
-    edges = [F.get("home_team_id_form", at) - F.get("visitor_team_id_form", at) for at in range(len(TEAM_HORIZONS))]
-    label = (F.col("pts_home") > F.col("pts_away")).cast("double")
-    training, test = _split(examples, ["game_id"], label, edges, first_test_day)
-
-    # One even game won and one lost keep the fit defined on a short or one-sided history.
-    anchored = training.unionByName(_neutral_examples(games.sparkSession, [0.0, 1.0], len(edges)))
-    model, path = fit_and_reload(LogisticRegression(regParam=0.01, tol=1e-9), anchored, model_folder)
-    chance = F.greatest(F.least(vector_to_array(F.col("probability"))[1], F.lit(1 - _NEVER_CERTAIN)), F.lit(_NEVER_CERTAIN))
-    scored = model.transform(test).select("game_id", (F.col("label") == 1).alias("home_won"), chance.alias("home_win_probability"))
+    training, test = _split(_match_ups(materialize(decided(games))), first_test_day)
+    estimator = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-9)
+    model = SavedModel(estimator, with_anchors(training, [0.0, 1.0], len(TEAM_HORIZONS)), model_folder)
 
-    def log_loss(probability: Column) -> Column:
-        return -F.log(F.when(F.col("home_won"), probability).otherwise(1 - probability))
-
-    report_evaluation(scored, "log_loss", log_loss(F.col("home_win_probability")), log_loss(_mean_label(training)), path)
-    return scored
+    chance = _clipped(vector_to_array(F.col("probability"))[1], _NEVER_CERTAIN, 1 - _NEVER_CERTAIN)
+    forecast = model.score(test).select("game_id", "home_won", chance.alias("home_win_probability"))
+    usual_share = _mean(training, "label")
+    model.report(forecast, "log_loss", _log_loss(F.col("home_win_probability")), _log_loss(usual_share))
+    return forecast
 
 
 def home_win_model(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
@@ -57,26 +51,17 @@ def home_win_model(spark: SparkSession, folder: str, model_folder: str | None =
 
 
 def points_forecast(game_log: DataFrame, model_folder: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
-    """Linear regression on the player's scoring over their career, their last 30 and their last 8 days.
+    """Linear regression on a player's scoring over their career and over their last 30 and 8 playing days."""
+    games = played(game_log).select(*BOX_SCORE_KEY, "game_date_est", measure("pts").alias("pts"))
+    training, test = _split(_scoring_histories(materialize(games)), first_test_day)
+    estimator = LinearRegression(weightCol="weight", regParam=0.001, solver="normal")
+    model = SavedModel(estimator, with_anchors(training, [0.0], len(PLAYER_HORIZONS) + 1), model_folder)
 
-    Each mean is diluted with one scoreless game, and that game's weight is a feature too. So the fit learns
-    what to expect of a player with little or no history.
-    """
-    games = materialize(played(game_log).select("game_id", "player_id", "game_date_est", measure("pts").alias("pts")))
-    history = earlier_totals(games, "player_id", ["pts"], PLAYER_HORIZONS)
-    features = [F.col(f"{span}_pts") / (F.col(f"{span}_games") + 1) for span in PLAYER_HORIZONS]
-    features.append(1 / (F.col("all_games") + 1))
-    examples = lookup_join(games, history, ["player_id", "game_date_est"])
-    training, test = _split(examples, ["game_id", "player_id"], F.col("pts"), features, first_test_day)
-
-    anchored = training.unionByName(_neutral_examples(game_log.sparkSession, [0.0], len(features)))
-    model, path = fit_and_reload(LinearRegression(regParam=0.001, solver="normal"), anchored, model_folder)
-    predicted = F.greatest(F.nanvl("prediction", F.lit(0.0)), F.lit(0.0))
-    scored = model.transform(test).select("game_id", "player_id", F.col("label").alias("pts"), predicted.alias("predicted_pts"))
-
-    errors = (F.abs(F.col("pts") - guess) for guess in (F.col("predicted_pts"), _mean_label(training)))
-    report_evaluation(scored, "mean_absolute_error", *errors, path)
-    return scored
+    predicted = _clipped(F.col("prediction"), 0.0, MAX_POINTS)
+    forecast = model.score(test).select(*BOX_SCORE_KEY, "pts", predicted.alias("predicted_pts"))
+    errors = (F.abs(F.col("pts") - guess) for guess in (F.col("predicted_pts"), _mean(training, "pts")))
+    model.report(forecast, "mean_absolute_error", *errors)
+    return forecast
 
 
 def player_points_forecast(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
@@ -84,20 +69,47 @@ def player_points_forecast(spark: SparkSession, folder: str, model_folder: str |
     return points_forecast(League.landed(spark, folder).game_log, model_folder or scratch_folder(spark, "model"))
 
 
-def _split(
-    examples: DataFrame, key: list[str], label: Column, features: list[Column], first_test_day: date
-) -> tuple[DataFrame, DataFrame]:
-    """Store the examples once, and return the training and the test part, with ``label`` and ``features``."""
-    is_test = F.col("game_date_est") >= first_test_day
-    stored = materialize(examples.select(*key, "game_date_est", label.alias("label"), feature_vector(*features)))
-    return stored.where(~is_test).select("label", "features"), stored.where(is_test)
+def _match_ups(results: DataFrame) -> DataFrame:
+    """One example per game. Its features are the home team's lead in mean past margin, per horizon."""
+    margins = by_side(results).withColumn("margin", _clipped(F.col("margin"), -MAX_MARGIN, MAX_MARGIN))
+    history = earlier_totals(margins, "team_id", "margin", TEAM_HORIZONS)
+    form = F.array(*(F.col(f"{span}_margin") / (F.col(f"{span}_games") + TEAM_PRIOR_GAMES) for span in TEAM_HORIZONS))
+    for side, name in zip(SIDES, ("home_form", "visitor_form")):
+        known = history.select(F.col("team_id").alias(side), "game_date_est", form.alias(name))
+        results = lookup_join(results, known, [side, "game_date_est"])
+    leads = [F.get("home_form", at) - F.get("visitor_form", at) for at in range(len(TEAM_HORIZONS))]
+    won = F.col("pts_home") > F.col("pts_away")
+    return results.select(
+        "game_id", "game_date_est", won.alias("home_won"), won.cast("double").alias("label"), feature_vector(leads)
+    )
+
+
+def _scoring_histories(games: DataFrame) -> DataFrame:
+    """One example per game played. Its features are the player's mean past points, per horizon.
 
+    Each mean is diluted with one scoreless game, and that game's weight is a feature too. So the fit learns
+    what to expect of a player with little or no history.
+    """
+    labelled = games.withColumn("label", _clipped(F.col("pts"), 0.0, MAX_POINTS))
+    history = earlier_totals(labelled, "player_id", "label", PLAYER_HORIZONS)
+    means = [F.col(f"{span}_label") / (F.col(f"{span}_games") + 1) for span in PLAYER_HORIZONS]
+    features = feature_vector([*means, 1 / (F.col("all_games") + 1)])
+    return lookup_join(labelled, history, ["player_id", "game_date_est"]).select(*labelled.columns, features)
 
-def _neutral_examples(spark: SparkSession, labels: list[float], features: int) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(labels)).alias("label"), feature_vector(*[F.lit(0.0)] * features)
-    )
+
+def _split(examples: DataFrame, first_test_day: date) -> tuple[DataFrame, DataFrame]:
+    """Store the examples once, and return their training and their test part."""
+    stored, is_test = materialize(examples), F.col("game_date_est") >= first_test_day
+    return stored.where(~is_test), stored.where(is_test)
+
+
+def _clipped(value: Column, low: float, high: float) -> Column:
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
+
+
+def _log_loss(home_win_probability: Column) -> Column:
+    return -F.log(F.when(F.col("home_won"), home_win_probability).otherwise(1 - home_win_probability))
 
 
-def _mean_label(training: DataFrame) -> Column:
-    return F.lit(training.agg(F.avg("label")).first()[0]).cast("double")
+def _mean(rows: DataFrame, column: str) -> Column:
+    return F.lit(rows.agg(F.avg(column)).first()[0]).cast("double")

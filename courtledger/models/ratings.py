@@ -111,25 +111,7 @@ def player_impacts(game_log: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     in a game: each iteration multiplies by the design matrix and then by its transpose. The home edge is
     one more unknown, under a null id and without a penalty.
     """
-    sign = F.when(F.col("at_home"), 1).otherwise(-1)
-    appearances = materialize(
-        with_own_side(scored(game_log))
-        .where(measure("mins") > 0)
-        .select(
-            "game_id",
-            "player_id",
-            (sign * measure("mins") / GAME_MINUTES).alias("weight"),
-            (sign * F.col("margin")).alias("home_margin"),
-        )
-    )
-    complete_games = materialize(
-        appearances.groupBy("game_id", "home_margin")
-        .agg(((F.min("weight") < 0) & (F.max("weight") > 0)).alias("both_sides"))
-        .where("both_sides")
-        .select("game_id", "home_margin", F.lit(1.0).alias("weight"))
-    )
-    design = materialize(union_all([join_known(appearances, complete_games.select("game_id"), "game_id"), complete_games]))
-
+    design = _design_matrix(game_log)
     penalty = F.when(F.isnotnull("player_id"), IMPACT_PENALTY).otherwise(0.0)
     system = materialize(
         design.groupBy("player_id").agg(
@@ -140,7 +122,8 @@ def player_impacts(game_log: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     )
 
     def multiply(vector: DataFrame) -> DataFrame:
-        margins = lookup_join(design, vector, ["player_id"]).groupBy("game_id").agg(F.expr("sum(weight * value) AS margin"))
+        terms = lookup_join(design, vector, ["player_id"])
+        margins = terms.groupBy("game_id").agg(F.expr("sum(weight * value) AS margin"))
         fitted = lookup_join(design, margins, ["game_id"]).selectExpr("player_id", "weight * margin AS product")
         return fitted.unionByName(vector.select("player_id", (penalty * F.col("value")).alias("product")))
 
@@ -157,3 +140,24 @@ def player_impacts(game_log: DataFrame, tolerance: float = 1e-3) -> DataFrame:
 def adjusted_plus_minus(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's effect on the margin per 48 minutes, allowing for teammates, opponents and the venue."""
     return player_impacts(League.landed(spark, folder).game_log)
+
+
+def _design_matrix(game_log: DataFrame) -> DataFrame:
+    """The entries of the regression: game, player and ``weight``, with the game's ``home_margin``.
+
+    A weight is the share of the game that was played, negative for the visitor. Games count only if both
+    teams have minutes, and each has one more entry, of weight 1, for the home edge.
+    """
+    sign = F.when(F.col("at_home"), 1).otherwise(-1)
+    on_court = with_own_side(scored(game_log)).where(measure("mins") > 0)
+    weight, home_margin = sign * measure("mins") / GAME_MINUTES, sign * F.col("margin")
+    entries = materialize(
+        on_court.select("game_id", "player_id", weight.alias("weight"), home_margin.alias("home_margin"))
+    )
+    games = materialize(
+        entries.groupBy("game_id", "home_margin")
+        .agg(((F.min("weight") < 0) & (F.max("weight") > 0)).alias("both_sides"))
+        .where("both_sides")
+        .select("game_id", "home_margin", F.lit(1.0).alias("weight"))
+    )
+    return materialize(union_all([join_known(entries, games.select("game_id"), "game_id"), games]))

@@ -109,8 +109,8 @@ def member_pairs(memberships: DataFrame, member: str, group: Sequence[str], tile
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("end")) for end in "ab"))
-    return ends.groupBy("node").agg(F.min(lower_end)["end"].alias("merged_into"))
+    ranked = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("end")) for end in ("a", "b"))
+    return ends.groupBy("node").agg(F.min(F.least(*ranked))["end"].alias("merged_into"))
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

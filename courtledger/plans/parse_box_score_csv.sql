@@ -10,9 +10,11 @@ WITH records AS (
            CASE WHEN NOT well_quoted THEN 'bad_quotes'
                 WHEN len(fields) > 29 THEN 'too_many_fields'
                 WHEN len(list_filter(fields, lambda f, n: length(f) >
-                         CASE WHEN n = 9 THEN 256 WHEN n < 9 OR n IN (13, 16, 19) THEN 64 ELSE 8 END)) > 0 THEN 'too_long'
+                         CASE WHEN n = 9 THEN 256 WHEN n < 9 OR n IN (13, 16, 19) THEN 64 ELSE 8 END)) > 0
+                             THEN 'too_long'
                 ELSE 'loaded' END AS verdict,
-           list_transform(range(1, 30), lambda n: coalesce(nullif(replace(fields[n], chr(39), ' '), ''), 'None')) AS staged
+           list_transform(range(1, 30), lambda n:
+               coalesce(nullif(replace(fields[n], chr(39), ' '), ''), 'None')) AS staged
     FROM records
 )
 SELECT file_id, line_no, verdict, f[1] AS game_id, f[2] AS team_id, f[3] AS team_abbreviation, f[4] AS team_city,

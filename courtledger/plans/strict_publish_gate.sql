@@ -7,7 +7,8 @@ WITH boxes AS (
     UNION ALL SELECT 'game_types', count(*) FROM typed_headers WHERE fits AND unreadable IS NOT NULL
     UNION ALL SELECT 'game_key', count(*) FROM (SELECT 1 FROM candidate_games GROUP BY game_id HAVING count(*) > 1)
     UNION ALL SELECT 'game_home_team', count(*) FROM candidate_games ANTI JOIN clean_teams ON team_id = home_team_id
-    UNION ALL SELECT 'game_visitor_team', count(*) FROM candidate_games ANTI JOIN clean_teams ON team_id = visitor_team_id
+    UNION ALL SELECT 'game_visitor_team', count(*) FROM candidate_games
+        ANTI JOIN clean_teams ON team_id = visitor_team_id
     UNION ALL SELECT 'box_key', count(*) FROM (SELECT 1 FROM boxes GROUP BY game_id, player_id HAVING count(*) > 1)
     UNION ALL SELECT 'box_game', count(*) FROM boxes ANTI JOIN candidate_games USING (game_id)
     UNION ALL SELECT 'box_team', count(*) FROM boxes ANTI JOIN clean_teams USING (team_id)

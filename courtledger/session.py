@@ -18,6 +18,7 @@ SETTINGS = {
     # Joins carry no hints: adaptive execution measures each side, then broadcasts it or splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     # Most jobs share the cleaning stages. With stable names, their generated classes are compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -25,7 +26,7 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Iterative jobs write one checkpoint per step and only need the last.
+    # Checkpoints are only needed while the job that made them runs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -49,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of a loop's state with a reliable checkpoint, which starts up faster than a table."""
+    """Store ``rows`` as a reliable checkpoint. Unlike a table, that keeps their partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.functions.numbers import measure
+from courtledger.functions.numbers import measures
 from courtledger.functions.text import MISSING
 from courtledger.operators.cleaning import nullify_when
 from courtledger.operators.joins import join_known
@@ -45,7 +45,7 @@ class SeasonAverages(StreamJob):
 
     def prepare(self, box_scores: DataFrame) -> DataFrame:
         lines = nullify_when(stage(box_scores, BOX_SCORE_FILE), F.col("mins") == MISSING, LIVE_MEASURES)
-        return lines.select(*BOX_SCORE_KEY, "team_id", "landed_at", *(measure(name).alias(name) for name in LIVE_MEASURES))
+        return lines.select(*BOX_SCORE_KEY, "team_id", "landed_at", *measures(LIVE_MEASURES))
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
         with cached(join_known(batch, self.phases, "game_id")) as lines:

@@ -19,7 +19,9 @@ from courtledger.sources.commits import AppendTable, KeyedTable
 from courtledger.streaming.runtime import DEFAULT_BATCH_BYTES, DISK_STATE, StreamJob, cached, inbox_reader
 
 REJECTED_BOX_SCORES = replace(schemas.LANDED_BOX_SCORES.plus(Field(REASON)), name="quarantine")
-CORRUPT_LINES = Table("quarantine", (Field("file_path"), Field("line_no", "bigint"), Field("line_text"), Field("verdict")))
+CORRUPT_LINES = Table(
+    "quarantine", (Field("file_path"), Field("line_no", "bigint"), Field("line_text"), Field("verdict"))
+)
 FILE_LEDGER = Table(
     "ledger", (Field("file_path"), *typed("total_lines skipped_lines loaded_lines rejected_lines games", "bigint"))
 )
@@ -48,8 +50,6 @@ class BoxScoreIngest(StreamJob):
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch.drop("digest")) as judged:
-            # A repeated batch must still be read in full, or Spark could not commit its state.
-            judged.count()
             self.staged.append(accepted(judged), number)
             self.quarantine.append(rejected(judged), number)
 

@@ -23,11 +23,20 @@ ALERTS = Table(
 ARRIVALS = Table("arrivals", (Field("game_id"), LANDED_AT, Field("has_header", "boolean"), Field("box_rows", "bigint")))
 MATCHES = Table(
     "matches",
-    (Field("game_id"), Field("header_at", "timestamp_ntz"), Field("box_rows", "bigint"), Field("first_box_at", "timestamp_ntz")),
+    (
+        Field("game_id"),
+        Field("header_at", "timestamp_ntz"),
+        Field("box_rows", "bigint"),
+        Field("first_box_at", "timestamp_ntz"),
+    ),
     key=("game_id", "header_at"),
 )
 HEALTH_COUNTS = ("box_rows", "rejected_rows", "unmatched_rows", "late_rows")
-HEALTH = Table("health", (Field("window_start", "date"), *typed(" ".join(HEALTH_COUNTS), "bigint")), key=("window_start",))
+HEALTH = Table(
+    "health",
+    (Field("window_start", "date"), *(Field(name, "bigint") for name in HEALTH_COUNTS)),
+    key=("window_start",),
+)
 
 MATCH_HOURS = 6
 WINDOW_DAYS = 7

@@ -38,9 +38,13 @@ def landed_stream(spark: SparkSession, inbox: str, table: Table, batch_bytes: in
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch while it feeds several writes."""
+    """Compute a batch in full and cache it while it feeds several writes.
+
+    Joins then know its true size, and a stateful step gets to commit even if every write is skipped.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -84,8 +84,12 @@ def line(game_id: str | None, team_id: str | None, player_id: str | None, **valu
 
 
 def payload(player_id: object, **cells) -> str:
-    profile = {**dict.fromkeys(PROFILE_FIELDS, "x"), "PERSON_ID": player_id, "FROM_YEAR": 2015, "TO_YEAR": 2022, **cells}
-    return json.dumps({"resultSets": [{"name": "Profile", "headers": list(profile), "rowSet": [list(profile.values())]}]})
+    profile = {
+        **dict.fromkeys(PROFILE_FIELDS, "x"), "PERSON_ID": player_id, "FROM_YEAR": 2015, "TO_YEAR": 2022, **cells
+    }
+    return json.dumps(
+        {"resultSets": [{"name": "Profile", "headers": list(profile), "rowSet": [list(profile.values())]}]}
+    )
 
 
 def response(response_id: int, player_id: str, fetched_at: datetime = NOON, **cells) -> dict:

@@ -21,7 +21,9 @@ BOX_SCORES = [
     ("101", "20", "9", "12:00", "2.0", "3.0", "0.667", "4.0", "1.0"),  # an unknown player
 ]
 
-SEASON_COLUMNS = ("player_id", "season", "season_type", "abbreviation", "mins", "pts", "fgm", "fga", "fg_pct", "plus_minus")
+SEASON_COLUMNS = (
+    "player_id", "season", "season_type", "abbreviation", "mins", "pts", "fgm", "fga", "fg_pct", "plus_minus"
+)
 SEASON_ROWS = [
     ("1", None, None, "AAA", 10.0, 2.0, 1.0, 2.0, "50.0", 1.0),
     # Rounding half up would give 21.3 minutes, skipping the missed game 28.3, and dividing totals 42.9%.
@@ -42,7 +44,9 @@ def golden_feeds() -> dict[str, list[dict]]:
         "games": [*games, {**games[0], "fg_pct_home": "0.481"}],
         "game_details": [line(*values[:3], **dict(zip(SHOWN, values[3:]))) for values in BOX_SCORES],
         "player_ids": [{"player_id": player_id} for player_id in "1239"],
-        "player_payloads": [*(response(int(player_id), player_id) for player_id in "123"), response(9, "9", text="<html>")],
+        "player_payloads": [
+            *(response(int(player_id), player_id) for player_id in "123"), response(9, "9", text="<html>")
+        ],
         "seasons": [phase(*values) for values in PHASES],
         "corrections": [rule("3", "102", "FGA", "8.0")],
     }

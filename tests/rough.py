@@ -13,14 +13,25 @@ from courtledger.plans.players import PROFILE_FIELDS
 from tests.feeds import LANDED_FEEDS, header, phase, response, rule, team, write_landing_area
 
 MISSING = [None, "", "None"]
-TEXTS = [*MISSING, " ", "none", " None", "O'Neil", "'", 'say "hi", then\nleave', "back\\slash", "ünï😀", "😀" * 64, "x" * 65]
+TEXTS = [
+    *MISSING, " ", "none", " None", "O'Neil", "'", 'say "hi", then\nleave', "back\\slash", "ünï😀", "😀" * 64, "x" * 65
+]
 NUMBERS = [
     *MISSING,
     *("n/a", "+4.0", " 2.0", "\t2.0", "'2.0", "-2:41", "3.5", ".5", "5.", "1e1", "1e", "-0.0", "NaN", "Infinity"),
     *("0x1p3", "7d", "12:345", "1,5", "٣.0", "123456789", "None'", "2\n"),
 ]
 RATIOS = [*NUMBERS, "0.0005", "0.0015", "0.5015", "-0.0001", "1234.5678", "0.50", "0.5\n", "00.5"]
-DATES = [*MISSING, "2021-02-30", "2021-01-30", "2021-1-5", "2020-02-29T19:00", "2020-11-01 x\ny", "2020-11-01x", " 2020-11-01"]
+DATES = [
+    *MISSING,
+    "2021-02-30",
+    "2021-01-30",
+    "2021-1-5",
+    "2020-02-29T19:00",
+    "2020-11-01 x\ny",
+    "2020-11-01x",
+    " 2020-11-01",
+]
 SCORES = [*MISSING, "99.5", "-0.5", "+100", "100.49", "1e2", " 100", "100\n", "999999999.5", "1234567890", "100.0"]
 CELLS = [None, "", 0, "0", False, True, 2022, "2022", "22022", 7.25, [], {"a": 1}, "D'Arcy", "é" * 64, "é" * 65, "None"]
 PAYLOADS = [None, "", "null", "[]", "7", '{"resultSets":{}}', '{"resultSets":[[]]}', '{"resultSets":[]} trailing']
@@ -52,7 +63,9 @@ def _damage_teams(feeds: dict, dice: random.Random) -> None:
 
 def _damage_games(feeds: dict, dice: random.Random) -> None:
     games = feeds["games"]
-    odd_values = {"game_date_est": DATES, "pts_home": SCORES, "pts_away": SCORES, "visitor_team_id": ["699017", None, "1"]}
+    odd_values = {
+        "game_date_est": DATES, "pts_home": SCORES, "pts_away": SCORES, "visitor_team_id": ["699017", None, "1"]
+    }
     for row in dice.sample(games, 70):
         name = dice.choice([*odd_values, *odd_values, *odd_values, *schemas.GAME_FILE.columns[2:]])
         if dice.random() < 0.4:
@@ -75,7 +88,9 @@ def _damage_box_scores(feeds: dict, dice: random.Random) -> None:
     lines += [{**row, "game_id": None} for row in dice.sample(lines, 100)]
     lines += [{**row, "game_id": hot["game_id"], "player_id": hot["player_id"]} for row in dice.sample(lines, 100)]
     lines += [lines[1]] * 300
-    feeds["corrections"] += [rule(hot["player_id"], hot["game_id"], name, "0.0") for name in ("blk", "STL", "fgm,fga", "")]
+    feeds["corrections"] += [
+        rule(hot["player_id"], hot["game_id"], name, "0.0") for name in ("blk", "STL", "fgm,fga", "")
+    ]
 
 
 def _damage_responses(feeds: dict, dice: random.Random) -> None:

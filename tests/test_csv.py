@@ -57,7 +57,9 @@ def test_the_first_line_of_a_team_wins_also_when_the_file_is_split(spark, tmp_pa
 
 def test_scorer_lines_are_split_as_a_strict_csv_reader_splits_them(spark):
     dice = random.Random(2)
-    texts = ["".join(dice.choices(['"', '"', ",", ",", "x", " ", "\\", "'"], k=dice.randint(1, 8))) for _ in range(3000)]
+    texts = [
+        "".join(dice.choices(['"', '"', ",", ",", "x", " ", "\\", "'"], k=dice.randint(1, 8))) for _ in range(3000)
+    ]
 
     def expected(text: str) -> tuple:
         try:

@@ -17,7 +17,9 @@ def check(spark, expression, expected: dict, data_type: str = "string") -> None:
 
 
 def test_staged_text_marks_missing_values_and_scrubs_only_plain_apostrophes(spark):
-    check(spark, text.staged_text, {None: "None", "": "None", " ": " ", "'": " ", "O'Hara": "O Hara", "O’Hara": "O’Hara"})
+    check(
+        spark, text.staged_text, {None: "None", "": "None", " ": " ", "'": " ", "O'Hara": "O Hara", "O’Hara": "O’Hara"}
+    )
 
 
 def test_widths_count_code_points(spark):
@@ -36,8 +38,12 @@ def test_integer_prefix_truncates_and_keeps_the_sign(spark):
 
 
 def test_scores_round_half_away_from_zero(spark):
-    rounded = {"110.0": 110, "98.5": 99, "99.5": 100, "-0.5": -1, "+7": 7, "1.4999999999999999999": 1, "999999999.5": 10**9}
-    check(spark, numbers.text_to_int, {**rounded, **dict.fromkeys([None, "None", "1e2", " 7", "7\n", ".5", "1234567890"])})
+    rounded = {
+        "110.0": 110, "98.5": 99, "99.5": 100, "-0.5": -1, "+7": 7, "1.4999999999999999999": 1, "999999999.5": 10**9
+    }
+    check(
+        spark, numbers.text_to_int, {**rounded, **dict.fromkeys([None, "None", "1e2", " 7", "7\n", ".5", "1234567890"])}
+    )
 
 
 def test_clock_minutes_keep_seconds_only_in_the_exact_form(spark):

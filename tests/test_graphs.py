@@ -75,4 +75,6 @@ def test_tiles_give_each_pair_of_a_large_side_exactly_once(spark):
     rosters = {"large": [f"{number:02d}" for number in range(60)], "small": ["a", "b", "c"], "single": ["a"]}
     listings = tuples(spark, LISTINGS, [("t", game, player) for game, roster in rosters.items() for player in roster])
     pairs = member_pairs(listings, "player_id", SIDE, tile_size=7).select("game_id", "a.player_id", "b.player_id")
-    assert listed(pairs) == sorted((game, *pair) for game, roster in rosters.items() for pair in combinations(roster, 2))
+    assert listed(pairs) == sorted(
+        (game, *pair) for game, roster in rosters.items() for pair in combinations(roster, 2)
+    )

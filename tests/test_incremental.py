@@ -46,7 +46,12 @@ def test_the_latest_header_wins_in_any_order_of_deliveries(spark, tmp_path):
 def test_corrections_delete_stored_box_scores_and_earlier_versions_stay_away(spark, tmp_path):
     lines = [line("1", "10", "a", fga="7.0"), line("1", "10", "a", fga="8.0", landed_at=LATER)]
     lines += [line("1", "10", "b", mins=""), line("1", "10", "c", fga="8.0"), line("1", "10", None)]
-    rules = [rule("a", "1", "FGA", "8.0"), rule("b", "1", "mins", None), rule("c", "1", "fga", "8"), rule(None, "1", "fga", "0.0")]
+    rules = [
+        rule("a", "1", "FGA", "8.0"),
+        rule("b", "1", "mins", None),
+        rule("c", "1", "fga", "8"),
+        rule(None, "1", "fga", "0.0"),
+    ]
     stored, delivery = latest_box_scores(spark, str(tmp_path)), frame(spark, schemas.LANDED_BOX_SCORES, lines)
     merge_delivery(stored, delivery)
     apply_corrections(stored, frame(spark, schemas.CORRECTIONS, rules))

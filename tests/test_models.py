@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from courtledger import schemas
 from courtledger.models.anomalies import unusual_lines
-from courtledger.models.fitting import FIRST_TEST_DAY
-from courtledger.models.forecasts import home_win_forecast, points_forecast
-from courtledger.models.profiles import STYLE_MEASURES, playing_styles, predicted_positions
+from courtledger.models.features import STYLE_MEASURES
+from courtledger.models.forecasts import FIRST_TEST_DAY, home_win_forecast, points_forecast
+from courtledger.models.positions import predicted_positions
+from courtledger.models.styles import playing_styles
 from courtledger.sources.commits import latest_export
 from courtledger.sources.workspace import materialize
 from tests.feeds import GAME_LOG, frame, line, listed
@@ -48,7 +49,9 @@ def test_home_wins_are_forecast_better_than_by_their_share_and_without_hindsight
     assert (report.model, report.baseline) == pytest.approx((achieved, baseline))
 
     day = sorted(results.game_date_est[is_test])[100]
-    rewritten = games.withColumn("pts_home", F.col("pts_home") + F.when(F.col("game_date_est") >= day, 500).otherwise(0))
+    rewritten = games.withColumn(
+        "pts_home", F.col("pts_home") + F.when(F.col("game_date_est") >= day, 500).otherwise(0)
+    )
     again = home_win_forecast(rewritten, str(tmp_path)).toPandas().set_index("game_id")
     unaffected = results.index[is_test & (results.game_date_est <= day)]
     assert np.allclose(again.home_win_probability[unaffected], forecast.home_win_probability[unaffected], atol=1e-6)
@@ -60,7 +63,9 @@ def test_points_are_forecast_better_than_by_their_mean_and_without_hindsight(spa
     truth = sample_sql.table("measured_game_log").to_pandas().query("played").set_index(key)
     is_test = truth.game_date_est >= FIRST_TEST_DAY
     assert forecast.pts.to_dict() == truth.pts[is_test].to_dict()
-    achieved, baseline = ((forecast.pts - guess).abs().mean() for guess in (forecast.predicted_pts, truth.pts[~is_test].mean()))
+    achieved, baseline = (
+        (forecast.pts - guess).abs().mean() for guess in (forecast.predicted_pts, truth.pts[~is_test].mean())
+    )
     assert achieved < 0.8 * baseline and (forecast.predicted_pts >= 0).all()
     report = evaluation(spark, tmp_path)
     assert (report.model, report.baseline) == pytest.approx((achieved, baseline))
@@ -83,7 +88,9 @@ def test_models_still_answer_with_nothing_to_learn_from(spark, tmp_path):
     assert chances.tolist() == pytest.approx([0.5] * 10)
     assert points_forecast(log, folder).toPandas().predicted_pts.tolist() == [0.0] * 10
     assert listed(playing_styles(log, folder)) == [("5", 300.0, 0, 0.0)]
-    players = frame(spark, schemas.PLAYER_BASICS, [{**dict.fromkeys(schemas.PLAYER_BASICS.columns, "None"), "player_id": "5"}])
+    players = frame(
+        spark, schemas.PLAYER_BASICS, [{**dict.fromkeys(schemas.PLAYER_BASICS.columns, "None"), "player_id": "5"}]
+    )
     ((*known, predicted),) = listed(predicted_positions(players, log, folder))
     assert known == ["5", None, True] and predicted in "GFC"
 
@@ -121,7 +128,9 @@ def test_positions_are_learnt_without_seeing_the_held_out_ones(spark, game_log,
     report = evaluation(spark, tmp_path)
     assert (report.model, report.baseline) == pytest.approx((achieved, baseline))
 
-    relabelled = players.withColumn("position", F.when(F.col("player_id").rlike("[05]$"), "Center").otherwise(F.col("position")))
+    relabelled = players.withColumn(
+        "position", F.when(F.col("player_id").rlike("[05]$"), "Center").otherwise(F.col("position"))
+    )
     again = predicted_positions(relabelled, game_log.withColumn("start_position", F.lit("G")), str(tmp_path))
     assert dict(again.select("player_id", "predicted_position").collect()) == found.predicted_position.to_dict()
 

@@ -7,7 +7,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from courtledger.models.profiles import STYLE_MEASURES, similar_player_seasons
+from courtledger.models.features import STYLE_MEASURES
+from courtledger.models.similarity import similar_player_seasons
 from courtledger.operators.neighbors import nearest_neighbors
 from courtledger.sources.workspace import materialize
 
@@ -19,7 +20,9 @@ def assert_exact(found: list[tuple], points: dict[tuple, np.ndarray]) -> None:
     by_point = defaultdict(list)
     for space, owner, item, place, other_owner, other_item, distance in sorted(found):
         assert other_owner != owner and place == len(by_point[space, owner, item]) + 1
-        assert distance == pytest.approx(np.linalg.norm(points[space, owner, item] - points[space, other_owner, other_item]))
+        assert distance == pytest.approx(
+            np.linalg.norm(points[space, owner, item] - points[space, other_owner, other_item])
+        )
         by_point[space, owner, item].append(distance)
     assert len({(*row[:3], *row[4:6]) for row in found}) == len(found)
     for (space, owner, item), point in points.items():
@@ -40,7 +43,9 @@ def test_a_deep_tree_misses_no_neighbour(spark):
     rows = [(*key, point.tolist()) for key, point in points.items()]
     stored = materialize(spark.createDataFrame(rows, "space string, owner string, item string, point array<double>"))
     found = nearest_neighbors(stored, 3, K, leaf_size=60)
-    assert_exact(found.select("space", "owner", "item", "place", "neighbor_owner", "neighbor_item", "distance").collect(), points)
+    assert_exact(
+        found.select("space", "owner", "item", "place", "neighbor_owner", "neighbor_item", "distance").collect(), points
+    )
 
 
 def test_similar_seasons_are_nearest_in_standard_deviations_of_their_season(spark, rough_folder, rough_sql):

@@ -111,7 +111,9 @@ def test_broken_constraints_raise_with_their_counts(spark):
 
 
 def test_rankings_break_or_share_ties(spark):
-    rows = tuples(spark, "id string, phase string, value int", [("b", None, 5), ("a", None, 5), ("c", None, 1), ("a", "x", 0)])
+    rows = tuples(
+        spark, "id string, phase string, value int", [("b", None, 5), ("a", None, 5), ("c", None, 1), ("a", "x", 0)]
+    )
     assert listed(ranking.top_key_counts(rows, ["id"], 2)) == [(1, "a", 2), (2, "b", 1)]
     best = ranking.top_per_group(rows, ["phase"], 1, [F.desc("value"), "id"])
     assert listed(best) == [("a", None, 5, 1), ("a", "x", 0, 1)]

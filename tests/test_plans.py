@@ -41,7 +41,9 @@ def large_inputs(monkeypatch):
     "name", ["scoring_leaderboard", "cleaning_audit", "calendar_coverage", "flatten_result_sets", "team_season_stats"]
 )
 def test_plans_have_no_nested_loops_and_no_python(spark, rough_folder, capsys, name):
-    assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", plan_of(reports()[name](spark, rough_folder), capsys))
+    assert not re.search(
+        "Cartesian|NestedLoop|Python|Arrow|Pandas", plan_of(reports()[name](spark, rough_folder), capsys)
+    )
 
 
 def test_costly_parsing_is_not_copied_into_filters(spark, rough_folder, capsys):

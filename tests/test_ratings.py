@@ -14,8 +14,12 @@ from courtledger.models.ratings import elo_ratings, player_impacts, strength_rat
 from tests.feeds import GAME_LOG, frame
 
 
-def game(number: int, home: str, away: str, pts_home: int | None, pts_away: int, month: int, season: str | None) -> dict:
-    labels = {"season": season, "season_type": season and "regular", "game_date_est": date(2021, month, 1 + number % 28)}
+def game(
+    number: int, home: str, away: str, pts_home: int | None, pts_away: int, month: int, season: str | None
+) -> dict:
+    labels = {
+        "season": season, "season_type": season and "regular", "game_date_est": date(2021, month, 1 + number % 28)
+    }
     sides = {"home_team_id": home, "visitor_team_id": away, "pts_home": pts_home, "pts_away": pts_away}
     return {"game_id": str(number), **labels, **sides}
 
@@ -76,7 +80,12 @@ def test_elo_moves_month_by_month_and_carries_over_idle_months(spark, games):
 def test_impacts_come_within_a_hair_of_the_least_loss(spark, games):
     dice = random.Random(9)
     log = [
-        {**game, "team_id": team, "player_id": f"{team}{number}", "mins": dice.choice([None, "0", "-2:41", "12:30", "40"])}
+        {
+            **game,
+            "team_id": team,
+            "player_id": f"{team}{number}",
+            "mins": dice.choice([None, "0", "-2:41", "12:30", "40"]),
+        }
         for game in games
         for team in dict.fromkeys([game["home_team_id"], game["visitor_team_id"], "third"])
         for number in dice.sample(range(9), 6)
@@ -85,7 +94,9 @@ def test_impacts_come_within_a_hair_of_the_least_loss(spark, games):
     for row in log:
         sign = (row["team_id"] == row["home_team_id"]) - (row["team_id"] == row["visitor_team_id"])
         if sign and row["pts_home"] is not None and row["mins"] in ("12:30", "40"):
-            weights[row["game_id"], row["pts_home"] - row["pts_away"]][row["player_id"]] = sign * int(row["mins"][:2]) / 48
+            weights[
+                row["game_id"], row["pts_home"] - row["pts_away"]
+            ][row["player_id"]] = sign * int(row["mins"][:2]) / 48
     weights = {game: row for game, row in weights.items() if min(row.values()) < 0 < max(row.values())}
     players = sorted({player for row in weights.values() for player in row})
     design = np.array([[*(row.get(player, 0) for player in players), 1] for row in weights.values()])

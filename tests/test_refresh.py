@@ -56,11 +56,15 @@ def test_csv_files_are_loaded_transformed_and_exported_from_the_command_line(spa
     assert listed(careers.select("player_id", "games", "pts")) == [("1", 5, 52.0), ("2", 2, 22.0), ("3", 1, 6.0)]
     removed = database.quarantine.scan_table("player_game_stats")
     assert listed(removed.select("player_id", "reason")) == [("3", "corrected"), ("9", "unknown_player")]
-    assert listed(database.quarantine.scan_table("player_basics").select("payload", "verdict")) == [("<html>", "not_json")]
+    assert listed(
+        database.quarantine.scan_table("player_basics").select("payload", "verdict")
+    ) == [("<html>", "not_json")]
 
     target = JdbcTarget(f"jdbc:derby:memory:{database.name};create=true")
     assert main(["export", "--database", database.name, "--url", target.url]) == 0
-    assert listed(read_jdbc(spark, target, schemas.SEASON_STATS, "mins", (0, 48)).select(*SEASON_COLUMNS)) == SEASON_ROWS
+    assert listed(
+        read_jdbc(spark, target, schemas.SEASON_STATS, "mins", (0, 48)).select(*SEASON_COLUMNS)
+    ) == SEASON_ROWS
 
 
 def test_a_refresh_repeats_and_a_failed_check_leaves_the_old_tables(spark, database, tmp_path):

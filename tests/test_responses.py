@@ -55,7 +55,9 @@ def expected_cells(response_id: int, text: str | None) -> list[tuple]:
             name = result_set["name"] if type(result_set.get("name")) is str else None
             pairs = zip(member(result_set, "headers"), row if isinstance(row, list) else [])
             by_header = {header: cell for header, cell in pairs if type(header) is str}
-            cells += [(response_id, set_no, row_no, header, name, *describe(cell)) for header, cell in by_header.items()]
+            cells += [
+                (response_id, set_no, row_no, header, name, *describe(cell)) for header, cell in by_header.items()
+            ]
     return cells
 
 

@@ -18,7 +18,9 @@ def test_distinct_counts_are_within_five_percent(spark, sample_folder, sample_sq
            FROM game_details WHERE game_id <> '' AND team_id <> '' AND player_id <> ''
            GROUP BY GROUPING SETS (team_id, month_start, ())"""
     ).to_pylist()
-    found = {(row.team_id, row.month_start): row for row in sketches.approx_distinct_players(spark, sample_folder).collect()}
+    found = {
+        (row.team_id, row.month_start): row for row in sketches.approx_distinct_players(spark, sample_folder).collect()
+    }
     assert len(found) == len(exact)
     for truth in exact:
         row = found[truth["team_id"], truth["month_start"]]
@@ -56,5 +58,7 @@ def test_heavy_ids_stand_out_among_far_more_ids_than_are_tracked(spark):
         "string(NULL) AS player_id",
     )
     found = listed(sketches.heavy_ids(box_scores))
-    assert [(column, value, total) for column, value, _, total in found] == [("game_id", "", rows), ("team_id", "touring", rows)]
+    assert [
+        (column, value, total) for column, value, _, total in found
+    ] == [("game_id", "", rows), ("team_id", "touring", rows)]
     assert np.allclose([row[2] for row in found], [rows / 200, rows / 4], rtol=0, atol=rows / 1000)

@@ -29,12 +29,16 @@ def scores(spark, *rows):
 def failing(spark):
     """Rows whose last partition fails after the others have been written."""
     points = F.when(F.col("id") < 3, 1).otherwise(F.raise_error("stopped on purpose"))
-    return spark.range(4, numPartitions=4).select(F.lit("1").alias("game"), F.lit("x").alias("side"), points.alias("points"))
+    return spark.range(4, numPartitions=4).select(
+        F.lit("1").alias("game"), F.lit("x").alias("side"), points.alias("points")
+    )
 
 
 def test_appended_rows_take_the_declared_types(spark, database):
     for points in ("7", "8"):
-        stored = database.append_table(tuples(spark, "points string, side string, game int", [(points, "a", 1)]), SCORES)
+        stored = database.append_table(
+            tuples(spark, "points string, side string, game int", [(points, "a", 1)]), SCORES
+        )
     assert listed(stored) == [("1", "a", 7), ("1", "a", 8)]
 
 

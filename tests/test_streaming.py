@@ -87,7 +87,9 @@ def test_each_scorer_file_is_loaded_once_with_true_line_numbers(spark, tmp_path)
     long_file = "\n".join(["header", *(f"{number % 7},10" for number in range(900)), '"unclosed', "", "," * 29])
     job = ScorerFileIngest(spark, str(tmp_path))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        ledger = run_with_a_crash(job, ScorerFeed(spark, tmp_path, "\ufeffonly a header\n", long_file, "h\r\n1\r\n1\r\n"))
+        ledger = run_with_a_crash(
+            job, ScorerFeed(spark, tmp_path, "\ufeffonly a header\n", long_file, "h\r\n1\r\n1\r\n")
+        )
     assert [row[1:] for row in ledger] == [(1, 1, 0, 0, 0), (904, 2, 900, 2, 7), (3, 1, 2, 0, 1)]
     assert job.staged.read().count() == 902
     assert listed(job.quarantine.read().select("line_no", "verdict")) == [(902, "bad_quotes"), (904, "too_many_fields")]
@@ -135,7 +137,9 @@ def test_headers_are_matched_with_lines_from_any_batch(spark, tmp_path):
         [line("1", "10", "a", landed_at=at(1))] * 2,
         [line("1", "10", "a", landed_at=at(-6)), line("1", "10", "a", landed_at=at(6.001))],
     )
-    feeds = Feed(spark, tmp_path, schemas.LANDED_GAMES, *headers), Feed(spark, tmp_path, schemas.LANDED_BOX_SCORES, *lines)
+    feeds = Feed(spark, tmp_path, schemas.LANDED_GAMES, *headers), Feed(
+        spark, tmp_path, schemas.LANDED_BOX_SCORES, *lines
+    )
     matches = run_with_a_crash(GameMatching(spark, str(tmp_path)), *feeds)
     assert matches == [("1", NOON, 3, at(-6)), ("2", NOON, 1, at(6)), ("3", NOON, 0, None)]
 
@@ -144,7 +148,10 @@ def test_matching_a_hot_game_equals_pairing_all_its_rows(spark):
     dice = random.Random(11)
     # The nights on which Berlin changes its clocks, and the start of the epoch.
     starts = [datetime(2021, 3, 27), datetime(2021, 10, 30), datetime(1969, 12, 31)]
-    times = [dice.choice(starts) + timedelta(hours=dice.randrange(60), microseconds=dice.choice([0, 0, 1])) for _ in range(400)]
+    times = [
+        dice.choice(starts) + timedelta(hours=dice.randrange(60), microseconds=dice.choice([0, 0, 1]))
+        for _ in range(400)
+    ]
     arrivals = [("hot", time, dice.random() < 0.6, dice.choice([0, 0, 0, 1, 3])) for time in times]
 
     def expected(header_at: datetime) -> tuple:
