@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions.numbers import measure
 from courtledger.operators.checks import union_all
 from courtledger.operators.joins import join_known, lookup_join
-from courtledger.operators.linear import Progress, conjugate_gradient
+from courtledger.operators.linear import conjugate_gradient
 from courtledger.plans.games import by_side, decided, scored, with_own_side
 from courtledger.plans.league import League
-from courtledger.schemas import PHASE
+from courtledger.schemas import PHASE, Field, Table
+from courtledger.sources.landed import inline_table
 from courtledger.sources.workspace import materialize, scratch_folder
 
 AVERAGE_STRENGTH = 100.0
@@ -19,7 +20,9 @@ AVERAGE_STRENGTH = 100.0
 PRIOR_GAMES = 5
 
 ELO_START, ELO_SCALE, ELO_STEP = 1500.0, 400.0, 60.0
-_ELO_SCHEMA = "team_id string, month_start date, games bigint, rating double"
+ELO_RATINGS = Table(
+    "elo", (Field("team_id"), Field("month_start", "date"), Field("games", "bigint"), Field("rating", "double"))
+)
 
 GAME_MINUTES = 48
 IMPACT_PENALTY = 20.0
@@ -52,13 +55,13 @@ def strength_ratings(games: DataFrame, tolerance: float = 2e-5) -> DataFrame:
         terms = lookup_join(matrix, vector.withColumnRenamed("team_id", "opponent_id"), [*PHASE, "opponent_id"])
         return terms.selectExpr(*key, "entry * value AS product")
 
-    def converged(progress: Progress) -> bool:
-        # Each diagonal entry exceeds the rest of its row by PRIOR_GAMES, which bounds the error.
-        return progress.largest_residual / PRIOR_GAMES <= max(tolerance * progress.smallest_solution, 1e-10)
-
-    # With every rating at the average, what remains to be explained is just the margins.
-    solved = conjugate_gradient(system, key, multiply, converged, offset=AVERAGE_STRENGTH)
-    return solved.join(system, key).select(*key, "games", F.col("solution").alias("rating"))
+    # The unknowns are the distances from the average, for which the target is just the sum of margins. Each
+    # diagonal entry exceeds the rest of its row by PRIOR_GAMES, which bounds the error by the residual.
+    rating = F.col("solution") + AVERAGE_STRENGTH
+    error_bound = F.max(F.abs("residual")) / PRIOR_GAMES
+    converged = error_bound <= F.greatest(tolerance * F.min(F.abs(rating)), F.lit(1e-10))
+    solved = conjugate_gradient(system, key, multiply, converged)
+    return solved.join(system, key).select(*key, "games", rating.alias("rating"))
 
 
 def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +89,8 @@ def elo_ratings(games: DataFrame) -> DataFrame:
     played = F.sum("games").alias("games")
     moved = (F.max(own) + F.zeroifnull(ELO_STEP * F.sum("surprise") / F.sum("games"))).alias("rating")
 
-    read, paths = spark.read.schema(_ELO_SCHEMA).parquet, []
-    ratings = read().limit(0)
+    read, paths = spark.read.schema(ELO_RATINGS.ddl).parquet, []
+    ratings = inline_table(spark, [], ELO_RATINGS)
     for month in months:
         before = ratings.select("team_id", "rating")
         rated = lookup_join(pairings.where(F.col("month_start") == month), before, ["team_id"])
@@ -104,12 +107,13 @@ def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return elo_ratings(League.landed(spark, folder).games)
 
 
-def player_impacts(game_log: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+def player_impacts(game_log: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """Ridge regression of each game's home margin on the minutes of its players, plus a home edge.
 
     The normal equations are solved without forming them, since their entries would be all pairs of players
     in a game: each iteration multiplies by the design matrix and then by its transpose. The home edge is
-    one more unknown, under a null id and without a penalty.
+    one more unknown, under a null id and without a penalty. The loss ends within the relative ``tolerance``
+    of the least possible.
     """
     design = _design_matrix(game_log)
     penalty = F.when(F.isnotnull("player_id"), IMPACT_PENALTY).otherwise(0.0)
@@ -118,6 +122,8 @@ def player_impacts(game_log: DataFrame, tolerance: float = 1e-3) -> DataFrame:
             F.count("*").alias("games"),
             (F.sum(F.col("weight") ** 2) + penalty).alias("diagonal"),
             F.sum(F.col("weight") * F.col("home_margin")).alias("target"),
+            F.sum("weight").alias("total_weight"),
+            F.sum(F.col("home_margin") ** 2).alias("squared_margins"),
         )
     )
 
@@ -127,10 +133,7 @@ def player_impacts(game_log: DataFrame, tolerance: float = 1e-3) -> DataFrame:
         fitted = lookup_join(design, margins, ["game_id"]).selectExpr("player_id", "weight * margin AS product")
         return fitted.unionByName(vector.select("player_id", (penalty * F.col("value")).alias("product")))
 
-    def converged(progress: Progress) -> bool:
-        return progress.scaled_residual <= tolerance**2 * progress.first_scaled_residual
-
-    solved = conjugate_gradient(system, ["player_id"], multiply, converged)
+    solved = conjugate_gradient(system, ["player_id"], multiply, _loss_is_within(tolerance, system))
     home_edge = solved.where(F.isnull("player_id")).agg(F.max("solution")).first()[0]
     return solved.join(system, "player_id").select(
         "player_id", "games", F.col("solution").alias("impact"), F.lit(home_edge).cast("double").alias("home_edge")
@@ -161,3 +164,21 @@ def _design_matrix(game_log: DataFrame) -> DataFrame:
         .select("game_id", "home_margin", F.lit(1.0).alias("weight"))
     )
     return materialize(union_all([join_known(entries, games.select("game_id"), "game_id"), games]))
+
+
+def _loss_is_within(tolerance: float, system: DataFrame) -> Column:
+    """An aggregate over the solver's state: whether the loss is provably that close to its minimum.
+
+    The excess is the residual's square in the inverse of the normal matrix. Once the home edge is eliminated,
+    that matrix is at least the penalty, which bounds the excess by the residual alone.
+    """
+    is_edge, residual = F.isnull("player_id"), F.col("residual")
+    games, squared_margins, squared_weights = system.agg(
+        F.coalesce(F.sum(F.when(is_edge, F.col("games"))), F.lit(1)),
+        F.zeroifnull(F.sum(F.when(is_edge, F.col("squared_margins")))),
+        F.zeroifnull(F.sum(F.when(~is_edge, F.col("total_weight") ** 2))),
+    ).first()
+    of_edge, of_players = (F.sqrt(F.sum(F.when(part, residual**2))) for part in (is_edge, ~is_edge))
+    excess = of_edge**2 / games + (of_players + of_edge * squared_weights**0.5 / games) ** 2 / IMPACT_PENALTY
+    loss = squared_margins - F.sum(F.col("solution") * (F.col("target") + residual))
+    return excess <= F.greatest(tolerance * (loss - excess), F.lit(1e-18))

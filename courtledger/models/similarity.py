@@ -24,7 +24,7 @@ def comparable_seasons(season_stats: DataFrame, k: int = 5) -> DataFrame:
         F.col("team_id").alias("item"),
         F.array(*scaled).alias("point"),
     )
-    return nearest_neighbors(materialize(points), len(STYLE_MEASURES), k).selectExpr(
+    return nearest_neighbors(points, len(STYLE_MEASURES), k).selectExpr(
         "owner AS player_id",
         "space AS season",
         "item AS team_id",

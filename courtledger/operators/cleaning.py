@@ -41,7 +41,4 @@ def nullify_when(rows: DataFrame, condition: Column, columns: Sequence[str]) ->
 
 def clip_text(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     """Cut each column to its width in code points. Null reads as empty text."""
-    empty = F.lit("")
-    return rows.withColumns(
-        {name: F.coalesce(F.substring(name, 1, width), empty) for name, width in widths.items()}
-    )
+    return rows.withColumns({name: F.expr(f"coalesce(left(`{name}`, {width}), '')") for name, width in widths.items()})

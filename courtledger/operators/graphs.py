@@ -16,6 +16,8 @@ from courtledger.operators.aggregates import count_by_key
 from courtledger.operators.joins import equi_join, keep_keys, lookup_join
 from courtledger.sources.workspace import materialize, scratch_folder
 
+_PRUNE_EVERY = 5
+
 
 def connected_members(memberships: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
     """Each member with ``component_id``, the lowest member it is connected to, and ``component_size``.
@@ -49,7 +51,8 @@ def connected_members(memberships: DataFrame, member: str, group: Sequence[str])
 def hops_from(memberships: DataFrame, member: str, group: Sequence[str], sources: DataFrame) -> DataFrame:
     """Each member that ``sources`` can reach, with the fewest links as ``hops``: a breadth-first search.
 
-    ``memberships`` is scanned for every layer, so pass a stored table.
+    ``memberships`` is scanned for every layer, so pass a stored table. Visited members are pruned from it
+    now and then, so that a long thin tail does not keep paying for the bulk of the network.
     """
     spark, folder = memberships.sparkSession, scratch_folder(memberships.sparkSession, "layers")
     layer = sources.select(member).distinct().withColumn("hops", F.lit(0))
@@ -61,6 +64,8 @@ def hops_from(memberships: DataFrame, member: str, group: Sequence[str], sources
         frontier = read(paths[-1])
         if frontier.isEmpty():
             return read(*paths)
+        if hops and hops % _PRUNE_EVERY == 0:
+            memberships = materialize(equi_join(memberships, read(*paths[-_PRUNE_EVERY - 1 : -1]), [member], "anti"))
         reached = keep_keys(memberships, equi_join(memberships, frontier, [member], "left_semi"), group)
         # Links run both ways, so a layer's neighbours lie in it, in the one before or in the next.
         unseen = equi_join(reached.select(member).distinct(), read(*paths[-2:]), [member], "left_anti")

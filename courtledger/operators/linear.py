@@ -3,72 +3,57 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.sources.workspace import materialize
 
-_VECTORS = ("diagonal", "solution", "residual", "direction", "direction_product")
-_REDUCTIONS = (
-    "max(abs(residual))",
-    "min(abs(solution))",
-    "sum(residual * residual / diagonal)",
-    "sum(product * residual / diagonal)",
-)
-
-
-class Progress(NamedTuple):
-    """How far a solve has come. ``scaled_residual`` is the sum of residual squared over diagonal."""
-
-    largest_residual: float
-    smallest_solution: float
-    scaled_residual: float
-    first_scaled_residual: float
+_VECTORS = ("diagonal", "target", "solution", "residual", "direction", "direction_product", "product")
 
 
 def conjugate_gradient(
     system: DataFrame,
     key: Sequence[str],
     multiply: Callable[[DataFrame], DataFrame],
-    converged: Callable[[Progress], bool],
-    offset: float = 0.0,
+    converged: Column,
     max_iterations: int = 1000,
 ) -> DataFrame:
-    """Solve ``A x = b`` and return ``offset + x`` as the key and ``solution``.
+    """Solve ``A x = b`` and return ``x`` as the key and ``solution``.
 
     ``system`` has one row per unknown: its key, its entry of ``b`` as ``target`` and of ``A`` as
     ``diagonal``. ``multiply`` takes a vector (key, ``value``) and returns terms (key, ``product``) that add
-    up to ``A`` times it.
+    up to ``A`` times it. ``converged`` is an aggregate over key, ``target``, ``solution`` and ``residual``.
 
     This is the diagonally preconditioned method in the form of Chronopoulos and Gear (1989), which needs
-    one product and one reduction per iteration. All vectors stay distributed; four scalars come back.
+    one product and one reduction per iteration. All vectors stay distributed; only scalars come back.
     """
-    state = system.selectExpr(
-        *key, "diagonal", f"{offset}D AS solution", "target AS residual", "0D AS direction", "0D AS direction_product"
-    )
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in (*_VECTORS, "product")]
-    first = previous = step = None
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in _VECTORS]
+    reductions = F.expr("sum(residual * residual / diagonal)"), F.expr("sum(product * residual / diagonal)"), converged
+    zeros = (f"0D AS {name}" for name in ("solution", "direction", "direction_product"))
+    state = system.selectExpr(*key, "diagonal", "target", "target AS residual", *zeros)
+    previous_size = step = None
     for _ in range(max_iterations):
         terms = multiply(state.selectExpr(*key, "residual / diagonal AS value"))
         state = materialize(state.unionByName(terms, allowMissingColumns=True).groupBy(*key).agg(*sums))
-        largest, smallest, scaled, curvature = state.selectExpr(*_REDUCTIONS).first()
-        first = first or scaled
-        if not scaled or converged(Progress(largest, smallest, scaled, first)):
+        residual_size, curvature, done = state.agg(*reductions).first()
+        if done or not residual_size:
             return state.select(*key, "solution")
 
-        keep = scaled / previous if previous else 0.0
-        step = scaled / (curvature - (keep * scaled / step if previous else 0.0))
-        previous = scaled
-        direction = F.col("residual") / F.col("diagonal") + keep * F.col("direction")
-        direction_product = F.col("product") + keep * F.col("direction_product")
-        state = state.select(
-            *key,
-            "diagonal",
-            (F.col("solution") + step * direction).alias("solution"),
-            (F.col("residual") - step * direction_product).alias("residual"),
-            direction.alias("direction"),
-            direction_product.alias("direction_product"),
-        )
+        momentum = residual_size / previous_size if previous_size else 0.0
+        step = residual_size / (curvature - (momentum * residual_size / step if step else 0.0))
+        previous_size = residual_size
+        state = _advance(state, step, momentum)
     raise ArithmeticError(f"No convergence within {max_iterations} iterations")
+
+
+def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
+    direction = F.expr("residual / diagonal") + momentum * F.col("direction")
+    direction_product = F.col("product") + momentum * F.col("direction_product")
+    moved = {
+        "solution": F.col("solution") + step * direction,
+        "residual": F.col("residual") - step * direction_product,
+        "direction": direction,
+        "direction_product": direction_product,
+    }
+    return state.withColumns(moved).drop("product")

@@ -19,30 +19,34 @@ from courtledger.operators.joins import lookup_join
 from courtledger.operators.ranking import PLACE, top_per_group
 from courtledger.sources.workspace import materialize
 
+BATCH_POINTS = 1024
+
 # A node is named by the path to it from the root, a text of 0s and 1s.
 _NODE = ("space", "node")
 _IDENTITY = ("space", "owner", "item")
 _FOUND = "space string, owner string, item string, neighbor_owner string, neighbor_item string, distance double"
 
 
-def nearest_neighbors(points: DataFrame, dimensions: int, k: int, leaf_size: int = 2048) -> DataFrame:
+def nearest_neighbors(points: DataFrame, dimensions: int, k: int, leaf_size: int = 4096) -> DataFrame:
     """Each point's ``k`` nearest points of other owners in the same space, or all if there are fewer.
 
     A point is identified by the non-null texts ``space``, ``owner`` and ``item``, and ``point`` holds its
     finite coordinates. The result has the identity, ``neighbor_owner``, ``neighbor_item``, the Euclidean
-    ``distance`` and ``place``. ``points`` is read several times, so pass a stored table.
+    ``distance`` and ``place``. ``points`` is read twice.
     """
     at_root = points.select(*_IDENTITY, "point", F.lit("").alias("node"))
-    levels, leaves = _build_tree(_needed_candidates(at_root, k), dimensions, max(leaf_size, 2 * k))
-    at_home = materialize(_walk(at_root, levels, _own_side(), F.lit(True)))
-    found = _search(at_home, leaves, k, leaf_size)
+    in_both_roles = at_root.withColumn("candidate", F.lit(False)).unionByName(
+        _needed_candidates(at_root, k).withColumn("candidate", F.lit(True))
+    )
+    levels, in_leaves = _build_tree(in_both_roles, dimensions, max(leaf_size, 2 * k))
+    leaves, at_home = in_leaves.where("candidate"), in_leaves.where("NOT candidate")
+    found = _search(at_home, leaves, k)
     if len(levels) > 1:
         found = materialize(found)
         radii = found.groupBy(*_IDENTITY).agg(F.when(F.count("*") == k, F.max("distance")).alias("radius"))
         searching = lookup_join(at_home, radii, _IDENTITY).withColumns({"home": F.col("node"), "node": F.lit("")})
-        in_reach = F.isnull("radius") | (_distance_to_box(dimensions) < F.col("radius"))
-        elsewhere = _walk(searching, levels, F.lit(["0", "1"]), in_reach).where("node != home")
-        found = found.unionByName(_search(materialize(elsewhere), leaves, k, leaf_size))
+        elsewhere = materialize(_leaves_in_reach(searching, levels, dimensions).where("node != home"))
+        found = found.unionByName(_search(elsewhere, leaves, k))
     return top_per_group(found, _IDENTITY, k, ["distance", "neighbor_owner", "neighbor_item"])
 
 
@@ -55,67 +59,53 @@ def _needed_candidates(points: DataFrame, k: int) -> DataFrame:
     return top_per_group(per_owner, ["space", "point"], 2 * k, ["owner", "item"]).drop(PLACE)
 
 
-def _build_tree(candidates: DataFrame, dimensions: int, leaf_size: int) -> tuple[list[DataFrame], DataFrame]:
-    """The nodes of each level, and the candidates with the leaf that holds them."""
+def _build_tree(rows: DataFrame, dimensions: int, leaf_size: int) -> tuple[list[DataFrame], DataFrame]:
+    """The nodes of each level, shaped by the candidates among ``rows``, and all rows with their leaf."""
+    value = F.get("point", F.col("split.axis"))
+    # The second test keeps the upper side from being empty when the median is also the maximum.
+    upper = (value > F.col("split.median")) | (value >= F.col("split.high"))
+    child = F.concat("node", F.when(upper, "1").otherwise("0"))
+    description = (F.count("*") <= leaf_size).alias("is_leaf"), _bounding_box(dimensions).alias("box")
     levels, in_leaves = [], []
     while True:
-        candidates = materialize(candidates)
-        levels.append(materialize(_describe_nodes(candidates, dimensions, leaf_size)))
-        placed = lookup_join(candidates, levels[-1], _NODE)
-        in_leaves.append(placed.where("is_leaf").select(*candidates.columns))
+        rows = materialize(rows)
+        nodes = rows.where("candidate").groupBy(*_NODE).agg(*description)
+        levels.append(materialize(nodes.withColumn("split", F.array_max("box"))))
+        placed = lookup_join(rows, levels[-1], _NODE)
+        in_leaves.append(placed.where("is_leaf").select(*rows.columns))
         if levels[-1].where("NOT is_leaf").isEmpty():
-            return levels, union_all(in_leaves)
-        candidates = _descend(placed.where("NOT is_leaf"), _own_side()).select(*candidates.columns)
-
-
-def _describe_nodes(rows: DataFrame, dimensions: int, leaf_size: int) -> DataFrame:
-    """Each node's ``box``, one range per axis, and its widest range as ``split``."""
-    ranges = []
-    for axis in range(dimensions):
-        value = F.get("point", axis)
-        ranges.append(
-            F.struct(
-                (F.max(value) - F.min(value)).alias("extent"),
-                F.lit(axis).alias("axis"),
-                F.percentile_approx(value, 0.5, 100).alias("median"),
-                F.min(value).alias("low"),
-                F.max(value).alias("high"),
-            )
-        )
-    nodes = rows.groupBy(*_NODE).agg((F.count("*") <= leaf_size).alias("is_leaf"), F.array(*ranges).alias("box"))
-    return nodes.withColumn("split", F.array_max("box"))
-
-
-def _own_side() -> Column:
-    """The side of a split on which a point lies. Neither is empty, even if the median is the maximum."""
-    value = F.get("point", F.col("split.axis"))
-    upper = (value > F.col("split.median")) | (value >= F.col("split.high"))
-    return F.array(F.when(upper, "1").otherwise("0"))
-
-
-def _distance_to_box(dimensions: int) -> Column:
-    squares = []
-    for axis in range(dimensions):
-        value, side = F.get("point", axis), F.get("box", axis)
-        squares.append(F.pow(F.greatest(side["low"] - value, value - side["high"], F.lit(0.0)), 2))
-    return F.sqrt(sum(squares))
-
-
-def _descend(placed: DataFrame, sides: Column) -> DataFrame:
-    """Move rows at an inner node to its children on ``sides``. Rows at or past a leaf stay."""
-    step = F.explode(F.when(~F.col("is_leaf"), sides).otherwise(F.lit([""])))
-    return placed.withColumn("step", step).withColumn("node", F.concat("node", "step"))
-
-
-def _walk(points: DataFrame, levels: Sequence[DataFrame], sides: Column, enter: Column) -> DataFrame:
-    """The points once per leaf that they reach, going to ``sides`` from every node that they ``enter``."""
+            return levels, materialize(union_all(in_leaves))
+        rows = placed.where("NOT is_leaf").withColumn("node", child).select(*rows.columns)
+
+
+def _bounding_box(dimensions: int) -> Column:
+    """An aggregate: one range per axis. The greatest range is the widest, which is the one to split."""
+    ranges = (
+        f"""struct(
+            max(point[{axis}]) - min(point[{axis}]) AS extent, {axis} AS axis,
+            percentile_approx(point[{axis}], 0.5, 100) AS median, min(point[{axis}]) AS low, max(point[{axis}]) AS high
+        )"""
+        for axis in range(dimensions)
+    )
+    return F.array(*map(F.expr, ranges))
+
+
+def _leaves_in_reach(points: DataFrame, levels: Sequence[DataFrame], dimensions: int) -> DataFrame:
+    """The points once per leaf whose box is nearer than their ``radius``; a null radius reaches everywhere."""
+    squared_gaps = (
+        f"pow(greatest(box[{axis}].low - point[{axis}], point[{axis}] - box[{axis}].high, 0), 2)"
+        for axis in range(dimensions)
+    )
+    # A point that has arrived at a leaf finds no node on the later levels, and passes through them.
+    out_of_reach = F.expr(f"sqrt({' + '.join(squared_gaps)}) >= radius").eqNullSafe(True)
+    steps = F.explode(F.when(~F.col("is_leaf"), F.lit(["0", "1"])).otherwise(F.lit([""])))
     for level in levels:
-        entered = lookup_join(points, level, _NODE).where(F.isnull("is_leaf") | enter)
-        points = _descend(entered, sides).select(*points.columns)
+        entered = lookup_join(points, level, _NODE).where(~out_of_reach).withColumn("step", steps)
+        points = entered.withColumn("node", F.concat("node", "step")).select(*points.columns)
     return points
 
 
-def _search(points: DataFrame, leaves: DataFrame, k: int, batch_size: int) -> DataFrame:
+def _search(points: DataFrame, leaves: DataFrame, k: int) -> DataFrame:
     """Each point's ``k`` nearest candidates within the leaf it is at. A busy leaf is searched in batches."""
 
     def search_leaf(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -141,8 +131,16 @@ def _search(points: DataFrame, leaves: DataFrame, k: int, batch_size: int) -> Da
             }
         )
 
-    demand = points.groupBy(*_NODE).agg(F.ceil(F.count("*") / batch_size).cast("int").alias("batches"))
+    demand = points.groupBy(*_NODE).agg(F.ceil(F.count("*") / BATCH_POINTS).cast("int").alias("batches"))
     asking = lookup_join(points, demand, _NODE).withColumn("batch", F.pmod(F.hash("owner", "item"), "batches"))
     offered = lookup_join(leaves, demand, _NODE).withColumn("batch", F.explode(F.expr("sequence(0, batches - 1)")))
-    asking, offered = (side.select(*_IDENTITY, "point", "node", "batch") for side in (asking, offered))
-    return asking.groupBy(*_NODE, "batch").cogroup(offered.groupBy(*_NODE, "batch")).applyInArrow(search_leaf, _FOUND)
+    # Batches are few bytes but much work, so their partitions are counted instead of left to be merged by size.
+    batches, batch = 1 + points.count() // BATCH_POINTS, (*_NODE, "batch")
+    partitions = max(min(batches, points.sparkSession.sparkContext.defaultParallelism), batches // 100)
+    columns = (*batch, "owner", "item", "point")
+    # Both sides come from one table, and naming the columns anew is what lets Spark tell them apart.
+    asking, offered = (
+        side.select(*columns).toDF(*columns).repartition(partitions, *batch).groupBy(*batch)
+        for side in (asking, offered)
+    )
+    return asking.cogroup(offered).applyInArrow(search_leaf, _FOUND)

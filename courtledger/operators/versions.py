@@ -30,12 +30,7 @@ def settle_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Comparing the lowest and the highest row merges repeats and finds conflicts in a single shuffle.
     """
-    values = [name for name in rows.columns if name not in key]
-    ends = (
-        rows.select(*key, F.struct(*values).alias("row"))
-        .groupBy(*key)
-        .agg(F.min("row").alias("lowest"), F.max("row").alias("highest"))
-    )
+    ends = _as_structs(rows, key).groupBy(*key).agg(F.min("row").alias("lowest"), F.max("row").alias("highest"))
     return ends.select(*key, "lowest.*", (F.col("lowest") != F.col("highest")).alias(CONTESTED))
 
 
@@ -44,9 +39,8 @@ def diff_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The change is ``'insert'``, ``'delete'``, ``'update'`` or ``'same'``. Nulls equal each other.
     """
-    row = F.struct(*(name for name in new.columns if name not in key))
-    sides = old.select(*key, row.alias("old")).unionByName(
-        new.select(*key, row.alias("new")), allowMissingColumns=True
+    sides = _as_structs(old.select(*new.columns), key, name="old").unionByName(
+        _as_structs(new, key, name="new"), allowMissingColumns=True
     )
     paired = sides.groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
     before, after = F.col("old"), F.col("new")
@@ -63,6 +57,11 @@ def diff_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
 def _extreme_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[str], Column]
 ) -> DataFrame:
-    values = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in key]
-    picked = rows.select(*key, F.struct(*values).alias("row")).groupBy(*key).agg(pick("row").alias("row"))
-    return picked.select(*(name if name in key else f"row.{name}" for name in rows.columns))
+    picked = _as_structs(rows, key, order).groupBy(*key).agg(pick("row").alias("row"))
+    return picked.selectExpr(*(f"`{name}`" if name in key else f"row.`{name}`" for name in rows.columns))
+
+
+def _as_structs(rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), name: str = "row") -> DataFrame:
+    """The key, and all other columns as one struct that compares by ``order`` first."""
+    values = ", ".join(f"`{column}`" for column in dict.fromkeys([*order, *rows.columns]) if column not in key)
+    return rows.select(*key, F.expr(f"struct({values}) AS {name}"))

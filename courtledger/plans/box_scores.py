@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.numbers import reformat_fixed
-from courtledger.functions.text import MISSING, SEPARATOR, pack, scrub_apostrophes, staged_column, unpack
-from courtledger.operators.cleaning import REASON
+from courtledger.functions.text import MISSING, SEPARATOR, pack, scrub_apostrophes, unpack
+from courtledger.operators.cleaning import REASON, fill_sentinel
 from courtledger.operators.corrections import CORRECTED, flag_corrections
 from courtledger.operators.joins import flag_known, join_known
 from courtledger.operators.layout import spread_small, with_columns_once
@@ -47,11 +47,11 @@ def published_ratio(ratio: Column) -> Column:
 
 def pack_versions(raw: DataFrame, *carried: str) -> DataFrame:
     """Stage raw (or already staged) box scores as key, ``version`` and the ``carried`` columns. Repeats stay."""
-    key = (staged_column(name).alias(name) for name in BOX_SCORE_KEY)
-    fitting = raw.where(staging_reason(raw, BOX_SCORE_FILE).isNull())
+    keyed = spread_small(fill_sentinel(raw, BOX_SCORE_KEY), BOX_SCORE_KEY)
+    fitting = with_columns_once(keyed, fits=staging_reason(raw, BOX_SCORE_FILE).isNull()).where("fits")
     # Two projections: as one, the generated method is too long for the JVM to compile and runs far slower.
-    narrow = fitting.select(*key, _verbatim_values().alias("verbatim"), *SHOTS, *carried)
-    return spread_small(narrow, BOX_SCORE_KEY).select(*BOX_SCORE_KEY, _version().alias(VERSION), *carried)
+    narrow = fitting.select(*BOX_SCORE_KEY, _verbatim_values().alias("verbatim"), *SHOTS, *carried)
+    return narrow.select(*BOX_SCORE_KEY, _version().alias(VERSION), *carried)
 
 
 @cache

@@ -17,6 +17,7 @@ from courtledger.operators.joins import delete_keys, keep_keys
 from courtledger.operators.versions import latest_per_key
 from courtledger.schemas import Field, Table
 from courtledger.sources.filesystem import matching_paths
+from courtledger.sources.landed import inline_table
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _COMMIT, _LIVE, _STORED = "_commit", "_live", "_stored"
@@ -35,9 +36,11 @@ class CommitLog:
         self.spark = spark
         self.folder = folder
 
-    def commits(self) -> list[Commit]:
+    def commits(self, only: int | None = None) -> list[Commit]:
+        """All commits in order, or only those with one number."""
+        prefix = "[0-9]*" if only is None else f"{only:010d}"
         found = []
-        for marker in matching_paths(self.spark, f"{self.folder}/[0-9]*-*-*/_SUCCESS"):
+        for marker in matching_paths(self.spark, f"{self.folder}/{prefix}-*-*/_SUCCESS"):
             path = marker.rpartition("/")[0]
             number, kind, _ = path.rpartition("/")[2].split("-", 2)
             found.append(Commit(int(number), kind, path))
@@ -46,6 +49,11 @@ class CommitLog:
     def next_number(self) -> int:
         return max((commit.number for commit in self.commits()), default=-1) + 1
 
+    def read(self, commits: Sequence[Commit], table: Table) -> DataFrame:
+        if not commits:
+            return inline_table(self.spark, [], table).limit(0)
+        return self.spark.read.schema(table.ddl).parquet(*(commit.path for commit in commits))
+
     def write(self, rows: DataFrame, number: int, kind: str, file_format: str = "parquet", **options: str) -> str:
         path = f"{self.folder}/{number:010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.format(file_format).options(**_MARK_SUCCESS, **options).save(path)
@@ -74,7 +82,7 @@ class AppendTable:
         self.log = CommitLog(spark, f"{folder}/{table.name}")
 
     def has(self, number: int) -> bool:
-        return any(commit.number == number for commit in self.log.commits())
+        return bool(self.log.commits(number))
 
     def append(self, rows: DataFrame, number: int) -> None:
         if not self.has(number):
@@ -82,8 +90,7 @@ class AppendTable:
 
     def read(self, number: int | None = None) -> DataFrame:
         """All rows, or those of one batch."""
-        paths = [commit.path for commit in self.log.commits() if number in (None, commit.number)]
-        return self.log.spark.read.schema(self.table.ddl).parquet(*paths)
+        return self.log.read(self.log.commits(number), self.table)
 
 
 class KeyedTable:
@@ -154,9 +161,7 @@ class KeyedTable:
         return commits[max(snapshots, default=0) :]
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        layout = self.table.plus(Field(_LIVE, "boolean"), Field(_COMMIT, "int"))
-        rows = self.log.spark.read.schema(layout.ddl).parquet(*(commit.path for commit in commits))
-        return rows if commits else rows.limit(0)
+        return self.log.read(commits, self.table.plus(Field(_LIVE, "boolean"), Field(_COMMIT, "int")))
 
     def _resolved(self) -> DataFrame:
         """The newest entry of each key, deleted or not. The snapshot needs no shuffle while changes are few."""

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtledger import schemas
-from courtledger.functions.text import pack
-from courtledger.operators.cleaning import REASON, accepted, rejected
+from courtledger.functions.text import pack, staged_column, unpack
+from courtledger.operators.cleaning import REASON
 from courtledger.operators.joins import lookup_join
 from courtledger.plans.players import RESPONSE_ORDER, judge_responses, player_records, unusable_responses
 from courtledger.plans.scorer_files import LOADED, SKIPPED, corrupt_lines, judge_lines
-from courtledger.plans.staging import judge_staging
+from courtledger.plans.staging import is_too_long
 from courtledger.schemas import BOX_SCORE_FILE, Field, Table, typed
 from courtledger.sources.commits import AppendTable, KeyedTable
 from courtledger.streaming.runtime import DEFAULT_BATCH_BYTES, DISK_STATE, StreamJob, cached, inbox_reader
@@ -27,12 +27,14 @@ FILE_LEDGER = Table(
 )
 UNUSABLE_RESPONSES = replace(schemas.PLAYER_PAYLOADS.plus(Field("verdict")), name="quarantine")
 CURRENT_PLAYERS = schemas.PLAYER_BASICS.plus(Field("response_id", "bigint"), Field("fetched_at", "timestamp_ntz"))
+_EXACT_TIME = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class BoxScoreIngest(StreamJob):
     """Stages a stream of box scores, dropping every line that equals one seen before, however long ago.
 
-    The state is one SHA-256 digest per stored line, so a batch never has to read the stored table.
+    The stream's state remembers each line, so a batch never has to read the stored table. It is kept by an
+    aggregation because that, unlike ``dropDuplicates``, merges the copies of a line before they are shuffled.
     """
 
     settings = DISK_STATE
@@ -43,15 +45,24 @@ class BoxScoreIngest(StreamJob):
         self.quarantine = AppendTable(spark, store, REJECTED_BOX_SCORES)
 
     def prepare(self, box_scores: DataFrame) -> DataFrame:
-        # A rejected line is quarantined once for each time at which it landed.
-        rejection = F.when(F.isnotnull(REASON), F.to_json(F.struct(*REJECTED_BOX_SCORES.columns)))
-        digest = F.unhex(F.sha2(F.coalesce(rejection, pack(*BOX_SCORE_FILE.columns)), 256))
-        return judge_staging(box_scores, BOX_SCORE_FILE).withColumn("digest", digest).dropDuplicates(["digest"])
+        too_long = is_too_long(BOX_SCORE_FILE)
+        # A rejected line is quarantined unchanged, once for each time at which it landed.
+        lines = box_scores.select(
+            F.when(~too_long, pack(*map(staged_column, BOX_SCORE_FILE.columns))).alias("staged"),
+            F.when(too_long, F.to_json(F.struct(*schemas.LANDED_BOX_SCORES.columns), _EXACT_TIME)).alias("rejected"),
+            F.current_timestamp().alias("batch_time"),
+        )
+        is_new = F.min("batch_time") == F.max("batch_time")
+        return lines.groupBy("staged", "rejected").agg(is_new.alias("is_new")).where("is_new")
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch.drop("digest")) as judged:
-            self.staged.append(accepted(judged), number)
-            self.quarantine.append(rejected(judged), number)
+        fields = (f"fields[{at}] AS {name}" for at, name in enumerate(BOX_SCORE_FILE.columns))
+        original = F.from_json("rejected", schemas.LANDED_BOX_SCORES.ddl, _EXACT_TIME)
+        with cached(batch) as lines:
+            staged = lines.dropna(subset="staged").select(unpack(F.col("staged")).alias("fields"))
+            self.staged.append(staged.selectExpr(*fields), number)
+            rejected = lines.dropna(subset="rejected").select(original.alias("line"))
+            self.quarantine.append(rejected.select("line.*", F.lit("too_long").alias(REASON)), number)
 
     def result(self) -> DataFrame:
         return self.staged.read()

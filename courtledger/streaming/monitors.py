@@ -31,12 +31,9 @@ MATCHES = Table(
     ),
     key=("game_id", "header_at"),
 )
-HEALTH_COUNTS = ("box_rows", "rejected_rows", "unmatched_rows", "late_rows")
-HEALTH = Table(
-    "health",
-    (Field("window_start", "date"), *(Field(name, "bigint") for name in HEALTH_COUNTS)),
-    key=("window_start",),
-)
+_HEALTH_COUNTS = typed("box_rows rejected_rows unmatched_rows late_rows", "bigint")
+DAILY_HEALTH = Table("days", (Field("day", "date"), Field("batch", "bigint"), *_HEALTH_COUNTS), key=("day", "batch"))
+WEEKLY_HEALTH = Table("weeks", (Field("window_start", "date"), *_HEALTH_COUNTS), key=("window_start",))
 
 MATCH_HOURS = 6
 WINDOW_DAYS = 7
@@ -111,8 +108,9 @@ def match_headers(arrivals: DataFrame) -> DataFrame:
     the start of the next. A header puts a probe at both of its bounds, and running totals within a slot
     answer them. Even a placeholder id that holds much of the feed is spread over its slots.
     """
-    reach = MATCH_HOURS * 3_600_000_000
-    instant = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "landed_at")
+    reach = MATCH_HOURS * 3600
+    # Seconds since the epoch, by subtraction: conversions would go through the session's time zone.
+    instant = F.expr("CAST(landed_at - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6))")
     points = _per_instant(arrivals).withColumn("instant", instant).selectExpr(
         "game_id",
         f"""stack(3,
@@ -142,35 +140,39 @@ def match_headers(arrivals: DataFrame) -> DataFrame:
 class FeedHealth(StreamJob):
     """Counts all, rejected, unmatched and late box scores per sliding week of arrival.
 
-    The stream keeps one row of state per day, and weeks are added up from those. A sliding window on the
-    lines themselves would process each of them seven times. ``games`` is the static game table.
+    Each batch is reduced to one row per day, and weeks are added up from those. A sliding window on the lines
+    themselves would process each of them seven times. ``games`` is the static game table.
     """
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, store: str, games: DataFrame):
         super().__init__(spark, store)
         self.game_dates = games.select("game_id", "game_date_est")
-        self.health = KeyedTable(spark, store, HEALTH)
+        self.days = KeyedTable(spark, store, DAILY_HEALTH)
+        self.health = KeyedTable(spark, store, WEEKLY_HEALTH)
 
     def prepare(self, box_scores: DataFrame) -> DataFrame:
-        lines = box_scores.select(
+        return box_scores.select(
             staged_column("game_id").alias("game_id"),
             F.to_date("landed_at").alias("day"),
             (~is_too_long(BOX_SCORE_FILE)).alias("fits"),
         )
-        fits = F.col("fits")
-        return lookup_join(lines, self.game_dates, ["game_id"]).groupBy("day").agg(
-            F.count("*").alias("box_rows"),
-            F.count_if(~fits).alias("rejected_rows"),
-            F.count_if(fits & F.isnull("game_date_est")).alias("unmatched_rows"),
-            F.count_if(fits & (F.datediff("day", "game_date_est") > LATE_AFTER_DAYS)).alias("late_rows"),
-        )
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
+        per_game = batch.groupBy("game_id", "day").agg(F.count("*").alias("lines"), F.count_if("fits").alias("staged"))
+        staged, is_late = F.col("staged"), F.datediff("day", "game_date_est") > LATE_AFTER_DAYS
+        dated = lookup_join(per_game, self.game_dates, ["game_id"])
+        self.days.put(
+            dated.groupBy("day").agg(
+                F.lit(number).cast("bigint").alias("batch"),
+                F.sum("lines").alias("box_rows"),
+                F.sum(F.col("lines") - staged).alias("rejected_rows"),
+                F.sum(F.when(F.isnull("game_date_est"), staged).otherwise(0)).alias("unmatched_rows"),
+                F.sum(F.when(is_late, staged).otherwise(0)).alias("late_rows"),
+            )
+        )
         window_start = F.explode(F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day"))
-        weeks = batch.withColumn("window_start", window_start).groupBy("window_start")
-        self.health.overwrite(weeks.agg(*(F.sum(name).alias(name) for name in HEALTH_COUNTS)))
+        weeks = self.days.read().withColumn("window_start", window_start).groupBy("window_start")
+        self.health.overwrite(weeks.agg(*(F.sum(count.name).alias(count.name) for count in _HEALTH_COUNTS)))
 
     def result(self) -> DataFrame:
         return self.health.read()

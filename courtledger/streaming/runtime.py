@@ -56,7 +56,6 @@ class StreamJob(ABC):
     the same tables however much of it had run before.
     """
 
-    output_mode = "append"
     settings: dict[str, str] = {}
 
     def __init__(self, spark: SparkSession, store: str):
@@ -75,13 +74,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is now."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job: at an interval such as ``'5 minutes'``, or until it has caught up."""
+    def start(self, *streams: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start or resume the job: at an interval such as ``'5 minutes'``, or until it has caught up.
+
+        ``partitions`` overrides the session's shuffle partitions. The first start fixes their number for good.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.store_batch)
-        with session_settings(self.spark, self.settings):
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.store_batch)
+        with session_settings(self.spark, {**self.settings, **sizing}):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.store}/checkpoint")
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, partitions=partitions).awaitTermination()

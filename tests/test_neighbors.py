@@ -9,7 +9,7 @@ import pytest
 
 from courtledger.models.features import STYLE_MEASURES
 from courtledger.models.similarity import similar_player_seasons
-from courtledger.operators.neighbors import nearest_neighbors
+from courtledger.operators import neighbors
 from courtledger.sources.workspace import materialize
 
 K = 5
@@ -31,7 +31,8 @@ def assert_exact(found: list[tuple], points: dict[tuple, np.ndarray]) -> None:
         assert by_point[space, owner, item] == pytest.approx(nearest, abs=1e-6)
 
 
-def test_a_deep_tree_misses_no_neighbour(spark):
+def test_a_deep_tree_misses_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "BATCH_POINTS", 50)
     dice = np.random.default_rng(6)
     points = {("big", f"p{number % 250}", str(number)): dice.normal(size=3).round(1) for number in range(400)}
     # A third of the points coincide, and one owner fills a whole region.
@@ -42,7 +43,7 @@ def test_a_deep_tree_misses_no_neighbour(spark):
 
     rows = [(*key, point.tolist()) for key, point in points.items()]
     stored = materialize(spark.createDataFrame(rows, "space string, owner string, item string, point array<double>"))
-    found = nearest_neighbors(stored, 3, K, leaf_size=60)
+    found = neighbors.nearest_neighbors(stored, 3, K, leaf_size=60)
     assert_exact(
         found.select("space", "owner", "item", "place", "neighbor_owner", "neighbor_item", "distance").collect(), points
     )
