@@ -108,9 +108,10 @@ def match_headers(arrivals: DataFrame) -> DataFrame:
     the start of the next. A header puts a probe at both of its bounds, and running totals within a slot
     answer them. Even a placeholder id that holds much of the feed is spread over its slots.
     """
-    reach = MATCH_HOURS * 3600
-    # Seconds since the epoch, by subtraction: conversions would go through the session's time zone.
-    instant = F.expr("CAST(landed_at - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6))")
+    reach = MATCH_HOURS * 3_600_000_000
+    # Microseconds since the epoch, by subtraction: conversions would go through the session's time zone.
+    seconds = F.expr("CAST(landed_at - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6))")
+    instant = (seconds * 1_000_000).cast("bigint")
     points = _per_instant(arrivals).withColumn("instant", instant).selectExpr(
         "game_id",
         f"""stack(3,
