@@ -11,43 +11,38 @@ from pyspark.sql import functions as F
 from courtledger.sources.filesystem import file_size
 
 SMALL_INPUT_BYTES = 32 * 1024**2
+# Less than this is processed faster than another task starts.
+_LEAST_BYTES_PER_TASK = 96 * 1024
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, key: Sequence[str] = (), up_to_bytes: float = float("inf")) -> DataFrame:
     """Give every core a share of rows that are costly to process, if they lie in fewer files than cores.
 
     A Parquet row group cannot be split, so a few files may keep only a few cores busy. Tables of many
     files are returned unchanged and are not shuffled.
     """
-    return rows.repartition(_cores(rows)) if _few_files(rows) else rows
+    spark = rows.sparkSession
+    files, cores = [] if rows.isStreaming else rows.inputFiles(), spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    size = sum(file_size(spark, unquote(uri)) for uri in files)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks, *key) if tasks > len(files) and size <= up_to_bytes else rows
 
 
 def spread_small(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Bring forward the shuffle on ``key`` for an input so small that Spark would scan it on one or two cores.
+    """:func:`spread` a small input by the key of its next aggregation, which then needs no shuffle of its own.
 
     Larger inputs are returned unchanged, so their hot keys are still reduced before they are shuffled.
     """
-    files = _few_files(rows)
-    if files and sum(file_size(rows.sparkSession, path) for path in files) <= SMALL_INPUT_BYTES:
-        return rows.repartition(_cores(rows), *key)
-    return rows
+    return spread(rows, key, SMALL_INPUT_BYTES)
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+    """Add costly columns so that each is evaluated once per row, at this point of the plan.
 
     Catalyst copies a projected expression into every later filter that names it. It does not look inside
     a generator, so the columns are passed through one that yields a single row.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline_outer(F.array(values)))
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _few_files(rows: DataFrame) -> list[str]:
-    """The files behind ``rows`` if there are fewer than cores, else none."""
-    files = [] if rows.isStreaming else rows.inputFiles()
-    return [unquote(uri) for uri in files] if len(files) < _cores(rows) else []

@@ -10,7 +10,7 @@ The rules, in the order in which they apply to staged rows:
 6. Rows of unknown games or teams are withheld.
 
 This is by far the largest table, so a version travels through shuffles and joins *packed*: as
-its key and a single text. That is a third of the size of 22 short columns, and quicker to compare.
+its key and a single text. That is about half the bytes of 22 short columns, and quicker to compare.
 """
 
 from __future__ import annotations

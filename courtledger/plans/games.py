@@ -11,7 +11,7 @@ from courtledger.functions.dates import text_to_date
 from courtledger.functions.numbers import is_int_sized, text_to_int
 from courtledger.functions.text import MISSING, scrub_apostrophes, staged_column
 from courtledger.operators.cleaning import REASON, accepted, rejected
-from courtledger.operators.joins import equi_join, flag_known, interval_join
+from courtledger.operators.joins import flag_known, interval_join, lookup_join
 from courtledger.operators.layout import spread_small, with_columns_once
 from courtledger.operators.versions import CONTESTED, settle_versions
 from courtledger.plans.staging import staging_reason
@@ -65,14 +65,8 @@ def clean_games(staged: DataFrame, calendar: DataFrame, teams: DataFrame) -> Dat
 def quarantined_headers(raw: DataFrame, judged_games: DataFrame) -> DataFrame:
     """Every delivered header that does not reach the game table, unchanged, with the first ``reason``."""
     withheld = rejected(judged_games).select(F.col("game_id").alias("staged_id"), F.col(REASON).alias("withheld"))
-    headers = equi_join(
-        raw.withColumn("staged_id", staged_column("game_id")), withheld, ["staged_id"], "left"
-    )
-    reason = F.coalesce(
-        staging_reason(raw, GAME_FILE),
-        typing_reason(),
-        F.col("withheld"),
-    )
+    headers = lookup_join(raw.withColumn("staged_id", staged_column("game_id")), withheld, ["staged_id"])
+    reason = F.coalesce(staging_reason(raw, GAME_FILE), typing_reason(), F.col("withheld"))
     return rejected(headers.select(*raw.columns, reason.alias(REASON)))
 
 

@@ -9,13 +9,14 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from courtledger import schemas
+from courtledger.operators.cleaning import REASON, rejected
 from courtledger.operators.joins import join_known
 from courtledger.operators.layout import spread
 from courtledger.plans import box_scores, defaults
 from courtledger.plans.games import clean_games
 from courtledger.plans.players import judge_responses, latest_players, player_records
 from courtledger.plans.seasons import season_averages
-from courtledger.plans.staging import stage
+from courtledger.plans.staging import stage, staging_reason
 from courtledger.plans.teams import load_teams, team_dimension
 from courtledger.schemas import Table
 from courtledger.sources import csv_files
@@ -83,6 +84,12 @@ class League:
     def staged_box_scores(self) -> DataFrame:
         return stage(self.raw(schemas.LANDED_BOX_SCORES), schemas.BOX_SCORE_FILE)
 
+    @cached_property
+    def unstaged_box_scores(self) -> DataFrame | None:
+        """The raw lines that staging rejects, with the ``reason``."""
+        raw = self.raw(schemas.LANDED_BOX_SCORES)
+        return rejected(raw.withColumn(REASON, staging_reason(raw, schemas.BOX_SCORE_FILE)))
+
     @cached_property
     def packed_box_scores(self) -> DataFrame:
         return box_scores.pack_versions(self.raw(schemas.LANDED_BOX_SCORES))

@@ -52,9 +52,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         names=cells.paired_last_first(headers, row),
         values=cells.paired_last_first(row, headers),
     )
-    located = paired.select(
-        "*", F.transform(wanted, lambda name: F.array_position("names", name)).alias("positions")
-    )
+    located = paired.withColumn("positions", F.transform(wanted, lambda name: F.array_position("names", name)))
     profile = F.transform("positions", lambda position: cells.cell_at(F.col("values"), position))
     judged = with_columns_once(located.withColumn("profile", profile), verdict=_verdict())
     return judged.select(*responses.columns, "verdict", "profile")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +36,11 @@ _FEEDS = {
 
 
 class RefreshAttempt:
-    """One attempt at a refresh. Finished tables are recorded beside the database, with a fingerprint of all
-    that went into them. Output that was written but never recorded is ignored by later attempts."""
+    """One attempt at a refresh.
+
+    Finished tables are recorded in the database's folder, with a fingerprint of all that went into them.
+    Output that was written but never recorded is discarded: no later attempt reads or publishes it.
+    """
 
     def __init__(self, league: League, database: Database):
         self.league = league
@@ -61,11 +63,13 @@ class RefreshAttempt:
         """Reuse the recorded table if its inputs are unchanged; otherwise write it and then record it."""
         fingerprint, record = self._fingerprint(table), self.earlier.get(table.name)
         if record and record.fingerprint == fingerprint:
-            self.build.outputs[table] = Output(*(Written(*part) for part in json.loads(record.output)))
-            return
-        self.build.write(table)
-        output = json.dumps([astuple(part) for part in self.build.outputs[table] if part])
-        self.progress.put(inline_table(self.database.spark, [(table.name, self.number, fingerprint, output)], PROGRESS))
+            rows, set_aside = json.loads(record.output)
+            quarantined = {name: Written(*written) for name, written in set_aside.items()}
+            self.build.outputs[table] = Output(Written(*rows), quarantined)
+        else:
+            self.build.write(table)
+            entry = table.name, self.number, fingerprint, json.dumps(self.build.outputs[table])
+            self.progress.put(inline_table(self.database.spark, [entry], PROGRESS))
 
     def _fingerprint(self, table: Table) -> str:
         parts = [self._digest(feed) for feed in _FEEDS[table]]

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,7 @@ from courtledger.sources.landed import conform
 from courtledger.sources.workspace import scratch_folder
 
 
-@dataclass(frozen=True)
-class Written:
+class Written(NamedTuple):
     """A folder of Parquet files and the columns to read from it."""
 
     path: str

@@ -14,7 +14,9 @@ from tests.feeds import LANDED_FEEDS, header, phase, response, rule, team, write
 
 MISSING = [None, "", "None"]
 TEXTS = [
-    *MISSING, " ", "none", " None", "O'Neil", "'", 'say "hi", then\nleave', "back\\slash", "ünï😀", "😀" * 64, "x" * 65
+    *MISSING,
+    *(" ", "none", " None", "O'Neil", "'", "ünï😀", "😀" * 64, "x" * 65),
+    *('say "hi", then\nleave', "back\\", "a\rb", "a\r\nb", '"', "#1", "\ufeffa", "a\0b"),
 ]
 NUMBERS = [
     *MISSING,

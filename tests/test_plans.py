@@ -16,7 +16,7 @@ from courtledger.plans.league import League
 from courtledger.session import session_settings
 from tests.compare import assert_same_table
 
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 TINY_SKEW_THRESHOLD = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",

@@ -68,11 +68,14 @@ def test_csv_files_are_loaded_transformed_and_exported_from_the_command_line(spa
 
 
 def test_a_refresh_repeats_and_a_failed_check_leaves_the_old_tables(spark, database, tmp_path):
-    league = golden_league(spark, tmp_path / "sound")
+    league = golden_league(spark, tmp_path / "sound", game_details=[line("103", "20", "2", mins="123456789")])
     for _ in range(2):
         refresh(league, database)
         assert database.table_names() == FINAL_NAMES
         assert season_rows(database) == SEASON_ROWS
+    assert listed(
+        database.quarantine.scan_table("game_details").select("mins", "reason")
+    ) == [("123456789", "too_long")]
 
     with pytest.raises(ConstraintError, match="seasons key: 8"):
         refresh(golden_league(spark, tmp_path / "broken", seasons=golden_feeds()["seasons"]), database)
