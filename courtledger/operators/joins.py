@@ -1,4 +1,4 @@
-"""Joins that leave Spark free to broadcast a side it has measured, or else to split hot keys."""
+"""Joins that broadcast a side only if it is measured to be small, and otherwise let Spark split hot keys."""
 
 from __future__ import annotations
 
@@ -9,6 +9,18 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.dates import month_number
 
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(keyed: DataFrame, source: DataFrame) -> DataFrame:
+    """Mark a narrow table for broadcast if ``source``, which has at least as many rows, is counted as small.
+
+    Counting a stored feed is cheap, and knowing the answer up front spares the other side of the join a
+    shuffle that would start before Spark has measured ``keyed``. Beyond the limit the join shuffles.
+    """
+    allowed = keyed.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return F.broadcast(keyed) if allowed and source.count() <= MAX_BROADCAST_ROWS else keyed
+
 
 def equi_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str, also: Column | None = None

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtledger import schemas
 from courtledger.operators.cleaning import REASON, rejected
-from courtledger.operators.joins import join_known
+from courtledger.operators.joins import broadcast_if_small, join_known
 from courtledger.operators.layout import spread
 from courtledger.plans import box_scores, defaults
 from courtledger.plans.games import clean_games
@@ -37,7 +37,7 @@ _BUILT_IN = {schemas.SEASONS: defaults.built_in_calendar, schemas.CORRECTIONS: d
 
 
 class League:
-    """Composes the cleaning steps. Only the feeds in use are opened, and only a count of the rules runs early.
+    """Composes the cleaning steps. Only the feeds in use are opened, and only a few size checks run early.
 
     ``raw`` returns the feed with a given layout. An ``as_of_year`` of None follows the clock.
     """
@@ -126,12 +126,16 @@ class League:
     @cached_property
     def judged_box_scores(self) -> DataFrame:
         """Every version of a box score, with the ``reason`` if cleaning removes it."""
-        return box_scores.judge_box_scores(self.box_score_versions, self.players, self.games, self.teams)
+        return box_scores.judge_box_scores(
+            self.box_score_versions, self._players_to_join, self._games_to_join, self.teams
+        )
 
     @cached_property
     def game_log(self) -> DataFrame:
         """The clean box scores, each with all columns of its game."""
-        return box_scores.clean_box_scores(self._settled_box_scores, self.players, self.games, self.teams)
+        return box_scores.clean_box_scores(
+            self._settled_box_scores, self._players_to_join, self._games_to_join, self.teams
+        )
 
     @cached_property
     def box_scores(self) -> DataFrame:
@@ -139,10 +143,20 @@ class League:
 
     @cached_property
     def season_stats(self) -> DataFrame:
-        labelled = join_known(self._settled_box_scores, self.games.select("game_id", *schemas.PHASE), "game_id")
+        labelled = join_known(
+            self._settled_box_scores, self._games_to_join.select("game_id", *schemas.PHASE), "game_id"
+        )
         averages = season_averages(box_scores.unpack_versions(labelled), self.teams)
         # Player and team are grouping keys, so unknown ones can be dropped from the far smaller result.
-        return join_known(averages, self.players.select("player_id"), "player_id")
+        return join_known(averages, self._players_to_join, "player_id")
+
+    @cached_property
+    def _games_to_join(self) -> DataFrame:
+        return broadcast_if_small(self.games, self.raw(schemas.LANDED_GAMES))
+
+    @cached_property
+    def _players_to_join(self) -> DataFrame:
+        return broadcast_if_small(self.players.select("player_id"), self.raw(schemas.PLAYER_PAYLOADS))
 
     @cached_property
     def _settled_box_scores(self) -> DataFrame:

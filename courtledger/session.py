@@ -17,7 +17,7 @@ _changing_settings = threading.RLock()
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no hints: adaptive execution measures each side, then broadcasts it or splits hot keys.
+    # Adaptive execution measures each side of a join, then broadcasts it or splits its hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",

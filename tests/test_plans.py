@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from courtledger import schemas
 from courtledger.cli import reports
-from courtledger.operators import layout
+from courtledger.operators import joins, layout
 from courtledger.operators.joins import join_known, keep_keys
 from courtledger.plans.league import League
 from courtledger.session import session_settings
@@ -87,3 +87,13 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys, j
         per_game = join(lines, games, "game_id").groupBy(*schemas.GAME_BASICS.key).agg(F.max("value"))
         assert per_game.toArrow().num_rows == 60_001
     assert "skew=true" in plan_of(per_game, capsys)
+
+
+def test_games_and_players_are_marked_for_broadcast_only_up_to_the_limit(spark, rough_folder, capsys, monkeypatch):
+    def hints() -> int:
+        League.landed(spark, rough_folder).game_log.explain(extended=True)
+        return capsys.readouterr().out.count("rightHint=(strategy=broadcast)")
+
+    assert hints() == 2
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    assert hints() == 0
