@@ -90,8 +90,7 @@ def _report(options: argparse.Namespace) -> None:
 
 
 def _list_reports(_: argparse.Namespace) -> None:
-    for name, function in reports().items():
-        print(f"{name:28}{inspect.getdoc(function).splitlines()[0]}")
+    print("\n".join(f"{name:28}{inspect.getdoc(report).splitlines()[0]}" for name, report in reports().items()))
 
 
 def _league(options: argparse.Namespace) -> League:

@@ -25,8 +25,18 @@ def career_sums(box_scores: DataFrame) -> DataFrame:
 
 
 def style_spreads() -> Column:
-    """An aggregate: the population standard deviation of each style measure, exactly 0 for a constant one."""
-    return F.array(*(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0) for name in STYLE_MEASURES))
+    """An aggregate: each style measure's population standard deviation; 0 if it is constant or overflows."""
+
+    def spread(name: str) -> Column:
+        usable = (F.min(name) < F.max(name)) & (F.stddev_pop(name) < float("inf"))
+        return F.when(usable, F.stddev_pop(name)).otherwise(0.0)
+
+    return F.array(*map(spread, STYLE_MEASURES))
+
+
+def clipped(value: Column, low: float, high: float) -> Column:
+    """``value`` held within bounds, so that one typing error cannot ruin a fit."""
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
 
 
 def earlier_totals(games: DataFrame, key: str, value: str, horizons: Mapping[str, int | None]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions.numbers import measure
-from courtledger.models.features import earlier_totals
+from courtledger.models.features import clipped, earlier_totals
 from courtledger.models.fitting import SavedModel, feature_vector, with_anchors
 from courtledger.operators.joins import lookup_join
 from courtledger.plans.box_scores import played
@@ -27,7 +27,7 @@ TEAM_HORIZONS = {"all": None, "recent": 30}
 PLAYER_HORIZONS = {"all": None, "season": 30, "recent": 8}
 # A team's record is diluted with this many even games, so that a short one counts for little.
 TEAM_PRIOR_GAMES = 5
-# Larger margins and point totals are typing errors. They are clipped for learning, so that one cannot ruin a fit.
+# Larger margins and point totals are typing errors. They are clipped for learning.
 MAX_MARGIN, MAX_POINTS = 80, 100
 _NEVER_CERTAIN = 1e-6
 
@@ -38,7 +38,7 @@ def home_win_forecast(games: DataFrame, model_folder: str, first_test_day: date
     estimator = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-9)
     model = SavedModel(estimator, with_anchors(training, [0.0, 1.0], len(TEAM_HORIZONS)), model_folder)
 
-    chance = _clipped(vector_to_array(F.col("probability"))[1], _NEVER_CERTAIN, 1 - _NEVER_CERTAIN)
+    chance = clipped(vector_to_array(F.col("probability"))[1], _NEVER_CERTAIN, 1 - _NEVER_CERTAIN)
     forecast = model.score(test).select("game_id", "home_won", chance.alias("home_win_probability"))
     usual_share = _mean(training, "label")
     model.report(forecast, "log_loss", _log_loss(F.col("home_win_probability")), _log_loss(usual_share))
@@ -57,7 +57,7 @@ def points_forecast(game_log: DataFrame, model_folder: str, first_test_day: date
     estimator = LinearRegression(weightCol="weight", regParam=0.001, solver="normal")
     model = SavedModel(estimator, with_anchors(training, [0.0], len(PLAYER_HORIZONS) + 1), model_folder)
 
-    predicted = _clipped(F.col("prediction"), 0.0, MAX_POINTS)
+    predicted = clipped(F.col("prediction"), 0.0, MAX_POINTS)
     forecast = model.score(test).select(*BOX_SCORE_KEY, "pts", predicted.alias("predicted_pts"))
     errors = (F.abs(F.col("pts") - guess) for guess in (F.col("predicted_pts"), _mean(training, "pts")))
     model.report(forecast, "mean_absolute_error", *errors)
@@ -71,7 +71,7 @@ def player_points_forecast(spark: SparkSession, folder: str, model_folder: str |
 
 def _match_ups(results: DataFrame) -> DataFrame:
     """One example per game. Its features are the home team's lead in mean past margin, per horizon."""
-    margins = by_side(results).withColumn("margin", _clipped(F.col("margin"), -MAX_MARGIN, MAX_MARGIN))
+    margins = by_side(results).withColumn("margin", clipped(F.col("margin"), -MAX_MARGIN, MAX_MARGIN))
     history = earlier_totals(margins, "team_id", "margin", TEAM_HORIZONS)
     form = F.array(*(F.col(f"{span}_margin") / (F.col(f"{span}_games") + TEAM_PRIOR_GAMES) for span in TEAM_HORIZONS))
     for side, name in zip(SIDES, ("home_form", "visitor_form")):
@@ -90,7 +90,7 @@ def _scoring_histories(games: DataFrame) -> DataFrame:
     Each mean is diluted with one scoreless game, and that game's weight is a feature too. So the fit learns
     what to expect of a player with little or no history.
     """
-    labelled = games.withColumn("label", _clipped(F.col("pts"), 0.0, MAX_POINTS))
+    labelled = games.withColumn("label", clipped(F.col("pts"), 0.0, MAX_POINTS))
     history = earlier_totals(labelled, "player_id", "label", PLAYER_HORIZONS)
     means = [F.col(f"{span}_label") / (F.col(f"{span}_games") + 1) for span in PLAYER_HORIZONS]
     features = feature_vector([*means, 1 / (F.col("all_games") + 1)])
@@ -103,10 +103,6 @@ def _split(examples: DataFrame, first_test_day: date) -> tuple[DataFrame, DataFr
     return stored.where(~is_test), stored.where(is_test)
 
 
-def _clipped(value: Column, low: float, high: float) -> Column:
-    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
-
-
 def _log_loss(home_win_probability: Column) -> Column:
     return -F.log(F.when(F.col("home_won"), home_win_probability).otherwise(1 - home_win_probability))
 

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions.numbers import measure
-from courtledger.models.features import STYLE_MEASURES, career_sums
+from courtledger.models.features import STYLE_MEASURES, career_sums, clipped
 from courtledger.models.fitting import SavedModel, feature_vector, with_anchors
 from courtledger.plans.league import League
 from courtledger.sources.workspace import materialize, scratch_folder
 
 POSITIONS = ["G", "F", "C"]
 MIN_GAMES = 10
+MAX_PER_MINUTE = 3
 TYPICAL_INCHES, TYPICAL_POUNDS = 78, 215
 
 _FEET_AND_INCHES = r"^([0-9])-([0-9]{1,2})\z"
@@ -56,7 +57,7 @@ def position_classifier(spark: SparkSession, folder: str, model_folder: str | No
 
 def _features() -> list[Column]:
     """Rates per minute, and each size relative to a typical one. A missing or absurd size is flagged instead."""
-    features = [F.zeroifnull(F.try_divide(name, "total_mins")) for name in STYLE_MEASURES]
+    features = [clipped(F.zeroifnull(F.try_divide(name, "total_mins")), 0, MAX_PER_MINUTE) for name in STYLE_MEASURES]
     feet, inches = (F.regexp_extract("height", _FEET_AND_INCHES, part).try_cast("double") for part in (1, 2))
     for relative in ((12 * feet + inches) / TYPICAL_INCHES, measure("weight") / TYPICAL_POUNDS):
         believable = F.when(relative.between(0.5, 2), relative - 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,8 @@ def conjugate_gradient(
         residual_size, curvature, done = state.agg(*reductions).first()
         if done or not residual_size:
             return state.select(*key, "solution")
+        if not math.isfinite(residual_size):
+            raise ArithmeticError("The system holds numbers that overflow")
 
         momentum = residual_size / previous_size if previous_size else 0.0
         step = residual_size / (curvature - (momentum * residual_size / step if step else 0.0))

@@ -7,10 +7,12 @@ table as it was. Superseded folders are left for the storage's own retention rul
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from collections.abc import Iterable
 from functools import cached_property
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +47,15 @@ class Database:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
-        """A new database whose files last as long as the application."""
-        return cls(spark, f"courtledger_{uuid.uuid4().hex}", scratch_folder(spark, "database"))
+        """A new database that lasts as long as the application."""
+        database = cls(spark, f"courtledger_{uuid.uuid4().hex}", scratch_folder(spark, "database"))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_forget_scratch, database.name)
+        return database
 
     @cached_property
     def location(self) -> str:
-        return self.spark.catalog.getDatabase(self.name).locationUri
+        return unquote(self.spark.catalog.getDatabase(self.name).locationUri)
 
     @cached_property
     def quarantine(self) -> Database:
@@ -130,6 +135,13 @@ class Database:
         return f"`{self.name}`.`{name}`"
 
 
+def _forget_scratch(name: str) -> None:
+    """Take a scratch database that this process made out of a persistent catalog, if Spark still runs."""
+    if spark := SparkSession.getActiveSession():
+        for own in (f"{name}_quarantine", name):
+            spark.sql(f"DROP DATABASE IF EXISTS `{own}` CASCADE")
+
+
 def _append_sides(judged: DataFrame, folder: str) -> None:
     judged.withColumn("kept", F.col(REASON).isNull()).write.parquet(folder, "append", partitionBy="kept")
 

@@ -33,6 +33,8 @@ class CommitLog:
     """The finished folders under one root, named ``<number>-<kind>-<attempt>``."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        if set(folder) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read this folder's name as a pattern: {folder}")
         self.spark = spark
         self.folder = folder
 

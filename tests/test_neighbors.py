@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 from courtledger.models.features import STYLE_MEASURES
-from courtledger.models.similarity import similar_player_seasons
+from courtledger.models.similarity import comparable_seasons, similar_player_seasons
 from courtledger.operators import neighbors
+from courtledger.schemas import SEASON_STATS
 from courtledger.sources.workspace import materialize
+from tests.feeds import frame, listed
 
 K = 5
 
@@ -58,3 +60,10 @@ def test_similar_seasons_are_nearest_in_standard_deviations_of_their_season(spar
         points.update(zip(zip(season.season, season.player_id, season.team_id), varying / varying.std(axis=0)))
     found = similar_player_seasons(spark, rough_folder)
     assert_exact(found.select("season", "player_id", *found.columns[2:]).collect(), points)
+
+
+def test_constant_and_overflowing_measures_are_left_out(spark):
+    line = {**dict.fromkeys(STYLE_MEASURES, 0.1), "season": "2020", "season_type": "regular", "team_id": "10"}
+    lines = [{**line, "player_id": "a", "pts": 5.0, "blk": np.inf}, {**line, "player_id": "b", "pts": 9.0}]
+    found = comparable_seasons(frame(spark, SEASON_STATS, lines))
+    assert listed(found.select("player_id", "similar_player_id", "distance")) == [("a", "b", 2.0), ("b", "a", 2.0)]

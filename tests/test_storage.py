@@ -9,8 +9,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from courtledger.operators.layout import spread
 from courtledger.plans.exports import embedded_database, player_documents, player_fetch_backlog
 from courtledger.schemas import Field, Table, text
+from courtledger.sources.catalog import Database
 from courtledger.sources.commits import AppendTable, KeyedTable, latest_export, write_export
 from courtledger.sources.csv_files import scan_key_list
 from courtledger.sources.jdbc import read_jdbc, write_jdbc
@@ -60,6 +62,18 @@ def test_reset_drops_tables_and_views_and_ignores_missing_ones(spark, database):
     assert database.table_names() == []
 
 
+def test_tables_stay_inside_a_location_with_odd_characters(spark, tmp_path):
+    location = tmp_path / "the club's 100% data"
+    database = Database(spark, "odd_location", str(location))
+    database.quarantine.replace_table(scores(spark, ("1", "a", 1)), "scores")
+    keyed = KeyedTable(spark, database.location, SCORES)
+    keyed.put(spread(database.quarantine.scan_table("scores")))
+    assert listed(keyed.read()) == [("1", "a", 1)]
+    assert list(tmp_path.iterdir()) == [location]
+    with pytest.raises(ValueError, match="pattern"):
+        KeyedTable(spark, str(tmp_path / "[1]"), SCORES)
+
+
 def test_a_batch_is_appended_once_and_only_whole(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCORES)
     assert listed(table.read()) == []
