@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.operators.checks import exceeds_bounds, union_all
+from courtledger.operators.checks import exceeds_bounds
 from courtledger.operators.cleaning import REASON
 from courtledger.operators.corrections import CORRECTED
-from courtledger.operators.joins import delete_keys, flag_known
+from courtledger.operators.joins import delete_keys, flag_known, union_all
 from courtledger.plans.league import League
 from courtledger.plans.staging import staging_reason
 from courtledger.schemas import BOX_SCORE_FILE, BOX_SCORE_KEY, LANDED_BOX_SCORES, PLAYER_IDS, SHOTS

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.text import MISSING, is_filled
 from courtledger.operators.aggregates import value_counts
-from courtledger.operators.checks import any_null, dangling_keys, key_violations, union_all
+from courtledger.operators.checks import any_null, dangling_keys, key_violations
+from courtledger.operators.joins import union_all
 from courtledger.operators.layout import spread
 from courtledger.operators.ranking import top_key_counts
 from courtledger.plans.staging import is_too_long

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from courtledger.functions.numbers import integer_prefix
 from courtledger.functions.text import exceeds_widths
 from courtledger.operators.aggregates import count_by_key
+from courtledger.operators.joins import union_all
 from courtledger.schemas import Table
 
 
@@ -23,11 +24,6 @@ class ConstraintError(Exception):
         self.violations = dict(violations)
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack reports by column name; a column that a part lacks is null there."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-
-
 def any_null(columns: Sequence[str]) -> Column:
     return reduce(or_, (F.isnull(name) for name in columns))
 

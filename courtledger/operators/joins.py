@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,3 +86,8 @@ def interval_join(rows: DataFrame, intervals: DataFrame, point: str, start: str,
     )
     dated = rows.withColumn("_month", month_number(F.col(point)))
     return equi_join(dated, by_month, ["_month"], "left", F.col(point).between(first, last)).drop("_month")
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name; a column that a part lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

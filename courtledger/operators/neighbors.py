@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.checks import union_all
-from courtledger.operators.joins import lookup_join
+from courtledger.operators.joins import lookup_join, union_all
 from courtledger.operators.ranking import PLACE, top_per_group
 from courtledger.sources.workspace import materialize
 

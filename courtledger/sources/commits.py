@@ -19,6 +19,8 @@ from courtledger.schemas import Field, Table
 from courtledger.sources.filesystem import matching_paths
 from courtledger.sources.landed import inline_table
 
+MAX_CHANGES = 20
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _COMMIT, _LIVE, _STORED = "_commit", "_live", "_stored"
 
@@ -48,6 +50,12 @@ class CommitLog:
             found.append(Commit(int(number), kind, path))
         return sorted(found)
 
+    def current(self) -> list[Commit]:
+        """The last snapshot, if there is one, and the commits after it."""
+        commits = self.commits()
+        snapshots = [at for at, commit in enumerate(commits) if commit.kind == "snapshot"]
+        return commits[max(snapshots, default=0) :]
+
     def next_number(self) -> int:
         return max((commit.number for commit in self.commits()), default=-1) + 1
 
@@ -77,10 +85,15 @@ def latest_export(spark: SparkSession, folder: str) -> str:
 
 
 class AppendTable:
-    """A table that grows by numbered batches. Appending a number again changes nothing."""
+    """A table that grows by numbered batches. Appending a number again changes nothing.
+
+    With ``max_batches``, that many batches are folded into a snapshot, so a table that is read often does not
+    fall into ever more small folders. Batches must then come in the order of their numbers.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table):
+    def __init__(self, spark: SparkSession, folder: str, table: Table, max_batches: int | None = None):
         self.table = table
+        self.max_batches = max_batches
         self.log = CommitLog(spark, f"{folder}/{table.name}")
 
     def has(self, number: int) -> bool:
@@ -89,10 +102,14 @@ class AppendTable:
     def append(self, rows: DataFrame, number: int) -> None:
         if not self.has(number):
             self.log.write(rows.select(*self.table.columns), number, "batch")
+            if self.max_batches and len(self.log.current()) > self.max_batches:
+                self.log.write(self.read(), number, "snapshot")
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """All rows, or those of one batch."""
-        return self.log.read(self.log.commits(number), self.table)
+    def read(self) -> DataFrame:
+        return self.log.read(self.log.current(), self.table)
+
+    def batch(self, number: int) -> DataFrame:
+        return self.log.read([commit for commit in self.log.commits(number) if commit.kind == "batch"], self.table)
 
 
 class KeyedTable:
@@ -102,7 +119,7 @@ class KeyedTable:
     new snapshot so that reading stays cheap. The folders before the last snapshot are no longer read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table, max_changes: int = 20):
+    def __init__(self, spark: SparkSession, folder: str, table: Table, max_changes: int = MAX_CHANGES):
         self.table = table
         self.key = list(table.key)
         self.max_changes = max_changes
@@ -147,7 +164,7 @@ class KeyedTable:
 
     def _change(self, marked: DataFrame) -> None:
         self._write(marked, "change")
-        if len(self._current_commits()) > self.max_changes:
+        if len(self.log.current()) > self.max_changes:
             self._write(self._resolved(), "snapshot")
 
     def _write(self, marked: DataFrame, kind: str) -> None:
@@ -157,17 +174,12 @@ class KeyedTable:
     def _marked(self, rows: DataFrame, live: bool) -> DataFrame:
         return rows.select(*self.table.columns, F.lit(live).alias(_LIVE))
 
-    def _current_commits(self) -> list[Commit]:
-        commits = self.log.commits()
-        snapshots = [at for at, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
-
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         return self.log.read(commits, self.table.plus(Field(_LIVE, "boolean"), Field(_COMMIT, "int")))
 
     def _resolved(self) -> DataFrame:
         """The newest entry of each key, deleted or not. The snapshot needs no shuffle while changes are few."""
-        commits = self._current_commits()
+        commits = self.log.current()
         snapshot = self._scan(commits[:1])
         if len(commits) <= 1:
             return snapshot
@@ -175,7 +187,7 @@ class KeyedTable:
         return delete_keys(snapshot, changes, self.key).unionByName(self._newest(changes))
 
     def _history(self, scope: DataFrame) -> DataFrame:
-        return keep_keys(self._scan(self._current_commits()), scope, scope.columns)
+        return keep_keys(self._scan(self.log.current()), scope, scope.columns)
 
     def _newest(self, history: DataFrame) -> DataFrame:
         return latest_per_key(history, self.key, [_COMMIT, _LIVE])

@@ -78,7 +78,11 @@ def test_the_store_follows_late_rows_a_stop_and_a_changed_calendar(spark, tmp_pa
     feeds["game_details"] += late_lines
     assert_equals_rebuild(store, write_landing_area(tmp_path / "second", **feeds))
     assert changed(store.deliver(1, *delivery)) == []
-    assert changed(store.deliver(2, *delivery)) == []
+
+    # The same rows under a new number change nothing by themselves; the rule settles the late conflict.
+    feeds["corrections"].append(rule("1", "103", "PTS", "50.0"))
+    new_rules = frame(spark, schemas.CORRECTIONS, feeds["corrections"][-1:])
+    assert changed(store.deliver(2, *delivery, new_rules)) == [("1", "2020", "update")]
 
     # Moving the all-star break releases the game that it overlapped, and withdraws game 102.
     moved = phase("2021", "allstar", "2021-05-16", "2021-05-17")

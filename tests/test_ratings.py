@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 
 from courtledger import schemas
-from courtledger.models.ratings import elo_ratings, player_impacts, strength_ratings
+from courtledger.models.elo import elo_ratings
+from courtledger.models.impacts import player_impacts
+from courtledger.models.strength import strength_ratings
 from tests.feeds import GAME_LOG, frame
 
 

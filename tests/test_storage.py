@@ -74,14 +74,16 @@ def test_tables_stay_inside_a_location_with_odd_characters(spark, tmp_path):
         KeyedTable(spark, str(tmp_path / "[1]"), SCORES)
 
 
-def test_a_batch_is_appended_once_and_only_whole(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), SCORES)
+@pytest.mark.parametrize("max_batches", [None, 1], ids=["as batches", "folded into snapshots"])
+def test_a_batch_is_appended_once_and_only_whole(spark, tmp_path, max_batches):
+    table = AppendTable(spark, str(tmp_path), SCORES, max_batches)
     assert listed(table.read()) == []
     with pytest.raises(WRITE_FAILURE, match="stopped on purpose"):
         table.append(failing(spark), 0)
-    for number in (0, 1, 1):
+    for number in (0, 1, 1, 2):
         table.append(scores(spark, ("1", "a", number)), number)
-    assert listed(table.read()) == [("1", "a", 0), ("1", "a", 1)]
+    assert listed(table.read()) == [("1", "a", 0), ("1", "a", 1), ("1", "a", 2)]
+    assert listed(table.batch(1)) == [("1", "a", 1)]
 
 
 @pytest.mark.parametrize("max_changes", [20, 1], ids=["as changes", "folded into snapshots"])
