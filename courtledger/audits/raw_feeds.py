@@ -1,4 +1,4 @@
-"""Reports on the feeds exactly as they were delivered: keys, references, widths and value profiles."""
+"""Reports on the feeds exactly as they were delivered: keys, foreign keys, widths and value profiles."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtledger import schemas
 from courtledger.operators.corrections import CORRECTED
 from courtledger.operators.joins import flag_known, join_known
-from courtledger.plans.box_scores import unpack_versions
+from courtledger.plans.box_scores import with_team_id
 from courtledger.plans.build import refresh
 from courtledger.plans.games import flag_known_sides, labelled_headers, typing_reason
 from courtledger.plans.league import League
@@ -63,7 +63,7 @@ def strict_publish_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _box_score_violations(league: League, game_ids: DataFrame) -> DataFrame:
-    standing = unpack_versions(league.box_score_versions.where(~F.col(CORRECTED)))
+    standing = with_team_id(league.box_score_versions.where(~F.col(CORRECTED)))
     candidates = join_known(standing, league.players.select("player_id"), "player_id")
     candidates = flag_known(candidates, game_ids, ["game_id"], "game_known")
     candidates = flag_known(candidates, league.teams, ["team_id"], "team_known")
