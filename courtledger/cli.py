@@ -110,7 +110,7 @@ def _show(rows: DataFrame) -> None:
 def _parser() -> argparse.ArgumentParser:
     feeds = argparse.ArgumentParser(add_help=False)
     feeds.add_argument("--input", required=True, help="the folder that holds the feeds")
-    feeds.add_argument("--csv", action="store_true", help="teams, games, box scores and ids are CSV files")
+    feeds.add_argument("--csv", action="store_true", help="the feeds are delivered files, such as games.csv")
     feeds.add_argument("--split-files", action="store_true", help="split large CSV files (no quoted line breaks)")
     feeds.add_argument("--as-of-year", type=int, help="the year in which players count as active (default: this one)")
     target = argparse.ArgumentParser(add_help=False)

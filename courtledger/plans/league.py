@@ -12,29 +12,18 @@ from courtledger import schemas
 from courtledger.operators.cleaning import REASON, rejected
 from courtledger.operators.joins import broadcast_if_small, join_known
 from courtledger.operators.layout import spread
-from courtledger.plans import box_scores, defaults
+from courtledger.plans import box_scores
+from courtledger.plans.feeds import delivered_feed, landed_feed
 from courtledger.plans.games import clean_games
 from courtledger.plans.players import judge_responses, latest_players, player_records
 from courtledger.plans.seasons import season_averages
 from courtledger.plans.staging import stage, staging_reason
 from courtledger.plans.teams import load_teams, team_dimension
 from courtledger.schemas import Table
-from courtledger.sources import csv_files
-from courtledger.sources.filesystem import exists
-from courtledger.sources.landed import landed_path, read_landed
 
 # The year against which reports call a player active. It is pinned so that they repeat.
 REPORTING_YEAR = 2022
 
-# The delivered CSV files. Each name may also be a folder of such files.
-FILE_NAMES = {
-    "teams": "teams.csv",
-    "games": "games.csv",
-    "game_details": "games_details.csv",
-    "player_ids": "player_id.csv",
-}
-_BUILT_IN = {schemas.SEASONS: defaults.built_in_calendar, schemas.CORRECTIONS: defaults.built_in_corrections}
-
 
 class League:
     """Composes the cleaning steps. Only the feeds in use are opened, and only a few size checks run early.
@@ -49,7 +38,7 @@ class League:
     @classmethod
     def landed(cls, spark: SparkSession, folder: str, as_of_year: int | None = REPORTING_YEAR) -> League:
         """Feeds in a landing area. Without a calendar or correction list there, the built-in one applies."""
-        return cls(partial(_read_table, spark, folder), as_of_year)
+        return cls(partial(landed_feed, spark, folder), as_of_year)
 
     @classmethod
     def from_files(
@@ -60,13 +49,8 @@ class League:
         as_of_year: int | None = None,
         multiline: bool = True,
     ) -> League:
-        """Feeds delivered as the CSV files of ``FILE_NAMES``.
-
-        Player responses, calendar and corrections are landed tables, by default in the same folder.
-        """
-        read_landed_table = partial(_read_table, spark, landed_folder or folder)
-        read_file = partial(_read_file, spark, folder, multiline)
-        return cls(lambda table: (read_file if table.name in FILE_NAMES else read_landed_table)(table), as_of_year)
+        """Feeds delivered as files. Those without a file are landed tables, by default in the same folder."""
+        return cls(partial(delivered_feed, spark, folder, landed_folder or folder, multiline), as_of_year)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -143,9 +127,8 @@ class League:
 
     @cached_property
     def season_stats(self) -> DataFrame:
-        labelled = join_known(
-            self._settled_box_scores, self._games_to_join.select("game_id", *schemas.PHASE), "game_id"
-        )
+        phases = self._games_to_join.select("game_id", *schemas.PHASE)
+        labelled = join_known(self._settled_box_scores, phases, "game_id")
         averages = season_averages(box_scores.unpack_versions(labelled), self.teams)
         # Player and team are grouping keys, so unknown ones can be dropped from the far smaller result.
         return join_known(averages, self._players_to_join, "player_id")
@@ -161,17 +144,3 @@ class League:
     @cached_property
     def _settled_box_scores(self) -> DataFrame:
         return box_scores.settled_box_scores(self.packed_box_scores, self.corrections)
-
-
-def _read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    if table in _BUILT_IN and not exists(spark, landed_path(folder, table)):
-        return _BUILT_IN[table](spark)
-    return read_landed(spark, folder, table)
-
-
-def _read_file(spark: SparkSession, folder: str, multiline: bool, table: Table) -> DataFrame:
-    path = f"{folder}/{FILE_NAMES[table.name]}"
-    if table == schemas.PLAYER_IDS:
-        return csv_files.scan_key_list(spark, path, "player_id")
-    records = csv_files.scan_csv(spark, path, table.without("line_no", "landed_at"), multiline)
-    return records.withColumn("line_no", csv_files.file_position()) if "line_no" in table.columns else records

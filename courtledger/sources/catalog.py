@@ -16,6 +16,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courtledger.operators.cleaning import REASON
 from courtledger.schemas import Table
@@ -104,11 +105,13 @@ class Database:
         """Point the table ``name`` at written rows, and its quarantine at ``set_aside``. Returns the table."""
         if set_aside:
             self.quarantine.publish(name, set_aside)
-        self.reset_tables([name])
-        self.spark.sql(
-            f"CREATE TABLE {self._qualified(name)} ({written.ddl}) "
-            f"USING parquet LOCATION {_sql_text(written.path)}"
-        )
+        table, location = self._qualified(name), _sql_text(written.path)
+        if self._is_external_with(name, written.ddl):
+            # One step, so readers never find the table missing.
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+        else:
+            self.reset_tables([name])
+            self.spark.sql(f"CREATE TABLE {table} ({written.ddl}) USING parquet LOCATION {location}")
         return self.scan_table(name)
 
     def replace_table(self, rows: DataFrame, name: str) -> DataFrame:
@@ -122,6 +125,13 @@ class Database:
         conform(rows, table).write.insertInto(self._qualified(table.name))
         return self.scan_table(table.name)
 
+    def _is_external_with(self, name: str, ddl: str) -> bool:
+        """Whether ``name`` is an external table with exactly these columns."""
+        catalog, table = self.spark.catalog, self._qualified(name)
+        if not catalog.tableExists(table) or catalog.getTable(table).tableType != "EXTERNAL":
+            return False
+        return self.scan_table(name).schema == StructType.fromDDL(ddl)
+
     def _make_sides(self, folder: str, judged: DataFrame, table: Table) -> tuple[Written, Written]:
         sides = Written(f"{folder}/kept=true", table.ddl), Written(f"{folder}/kept=false", _ddl_of(judged))
         for side in sides:

@@ -14,8 +14,7 @@ from tests.rough import roughen
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
-    # Short jobs finish sooner when the JVM skips its optimising compiler.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+    java_options = f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
     settings = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": java_options,

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import csv
+import json
+from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from courtledger import schemas
 from courtledger.analytics.players import totals_by_grain
@@ -12,13 +15,14 @@ from courtledger.cli import main
 from courtledger.operators.checks import ConstraintError
 from courtledger.plans.build import refresh
 from courtledger.plans.defaults import KNOWN_BAD_VERSIONS, PHASES
+from courtledger.plans.feeds import FILE_NAMES
 from courtledger.plans.gate import strict_refresh
-from courtledger.plans.league import FILE_NAMES, League
+from courtledger.plans.league import League
 from courtledger.plans.loader import load, transform
 from courtledger.plans.published import PublishedLeague
 from courtledger.plans.resume import RefreshAttempt
 from courtledger.sources.jdbc import JdbcTarget, read_jdbc
-from tests.feeds import frame, header, line, listed, write_landing_area
+from tests.feeds import LANDED_FEEDS, frame, header, line, listed, write_landing_area
 from tests.golden import SEASON_COLUMNS, SEASON_ROWS, golden_feeds
 
 FINAL_NAMES = sorted(table.name for table in schemas.PUBLISHED_TABLES)
@@ -33,13 +37,26 @@ def season_rows(database) -> list[tuple]:
     return listed(database.scan_table(schemas.SEASON_STATS.name).select(*SEASON_COLUMNS))
 
 
-def test_csv_files_are_loaded_transformed_and_exported_from_the_command_line(spark, database, tmp_path):
+def golden_files(folder) -> str:
     feeds = golden_feeds()
-    for table in (schemas.TEAM_FILE, schemas.GAME_FILE, schemas.BOX_SCORE_FILE, schemas.PLAYER_IDS):
-        with open(tmp_path / FILE_NAMES[table.name], "w", newline="") as file:
-            records = ([row.get(name) for name in table.columns] for row in feeds.pop(table.name))
-            csv.writer(file).writerows([map(str.upper, table.columns), *records])
-    arguments = ["--input", write_landing_area(tmp_path, **feeds), "--csv", "--database", database.name]
+    responses = (json.dumps(row, default=datetime.isoformat) for row in feeds.pop("player_payloads"))
+    (folder / FILE_NAMES["player_payloads"]).write_text("\n".join(responses))
+    for table in LANDED_FEEDS:
+        if table.name in feeds:
+            columns = table.without("line_no", "landed_at").columns
+            with open(folder / FILE_NAMES[table.name], "w", newline="") as file:
+                csv.writer(file).writerows(
+                    [map(str.upper, columns), *(map(row.get, columns) for row in feeds[table.name])]
+                )
+    return str(folder)
+
+
+def test_season_averages_straight_from_delivered_files(spark, tmp_path):
+    assert listed(League.from_files(spark, golden_files(tmp_path)).season_stats.select(*SEASON_COLUMNS)) == SEASON_ROWS
+
+
+def test_files_are_loaded_transformed_and_exported_from_the_command_line(spark, database, tmp_path):
+    arguments = ["--input", golden_files(tmp_path), "--csv", "--database", database.name]
     database.replace_table(spark.range(1), "leftover")
 
     assert main(["load", *arguments, "--as-of-year", "2023"]) == 0
@@ -83,9 +100,11 @@ def test_a_refresh_repeats_and_a_failed_check_leaves_the_old_tables(spark, datab
     assert database.scan_table("seasons").count() == len(PHASES)
 
 
-def test_staging_tables_outlive_a_failed_transform(spark, database, tmp_path):
+def test_loaded_tables_outlive_a_mistyped_load_and_a_failed_transform(spark, database, tmp_path):
     league = golden_league(spark, tmp_path)
     load(league, database)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        load(League.from_files(spark, str(tmp_path / "mistyped")), database)
     with pytest.raises(ConstraintError):
         transform(database, frame(spark, schemas.SEASONS, [{"season": "2020"}]), league.corrections)
     assert database.table_names() == sorted(table.name for table in schemas.LOADED_TABLES)
@@ -130,6 +149,8 @@ def test_the_built_in_calendar_and_rules_apply_when_none_are_landed(spark, tmp_p
     league = League.landed(spark, str(tmp_path))
     assert [tuple(map(str, row)) for row in league.calendar.collect()] == list(PHASES)
     assert listed(league.corrections) == sorted(KNOWN_BAD_VERSIONS)
+    with pytest.raises(FileNotFoundError):
+        League.landed(spark, str(tmp_path / "mistyped")).raw(schemas.SEASONS)
 
 
 def test_reports_are_listed_and_written_from_the_command_line(spark, tmp_path, capsys):
