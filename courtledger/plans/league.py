@@ -20,6 +20,7 @@ from courtledger.plans.seasons import season_averages
 from courtledger.plans.staging import stage, staging_reason
 from courtledger.plans.teams import load_teams, team_dimension
 from courtledger.schemas import Table
+from courtledger.session import run_together
 
 # The year against which reports call a player active. It is pinned so that they repeat.
 REPORTING_YEAR = 2022
@@ -110,16 +111,12 @@ class League:
     @cached_property
     def judged_box_scores(self) -> DataFrame:
         """Every version of a box score, with the ``reason`` if cleaning removes it."""
-        return box_scores.judge_box_scores(
-            self.box_score_versions, self._players_to_join, self._games_to_join, self.teams
-        )
+        return box_scores.judge_box_scores(*self._with_parents(lambda: self.box_score_versions), self.teams)
 
     @cached_property
     def game_log(self) -> DataFrame:
         """The clean box scores, each with all columns of its game."""
-        return box_scores.clean_box_scores(
-            self._settled_box_scores, self._players_to_join, self._games_to_join, self.teams
-        )
+        return box_scores.clean_box_scores(*self._with_parents(self._settled_box_scores), self.teams)
 
     @cached_property
     def box_scores(self) -> DataFrame:
@@ -127,20 +124,20 @@ class League:
 
     @cached_property
     def season_stats(self) -> DataFrame:
-        phases = self._games_to_join.select("game_id", *schemas.PHASE)
-        labelled = join_known(self._settled_box_scores, phases, "game_id")
+        settled, players, games = self._with_parents(self._settled_box_scores)
+        labelled = join_known(settled, games.select("game_id", *schemas.PHASE), "game_id")
         averages = season_averages(box_scores.unpack_versions(labelled), self.teams)
         # Player and team are grouping keys, so unknown ones can be dropped from the far smaller result.
-        return join_known(averages, self._players_to_join, "player_id")
+        return join_known(averages, players, "player_id")
 
-    @cached_property
-    def _games_to_join(self) -> DataFrame:
-        return broadcast_if_small(self.games, self.raw(schemas.LANDED_GAMES))
-
-    @cached_property
-    def _players_to_join(self) -> DataFrame:
-        return broadcast_if_small(self.players.select("player_id"), self.raw(schemas.PLAYER_PAYLOADS))
-
-    @cached_property
     def _settled_box_scores(self) -> DataFrame:
         return box_scores.settled_box_scores(self.packed_box_scores, self.corrections)
+
+    def _with_parents(self, lines: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Box scores, player ids and games, ready to be joined. Their size checks run side by side."""
+        return run_together(
+            self.corrections.sparkSession,
+            lines,
+            lambda: broadcast_if_small(self.players.select("player_id"), self.raw(schemas.PLAYER_PAYLOADS)),
+            lambda: broadcast_if_small(self.games, self.raw(schemas.LANDED_GAMES)),
+        )

@@ -83,6 +83,21 @@ def test_ingest_drops_redeliveries_but_keeps_versions(spark, tmp_path):
     assert listed(job.quarantine.read().select("player_name", "reason")) == [("Pat O'Hara", "too_long")]
 
 
+def test_a_running_job_takes_a_backlog_in_bounded_batches(spark, tmp_path):
+    deliveries = [[line("1", "10", "a"), line("1", "10", player)] for player in "bcd"]
+    feed = Feed(spark, tmp_path, schemas.LANDED_BOX_SCORES, *deliveries)
+    for number in range(3):
+        feed.land(number)
+    job = BoxScoreIngest(spark, str(tmp_path))
+    query = job.start(landed_stream(spark, str(feed.inbox), feed.table, batch_bytes=1), every="1 second", partitions=2)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [job.staged.batch(number).count() for number in range(3)] == [2, 1, 1]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_each_scorer_file_is_loaded_once_with_true_line_numbers(spark, tmp_path):
     long_file = "\n".join(["header", *(f"{number % 7},10" for number in range(900)), '"unclosed', "", "," * 29])
     job = ScorerFileIngest(spark, str(tmp_path))
