@@ -10,12 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from courtledger.operators.layout import spread
-from courtledger.plans.exports import embedded_database, player_documents, player_fetch_backlog
+from courtledger.plans.exports import player_documents, player_fetch_backlog
 from courtledger.schemas import Field, Table, text
 from courtledger.sources.catalog import Database
 from courtledger.sources.commits import AppendTable, KeyedTable, latest_export, write_export
 from courtledger.sources.csv_files import scan_key_list
-from courtledger.sources.jdbc import read_jdbc, write_jdbc
+from courtledger.sources.jdbc import embedded_database, read_jdbc, write_jdbc
 from courtledger.sources.workspace import shared_folder
 from tests.feeds import listed, response, tuples, write_landing_area
 from tests.golden import golden_feeds
