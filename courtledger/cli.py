@@ -25,12 +25,14 @@ from courtledger.sources.catalog import Database
 from courtledger.sources.jdbc import JdbcTarget, write_jdbc
 
 Report = Callable[[SparkSession, str], DataFrame]
+REPORT_PACKAGES = ("analytics", "audits", "incremental", "models", "plans", "steps")
 
 
 def reports() -> dict[str, Report]:
     """Every public function of the library that needs only a session and a landing area, by name."""
     found = {}
-    for module in pkgutil.walk_packages(courtledger.__path__, "courtledger."):
+    packages = [importlib.import_module(f"courtledger.{name}") for name in REPORT_PACKAGES]
+    for module in (each for package in packages for each in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
             signature = inspect.signature(function)
             required = [p.name for p in signature.parameters.values() if p.default is p.empty]

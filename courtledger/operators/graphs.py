@@ -20,32 +20,36 @@ _PRUNE_EVERY = 5
 
 
 def connected_members(memberships: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
-    """Each member with ``component_id``, the lowest member it is connected to, and ``component_size``.
+    """Each member with ``component_id``, the lowest member it is connected to, and ``component_size``."""
+    rows = materialize(memberships.select(*group, F.col(member).alias("a")))
+    hubs = rows.groupBy(*group).agg(F.min("a").alias("b"))
+    spokes = materialize(lookup_join(rows, hubs, group).select("a", "b").distinct())
+    members = spokes.select(F.col("a").alias(member)).distinct().withColumn("label", F.col(member))
+    labels = materialize(label_components(members, "label", spokes.where("a != b")))
+    components = labels.groupBy("label").agg(F.min(member).alias("component_id"), F.count("*").alias("component_size"))
+    return lookup_join(labels, components, ["label"]).drop("label")
+
+
+def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Replace each value of ``node`` by one node that stands for all that the stored ``edges`` (a, b) connect it to.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of its
     neighbours or itself has the lowest hash. A constant share of the nodes goes in each pass, so even long
     chains take a logarithmic number of passes, on ever fewer edges.
     """
-    rows = materialize(memberships.select(*group, F.col(member).alias("a")))
-    hubs = rows.groupBy(*group).agg(F.min("a").alias("b"))
-    spokes = materialize(lookup_join(rows, hubs, group).select("a", "b").distinct())
-
-    edges, merges = spokes.where("a != b"), []
+    merges = []
     while not edges.isEmpty():
         merged = materialize(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merged)
         renamed = _relabel(_relabel(edges, "a", merged), "b", merged).where("a != b")
         edges = materialize(renamed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-    labels = spokes.select(F.col("a").alias(member)).distinct().withColumn("label", F.col(member))
-    if merges:
-        # The last passes are the smallest, so composing backwards touches all members only once.
-        final = merges.pop()
-        for merged in reversed(merges):
-            final = _relabel(merged, "merged_into", final)
-        labels = materialize(_relabel(labels, "label", final))
-    components = labels.groupBy("label").agg(F.min(member).alias("component_id"), F.count("*").alias("component_size"))
-    return lookup_join(labels, components, ["label"]).drop("label")
+    if not merges:
+        return rows
+    # The last passes are the smallest, so composing backwards touches all rows only once.
+    final = merges.pop()
+    for merged in reversed(merges):
+        final = _relabel(merged, "merged_into", final)
+    return _relabel(rows, node, final)
 
 
 def hops_from(memberships: DataFrame, member: str, group: Sequence[str], sources: DataFrame) -> DataFrame:

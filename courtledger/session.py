@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,6 +41,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package. On a cluster, ``--py-files`` does that."""
+    if is_local(spark):
+        environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+        folders = dict.fromkeys([*environment.get("PYTHONPATH", "").split(os.pathsep), root])
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, folders))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a ``with`` block. Threads take turns, so none restores stale values."""

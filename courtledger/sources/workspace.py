@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtledger.session import is_local
 from courtledger.sources.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -14,11 +15,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _run_folders: dict[str, str] = {}
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this session's own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext
@@ -37,14 +33,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as a scratch table and read it back.
 
     Use it for a result that feeds several branches. Later steps prune its columns and see its true size.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
