@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.llm.batches import Words, as_lists, byte_parts, list_parts, map_texts, offsets_of, owners_of, value_counts
+from courtledger.llm import batches
+from courtledger.llm.batches import Words, as_lists, byte_parts, list_parts, map_texts, offsets_of, owners_of
 from courtledger.llm.frames import whole_text, with_fields
 from courtledger.llm.training import labelled_sample, minimize, sigmoid
 
@@ -142,7 +143,7 @@ def _describe(lines: pa.Array, offsets: np.ndarray) -> np.ndarray:
     counts = np.bincount(cells, minlength=n_lines * len(CHARACTER_KINDS)).reshape(n_lines, len(CHARACTER_KINDS))
 
     echoes = (words.codes[1:] == words.codes[:-1]) & (words.owners[1:] == words.owners[:-1])
-    distinct = np.bincount(value_counts(as_lists(words.codes, words.offsets))[0], minlength=n_lines)
+    distinct = np.bincount(batches.value_counts(as_lists(words.codes, words.offsets))[0], minlength=n_lines)
     in_text = owners_of(offsets) << 32 | lines.dictionary_encode().indices.to_numpy()
     _, which, copies = np.unique(in_text, return_inverse=True, return_counts=True)
     return np.column_stack(

@@ -14,15 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.llm.batches import Words, as_lists, hash_strings, list_parts, map_texts, offsets_of, owners_of, value_counts
+from courtledger.llm import batches
+from courtledger.llm.batches import Words, as_lists, list_parts, map_texts, offsets_of
 from courtledger.llm.frames import whole_text
 from courtledger.llm.training import labelled_sample, minimize, sigmoid
 from courtledger.sources.workspace import materialize
 
-STEM_LENGTHS = (4, 6)
-
-# Weights this close to 0 are penalised by their square, which makes the L1 penalty smooth.
-_SMOOTHING = 0.05
+STEM_LENGTHS = (4, 5, 6, 7)
+# The G statistic that a term unrelated to the label reaches once in a thousand times.
+SIGNIFICANT = 10.83
+# The log odds of a toxic text, as long as no example says otherwise.
+PRIOR_BIAS = -2.0
 
 
 @dataclass(frozen=True)
@@ -51,45 +53,44 @@ def fit_toxicity(
     max_examples: int = 30_000,
     max_terms: int = 2048,
     rank: int = 4,
-    weight_penalty: float = 0.3,
+    weight_penalty: float = 0.15,
     factor_penalty: float = 0.3,
     max_steps: int = 1000,
 ) -> ToxicityModel:
     """Fit a model on at most ``max_examples`` labelled documents (see :func:`labelled_sample`).
 
     A term is a lower-cased run of letters or digits, or the first ``STEM_LENGTHS`` characters of one, so that an
-    unseen inflection still counts. It is hashed to 31 bits and is either present or not. Spark picks the
-    ``max_terms`` terms that the model knows, so at most ``max_examples * max_terms`` numbers are collected.
-    Weights carry an L1 penalty, since few terms are toxic by themselves. Without examples every score is 0.5.
+    unseen inflection still counts. It is hashed to 31 bits and is either present or not. Spark picks up to
+    ``max_terms`` terms for the model, so at most ``max_examples * max_terms`` numbers are collected. A weight is
+    penalised the less, the more one-sided its term is (Wang and Manning, 2012). Without examples nothing is toxic.
     """
-    spark, sample = docs.sparkSession, labelled_sample(docs, labels, label, max_examples)
-    examples = materialize(sample.withColumn("terms", map_texts(spark, F.col("text"), _all_terms, "array<int>")).drop("text"))
-    terms = _telling_terms(examples, max_terms)
+    sample = labelled_sample(docs, labels, label, max_examples)
+    hashed = map_texts(docs.sparkSession, F.col("text"), _all_terms, "array<int>")
+    examples = materialize(sample.select("id", "label", hashed.alias("terms")))
+    terms, leanings = _telling_terms(examples, max_terms)
 
     def known(hashes: pa.Array) -> pa.Array:
         return _known_terms(terms, hashes)
 
-    table = examples.select("id", "label", F.arrow_udf(known, "array<int>")("terms").alias("terms")).toArrow().sort_by("id")
+    table = examples.withColumn("terms", F.arrow_udf(known, "array<int>")("terms")).toArrow().sort_by("id")
     present, targets = _Presence(table["terms"].combine_chunks(), len(terms)), table["label"].to_numpy()
 
     def unpack(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        return point[0], point[1 : 1 + len(terms)], point[1 + len(terms) :].reshape(rank, len(terms))
+        return point[0], point[1 : 1 + len(terms)] * leanings, point[1 + len(terms) :].reshape(rank, len(terms))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         bias, weights, factors = unpack(point)
         logits, sums = present.forward(bias, weights, factors)
         errors = sigmoid(logits) - targets
         by_weight, by_factor = present.backward(errors, sums, factors)
-        sizes = np.hypot(weights, _SMOOTHING)
-        penalty = bias**2 / 200 + weight_penalty * (sizes - _SMOOTHING).sum() + factor_penalty * (factors**2).sum()
-        gradient = [
-            [errors.sum() + bias / 100],
-            by_weight + weight_penalty * weights / sizes,
-            (by_factor + 2 * factor_penalty * factors).ravel(),
-        ]
-        return (np.logaddexp(0, logits) - targets * logits).sum() + penalty, np.concatenate(gradient)
-
-    start = np.concatenate([np.zeros(1 + len(terms)), np.random.default_rng(0).normal(0, 0.1, rank * len(terms))])
+        slopes = np.concatenate([[errors.sum()], by_weight * leanings, by_factor.ravel()])
+        loss = (np.logaddexp(0, logits) - targets * logits).sum()
+        return loss + penalties @ (point - prior) ** 2, slopes + 2 * penalties * (point - prior)
+
+    sizes = [1, len(terms), rank * len(terms)]
+    prior, penalties = np.repeat([PRIOR_BIAS, 0, 0], sizes), np.repeat([0.005, weight_penalty, factor_penalty], sizes)
+    # Vectors that start at 0 would stay there.
+    start = np.random.default_rng(0).normal(prior, np.repeat([0, 0, 0.1], sizes))
     return ToxicityModel(terms, *unpack(minimize(objective, start, max_steps, tolerance=3e-3)))
 
 
@@ -101,7 +102,7 @@ class _Presence:
 
     def __init__(self, lists: pa.ListArray, n_terms: int):
         terms, offsets = list_parts(lists)
-        self._terms, self._texts = terms.astype(np.intp), owners_of(offsets)
+        self._terms, self._texts = terms.astype(np.intp), batches.owners_of(offsets)
         self._n_terms, self._scale = n_terms, 1 / np.maximum(np.diff(offsets), 1)
 
     def forward(self, bias: float, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,18 +123,25 @@ class _Presence:
         return np.bincount(self._terms, per_text[self._texts], self._n_terms)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms most tied to the label, by the G-test, and the commonest, which may only matter in pairs."""
-    n_texts, n_toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms most tied to the label, by the G-test, and the commonest, which may only matter in pairs.
+
+    Each comes with its leaning: how far its log odds of a toxic text lie from those of all examples.
+    """
+    n_texts, n_toxic = map(F.lit, examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first())
     occurrences = examples.select(F.explode("terms").alias("term"), "label")
     counted = occurrences.groupBy("term").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
     counted = materialize(counted.where(F.col("texts") > 1))
 
-    texts, toxic = F.col("texts"), F.col("toxic")
-    evidence = _log_likelihood(toxic, texts) + _log_likelihood(n_toxic - toxic, n_texts - texts)
+    texts, toxic, rate = F.col("texts"), F.col("toxic"), (n_toxic + 0.5) / (n_texts + 1)
+    apart = _log_likelihood(toxic, texts) + _log_likelihood(n_toxic - toxic, n_texts - texts)
+    evidence = 2 * (apart - _log_likelihood(n_toxic, n_texts))
     common = counted.orderBy(texts.desc(), "term").limit(max_terms // 32)
-    tied = counted.orderBy(evidence.desc(), "term").limit(max_terms - max_terms // 32)
-    return np.unique(np.array([row.term for row in common.union(tied).collect()], np.int32))
+    tied = counted.where(evidence > SIGNIFICANT).orderBy(evidence.desc(), "term").limit(max_terms - max_terms // 32)
+    leaning = F.abs(F.log((toxic + rate) / (texts - toxic + 1 - rate) * (1 - rate) / rate))
+    chosen = common.union(tied).select("term", (leaning + 0.1).alias("leaning")).toArrow()
+    terms, firsts = np.unique(chosen["term"].to_numpy(), return_index=True)
+    return terms, chosen["leaning"].to_numpy()[firsts]
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
@@ -147,10 +155,13 @@ def _hashed_terms(words: pa.Array) -> pa.ListArray:
     present = pc.not_equal(runs.flatten(), "")
     whole = runs.flatten().filter(present)
     forms = [whole, *(pc.utf8_slice_codeunits(whole, 0, length) for length in STEM_LENGTHS)]
-    encoded = [form.dictionary_encode() for form in forms]
-    hashes = np.stack([(hash_strings(form.dictionary) >> 33)[form.indices.to_numpy()] for form in encoded], axis=1)
     offsets = offsets_of(present.to_numpy(zero_copy_only=False))[runs.offsets.to_numpy()]
-    return as_lists(hashes.astype(np.int32).ravel(), offsets * len(forms))
+    return as_lists(np.stack([_hashes(form) for form in forms], axis=1).ravel(), offsets * len(forms))
+
+
+def _hashes(strings: pa.Array) -> np.ndarray:
+    encoded = strings.dictionary_encode()
+    return (batches.hash_strings(encoded.dictionary) >> 33).astype(np.int32)[encoded.indices.to_numpy()]
 
 
 def _all_terms(texts: pa.Array) -> pa.ListArray:
@@ -166,5 +177,5 @@ def _known_terms(terms: np.ndarray, hashes: pa.ListArray) -> pa.ListArray:
 
 
 def _distinct(lists: pa.ListArray) -> pa.ListArray:
-    owners, values, _ = value_counts(lists)
+    owners, values, _ = batches.value_counts(lists)
     return as_lists(values, np.searchsorted(owners, np.arange(len(lists) + 1)))
