@@ -1,8 +1,8 @@
 """Quality rules: plain counts of words and repeats, and how well public vocabularies tokenise a text.
 
 Tokenizers are trained on prose. Menus, shouting, symbols and damaged encodings break into short tokens or raw bytes,
-and templates and stuffed keywords use few different ones. How short is normal depends on the language and the
-script, so each of them gets its own band, around the median of its documents.
+and templates and stuffed keywords use few different ones. What is normal depends on the language and the script,
+and entropy also grows with length, so each such class of texts gets its own bands, around its medians.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from courtledger.sources.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"
 # Scripts, as the first word of their letters' Unicode names. All other letters count as "other".
-SCRIPTS = ("latin", "cyrillic", "greek", "arabic", "hebrew", "devanagari", "thai", "hangul", "cjk", "hiragana", "other")
+SCRIPTS = "latin cyrillic greek arabic hebrew devanagari bengali tamil thai hangul cjk hiragana katakana other".split()
 MEASURES = {
     "n_words": "long",
     "word_chars": "long",
@@ -33,6 +33,7 @@ MEASURES = {
     "n_dup_lines": "long",
     "n_repeat_words": "long",
     "script": "string",
+    "n_pieces": "long",
     "chars_per_token": "double",
     "chars_per_piece": "double",
     "byte_fallback_share": "double",
@@ -43,12 +44,13 @@ _BANDED = ("chars_per_token", "chars_per_piece", "byte_fallback_share", "token_e
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. Fertility and entropy are given as multiples of the median, and fallback as a share above it."""
+    """The limits. Token lengths and entropy are multiples of the median, and fallback is a share above it."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    fertility_band: tuple[float, float] = (0.8, 1.6)
-    min_entropy: float = 0.72
+    chars_per_token: tuple[float, float] = (0.83, 1.6)
+    chars_per_piece: tuple[float, float] = (0.75, 1.6)
+    min_entropy: float = 0.92
     max_extra_fallback: float = 0.1
 
     def base_failed(self) -> Column:
@@ -64,8 +66,8 @@ def measure_texts(docs: DataFrame, ranks_path: str, pieces_path: str, text: str
     - ``n_repeat_words``: words in three-word windows that occur more than once, the first time included.
     - ``script``: the one of ``SCRIPTS`` with the most letters; the earlier on a tie, and null without letters.
     - ``chars_per_token``: ``word_chars`` per token of the byte-level vocabulary at ``ranks_path``.
-    - ``chars_per_piece``, ``byte_fallback_share`` and ``token_entropy`` (in bits): by the SentencePiece model at
-      ``pieces_path``, which spells out in bytes what it has no piece for.
+    - ``n_pieces``, ``chars_per_piece``, ``byte_fallback_share`` and ``token_entropy`` (in bits): by the SentencePiece
+      model at ``pieces_path``, which spells out in bytes what it has no piece for.
 
     Every number is 0 for a null or blank text. Rows are measured independently.
     """
@@ -77,25 +79,25 @@ def measure_texts(docs: DataFrame, ranks_path: str, pieces_path: str, text: str
 def judge_measured(measured: DataFrame, rules: QualityRules = QualityRules(), lang: str | None = "lang") -> DataFrame:
     """Add ``base_failed``, the first ``reason`` to reject a measured text (or null), and ``kept``.
 
-    A text fails the base rules if it is too short or too repetitive. The others are held against the medians of
-    their language and script over the whole table. A null language is one of its own, and with ``lang=None`` only
-    the script counts. Copies count once, so a flood of one text cannot move a band. A value on a limit passes, and
-    so does the only text of its language.
+    A text fails the base rules if it is too short or too repetitive. Each other one is held against the medians of
+    all texts with its language and script whose ``n_pieces`` round to the same power of two. A null language is one
+    of its own, and with ``lang=None`` only the script counts. Copies count once, so a flood of one text cannot move a
+    band. A value on a limit passes, and so does the only text of its class.
     """
-    stored, group, usual = materialize(measured, "zstd"), unused_name(measured, "group"), unused_name(measured, "usual")
-    grouped = stored.withColumn(group, F.struct(*([lang] if lang else []), "script"))
+    group, usual = unused_name(measured, "class"), unused_name(measured, "usual")
+    text_class = F.struct(*([lang] if lang else []), "script", F.round(F.log2("n_pieces")).cast("int").alias("size"))
+    grouped = materialize(measured, "zstd").withColumn(group, text_class)
     distinct = grouped.where(~rules.base_failed()).select(group, *_BANDED).distinct()
     medians = distinct.groupBy(group).agg(F.struct(*(_median(name).alias(name) for name in _BANDED)).alias(usual))
 
-    median, (low, high) = F.col(usual), rules.fertility_band
-    fertilities = [F.try_divide(name, median[name]) for name in ("chars_per_token", "chars_per_piece")]
-    fertility = (fertilities[0] + fertilities[1]) / 2
+    median = F.col(usual)
+    token, piece = (F.try_divide(name, median[name]) for name in ("chars_per_token", "chars_per_piece"))
     reason = (
         F.when(F.col("n_words") < rules.min_words, "too_short")
         .when(rules.base_failed(), "repetitive")
         .when(F.col("byte_fallback_share") > median["byte_fallback_share"] + rules.max_extra_fallback, "byte_fallback")
-        .when(fertility < low, "short_tokens")
-        .when(fertility > high, "long_tokens")
+        .when((token < rules.chars_per_token[0]) | (piece < rules.chars_per_piece[0]), "short_tokens")
+        .when((token > rules.chars_per_token[1]) | (piece > rules.chars_per_piece[1]), "long_tokens")
         .when(F.col("token_entropy") < rules.min_entropy * median["token_entropy"], "low_entropy")
     )
     judged = lookup_join(grouped, materialize(medians), [group])
@@ -123,6 +125,7 @@ def _measure(ranks_path: str, pieces_path: str, texts: pa.Array) -> pa.StructArr
         np.array([_duplicate_lines(text) for text in raw], np.int64),
         _repeated_words(words),
         _scripts(texts),
+        pieces.value_lengths().cast(pa.int64()),
         word_chars / np.maximum(n_tokens, 1),
         word_chars / n_pieces,
         np.bincount(owners, shares * _byte_pieces(pieces_path)[ids], n_texts).astype(float),
