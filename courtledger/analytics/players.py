@@ -10,7 +10,7 @@ from courtledger.operators.joins import lookup_join
 from courtledger.operators.ranking import PLACE, top_per_group, with_rank_counts
 from courtledger.plans.box_scores import played
 from courtledger.plans.games import with_own_side
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.plans.seasons import stat_value
 from courtledger.schemas import PHASE, SEASON_STATS, SHOTS
 from courtledger.sources.workspace import materialize
@@ -39,9 +39,9 @@ def lines_per_game_played(game_log: DataFrame) -> DataFrame:
     )
 
 
-def per_game_played_stats(spark: SparkSession, folder: str) -> DataFrame:
+def per_game_played_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's line per season phase, averaged over the games they played, with seconds kept."""
-    return lines_per_game_played(League.landed(spark, folder).game_log)
+    return lines_per_game_played(League.of(spark, source).game_log)
 
 
 def totals_by_grain(game_log: DataFrame) -> DataFrame:
@@ -64,9 +64,9 @@ def totals_by_grain(game_log: DataFrame) -> DataFrame:
     return totals.select("player_id", "grain", *PHASE, "games", "teams", *sums, "best_pts")
 
 
-def career_totals(spark: SparkSession, folder: str) -> DataFrame:
+def career_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's totals at three levels in one table: phase, season and career."""
-    return totals_by_grain(League.landed(spark, folder).game_log)
+    return totals_by_grain(League.of(spark, source).game_log)
 
 
 def phase_leaders(season_stats: DataFrame, players: DataFrame, k: int = 10) -> DataFrame:
@@ -81,9 +81,9 @@ def phase_leaders(season_stats: DataFrame, players: DataFrame, k: int = 10) -> D
     )
 
 
-def category_leaders(spark: SparkSession, folder: str) -> DataFrame:
+def category_leaders(spark: SparkSession, source: Source) -> DataFrame:
     """The top ten of every season phase in nine statistical categories."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     return phase_leaders(league.season_stats, league.players)
 
 
@@ -105,9 +105,9 @@ def split_lines(game_log: DataFrame) -> DataFrame:
     )
 
 
-def player_splits(spark: SparkSession, folder: str) -> DataFrame:
+def player_splits(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's season phase split by home or away, starter or bench, and win or loss."""
-    return split_lines(League.landed(spark, folder).game_log)
+    return split_lines(League.of(spark, source).game_log)
 
 
 def scoring_progress(game_log: DataFrame) -> DataFrame:
@@ -127,9 +127,9 @@ def scoring_progress(game_log: DataFrame) -> DataFrame:
     )
 
 
-def season_over_season(spark: SparkSession, folder: str) -> DataFrame:
+def season_over_season(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's regular-season scoring against all others and against their own previous season."""
-    return scoring_progress(League.landed(spark, folder).game_log)
+    return scoring_progress(League.of(spark, source).game_log)
 
 
 def efficiency_lines(game_log: DataFrame) -> DataFrame:
@@ -154,9 +154,9 @@ def efficiency_lines(game_log: DataFrame) -> DataFrame:
     )
 
 
-def player_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+def player_efficiency(spark: SparkSession, source: Source) -> DataFrame:
     """Shooting efficiency, scoring rate and usage per player, team and season phase."""
-    return efficiency_lines(League.landed(spark, folder).game_log)
+    return efficiency_lines(League.of(spark, source).game_log)
 
 
 def cohort_cube(players: DataFrame, box_scores: DataFrame) -> DataFrame:
@@ -177,9 +177,9 @@ def cohort_cube(players: DataFrame, box_scores: DataFrame) -> DataFrame:
     )
 
 
-def player_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+def player_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """Production across every combination of draft round, position and activity status."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     return cohort_cube(league.players, league.box_scores)
 
 

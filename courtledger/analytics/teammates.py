@@ -9,7 +9,7 @@ from courtledger.functions.numbers import measure
 from courtledger.operators.aggregates import count_by_key
 from courtledger.operators.graphs import connected_members, hops_from, member_pairs
 from courtledger.plans.box_scores import played
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.sources.workspace import materialize
 
 SIDE = ("team_id", "game_id")
@@ -28,14 +28,14 @@ def pair_records(box_scores: DataFrame) -> DataFrame:
     )
 
 
-def teammate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def teammate_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Games together and joint production for every pair of teammates."""
-    return pair_records(League.landed(spark, folder).box_scores)
+    return pair_records(League.of(spark, source).box_scores)
 
 
-def teammate_components(spark: SparkSession, folder: str) -> DataFrame:
+def teammate_components(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of players connected through chains of teammates, within which statistics are comparable."""
-    return connected_members(League.landed(spark, folder).box_scores, "player_id", SIDE)
+    return connected_members(League.of(spark, source).box_scores, "player_id", SIDE)
 
 
 def separation_from_most_listed(box_scores: DataFrame) -> DataFrame:
@@ -48,6 +48,6 @@ def separation_from_most_listed(box_scores: DataFrame) -> DataFrame:
     return players.join(reached, "player_id", "left").select("player_id", source.alias("source_id"), "hops")
 
 
-def teammate_distance(spark: SparkSession, folder: str) -> DataFrame:
+def teammate_distance(spark: SparkSession, source: Source) -> DataFrame:
     """Degrees of separation between the most often listed player and everyone else."""
-    return separation_from_most_listed(League.landed(spark, folder).box_scores)
+    return separation_from_most_listed(League.of(spark, source).box_scores)

@@ -10,7 +10,7 @@ from courtledger.functions.numbers import measure
 from courtledger.operators.joins import lookup_join
 from courtledger.operators.ranking import top_per_group, with_rank_counts
 from courtledger.plans.games import by_side, decided, with_own_side
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.schemas import PHASE
 from courtledger.sources.workspace import materialize
 
@@ -46,9 +46,9 @@ def standings(games: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def team_standings(spark: SparkSession, folder: str) -> DataFrame:
+def team_standings(spark: SparkSession, source: Source) -> DataFrame:
     """The win-loss standings of all teams in every season phase."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     return standings(league.games, league.teams)
 
 
@@ -85,9 +85,9 @@ def team_efficiency(game_log: DataFrame) -> DataFrame:
     )
 
 
-def team_season_stats(spark: SparkSession, folder: str) -> DataFrame:
+def team_season_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Offence, defence, pace and rebounding of every team in every season phase."""
-    return team_efficiency(League.landed(spark, folder).game_log)
+    return team_efficiency(League.of(spark, source).game_log)
 
 
 def meetings(games: DataFrame) -> DataFrame:
@@ -109,9 +109,9 @@ def meetings(games: DataFrame) -> DataFrame:
     )
 
 
-def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+def head_to_head(spark: SparkSession, source: Source) -> DataFrame:
     """The all-time record of every pairing of teams."""
-    return meetings(League.landed(spark, folder).games)
+    return meetings(League.of(spark, source).games)
 
 
 def lineup_records(game_log: DataFrame) -> DataFrame:
@@ -133,6 +133,6 @@ def lineup_records(game_log: DataFrame) -> DataFrame:
     )
 
 
-def starting_lineups(spark: SparkSession, folder: str) -> DataFrame:
+def starting_lineups(spark: SparkSession, source: Source) -> DataFrame:
     """How often each starting five was used, and how it fared."""
-    return lineup_records(League.landed(spark, folder).game_log)
+    return lineup_records(League.of(spark, source).game_log)

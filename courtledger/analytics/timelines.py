@@ -9,7 +9,7 @@ from courtledger.functions.numbers import measure
 from courtledger.operators.sequences import last_values, look_back, max_of, number_runs, sum_of
 from courtledger.plans.box_scores import played
 from courtledger.plans.games import by_side, decided
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 
 GAME_ORDER = ("game_date_est", "game_id")
 FORM_GAMES = 10
@@ -42,9 +42,9 @@ def rolling_form(game_log: DataFrame) -> DataFrame:
     )
 
 
-def player_rolling_form(spark: SparkSession, folder: str) -> DataFrame:
+def player_rolling_form(spark: SparkSession, source: Source) -> DataFrame:
     """The game log of every player with recent form, rest days, running points and career highs."""
-    return rolling_form(League.landed(spark, folder).game_log)
+    return rolling_form(League.of(spark, source).game_log)
 
 
 def team_stints(game_log: DataFrame) -> DataFrame:
@@ -59,9 +59,9 @@ def team_stints(game_log: DataFrame) -> DataFrame:
     )
 
 
-def player_team_stints(spark: SparkSession, folder: str) -> DataFrame:
+def player_team_stints(spark: SparkSession, source: Source) -> DataFrame:
     """Every player's spells with their teams, and so their transfers."""
-    return team_stints(League.landed(spark, folder).game_log)
+    return team_stints(League.of(spark, source).game_log)
 
 
 def streaks(games: DataFrame) -> DataFrame:
@@ -82,6 +82,6 @@ def streaks(games: DataFrame) -> DataFrame:
     )
 
 
-def team_streaks(spark: SparkSession, folder: str) -> DataFrame:
+def team_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """The winning and losing runs of every team, across seasons."""
-    return streaks(League.landed(spark, folder).games)
+    return streaks(League.of(spark, source).games)

@@ -8,35 +8,38 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 import courtledger
 from courtledger.plans.build import refresh
+from courtledger.plans.defaults import built_in_calendar, built_in_corrections
 from courtledger.plans.gate import strict_refresh
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.plans.loader import load, transform
-from courtledger.plans.resume import RefreshAttempt
+from courtledger.plans.published import PublishedLeague
+from courtledger.plans.resume import RefreshAttempt, retired_folders
 from courtledger.plans.summaries import describe_tables
 from courtledger.schemas import PUBLISHED_TABLES
 from courtledger.session import build_session
-from courtledger.sources.catalog import Database
+from courtledger.sources.catalog import Database, NotStoredError
 from courtledger.sources.jdbc import JdbcTarget, write_jdbc
 
-Report = Callable[[SparkSession, str], DataFrame]
+Report = Callable[[SparkSession, Source], DataFrame]
 REPORT_PACKAGES = ("analytics", "audits", "incremental", "models", "plans", "steps")
 
 
 def reports() -> dict[str, Report]:
-    """Every public function of the library that needs only a session and a landing area, by name."""
+    """Every public function of the library that needs only a session and a league or its landing area, by name."""
     found = {}
-    packages = [importlib.import_module(f"courtledger.{name}") for name in REPORT_PACKAGES]
-    for module in (each for package in packages for each in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")):
+    packages = (importlib.import_module(f"courtledger.{name}") for name in REPORT_PACKAGES)
+    for module in chain(*(pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in packages)):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
             signature = inspect.signature(function)
             required = [p.name for p in signature.parameters.values() if p.default is p.empty]
-            if required == ["spark", "folder"] and signature.return_annotation == "DataFrame" and name[0] != "_":
+            if required == ["spark", "source"] and signature.return_annotation == "DataFrame" and name[0] != "_":
                 found[name] = function
     return dict(sorted(found.items()))
 
@@ -46,7 +49,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger(courtledger.__name__).setLevel(logging.INFO)
-    return options.run(options) or 0
+    try:
+        return options.run(options) or 0
+    except NotStoredError as missing:
+        raise SystemExit(str(missing)) from None
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -54,8 +60,12 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _transform(options: argparse.Namespace) -> None:
-    league = _league(options)
-    _show(transform(_database(options), league.calendar, league.corrections))
+    database = _stored(options)
+    if options.input:
+        league = _league(options)
+        _show(transform(database, league.calendar, league.corrections))
+    else:
+        _show(transform(database, built_in_calendar(database.spark), built_in_corrections(database.spark)))
 
 
 def _refresh(options: argparse.Namespace) -> int:
@@ -75,7 +85,7 @@ def _refresh(options: argparse.Namespace) -> int:
 def _export(options: argparse.Namespace) -> None:
     lines = options.properties.read_text(encoding="utf-8").splitlines() if options.properties else []
     target = JdbcTarget(options.url, dict(line.split("=", 1) for line in lines if line.strip()), options.connections)
-    database = _database(options)
+    database = _stored(options)
     for table in PUBLISHED_TABLES:
         write_jdbc(database.scan_table(table.name), target, table)
 
@@ -84,7 +94,14 @@ def _report(options: argparse.Namespace) -> None:
     known = reports()
     if options.name not in known:
         raise SystemExit(f"There is no report {options.name!r}; the command 'reports' lists them")
-    result = known[options.name](build_session(), options.input)
+    if not (options.input or options.database):
+        raise SystemExit("A report needs --input, --database or both")
+    report, feeds = known[options.name], options.input and _league(options)
+    league = PublishedLeague(_stored(options), feeds) if options.database else feeds
+    choices = {name: getattr(options, name) for name in ("season", "seasons") if getattr(options, name)}
+    if unknown := choices.keys() - inspect.signature(report).parameters.keys():
+        raise SystemExit(f"The report {options.name!r} takes no --{min(unknown)}")
+    result = report(build_session(), league, **choices)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -95,9 +112,14 @@ def _list_reports(_: argparse.Namespace) -> None:
     print("\n".join(f"{name:28}{inspect.getdoc(report).splitlines()[0]}" for name, report in reports().items()))
 
 
+def _list_retired(options: argparse.Namespace) -> None:
+    for folder in retired_folders(_stored(options)):
+        print(folder)
+
+
 def _league(options: argparse.Namespace) -> League:
     if options.csv:
-        return League.from_files(build_session(), options.input, None, options.as_of_year, not options.split_files)
+        return League.from_files(build_session(), options.input, as_of_year=options.as_of_year)
     return League.landed(build_session(), options.input, options.as_of_year)
 
 
@@ -105,20 +127,31 @@ def _database(options: argparse.Namespace) -> Database:
     return Database(build_session(), options.database, options.location)
 
 
+def _stored(options: argparse.Namespace) -> Database:
+    return Database.open(build_session(), options.database, options.location)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _feed_options(required: bool) -> argparse.ArgumentParser:
     feeds = argparse.ArgumentParser(add_help=False)
-    feeds.add_argument("--input", required=True, help="the folder that holds the feeds")
+    feeds.add_argument("--input", required=required, help="the folder that holds the feeds")
     feeds.add_argument("--csv", action="store_true", help="the feeds are delivered files, such as games.csv")
-    feeds.add_argument("--split-files", action="store_true", help="split large CSV files (no quoted line breaks)")
     feeds.add_argument("--as-of-year", type=int, help="the year in which players count as active (default: this one)")
-    target = argparse.ArgumentParser(add_help=False)
-    target.add_argument("--database", required=True, help="a database of the Spark catalog")
-    target.add_argument("--location", help="its folder, if it has to be created")
+    return feeds
+
+
+def _database_options(required: bool) -> argparse.ArgumentParser:
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--database", required=required, help="the database's name")
+    database.add_argument("--location", help="its folder (default: one in Spark's warehouse)")
+    return database
 
+
+def _parser() -> argparse.ArgumentParser:
+    feeds, any_feeds, target = _feed_options(True), _feed_options(False), _database_options(True)
     parser = argparse.ArgumentParser(prog="courtledger", description=courtledger.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -128,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("load", _load, "clear a database and load the feeds into four text tables", feeds, target)
-    command("transform", _transform, "turn a loaded database into the six final tables", feeds, target)
+    command("transform", _transform, "turn a loaded database into the six final tables", any_feeds, target)
     refreshing = command("refresh", _refresh, "rebuild, check and publish the six final tables", feeds, target)
     mode = refreshing.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="publish nothing if any row breaks a constraint")
@@ -137,9 +170,11 @@ def _parser() -> argparse.ArgumentParser:
     exporting.add_argument("--url", required=True, help="the JDBC address")
     exporting.add_argument("--properties", type=Path, help="a file of name=value lines, such as the login")
     exporting.add_argument("--connections", type=int, default=JdbcTarget.connections)
-    reporting = command("report", _report, "run one report on a landing area")
+    command("retired", _list_retired, "list the folders of earlier runs that a database no longer needs", target)
+    reporting = command("report", _report, "run one report on feeds or a database", any_feeds, _database_options(False))
     reporting.add_argument("name")
-    reporting.add_argument("--input", required=True, help="the landing area")
+    reporting.add_argument("--season", help="the season to preview")
+    reporting.add_argument("--seasons", nargs="+", help="the seasons to rank")
     reporting.add_argument("--output", help="a new folder for the result as Parquet (default: show the first rows)")
     command("reports", _list_reports, "list the reports")
     return parser

@@ -1,12 +1,13 @@
-"""Splitting one line of CSV text. Unlike ``from_csv``, these expressions expose bad quoting and field counts."""
+"""Splitting CSV text. Unlike ``from_csv``, these expressions expose bad quoting and field counts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted field with doubled quotes inside, or a field that does not start with a quote.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+# The inside of a quoted field, where quotes are doubled; and a field that is quoted or does not start with a quote.
+_INSIDE = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE}"|(?!")[^,]*+)'
 
 
 def is_well_quoted(line: Column) -> Column:
@@ -14,12 +15,26 @@ def is_well_quoted(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the line could start a record, but leaves its last field open."""
+    return line.contains('"') & line.rlike(rf'^(?:{_FIELD},)*+"{_INSIDE}\z')
+
+
+def closes_quotes(line: Column) -> Column:
+    """Whether the line could end a record, if an earlier line left a field open."""
+    return line.contains('"') & line.rlike(rf'^{_INSIDE}"(?:,{_FIELD})*+\z')
+
+
+def written_fields(line: Column) -> Column:
+    """The fields of a well-quoted line, with their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a well-quoted line. Backslashes and spaces are plain text."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(written_fields(line), unquote)).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -15,14 +15,20 @@ _LEADING_NUMBER = r"^ *[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
 _LEADING_INTEGER = r"^ *[+-]?[0-9]+"
 _INT_SIZED_DECIMAL = r"^[+-]?[0-9]{1,9}(?:[.][0-9]+)?\z"
 _CLOCK_SECONDS = r"^[0-9]+:([0-9]{2})\z"
+_FEET_AND_INCHES = r"^([0-9])-([0-9]{1,2})\z"
 
 
-def number_or_zero(text: Column) -> Column:
-    """The number that ``text`` starts with, as a double: ``'34:59'`` is 34. Null or no number is 0."""
+def leading_number(text: Column) -> Column:
+    """The number that ``text`` starts with, as a double: ``'34:59'`` is 34. Null if there is none."""
     # Nearly every count looks like '7.0', and casting those is ten times cheaper than matching a pattern.
     # The comparison keeps out leading control characters, which a cast would skip.
     plain_count = F.when(text.endswith(".0") & (text >= "+"), text.try_cast("double"))
-    return F.coalesce(plain_count, F.regexp_substr(text, F.lit(_LEADING_NUMBER)).cast("double"), F.lit(0.0))
+    return F.coalesce(plain_count, F.regexp_substr(text, F.lit(_LEADING_NUMBER)).cast("double"))
+
+
+def number_or_zero(text: Column) -> Column:
+    """The :func:`leading_number` of ``text``. Null or no number is 0."""
+    return F.coalesce(leading_number(text), F.lit(0.0))
 
 
 def numeric_prefix(text: Column) -> Column:
@@ -63,6 +69,12 @@ def clock_minutes(text: Column) -> Column:
     return number_or_zero(text) + F.zeroifnull(seconds) / 60
 
 
+def height_inches(text: Column) -> Column:
+    """A height in feet and inches as inches: ``'6-7'`` is 79. Any other text is null."""
+    feet, inches = (F.regexp_extract(text, _FEET_AND_INCHES, part).try_cast("int") for part in (1, 2))
+    return 12 * feet + inches
+
+
 def round_even(number: Column, places: int) -> Column:
     """Round a double by scaling it, with ties to even. Adding 0.0 turns negative zero into zero."""
     scale = 10.0**places

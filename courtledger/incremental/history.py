@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtledger.operators.sequences import number_runs
 from courtledger.operators.versions import latest_per_key
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.schemas import PLAYER_BASICS
 from courtledger.sources.catalog import Database
 
@@ -36,7 +36,7 @@ def profile_versions(records: DataFrame) -> DataFrame:
     return versions.select("player_id", "profile.*", "version_no", "valid_from", "valid_to")
 
 
-def player_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+def player_profile_history(spark: SparkSession, source: Source) -> DataFrame:
     """Store and return every version of every player record, with the period in which it was valid."""
-    history = profile_versions(League.landed(spark, folder).player_records)
+    history = profile_versions(League.of(spark, source).player_records)
     return Database.scratch(spark).replace_table(history, "player_history")

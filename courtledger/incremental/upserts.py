@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.functions.text import MISSING
 from courtledger.operators.corrections import corrected_rows
-from courtledger.operators.layout import spread_small
 from courtledger.plans.staging import stage
 from courtledger.schemas import BOX_SCORE_FILE, BOX_SCORE_KEY, LANDED_AT, LANDED_BOX_SCORES, LANDED_GAMES
-from courtledger.sources.commits import KeyedTable
+from courtledger.sources.commits import BY_GAME, KeyedTable
 
 
 def latest_games(spark: SparkSession, store: str) -> KeyedTable:
     """The table of the latest header of each game, in the folder ``store``."""
-    return KeyedTable(spark, store, LANDED_GAMES)
+    return KeyedTable(spark, store, LANDED_GAMES, partitioning=BY_GAME)
 
 
 def latest_box_scores(spark: SparkSession, store: str) -> KeyedTable:
     """The table of the latest box score of each player and game, in the folder ``store``."""
-    return KeyedTable(spark, store, LANDED_BOX_SCORES)
+    return KeyedTable(spark, store, LANDED_BOX_SCORES, partitioning=BY_GAME)
 
 
 def merge_delivery(stored: KeyedTable, delivery: DataFrame) -> None:
@@ -28,8 +27,7 @@ def merge_delivery(stored: KeyedTable, delivery: DataFrame) -> None:
     That is a total order on versions, so neither the order of deliveries nor a replay changes the outcome.
     """
     text_columns = stored.table.without(LANDED_AT.name)
-    staged = spread_small(stage(delivery, text_columns), stored.key)
-    stored.merge(staged, [LANDED_AT.name, *text_columns.columns])
+    stored.merge(stage(delivery, text_columns), [LANDED_AT.name, *text_columns.columns])
 
 
 def apply_corrections(stored: KeyedTable, corrections: DataFrame) -> None:

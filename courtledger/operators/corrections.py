@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.joins import delete_keys, equi_join, flag_known, lookup_join
+from courtledger.operators.joins import broadcast_if_small, delete_keys, equi_join, flag_known, lookup_join
 from courtledger.sources.workspace import materialize
 
 CORRECTED = "corrected"
@@ -24,47 +24,56 @@ def rule_position(columns: Sequence[str]) -> Column:
     return F.nullifzero(F.find_in_set(F.lower("column_name"), F.lit(",".join(columns)))) - 1
 
 
-def flag_corrections(
-    rows: DataFrame,
-    corrections: DataFrame,
-    key: Sequence[str],
-    columns: Sequence[str],
-    named_value: Column | None = None,
-) -> DataFrame:
-    """Add ``corrected``: whether a rule names the row. A row that several rules name may be repeated.
+class Rules:
+    """The usable rules of a correction list, counted by key.
 
-    ``named_value`` is a row's value at ``position`` in ``columns``, for rows that do not hold them as such.
+    Trying every rule of a key on every row of it is one join, but quadratic where both are many. So for keys with
+    many rules, each row instead looks up its own values among them.
 
-    Trying every rule of a key on every row of it is one join, but quadratic where both are many. So the rules
-    are counted first, and for keys with many, each row instead looks up its own values among them.
+    ``named_value`` is a row's value at ``position`` in ``columns``, for rows that do not hold them as such.
     """
-    if named_value is None:
-        named_value = F.get(F.array(*columns), "position")
-    rules = corrections.select(*key, rule_position(columns).alias("position"), "bad_value")
-    rules = rules.dropna(subset=[*key, "position"]).distinct()
-    per_key = rules.groupBy(*key).agg(F.count("*").alias("rules"), F.collect_set("position").alias("positions"))
-    crowded = per_key.where(F.col("rules") > FEW_RULES)
-
-    def try_in_turn(few: DataFrame) -> DataFrame:
-        tried = equi_join(rows, few, key, "left", named_value.eqNullSafe(F.col("bad_value")))
-        return tried.select(*rows.columns, F.isnotnull("position").alias(CORRECTED))
 
-    if crowded.isEmpty():
-        return try_in_turn(rules)
-    probes = lookup_join(rows, crowded, key).withColumn("position", F.explode("positions"))
-    hits = equi_join(probes.withColumn("bad_value", named_value), rules, rules.columns, "left_semi")
-    named = materialize(hits.select(*rows.columns).distinct())
-    flagged = flag_known(try_in_turn(delete_keys(rules, crowded, key)), named, rows.columns, "_named")
-    return flagged.withColumn(CORRECTED, F.col(CORRECTED) | F.col("_named")).drop("_named")
+    def __init__(
+        self, corrections: DataFrame, key: Sequence[str], columns: Sequence[str], named_value: Column | None = None
+    ):
+        self.key = list(key)
+        self.named_value = F.get(F.array(*columns), "position") if named_value is None else named_value
+        rules = corrections.select(*key, rule_position(columns).alias("position"), "bad_value")
+        self.rules = rules.dropna(subset=[*key, "position"]).distinct()
+        totals = F.count("*").alias("rules"), F.collect_set("position").alias("positions")
+        crowded = self.rules.groupBy(*key).agg(*totals).where(F.col("rules") > FEW_RULES)
+        self.crowded = None if crowded.isEmpty() else crowded
+
+    def flag(self, rows: DataFrame, partitioned: bool = False) -> DataFrame:
+        """Add ``corrected``: whether a rule names the row. A row that several rules name may be repeated.
+
+        Rows that are ``partitioned`` by the key stay where they are. Others are joined so that hot keys can be split.
+        """
+        if self.crowded is None:
+            return self._try_in_turn(rows, self.rules, partitioned)
+        probes = lookup_join(rows, self.crowded, self.key).withColumn("position", F.explode("positions"))
+        hits = equi_join(probes.withColumn("bad_value", self.named_value), self.rules, self.rules.columns, "left_semi")
+        named = broadcast_if_small(materialize(hits.select(*rows.columns).distinct()))
+        tried = self._try_in_turn(rows, delete_keys(self.rules, self.crowded, self.key), partitioned)
+        flagged = flag_known(tried, named, rows.columns, "_named")
+        return flagged.withColumn(CORRECTED, F.col(CORRECTED) | F.col("_named")).drop("_named")
+
+    def _try_in_turn(self, rows: DataFrame, few: DataFrame, partitioned: bool) -> DataFrame:
+        names_row = self.named_value.eqNullSafe(F.col("bad_value"))
+        if partitioned:
+            tried = equi_join(rows, few.hint("shuffle_hash"), self.key, "left", names_row, null_safe=False)
+        else:
+            tried = equi_join(rows, few, self.key, "left", names_row)
+        return tried.select(*rows.columns, F.isnotnull("position").alias(CORRECTED))
 
 
 def corrected_rows(rows: DataFrame, corrections: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The distinct rows that a rule names."""
-    return flag_corrections(rows, corrections, key, columns).where(CORRECTED).drop(CORRECTED).distinct()
+    return Rules(corrections, key, columns).flag(rows).where(CORRECTED).drop(CORRECTED).distinct()
 
 
 def delete_corrections(
     rows: DataFrame, corrections: DataFrame, key: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """The rows that no rule names."""
-    return flag_corrections(rows, corrections, key, columns).where(~F.col(CORRECTED)).drop(CORRECTED)
+    return Rules(corrections, key, columns).flag(rows).where(~F.col(CORRECTED)).drop(CORRECTED)

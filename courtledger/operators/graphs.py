@@ -7,16 +7,16 @@ is the square of its size, unless they are the result that is asked for.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.operators.aggregates import count_by_key
-from courtledger.operators.joins import equi_join, keep_keys, lookup_join
-from courtledger.sources.workspace import materialize, scratch_folder
-
-_PRUNE_EVERY = 5
+from courtledger.operators.joins import equi_join, lookup_join
+from courtledger.session import run_together
+from courtledger.sources.workspace import materialize, materialize_by, scratch_folder
 
 
 def connected_members(memberships: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
@@ -55,10 +55,15 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 def hops_from(memberships: DataFrame, member: str, group: Sequence[str], sources: DataFrame) -> DataFrame:
     """Each member that ``sources`` can reach, with the fewest links as ``hops``: a breadth-first search.
 
-    ``memberships`` is scanned for every layer, so pass a stored table. Visited members are pruned from it
-    now and then, so that a long thin tail does not keep paying for the bulk of the network.
+    Groups with the same members are merged, by a 128-bit digest of their roster. The rest is stored twice, bucketed
+    by member and by roster, so a hop shuffles only its frontier. ``memberships`` is read twice.
     """
     spark, folder = memberships.sparkSession, scratch_folder(memberships.sparkSession, "layers")
+    digests = (F.sum(F.xxhash64(F.lit(seed), member).cast("decimal(38,0)")) for seed in (1, 2))
+    rosters = memberships.groupBy(*group).agg(F.md5(F.concat_ws(" ", *digests)).alias("roster"))
+    seats = materialize(lookup_join(memberships, rosters, group).select("roster", member).distinct())
+    by_member, by_roster = run_together(spark, *(partial(materialize_by, seats, [key]) for key in (member, "roster")))
+
     layer = sources.select(member).distinct().withColumn("hops", F.lit(0))
     read = spark.read.schema(layer.schema).parquet
     paths = []
@@ -68,9 +73,8 @@ def hops_from(memberships: DataFrame, member: str, group: Sequence[str], sources
         frontier = read(paths[-1])
         if frontier.isEmpty():
             return read(*paths)
-        if hops and hops % _PRUNE_EVERY == 0:
-            memberships = materialize(equi_join(memberships, read(*paths[-_PRUNE_EVERY - 1 : -1]), [member], "anti"))
-        reached = keep_keys(memberships, equi_join(memberships, frontier, [member], "left_semi"), group)
+        entered = by_member.join(frontier, member, "left_semi").select("roster").distinct()
+        reached = by_roster.join(entered, "roster", "left_semi")
         # Links run both ways, so a layer's neighbours lie in it, in the one before or in the next.
         unseen = equi_join(reached.select(member).distinct(), read(*paths[-2:]), [member], "left_anti")
         layer = unseen.withColumn("hops", F.lit(hops + 1))

@@ -4,36 +4,75 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.dates import month_number
+from courtledger.schemas import DEFAULT_WIDTH
+from courtledger.sources.workspace import materialize
 
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 128 * 1024**2
 
 
-def broadcast_if_small(keyed: DataFrame, source: DataFrame) -> DataFrame:
-    """Mark a narrow table for broadcast if ``source``, which has at least as many rows, is counted as small.
+def is_small(rows: DataFrame, source: DataFrame | None = None) -> bool:
+    """Whether ``rows`` fit a broadcast, with every text at the usual declared width.
 
-    Counting a stored feed is cheap, and knowing the answer up front spares the other side of the join a
-    shuffle that would start before Spark has measured ``keyed``. Beyond the limit the join shuffles.
+    They are counted, or else ``source``, a stored table that has at least as many rows and is cheaper to count.
     """
-    allowed = keyed.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return F.broadcast(keyed) if allowed and source.count() <= MAX_BROADCAST_ROWS else keyed
+    row_bytes = 8 + sum(8 + DEFAULT_WIDTH * (kind == "string") for _, kind in rows.dtypes)
+    return (rows if source is None else source).count() * row_bytes <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(keyed: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Mark a table for broadcast if it :func:`is_small` and the session allows broadcasts.
+
+    Knowing the answer up front spares the other side of the join a shuffle that would start before Spark has
+    measured ``keyed``. Beyond the limit the join shuffles.
+    """
+    return F.broadcast(keyed) if _allows_broadcasts(keyed) and is_small(keyed, source) else keyed
+
+
+class IdCheck(NamedTuple):
+    """Tells whether the ids in a large table are known, by a list of the known ones or of the unknown ones."""
+
+    column: str
+    listed: DataFrame
+    lists_known: bool
+
+    @classmethod
+    def of(cls, child: DataFrame, parent: DataFrame, column: str, source: DataFrame | None = None) -> IdCheck:
+        """Check against a parent with one row per id; ``source`` is as for :func:`is_small`.
+
+        A parent can outgrow a broadcast, but unknown ids are rare. They are found from the distinct ids alone, so
+        the child's rows are only shuffled if even those are too many.
+        """
+        known = parent.select(column)
+        if _allows_broadcasts(known) and is_small(known, source):
+            return cls(column, F.broadcast(known), lists_known=True)
+        unknown = materialize(delete_keys(child.select(column).distinct(), known, [column]))
+        return cls(column, F.broadcast(unknown) if is_small(unknown) else unknown, lists_known=False)
+
+    def flag(self, rows: DataFrame) -> DataFrame:
+        """Add ``<column>_known`` to rows of the child."""
+        name = f"{self.column}_known"
+        return flag_known(rows, self.listed, [self.column], name).withColumn(name, F.col(name) == self.lists_known)
 
 
 def equi_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, also: Column | None = None
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, also: Column | None = None, null_safe: bool = True
 ) -> DataFrame:
     """Join on equally named key columns, with null matching null, and keep the left side's key.
 
     The null-safe comparison also protects against skew. Adaptive execution only splits a hot key if both
     sides come straight from a shuffle and no later step relies on its partitioning. A plain ``==`` join
     next to an aggregation on the same key shares that aggregation's shuffle and so cannot be split.
+    Turn ``null_safe`` off where that sharing is wanted, because hot keys have been taken out.
     """
     renamed = {name: f"_right_{name}" for name in key}
-    equal = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
+    equals = "<=>" if null_safe else "="
+    equal = F.expr(" AND ".join(f"`{name}` {equals} `{other}`" for name, other in renamed.items()))
     joined = left.join(right.withColumnsRenamed(renamed), equal if also is None else equal & also, how)
     return joined.drop(*renamed.values())
 
@@ -91,3 +130,7 @@ def interval_join(rows: DataFrame, intervals: DataFrame, point: str, start: str,
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
+def _allows_broadcasts(rows: DataFrame) -> bool:
+    return rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"

@@ -3,39 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.sources.filesystem import file_size
+# Fewer rows than this are no burden for one task, however large a share of their table they are.
+MIN_HOT_ROWS = 20_000
+_BUCKETS_PER_PARTITION = 16
 
-SMALL_INPUT_BYTES = 32 * 1024**2
-# Less than this is processed faster than another task starts.
-_LEAST_BYTES_PER_TASK = 96 * 1024
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows that cost far more to process than to move, so that the layout of their files does not matter."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
-def spread(rows: DataFrame, key: Sequence[str] = (), up_to_bytes: float = float("inf")) -> DataFrame:
-    """Give every core a share of rows that are costly to process, if they lie in fewer files than cores.
 
-    A Parquet row group cannot be split, so a few files may keep only a few cores busy. Tables of many
-    files are returned unchanged and are not shuffled.
-    """
-    spark = rows.sparkSession
-    files, cores = [] if rows.isStreaming else rows.inputFiles(), spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return rows
-    size = sum(file_size(spark, unquote(uri)) for uri in files)
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks, *key) if tasks > len(files) and size <= up_to_bytes else rows
-
-
-def spread_small(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """:func:`spread` a small input by the key of its next aggregation, which then needs no shuffle of its own.
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A test that holds for every key with enough rows to fill a shuffle partition; None if there is no such key.
 
-    Larger inputs are returned unchanged, so their hot keys are still reduced before they are shuffled.
+    All rows are counted by a hash of their key, which takes one narrow scan and gives a bounded result. The test
+    also holds for the few keys that share a hot key's hash.
     """
-    return spread(rows, key, SMALL_INPUT_BYTES)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS_PER_PARTITION * partitions))
+    counts = dict(rows.groupBy(bucket).agg(F.count("*")).collect())
+    limit = max(sum(counts.values()) / max(partitions, 4), MIN_HOT_ROWS)
+    hot = [number for number, count in counts.items() if count > limit]
+    return bucket.isin(hot) if hot else None
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -54,6 +54,12 @@ def diff_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     return changes.select(*(name if name in key else f"row.{name}" for name in new.columns), CHANGE_TYPE)
 
 
+def differing_columns(other: Column, columns: Sequence[str]) -> Column:
+    """The names of the ``columns`` whose value is not that in the struct ``other``; none if the struct is null."""
+    differing = (F.when(other.isNotNull() & ~F.col(name).eqNullSafe(other[name]), name) for name in columns)
+    return F.array_compact(F.array(*differing))
+
+
 def _extreme_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[str], Column]
 ) -> DataFrame:

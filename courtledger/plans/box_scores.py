@@ -11,24 +11,27 @@ The rules, in the order in which they apply to staged rows:
 
 This is by far the largest table, so a version travels through shuffles and joins *packed*: as
 its key and a single text. That is about half the bytes of 22 short columns, and quicker to compare.
+Rules 1, 3 and 5 work key by key and share one shuffle. Rules 4 and 6 need none.
 """
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Sequence
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions.numbers import reformat_fixed
 from courtledger.functions.text import MISSING, SEPARATOR, pack, scrub_apostrophes, unpack
 from courtledger.operators.cleaning import REASON, fill_sentinel
-from courtledger.operators.corrections import CORRECTED, flag_corrections
-from courtledger.operators.joins import flag_known, join_known
-from courtledger.operators.layout import spread_small, with_columns_once
+from courtledger.operators.corrections import CORRECTED, Rules
+from courtledger.operators.joins import IdCheck, flag_known, union_all
+from courtledger.operators.layout import hot_key_test, with_columns_once
 from courtledger.operators.versions import CONTESTED, settle_versions
 from courtledger.plans.staging import staging_reason
 from courtledger.schemas import BOX_SCORE_FILE, BOX_SCORE_KEY, MEASURES, PLAYER_GAME_STATS, SHOTS
+from courtledger.session import run_together
 
 COLUMNS = PLAYER_GAME_STATS.columns
 VERSION = "version"
@@ -45,13 +48,22 @@ def published_ratio(ratio: Column) -> Column:
     return F.when(~ratio.isin("", MISSING), reformat_fixed(scrub_apostrophes(ratio), 3))
 
 
+def narrow_lines(raw: DataFrame, *carried: str) -> DataFrame:
+    """The raw (or already staged) box scores that fit, half packed. Their percentages are still as delivered."""
+    keyed = fill_sentinel(raw, BOX_SCORE_KEY)
+    fitting = with_columns_once(keyed, fits=staging_reason(raw, BOX_SCORE_FILE).isNull()).where("fits")
+    return fitting.select(*BOX_SCORE_KEY, _verbatim_values().alias("verbatim"), *SHOTS, *carried)
+
+
 def pack_versions(raw: DataFrame, *carried: str) -> DataFrame:
     """Stage raw (or already staged) box scores as key, ``version`` and the ``carried`` columns. Repeats stay."""
-    keyed = spread_small(fill_sentinel(raw, BOX_SCORE_KEY), BOX_SCORE_KEY)
-    fitting = with_columns_once(keyed, fits=staging_reason(raw, BOX_SCORE_FILE).isNull()).where("fits")
     # Two projections: as one, the generated method is too long for the JVM to compile and runs far slower.
-    narrow = fitting.select(*BOX_SCORE_KEY, _verbatim_values().alias("verbatim"), *SHOTS, *carried)
-    return narrow.select(*BOX_SCORE_KEY, _version().alias(VERSION), *carried)
+    return _finish_packing(narrow_lines(raw, *carried))
+
+
+def staged_ids(raw: DataFrame) -> DataFrame:
+    """The three ids of every raw box score, as staging leaves them. No other column is read."""
+    return fill_sentinel(raw.select(*BOX_SCORE_KEY, "team_id"), [*BOX_SCORE_KEY, "team_id"])
 
 
 @cache
@@ -80,34 +92,67 @@ def distinct_versions(packed: DataFrame) -> DataFrame:
 
 
 def flagged_versions(packed: DataFrame, corrections: DataFrame) -> DataFrame:
-    """One packed row per version, with ``corrected`` set if a rule deletes it."""
-    return _flag_corrections(packed, corrections).distinct()
+    """The distinct packed rows, with any carried columns, and with ``corrected`` set if a rule deletes them."""
+    return _rules(corrections).flag(packed).distinct()
 
 
-def settled_box_scores(packed: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The packed rows left as their key's only version after the corrections. Ids are not yet checked.
+class Versions:
+    """Merges repeats, applies the corrections and finds conflicts, all on one partitioning by key.
 
-    A correction treats all copies of a version alike, so it can be applied before they merge. That lets a
-    single shuffle do both the merging and the search for conflicts.
+    ``lines`` are narrow or packed, and ``ids`` is a cheaper table of at least their keys. Hot keys are measured on it
+    and take another way, on which repeats merge before the shuffle and joins can be split.
     """
-    standing = _flag_corrections(packed, corrections).where(~F.col(CORRECTED)).drop(CORRECTED)
-    return settle_versions(standing, BOX_SCORE_KEY).where(~F.col(CONTESTED)).drop(CONTESTED)
-
 
-def clean_box_scores(settled: DataFrame, players: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
-    """The settled rows of known players, teams and games, unpacked, with the columns of ``games``."""
-    rows = join_known(settled, players.select("player_id"), "player_id")
-    rows = join_known(with_team_id(rows), teams.select("team_id"), "team_id")
-    return unpack_versions(join_known(rows, games, "game_id"))
-
-
-def judge_box_scores(versions: DataFrame, players: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
-    """Every flagged version, unpacked, with the ``reason`` of the first rule that removes it, if any."""
-    # Counting with a condition, not after a filter, lets both uses of the versions share one shuffle.
-    standing = versions.groupBy(*BOX_SCORE_KEY).agg(F.count_if(~F.col(CORRECTED)).alias("standing"))
-    flagged = flag_known(with_team_id(versions), standing.where(F.col("standing") > 1), BOX_SCORE_KEY, CONTESTED)
-    for parent, column in ((players, "player_id"), (games, "game_id"), (teams, "team_id")):
-        flagged = flag_known(flagged, parent, [column], f"{column}_known")
+    def __init__(self, lines: DataFrame, corrections: DataFrame, ids: DataFrame | None = None):
+        self.rules, is_hot = run_together(
+            lines.sparkSession,
+            lambda: _rules(corrections),
+            lambda: hot_key_test(lines if ids is None else ids, BOX_SCORE_KEY),
+        )
+        self.hot = None if is_hot is None else _finish_packing(lines.where(is_hot)).distinct()
+        self.ordinary = _finish_packing((lines if is_hot is None else lines.where(~is_hot)).repartition(*BOX_SCORE_KEY))
+
+    def flagged(self) -> DataFrame:
+        """One packed row per version: ``corrected`` if a rule deletes it, ``contested`` if its key keeps several."""
+        in_order = Window.partitionBy(*BOX_SCORE_KEY).orderBy(VERSION)
+        whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_new, stands = ~F.lag(VERSION).over(in_order).eqNullSafe(F.col(VERSION)), ~F.col(CORRECTED)
+        merged = self.rules.flag(self.ordinary, partitioned=True).withColumn("new", is_new).where("new").drop("new")
+        parts = [merged.withColumn(CONTESTED, F.count_if(stands).over(whole_key) > 1)]
+        if self.hot is not None:
+            hot = self.rules.flag(self.hot).distinct()
+            counted = hot.groupBy(*BOX_SCORE_KEY).agg(F.count_if(stands).alias("standing"))
+            parts.append(flag_known(hot, counted.where("standing > 1"), BOX_SCORE_KEY, CONTESTED))
+        return union_all(parts)
+
+    def settled(self) -> DataFrame:
+        """The packed rows left as their key's only version after the corrections. Ids are not yet checked."""
+        parts = [self.rules.flag(self.ordinary, partitioned=True)]
+        if self.hot is not None:
+            parts.append(self.rules.flag(self.hot))
+        standing = (part.where(~F.col(CORRECTED)).drop(CORRECTED) for part in parts)
+        settled = union_all(settle_versions(part, BOX_SCORE_KEY) for part in standing)
+        return settled.where(~F.col(CONTESTED)).drop(CONTESTED)
+
+
+def with_known_ids(packed: DataFrame, checks: Sequence[IdCheck]) -> DataFrame:
+    """The packed rows that pass every check, with their ``team_id``."""
+    rows = with_team_id(packed)
+    for check in checks:
+        rows = check.flag(rows)
+    # As plain filters, Catalyst would move the checks before the shuffle, and the scan would wait for every parent.
+    flags = [f"{check.column}_known" for check in checks]
+    return with_columns_once(rows, known=F.expr(" AND ".join(flags))).where("known").drop("known", *flags)
+
+
+def judge_box_scores(flagged: DataFrame, checks: Sequence[IdCheck]) -> DataFrame:
+    """Every flagged version, unpacked, with the ``reason`` of the first rule that removes it, if any.
+
+    ``checks`` tell the known players, games and teams.
+    """
+    flagged = with_team_id(flagged)
+    for check in checks:
+        flagged = check.flag(flagged)
     reason = (
         F.when(F.col(CORRECTED), "corrected")
         .when(~F.col("player_id_known"), "unknown_player")
@@ -118,11 +163,24 @@ def judge_box_scores(versions: DataFrame, players: DataFrame, games: DataFrame,
     return unpack_versions(flagged.select(*BOX_SCORE_KEY, VERSION, reason.alias(REASON)))
 
 
+def parent_checks(ids: DataFrame, players: DataFrame, games: DataFrame, teams: DataFrame) -> list[IdCheck]:
+    """The checks of box scores with these ``ids`` against three stored parents."""
+    parents = {"player_id": players, "game_id": games, "team_id": teams}
+    return run_together(ids.sparkSession, *(partial(IdCheck.of, ids, rows, name) for name, rows in parents.items()))
+
+
 def played(box_scores: DataFrame) -> DataFrame:
     """The clean box scores of players who took the court."""
     return box_scores.where(F.isnotnull("mins"))
 
 
+def _finish_packing(lines: DataFrame) -> DataFrame:
+    if VERSION in lines.columns:
+        return lines
+    carried = (name for name in lines.columns if name not in (*BOX_SCORE_KEY, "verbatim", *SHOTS))
+    return lines.select(*BOX_SCORE_KEY, _version().alias(VERSION), *carried)
+
+
 @cache
 def _verbatim_values() -> Column:
     return pack(*(scrub_apostrophes(F.col(name)) for name in _VERBATIM))
@@ -146,8 +204,8 @@ def _unpacked(name: str) -> Column:
     return _restore_missing(F.get("cells", _PACKED.index(name)), F.lit(name in _NULLABLE)).alias(name)
 
 
-def _flag_corrections(packed: DataFrame, corrections: DataFrame) -> DataFrame:
+def _rules(corrections: DataFrame) -> Rules:
     columns = (*BOX_SCORE_KEY, *_PACKED)
     cell = F.get(F.concat(F.array(*BOX_SCORE_KEY), unpack(published_form())), "position")
     named_value = _restore_missing(cell, F.col("position").isin(*map(columns.index, _NULLABLE)))
-    return flag_corrections(packed, corrections, BOX_SCORE_KEY, columns, named_value)
+    return Rules(corrections, BOX_SCORE_KEY, columns, named_value)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtledger import schemas
 from courtledger.plans.defaults import built_in_calendar, built_in_corrections
 from courtledger.schemas import Table
-from courtledger.sources.csv_files import DIALECT, file_position, scan_csv, scan_key_list
+from courtledger.sources.csv_files import DIALECT, scan_csv, scan_key_list
 from courtledger.sources.filesystem import exists
 from courtledger.sources.landed import landed_path, read_landed
 
@@ -33,10 +33,10 @@ def landed_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return read_landed(spark, folder, table)
 
 
-def delivered_feed(spark: SparkSession, folder: str, landed_folder: str, multiline: bool, table: Table) -> DataFrame:
+def delivered_feed(spark: SparkSession, folder: str, landed_folder: str, table: Table) -> DataFrame:
     """A feed from its file in ``folder`` or, if there is none, from the landing area."""
-    path = f"{folder}/{FILE_NAMES[table.name]}"
-    if not exists(spark, path):
+    path = f"{folder}/{FILE_NAMES.get(table.name)}"
+    if table.name not in FILE_NAMES or not exists(spark, path):
         return landed_feed(spark, landed_folder, table)
     if table == schemas.PLAYER_IDS:
         return scan_key_list(spark, path, "player_id")
@@ -45,5 +45,4 @@ def delivered_feed(spark: SparkSession, folder: str, landed_folder: str, multili
     if table in _BUILT_IN:
         # These two are written by hand, so a malformed line should stop the job and be put right.
         return spark.read.options(**DIALECT).csv(path, table.ddl, mode="FAILFAST")
-    records = scan_csv(spark, path, table.without("line_no", "landed_at"), multiline)
-    return records.withColumn("line_no", file_position()) if "line_no" in table.columns else records
+    return scan_csv(spark, path, table.without("line_no", "landed_at"))

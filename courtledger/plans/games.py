@@ -12,7 +12,7 @@ from courtledger.functions.numbers import is_int_sized, text_to_int
 from courtledger.functions.text import MISSING, scrub_apostrophes, staged_column
 from courtledger.operators.cleaning import REASON, accepted, rejected
 from courtledger.operators.joins import flag_known, interval_join, lookup_join
-from courtledger.operators.layout import spread_small, with_columns_once
+from courtledger.operators.layout import with_columns_once
 from courtledger.operators.versions import CONTESTED, settle_versions
 from courtledger.plans.staging import staging_reason
 from courtledger.schemas import GAME_BASICS, GAME_FILE, PHASE
@@ -31,7 +31,7 @@ def labelled_headers(staged: DataFrame, calendar: DataFrame) -> DataFrame:
 
     The season label that the file itself carries is ignored.
     """
-    headers = spread_small(staged.select(*GAME_BASICS.without(*PHASE).columns), GAME_BASICS.key)
+    headers = staged.select(*GAME_BASICS.without(*PHASE).columns)
     readable = with_columns_once(headers, unreadable=typing_reason()).where(F.isnull("unreadable"))
     dated = readable.withColumn("game_date_est", text_to_date(F.col("game_date_est")))
     return with_phases(dated, calendar, "game_date_est").select(*GAME_BASICS.columns)

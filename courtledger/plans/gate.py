@@ -11,7 +11,7 @@ from courtledger.operators.joins import flag_known, join_known
 from courtledger.plans.box_scores import with_team_id
 from courtledger.plans.build import refresh
 from courtledger.plans.games import flag_known_sides, labelled_headers, typing_reason
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.plans.staging import staging_reason
 from courtledger.schemas import Field, Table
 from courtledger.session import run_together
@@ -57,9 +57,9 @@ def strict_refresh(league: League, database: Database) -> DataFrame:
     return database.quarantine.replace_table(report, CHECK_REPORT.name)
 
 
-def strict_publish_gate(spark: SparkSession, folder: str) -> DataFrame:
+def strict_publish_gate(spark: SparkSession, source: Source) -> DataFrame:
     """The violations of each constraint in the landed feeds, and whether that allowed publishing."""
-    return strict_refresh(League.landed(spark, folder), Database.scratch(spark))
+    return strict_refresh(League.of(spark, source), Database.scratch(spark))
 
 
 def _box_score_violations(league: League, game_ids: DataFrame) -> DataFrame:

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtledger import schemas
-from courtledger.operators.cleaning import REASON, rejected
-from courtledger.operators.joins import broadcast_if_small, join_known
+from courtledger.operators.cleaning import REASON, fill_sentinel, rejected
+from courtledger.operators.joins import IdCheck, broadcast_if_small, equi_join, join_known
 from courtledger.operators.layout import spread
 from courtledger.plans import box_scores
 from courtledger.plans.feeds import delivered_feed, landed_feed
-from courtledger.plans.games import clean_games
+from courtledger.plans.games import clean_games, labelled_headers
 from courtledger.plans.players import judge_responses, latest_players, player_records
 from courtledger.plans.seasons import season_averages
 from courtledger.plans.staging import stage, staging_reason
-from courtledger.plans.teams import load_teams, team_dimension
+from courtledger.plans.teams import first_team_lines, team_dimension, unreadable_team_lines
 from courtledger.schemas import Table
 from courtledger.session import run_together
 
@@ -33,7 +34,7 @@ class League:
     """
 
     def __init__(self, raw: Callable[[Table], DataFrame], as_of_year: int | None = REPORTING_YEAR):
-        self.raw = raw
+        self.raw = cache(raw)
         self.as_of_year = as_of_year or date.today().year
 
     @classmethod
@@ -43,15 +44,19 @@ class League:
 
     @classmethod
     def from_files(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        landed_folder: str | None = None,
-        as_of_year: int | None = None,
-        multiline: bool = True,
+        cls, spark: SparkSession, folder: str, landed_folder: str | None = None, as_of_year: int | None = None
     ) -> League:
         """Feeds delivered as files. Those without a file are landed tables, by default in the same folder."""
-        return cls(partial(delivered_feed, spark, folder, landed_folder or folder, multiline), as_of_year)
+        return cls(partial(delivered_feed, spark, folder, landed_folder or folder), as_of_year)
+
+    @staticmethod
+    def of(spark: SparkSession, source: Source) -> League:
+        """The league that a report is to run on."""
+        return source if isinstance(source, League) else League.landed(spark, source)
+
+    def feed(self, table: Table) -> DataFrame:
+        """A raw feed with just its declared columns."""
+        return self.raw(table).select(*table.columns)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -81,7 +86,11 @@ class League:
 
     @cached_property
     def loaded_teams(self) -> DataFrame:
-        return load_teams(self.raw(schemas.LANDED_TEAMS))
+        return first_team_lines(self.raw(schemas.LANDED_TEAMS)).drop("line_no")
+
+    @cached_property
+    def unreadable_teams(self) -> DataFrame | None:
+        return unreadable_team_lines(self.raw(schemas.LANDED_TEAMS))
 
     @cached_property
     def teams(self) -> DataFrame:
@@ -103,41 +112,79 @@ class League:
     def games(self) -> DataFrame:
         return clean_games(self.staged_games, self.calendar, self.teams)
 
+    @cached_property
+    def box_score_ids(self) -> DataFrame:
+        return box_scores.staged_ids(self.raw(schemas.LANDED_BOX_SCORES))
+
     @cached_property
     def box_score_versions(self) -> DataFrame:
         """Every version of a box score, flagged ``corrected`` if a rule deletes it."""
-        return box_scores.flagged_versions(self.packed_box_scores, self.corrections)
+        return self._versions().flagged()
 
     @cached_property
     def judged_box_scores(self) -> DataFrame:
         """Every version of a box score, with the ``reason`` if cleaning removes it."""
-        return box_scores.judge_box_scores(*self._with_parents(lambda: self.box_score_versions), self.teams)
+        versions, *checks = self._measured(self._versions, self._check_players, self._check_games, self._check_teams)
+        return box_scores.judge_box_scores(versions.flagged(), checks)
 
     @cached_property
     def game_log(self) -> DataFrame:
         """The clean box scores, each with all columns of its game."""
-        return box_scores.clean_box_scores(*self._with_parents(self._settled_box_scores), self.teams)
+        versions, games, *checks = self._measured(self._versions, self._games, self._check_players, self._check_teams)
+        known = box_scores.with_known_ids(versions.settled(), checks)
+        return box_scores.unpack_versions(join_known(known, games, "game_id"))
 
     @cached_property
     def box_scores(self) -> DataFrame:
-        return self.game_log.select(*schemas.PLAYER_GAME_STATS.columns)
+        versions, *checks = self._measured(self._versions, self._check_players, self._check_games, self._check_teams)
+        return box_scores.unpack_versions(box_scores.with_known_ids(versions.settled(), checks))
 
     @cached_property
     def season_stats(self) -> DataFrame:
-        settled, players, games = self._with_parents(self._settled_box_scores)
-        labelled = join_known(settled, games.select("game_id", *schemas.PHASE), "game_id")
+        return self._season_stats(self._versions)
+
+    def games_of(self, seasons: Sequence[str]) -> DataFrame:
+        return self.games.where(F.col("season").isin(*seasons))
+
+    def season_stats_of(self, seasons: Sequence[str]) -> DataFrame:
+        """The season table for some seasons. Every rule works within one game, so other games' lines go first."""
+
+        def versions() -> box_scores.Versions:
+            phases = self.calendar.where(F.col("season").isin(*seasons))
+            dated = labelled_headers(self.staged_games, phases).dropna(subset="season").select("game_id")
+            return self._versions(broadcast_if_small(dated, self.raw(schemas.LANDED_GAMES)))
+
+        return self._season_stats(versions)
+
+    def _season_stats(self, lines: Callable[[], box_scores.Versions]) -> DataFrame:
+        versions, games = self._measured(lines, partial(self._games, "game_id", *schemas.PHASE))
+        labelled = join_known(versions.settled(), games, "game_id")
         averages = season_averages(box_scores.unpack_versions(labelled), self.teams)
         # Player and team are grouping keys, so unknown ones can be dropped from the far smaller result.
-        return join_known(averages, players, "player_id")
-
-    def _settled_box_scores(self) -> DataFrame:
-        return box_scores.settled_box_scores(self.packed_box_scores, self.corrections)
-
-    def _with_parents(self, lines: Callable[[], DataFrame]) -> list[DataFrame]:
-        """Box scores, player ids and games, ready to be joined. Their size checks run side by side."""
-        return run_together(
-            self.corrections.sparkSession,
-            lines,
-            lambda: broadcast_if_small(self.players.select("player_id"), self.raw(schemas.PLAYER_PAYLOADS)),
-            lambda: broadcast_if_small(self.games, self.raw(schemas.LANDED_GAMES)),
-        )
+        return join_known(averages, self.players.select("player_id"), "player_id")
+
+    def _measured(self, *steps: Callable) -> list:
+        """Run steps that each measure a feed side by side."""
+        return run_together(self.corrections.sparkSession, *steps)
+
+    def _versions(self, game_ids: DataFrame | None = None) -> box_scores.Versions:
+        raw = self.raw(schemas.LANDED_BOX_SCORES)
+        if game_ids is not None:
+            raw = equi_join(fill_sentinel(raw, ["game_id"]), game_ids, ["game_id"], "left_semi")
+        return box_scores.Versions(box_scores.narrow_lines(raw), self.corrections, self.box_score_ids)
+
+    def _games(self, *columns: str) -> DataFrame:
+        return broadcast_if_small(self.games.select(*columns or "*"), self.raw(schemas.LANDED_GAMES))
+
+    def _check_players(self) -> IdCheck:
+        return IdCheck.of(self.box_score_ids, self.players, "player_id", self.raw(schemas.PLAYER_PAYLOADS))
+
+    def _check_games(self) -> IdCheck:
+        return IdCheck.of(self.box_score_ids, self.games, "game_id", self.raw(schemas.LANDED_GAMES))
+
+    def _check_teams(self) -> IdCheck:
+        return IdCheck.of(self.box_score_ids, self.teams, "team_id", self.raw(schemas.LANDED_TEAMS))
+
+
+# What a report runs on: the folder of a landing area, or any league.
+Source = str | League

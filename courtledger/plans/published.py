@@ -1,18 +1,26 @@
-"""The published tables of a database, so that statistics can be computed without cleaning the feeds again."""
+"""The published tables of a database, so that reports can run without cleaning the feeds again."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from courtledger import schemas
-from courtledger.operators.joins import lookup_join
-from courtledger.sources.catalog import Database
+from courtledger.operators.joins import broadcast_if_small, lookup_join
+from courtledger.plans.league import League
+from courtledger.schemas import Table
+from courtledger.sources.catalog import Database, NotStoredError
 
 
-class PublishedLeague:
-    """The clean tables under the same names as on :class:`~courtledger.plans.league.League`."""
+class PublishedLeague(League):
+    """A league whose clean tables are stored. Reports that also look at raw rows take those from ``feeds``."""
 
-    def __init__(self, database: Database):
+    def __init__(self, database: Database, feeds: League | None = None):
+        feeds = feeds or League(_no_feed)
+        super().__init__(feeds.raw, feeds.as_of_year)
+        self.database = database
         self.calendar = database.scan_table(schemas.SEASONS.name)
         self.teams = database.scan_table(schemas.TEAMS.name)
         self.players = database.scan_table(schemas.PLAYER_BASICS.name)
@@ -20,7 +28,16 @@ class PublishedLeague:
         self.box_scores = database.scan_table(schemas.PLAYER_GAME_STATS.name)
         self.season_stats = database.scan_table(schemas.SEASON_STATS.name)
 
-    @property
+    @cached_property
     def game_log(self) -> DataFrame:
-        """The box scores, each with all columns of its game."""
-        return lookup_join(self.box_scores, self.games, ["game_id"])
+        return lookup_join(self.box_scores, broadcast_if_small(self.games), ["game_id"])
+
+    def games_of(self, seasons: Sequence[str]) -> DataFrame:
+        return self.database.scan_partitions(schemas.GAME_BASICS, seasons)
+
+    def season_stats_of(self, seasons: Sequence[str]) -> DataFrame:
+        return self.database.scan_partitions(schemas.SEASON_STATS, seasons)
+
+
+def _no_feed(table: Table) -> DataFrame:
+    raise NotStoredError(f"This needs the raw feed {table.name!r}, which a database does not hold")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from courtledger.functions import json_cells as cells
 from courtledger.operators.layout import spread, with_columns_once
+from courtledger.plans.league import League, Source
 from courtledger.schemas import PLAYER_PAYLOADS
-from courtledger.sources.landed import read_landed
 
 
 def response_cells(responses: DataFrame) -> DataFrame:
@@ -45,6 +45,6 @@ def response_cells(responses: DataFrame) -> DataFrame:
     )
 
 
-def flatten_result_sets(spark: SparkSession, folder: str) -> DataFrame:
+def flatten_result_sets(spark: SparkSession, source: Source) -> DataFrame:
     """Every cell of every result set in the landed player responses."""
-    return response_cells(spread(read_landed(spark, folder, PLAYER_PAYLOADS)))
+    return response_cells(spread(League.of(spark, source).feed(PLAYER_PAYLOADS)))

@@ -5,17 +5,18 @@ from __future__ import annotations
 import hashlib
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger import schemas
 from courtledger.operators.joins import lookup_join
 from courtledger.plans.build import Build, Output, built_from
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.plans.summaries import describe_tables
 from courtledger.schemas import Field, Table
 from courtledger.sources.catalog import Database, Written
 from courtledger.sources.commits import KeyedTable
+from courtledger.sources.filesystem import discard, exists
 from courtledger.sources.landed import inline_table
 
 PROGRESS = Table(
@@ -39,7 +40,8 @@ class RefreshAttempt:
     """One attempt at a refresh.
 
     Finished tables are recorded in the database's folder, with a fingerprint of all that went into them.
-    Output that was written but never recorded is discarded: no later attempt reads or publishes it.
+    No later attempt reads or publishes output that was written but never recorded. It is removed with the other
+    retired folders, if this process wrote them.
     """
 
     def __init__(self, league: League, database: Database):
@@ -56,16 +58,17 @@ class RefreshAttempt:
         for table in schemas.PUBLISHED_TABLES:
             self.finish(table)
         self.build.check_and_publish(schemas.PUBLISHED_TABLES)
+        for retired in self.database.retired_folders():
+            discard(self.database.spark, retired)
         sizes = describe_tables(self.database, schemas.PUBLISHED_TABLES).drop("column_count")
         return lookup_join(sizes, self.progress.read().select("table_name", "built_in_attempt"), PROGRESS.key)
 
     def finish(self, table: Table) -> None:
         """Reuse the recorded table if its inputs are unchanged; otherwise write it and then record it."""
         fingerprint, record = self._fingerprint(table), self.earlier.get(table.name)
-        if record and record.fingerprint == fingerprint:
-            rows, set_aside = json.loads(record.output)
-            quarantined = {name: Written(*written) for name, written in set_aside.items()}
-            self.build.outputs[table] = Output(Written(*rows), quarantined)
+        output = _recorded_output(record) if record and record.fingerprint == fingerprint else None
+        if output and all(exists(self.database.spark, written.path) for written in _parts(output)):
+            self.build.outputs[table] = output
         else:
             self.build.write(table)
             entry = table.name, self.number, fingerprint, json.dumps(self.build.outputs[table])
@@ -84,9 +87,9 @@ class RefreshAttempt:
         return self.digests[feed]
 
 
-def resume_refresh(spark: SparkSession, folder: str, stop_at: Table = schemas.PLAYER_GAME_STATS) -> DataFrame:
+def resume_refresh(spark: SparkSession, source: Source, stop_at: Table = schemas.PLAYER_GAME_STATS) -> DataFrame:
     """A recovery drill: abandon a refresh when ``stop_at`` is written but not recorded, then restart it."""
-    league, database = League.landed(spark, folder), Database.scratch(spark)
+    league, database = League.of(spark, source), Database.scratch(spark)
     abandoned = RefreshAttempt(league, database)
     for table in schemas.PUBLISHED_TABLES[: schemas.PUBLISHED_TABLES.index(stop_at)]:
         abandoned.finish(table)
@@ -94,6 +97,21 @@ def resume_refresh(spark: SparkSession, folder: str, stop_at: Table = schemas.PL
     return RefreshAttempt(league, database).run()
 
 
+def retired_folders(database: Database) -> list[str]:
+    """The folders of a database that neither its tables nor a stopped refresh still need."""
+    records = KeyedTable(database.spark, database.location, PROGRESS).read().collect()
+    return database.retired_folders(written for record in records for written in _parts(_recorded_output(record)))
+
+
+def _recorded_output(record: Row) -> Output:
+    rows, set_aside = json.loads(record.output)
+    return Output(Written(*rows), {name: Written(*written) for name, written in set_aside.items()})
+
+
+def _parts(output: Output) -> list[Written]:
+    return [output.rows, *output.set_aside.values()]
+
+
 def _content_digest(rows: DataFrame) -> str:
     """A digest of a feed's rows that does not depend on their order or on how they lie in files."""
     # The hash skips nulls, so a separator after each value keeps (null, 'a') apart from ('a', null).

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from courtledger.functions.csv_lines import is_well_quoted, split_fields
 from courtledger.functions.text import is_filled, staged_text
 from courtledger.operators.layout import spread, with_columns_once
+from courtledger.plans.league import League, Source
 from courtledger.schemas import BOX_SCORE_FILE, SCORER_LINES
 from courtledger.sources.catalog import Database
-from courtledger.sources.landed import read_landed
 from courtledger.sources.workspace import materialize
 
 LOADED, SKIPPED = "loaded", "skipped"
@@ -52,6 +52,6 @@ def load_scorer_lines(lines: DataFrame, database: Database) -> DataFrame:
     return judged.drop("line_text")
 
 
-def parse_box_score_csv(spark: SparkSession, folder: str) -> DataFrame:
+def parse_box_score_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Every data line of the landed scorer files, with its verdict and, if it loads, its staged fields."""
-    return load_scorer_lines(read_landed(spark, folder, SCORER_LINES), Database.scratch(spark))
+    return load_scorer_lines(League.of(spark, source).feed(SCORER_LINES), Database.scratch(spark))

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.text import exceeds_widths, staged_column
 from courtledger.operators.cleaning import REASON, fill_sentinel
-from courtledger.operators.layout import spread_small
 from courtledger.schemas import Table
-from courtledger.sources.csv_files import OVERFULL_RECORD
+from courtledger.sources.csv_files import FAULTY_RECORD, RECORD_FAULT
 
 
 @cache
@@ -21,22 +20,20 @@ def is_too_long(table: Table) -> Column:
 
 
 def staging_reason(raw: DataFrame, table: Table) -> Column:
-    """Why a raw row cannot be staged: ``'too_many_fields'`` (CSV input only), ``'too_long'``, or null."""
+    """Why a raw row cannot be staged: the fault of its CSV record, if it has one, or ``'too_long'``, or null."""
     too_long = F.when(is_too_long(table), "too_long")
-    if OVERFULL_RECORD not in raw.columns:
-        return too_long
-    return F.when(F.col(OVERFULL_RECORD).isNotNull(), "too_many_fields").otherwise(too_long)
+    return F.coalesce(RECORD_FAULT, too_long) if RECORD_FAULT in raw.columns else too_long
 
 
 def stage(raw: DataFrame, table: Table) -> DataFrame:
     """The rows that fit the table's widths, with its text columns staged. Repeats and other columns stay."""
-    fitting = raw.where(staging_reason(raw, table).isNull()).drop(OVERFULL_RECORD)
+    fitting = raw.where(staging_reason(raw, table).isNull()).drop("line_no", RECORD_FAULT, FAULTY_RECORD)
     return fill_sentinel(fitting, list(table.widths))
 
 
 def judge_staging(raw: DataFrame, table: Table) -> DataFrame:
     """Every raw row: staged if it fits, otherwise with its original values and a ``reason``."""
     fits = F.col(REASON).isNull()
-    return spread_small(raw, table.key).withColumn(REASON, staging_reason(raw, table)).withColumns(
+    return raw.withColumn(REASON, staging_reason(raw, table)).withColumns(
         {name: F.when(fits, staged_column(name)).otherwise(F.col(name)) for name in table.widths}
     )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtledger import schemas
 from courtledger.operators.aggregates import count_by_key
@@ -12,13 +13,16 @@ from courtledger.operators.ranking import preview
 from courtledger.plans.box_scores import distinct_versions
 from courtledger.plans.build import refresh
 from courtledger.plans.games import judge_games, quarantined_headers
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.plans.players import store_verdicts, unusable_responses
 from courtledger.plans.seasons import leaderboard
 from courtledger.plans.summaries import describe_tables
 from courtledger.schemas import Table
 from courtledger.sources.catalog import Database
 
+PREVIEWED_SEASON = "2020"
+RANKED_SEASONS = ("2020", "2021")
+
 
 def refreshed_table(league: League, database: Database, table: Table) -> DataFrame:
     """Build, check and publish one final table with its quarantine, and read it back."""
@@ -26,61 +30,61 @@ def refreshed_table(league: League, database: Database, table: Table) -> DataFra
     return database.scan_table(table.name)
 
 
-def game_basics(spark: SparkSession, folder: str) -> DataFrame:
+def game_basics(spark: SparkSession, source: Source) -> DataFrame:
     """One typed row per game, labelled with its season phase."""
-    return refreshed_table(League.landed(spark, folder), Database.scratch(spark), schemas.GAME_BASICS)
+    return refreshed_table(League.of(spark, source), Database.scratch(spark), schemas.GAME_BASICS)
 
 
-def player_game_stats(spark: SparkSession, folder: str) -> DataFrame:
+def player_game_stats(spark: SparkSession, source: Source) -> DataFrame:
     """One clean box score per player and game."""
-    return refreshed_table(League.landed(spark, folder), Database.scratch(spark), schemas.PLAYER_GAME_STATS)
+    return refreshed_table(League.of(spark, source), Database.scratch(spark), schemas.PLAYER_GAME_STATS)
 
 
-def season_stats(spark: SparkSession, folder: str) -> DataFrame:
+def season_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Averages and shooting percentages per player, team, season and phase, straight from the feeds."""
-    averages = League.landed(spark, folder).season_stats
+    averages = League.of(spark, source).season_stats
     return Database.scratch(spark).replace_table(averages, schemas.SEASON_STATS.name)
 
 
-def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def full_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild, check and publish all six tables. Returns the size and number of nulls of each."""
     database = Database.scratch(spark)
-    refresh(League.landed(spark, folder), database)
+    refresh(League.of(spark, source), database)
     return describe_tables(database, schemas.PUBLISHED_TABLES, "null_cells")
 
 
-def scoring_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 highest scoring averages of the 2020 and 2021 seasons."""
-    return leaderboard(League.landed(spark, folder).season_stats, ["2020", "2021"])
+def scoring_leaderboard(spark: SparkSession, source: Source, seasons: Sequence[str] = RANKED_SEASONS) -> DataFrame:
+    """The 20 highest scoring averages of some seasons, by default 2020 and 2021."""
+    return leaderboard(League.of(spark, source).season_stats_of(seasons), seasons)
 
 
-def season_game_preview(spark: SparkSession, folder: str, season: str = "2020") -> DataFrame:
+def season_game_preview(spark: SparkSession, source: Source, season: str = PREVIEWED_SEASON) -> DataFrame:
     """The ten clean games of a season that have the lowest ids."""
-    return preview(League.landed(spark, folder).games, 10, ["game_id"], F.col("season") == season)
+    return preview(League.of(spark, source).games_of([season]), 10, ["game_id"])
 
 
-def normalize_box_scores(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_box_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every distinct version of a box score, before corrections and checks."""
-    return distinct_versions(League.landed(spark, folder).packed_box_scores)
+    return distinct_versions(League.of(spark, source).packed_box_scores)
 
 
-def player_feed_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def player_feed_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """The verdict on every landed player response. Unusable ones are quarantined with their payload."""
-    verdicts = store_verdicts(League.landed(spark, folder).judged_responses.drop("profile"))
+    verdicts = store_verdicts(League.of(spark, source).judged_responses.drop("profile"))
     Database.scratch(spark).quarantine.replace_table(unusable_responses(verdicts), schemas.PLAYER_BASICS.name)
     return verdicts.select("response_id", "player_id", "verdict")
 
 
-def game_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def game_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """Quarantine the delivered headers that miss the game table, and count them by staged id and reason."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     judged = judge_games(league.staged_games, league.calendar, league.teams)
     headers = quarantined_headers(league.raw(schemas.LANDED_GAMES), judged)
     stored = Database.scratch(spark).quarantine.replace_table(headers, schemas.GAME_BASICS.name)
     return count_by_key(fill_sentinel(stored, ["game_id"]), ["game_id", REASON], "raw_rows")
 
 
-def box_score_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def box_score_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """Every box-score version that cleaning removes, with the reason."""
-    removed = rejected(League.landed(spark, folder).judged_box_scores)
+    removed = rejected(League.of(spark, source).judged_box_scores)
     return Database.scratch(spark).quarantine.replace_table(removed, schemas.PLAYER_GAME_STATS.name)

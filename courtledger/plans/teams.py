@@ -3,18 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from courtledger.operators.cleaning import clip_text, nullify_sentinel
+from courtledger.operators.cleaning import REASON, clip_text, nullify_sentinel
 from courtledger.operators.versions import first_per_key
 from courtledger.schemas import TEAM_FILE, TEAMS
+from courtledger.sources.csv_files import FAULTY_RECORD, RECORD_FAULT
 
 
-def load_teams(lines: DataFrame) -> DataFrame:
-    """Bulk-load the team file: values are clipped, not rejected, and an id's lowest ``line_no`` wins."""
+def first_team_lines(lines: DataFrame) -> DataFrame:
+    """Bulk-load the team file: long values and surplus fields are cut off, and an id's lowest ``line_no`` wins."""
+    if RECORD_FAULT in lines.columns:
+        lines = lines.where(~F.col(RECORD_FAULT).eqNullSafe("bad_quotes"))
     clipped = clip_text(lines.select(*TEAM_FILE.columns, "line_no"), TEAM_FILE.widths)
-    return first_per_key(clipped, TEAM_FILE.key, ["line_no"]).drop("line_no")
+    return first_per_key(clipped, TEAM_FILE.key, ["line_no"])
 
 
-def team_dimension(loaded: DataFrame) -> DataFrame:
+def unreadable_team_lines(lines: DataFrame) -> DataFrame | None:
+    """The badly quoted lines of a team file, for the quarantine. A landed table cannot have any."""
+    if RECORD_FAULT not in lines.columns:
+        return None
+    fault = F.col(RECORD_FAULT)
+    return lines.where(fault == "bad_quotes").select("line_no", FAULTY_RECORD, fault.alias(REASON))
+
+
+def team_dimension(loaded: DataFrame, *carried: str) -> DataFrame:
     """Loaded teams without their league id, and with unknown arena capacities as null."""
-    return nullify_sentinel(loaded.select(*TEAMS.columns), {"arena_capacity": ""})
+    return nullify_sentinel(loaded.select(*TEAMS.columns, *carried), {"arena_capacity": ""})

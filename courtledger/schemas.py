@@ -26,13 +26,14 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns in order, and the constraints that its rows must meet."""
+    """A table's name, its columns in order, the constraints on its rows, and the column that it is stored by."""
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    partitioned_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -156,6 +157,8 @@ PLAYER_BASICS = Table(
     ),
     key=("player_id",),
 )
+# Player rows with the response that they come from, which decides whether a later one replaces them.
+CURRENT_PLAYERS = PLAYER_BASICS.plus(Field("response_id", "bigint"), Field("fetched_at", "timestamp_ntz"))
 GAME_BASICS = Table(
     "game_basics",
     text("game_id")
@@ -170,6 +173,7 @@ GAME_BASICS = Table(
         ForeignKey(("home_team_id",), TEAMS),
         ForeignKey(("visitor_team_id",), TEAMS),
     ),
+    partitioned_by="season",
 )
 PLAYER_GAME_STATS = Table(
     "player_game_stats",
@@ -189,6 +193,7 @@ SEASON_STATS = Table(
         for name in SEASON_MEASURES
     ),
     key=("player_id", *PHASE, "team_id"),
+    partitioned_by="season",
 )
 
 LOADED_TABLES = (TEAM_FILE, GAME_FILE, BOX_SCORE_FILE, PLAYER_BASICS)

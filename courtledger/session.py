@@ -30,6 +30,8 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A task writes to a few partition folders at once, instead of sorting its rows by them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Checkpoints are only needed while the job that made them runs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -1,50 +1,81 @@
-"""Named tables in a database of the Spark catalog.
+"""Named tables in a folder, shown in a database of the Spark catalog.
 
-Every version of a table is written to a new folder, and the name is pointed at that folder afterwards. So
-rows can be checked before anyone sees them, publishing copies nothing, and a failed write leaves the old
-table as it was. Superseded folders are left for the storage's own retention rules.
+Every version of a table is written to a new folder. A small record in ``_tables`` says which folders are current,
+and publishing writes a new record. So rows can be checked before anyone sees them, several tables change in one
+step, a failed write leaves the old ones as they were, and any later process finds them from the location alone.
+
+A version that is replaced or dropped is removed if this process wrote it. Those of earlier runs stay, and
+:meth:`Database.retired_folders` lists them.
 """
 
 from __future__ import annotations
 
 import atexit
+import json
+import posixpath
+import re
+import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtledger.operators.cleaning import REASON
 from courtledger.schemas import Table
-from courtledger.sources.filesystem import make_folder
+from courtledger.sources import filesystem as files
 from courtledger.sources.landed import conform
 from courtledger.sources.workspace import scratch_folder
 
+PART = "part"
+_OWN_NAME = re.compile(r"-[0-9a-f]{32}\Z")
+_changing_records = threading.RLock()
+
+
+class NotStoredError(LookupError):
+    """A database or table that was asked for does not exist."""
+
 
 class Written(NamedTuple):
-    """A folder of Parquet files and the columns to read from it."""
+    """A folder of Parquet files, the columns to read from it, and the text column that partitions it, if any."""
 
     path: str
     ddl: str
+    partitioned_by: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.ddl).parquet(self.path)
+        return spark.read.schema(self.ddl).parquet(self.path, recursiveFileLookup=True)
 
 
 class Database:
-    """A catalog database, created if it is missing. ``location`` defaults to Spark's warehouse folder."""
+    """A database, created if it is missing. ``location`` defaults to a folder in Spark's warehouse.
+
+    It has one writer at a time.
+    """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         if not name.isidentifier():
             raise ValueError(f"Not a plain database name: {name!r}")
         self.spark = spark
         self.name = name
-        place = f" LOCATION {_sql_text(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{place}")
+        self.location = files.qualified(spark, location or _default_location(spark, name))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_sql_text(self.location)}")
+        with _changing_records:
+            for table, written in self.recorded().items():
+                self._register(table, written)
+
+    @classmethod
+    def open(cls, spark: SparkSession, name: str, location: str | None = None) -> Database:
+        """A database that an earlier job has stored. If there is none, this raises and creates nothing."""
+        location = location or _default_location(spark, name)
+        if not files.exists(spark, f"{location}/_tables"):
+            raise NotStoredError(f"There is no database {name!r} in {location}")
+        return cls(spark, name, location)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
@@ -54,50 +85,71 @@ class Database:
             atexit.register(_forget_scratch, database.name)
         return database
 
-    @cached_property
-    def location(self) -> str:
-        return unquote(self.spark.catalog.getDatabase(self.name).locationUri)
-
     @cached_property
     def quarantine(self) -> Database:
         """The companion database that holds the rows set aside from this one's tables."""
         return Database(self.spark, f"{self.name}_quarantine", f"{self.location}/quarantine")
 
+    def close(self) -> None:
+        """Take the stored tables and their quarantines out of the catalog. Opening the database brings them back."""
+        for database in (self, self.quarantine):
+            for name in database.recorded():
+                database._register(name, None)
+
+    def recorded(self) -> dict[str, Written]:
+        """The current version of each stored table."""
+        with _changing_records:
+            records = self._records()
+            entries = json.loads(files.read_text(self.spark, records[-1])) if records else {}
+        return {name: Written(self._absolute(folder), *rest) for name, (folder, *rest) in entries.items()}
+
     def table_names(self) -> list[str]:
         listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()
         return sorted(table.tableName for table in listed if not table.isTemporary)
 
     def scan_table(self, name: str) -> DataFrame:
+        if not self.spark.catalog.tableExists(self._qualified(name)):
+            raise NotStoredError(f"The database {self.name!r} has no table {name!r}")
         return self.spark.table(self._qualified(name))
 
+    def scan_partitions(self, table: Table, labels: Sequence[str | None]) -> DataFrame:
+        """The rows that have one of ``labels`` in the table's partition column. No other file is opened."""
+        written, wanted = self.recorded().get(table.name), [_part(F.lit(label).cast("string")) for label in labels]
+        if written and written.partitioned_by:
+            rows = self.spark.read.schema(f"{written.ddl}, {PART} string").parquet(written.path)
+            return rows.where(F.col(PART).isin(wanted)).drop(PART)
+        return self.scan_table(table.name).where(_part(F.col(table.partitioned_by)).isin(wanted))
+
     def reset_tables(self, names: Iterable[str] | None = None) -> None:
-        """Drop the named tables, or every table and view. Missing ones are ignored."""
+        """Drop the named tables, or else every table and view and the whole quarantine. Missing ones are ignored."""
         if names is None:
             for view in self.spark.sql(f"SHOW VIEWS IN `{self.name}`").collect():
                 if not view.isTemporary:
                     self.spark.sql(f"DROP VIEW {self._qualified(view.viewName)}")
-            names = self.table_names()
-        for name in names:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
+            if files.exists(self.spark, f"{self.location}/quarantine"):
+                self.quarantine.reset_tables()
+            names = {*self.table_names(), *self.recorded()}
+        self.publish_together(dict.fromkeys(names))
 
-    def write(self, rows: DataFrame, name: str) -> Written:
+    def write(self, rows: DataFrame, name: str, partitioned_by: str | None = None) -> Written:
         """Write a future version of the table ``name``. Nobody sees it until it is published."""
-        written = Written(self._new_folder(name), _ddl_of(rows))
-        rows.write.parquet(written.path)
-        return written
+        with self._new_folder(name) as folder:
+            _append(rows, folder, partitioned_by)
+        return Written(folder, _ddl_of(rows), partitioned_by)
 
     def write_judged(self, judged: DataFrame, table: Table) -> tuple[Written, Written]:
         """Write the accepted and the rejected rows of a judged table apart, in one pass over them."""
-        folder = self._new_folder(table.name)
-        sides = self._make_sides(folder, judged, table)
-        _append_sides(judged, folder)
+        with self._new_folder(table.name) as folder:
+            sides = self._make_sides(folder, judged, table)
+            _append_sides(judged, folder, table)
         return sides
 
     def load_judged(self, judged: DataFrame, table: Table) -> None:
         """Create ``table`` and its quarantine anew, then append the judged rows to both in one pass."""
-        folder = self._new_folder(table.name)
-        self.publish(table.name, *self._make_sides(folder, judged, table))
-        _append_sides(judged, folder)
+        with self._new_folder(table.name) as folder:
+            sides = self._make_sides(folder, judged, table)
+        self.publish(table.name, *sides)
+        _append_sides(judged, folder, table)
         for database in (self, self.quarantine):
             self.spark.catalog.refreshTable(database._qualified(table.name))
 
@@ -105,46 +157,112 @@ class Database:
         """Point the table ``name`` at written rows, and its quarantine at ``set_aside``. Returns the table."""
         if set_aside:
             self.quarantine.publish(name, set_aside)
-        table, location = self._qualified(name), _sql_text(written.path)
-        if self._is_external_with(name, written.ddl):
-            # One step, so readers never find the table missing.
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-        else:
-            self.reset_tables([name])
-            self.spark.sql(f"CREATE TABLE {table} ({written.ddl}) USING parquet LOCATION {location}")
+        self.publish_together({name: written})
         return self.scan_table(name)
 
-    def replace_table(self, rows: DataFrame, name: str) -> DataFrame:
+    def publish_together(self, versions: Mapping[str, Written | None]) -> None:
+        """In one step, make written rows the current version of each name; None drops it. Then clear up."""
+        with _changing_records:
+            records, before = self._records(), self.recorded()
+            after = {name: written for name, written in {**before, **versions}.items() if written}
+            entries = {name: (self._relative(path), *rest) for name, (path, *rest) in after.items()}
+            number = 1 + int(records[-1].rpartition("/")[2].partition("-")[0]) if records else 0
+            record = files.new_path(self.spark, f"{self.location}/_tables/{number:010d}")
+            files.write_text(self.spark, record, json.dumps(entries, indent=1))
+            for name, written in versions.items():
+                self._register(name, written)
+            superseded = {written.path for written in before.values()} - {written.path for written in after.values()}
+            for path in (*superseded, *records):
+                files.discard(self.spark, path)
+
+    def replace_table(self, rows: DataFrame, name: str, partitioned_by: str | None = None) -> DataFrame:
         """Replace a table's content with ``rows``, which may be derived from that same table."""
-        return self.publish(name, self.write(rows, name))
+        return self.publish(name, self.write(rows, name, partitioned_by))
 
     def append_table(self, rows: DataFrame, table: Table) -> DataFrame:
         """Append rows, converted to the declared types. The table is created first if it is missing."""
-        if not self.spark.catalog.tableExists(self._qualified(table.name)):
-            self.publish(table.name, Written(self._new_folder(table.name), table.ddl))
-        conform(rows, table).write.insertInto(self._qualified(table.name))
+        name = self._qualified(table.name)
+        if not self.spark.catalog.tableExists(name):
+            with self._new_folder(table.name) as folder:
+                files.make_folder(self.spark, folder)
+            self.publish(table.name, Written(folder, table.ddl, table.partitioned_by))
+        if written := self.recorded().get(table.name):
+            _append(conform(rows, table), written.path, written.partitioned_by)
+            self.spark.catalog.refreshTable(name)
+        else:
+            conform(rows, table).write.insertInto(name)
         return self.scan_table(table.name)
 
-    def _is_external_with(self, name: str, ddl: str) -> bool:
-        """Whether ``name`` is an external table with exactly these columns."""
-        catalog, table = self.spark.catalog, self._qualified(name)
-        if not catalog.tableExists(table) or catalog.getTable(table).tableType != "EXTERNAL":
+    def retired_folders(self, spared: Iterable[Written] = ()) -> list[str]:
+        """The table folders, here and in the quarantine, that are neither current nor ``spared``.
+
+        Nothing reads them any more, unless a job is writing them right now.
+        """
+        live = {written.path for written in (*self.recorded().values(), *self.quarantine.recorded().values(), *spared)}
+        shared = {path.rpartition("/")[0] for path in live}
+        listed = (*files.children(self.spark, self.location), *files.children(self.spark, self.quarantine.location))
+        folders = (folder for folder in listed if _OWN_NAME.search(folder))
+        sides = (files.children(self.spark, folder) if folder in shared else [folder] for folder in folders)
+        return [path for paths in sides for path in paths if path not in live]
+
+    def _records(self) -> list[str]:
+        return [path for path in files.children(self.spark, f"{self.location}/_tables") if _OWN_NAME.search(path)]
+
+    def _relative(self, path: str) -> str:
+        """Records hold relative paths, so a database can be moved or copied."""
+        return posixpath.relpath(f"/{path}", f"/{self.location}")
+
+    def _absolute(self, folder: str) -> str:
+        # Rows that were set aside lie beside their table, one level above the quarantine's record.
+        base = self.location.rpartition("/")[0] if folder.startswith("../") else self.location
+        return f"{base}/{folder.removeprefix('../')}"
+
+    def _register(self, name: str, written: Written | None) -> None:
+        table = self._qualified(name)
+        if written and self._is_registered_with(table, written.ddl):
+            # One step, so readers never find the table missing.
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_text(written.path)}")
+            return
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if written:
+            self.spark.sql(
+                f"CREATE TABLE {table} ({written.ddl}) USING parquet OPTIONS (recursiveFileLookup 'true') "
+                f"LOCATION {_sql_text(written.path)}"
+            )
+
+    def _is_registered_with(self, table: str, ddl: str) -> bool:
+        """Whether the catalog has an external table with exactly these columns that also reads subfolders."""
+        if not self.spark.catalog.tableExists(table):
             return False
-        return self.scan_table(name).schema == StructType.fromDDL(ddl)
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+        recursive = "recursivefilelookup=true" in details.get("Storage Properties", "").lower()
+        columns = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(ddl)]
+        same_columns = list(details.items())[: len(columns) + 1] == [*columns, ("", "")]
+        return details.get("Type") == "EXTERNAL" and recursive and same_columns
 
     def _make_sides(self, folder: str, judged: DataFrame, table: Table) -> tuple[Written, Written]:
-        sides = Written(f"{folder}/kept=true", table.ddl), Written(f"{folder}/kept=false", _ddl_of(judged))
-        for side in sides:
-            make_folder(self.spark, side.path)
-        return sides
-
-    def _new_folder(self, name: str) -> str:
-        return f"{self.location}/{name}-{uuid.uuid4().hex}"
+        kept, removed = (files.new_subfolder(self.spark, folder, f"kept={side}") for side in ("true", "false"))
+        return Written(kept, table.ddl, table.partitioned_by), Written(removed, _ddl_of(judged), table.partitioned_by)
+
+    @contextmanager
+    def _new_folder(self, name: str) -> Iterator[str]:
+        folder = files.new_path(self.spark, f"{self.location}/{name}")
+        try:
+            yield folder
+        except BaseException:
+            files.discard(self.spark, folder)
+            raise
 
     def _qualified(self, name: str) -> str:
         return f"`{self.name}`.`{name}`"
 
 
+def _default_location(spark: SparkSession, name: str) -> str:
+    if spark.catalog.databaseExists(name):
+        return unquote(spark.catalog.getDatabase(name).locationUri)
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/{name.lower()}.db"
+
+
 def _forget_scratch(name: str) -> None:
     """Take a scratch database that this process made out of a persistent catalog, if Spark still runs."""
     if spark := SparkSession.getActiveSession():
@@ -152,8 +270,20 @@ def _forget_scratch(name: str) -> None:
             spark.sql(f"DROP DATABASE IF EXISTS `{own}` CASCADE")
 
 
-def _append_sides(judged: DataFrame, folder: str) -> None:
-    judged.withColumn("kept", F.col(REASON).isNull()).write.parquet(folder, "append", partitionBy="kept")
+def _part(label: Column) -> Column:
+    """A label as a folder name. Spark would file null and empty labels together, and read both back as null."""
+    return F.coalesce(F.concat(F.lit("is-"), F.url_encode(label)), F.lit("none"))
+
+
+def _append(rows: DataFrame, folder: str, partitioned_by: str | None, *outer: str) -> None:
+    if partitioned_by:
+        rows, outer = rows.withColumn(PART, _part(F.col(partitioned_by))), (*outer, PART)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.partitionBy(*outer).parquet(folder, "append")
+
+
+def _append_sides(judged: DataFrame, folder: str, table: Table) -> None:
+    _append(judged.withColumn("kept", F.col(REASON).isNull()), folder, table.partitioned_by, "kept")
 
 
 def _ddl_of(rows: DataFrame) -> str:

@@ -2,37 +2,62 @@
 
 A folder counts only when Spark has finished it with its ``_SUCCESS`` marker. A job that stops midway thus
 leaves the table as it was, and its retry writes a new folder. Each table has one writer at a time.
+
+A table can be cut into partitions. A lookup then opens only those of its keys, and each is compacted on its own.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.operators.joins import delete_keys, keep_keys
 from courtledger.operators.versions import latest_per_key
-from courtledger.schemas import Field, Table
-from courtledger.sources.filesystem import matching_paths
+from courtledger.schemas import PHASE, Field, Table
+from courtledger.sources.filesystem import discard, matching_paths, new_path
 from courtledger.sources.landed import inline_table
 
 MAX_CHANGES = 20
+PARTITIONS = 256
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_COMMIT, _LIVE, _STORED = "_commit", "_live", "_stored"
+_COMMIT, _LIVE, _STORED, _PART = "_commit", "_live", "_stored", "part"
+
+
+class Partitioning(NamedTuple):
+    """Rows share a partition if they agree in ``columns`` but for the last ``ignored_characters``.
+
+    There are at most ``PARTITIONS``, however many values occur. A table keeps its partitioning for good.
+    """
+
+    columns: tuple[str, ...] = ()
+    ignored_characters: int = 0
+
+    def of_row(self) -> Column:
+        stems = (F.left(name, F.length(name) - self.ignored_characters) for name in self.columns)
+        return F.pmod(F.xxhash64(F.lit(0), *stems), F.lit(PARTITIONS))
+
+
+# Games are numbered as they are played, so a delivery touches few runs of 10,000 ids, and few phases.
+BY_GAME = Partitioning(("game_id",), ignored_characters=4)
+BY_PLAYER = Partitioning(("player_id",), ignored_characters=5)
+BY_PHASE = Partitioning(PHASE)
 
 
 class Commit(NamedTuple):
+    """A finished folder, or the subfolder of one partition in it."""
+
     number: int
     kind: str
     path: str
 
 
 class CommitLog:
-    """The finished folders under one root, named ``<number>-<kind>-<attempt>``."""
+    """The finished folders under one root, named ``edition=<number>-<kind>-<attempt>``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         if set(folder) & set("*?[]{}\\"):
@@ -44,36 +69,47 @@ class CommitLog:
         """All commits in order, or only those with one number."""
         prefix = "[0-9]*" if only is None else f"{only:010d}"
         found = []
-        for marker in matching_paths(self.spark, f"{self.folder}/{prefix}-*-*/_SUCCESS"):
+        for marker in matching_paths(self.spark, f"{self.folder}/edition={prefix}-*-*/_SUCCESS"):
             path = marker.rpartition("/")[0]
-            number, kind, _ = path.rpartition("/")[2].split("-", 2)
+            number, kind, _ = path.rpartition("=")[2].split("-", 2)
             found.append(Commit(int(number), kind, path))
         return sorted(found)
 
-    def current(self) -> list[Commit]:
-        """The last snapshot, if there is one, and the commits after it."""
-        commits = self.commits()
-        snapshots = [at for at, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
+    def partitions(self) -> dict[int, list[Commit]]:
+        """The subfolders that make up each partition: its last snapshot or fold, and those after it."""
+        subfolders = defaultdict(list)
+        for path in matching_paths(self.spark, f"{self.folder}/edition=*/{_PART}=*"):
+            subfolders[path.rpartition("/")[0]].append(path)
+        current: dict[int, list[Commit]] = {}
+        for commit in self.commits():
+            if commit.kind == "snapshot":
+                current.clear()
+            for path in subfolders[commit.path]:
+                part = int(path.rpartition("=")[2])
+                earlier = [] if commit.kind == "fold" else current.get(part, [])
+                current[part] = [*earlier, commit._replace(path=path)]
+        return current
 
     def next_number(self) -> int:
         return max((commit.number for commit in self.commits()), default=-1) + 1
 
-    def read(self, commits: Sequence[Commit], table: Table) -> DataFrame:
-        if not commits:
-            return inline_table(self.spark, [], table).limit(0)
-        return self.spark.read.schema(table.ddl).parquet(*(commit.path for commit in commits))
-
     def write(self, rows: DataFrame, number: int, kind: str, file_format: str = "parquet", **options: str) -> str:
-        path = f"{self.folder}/{number:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.format(file_format).options(**_MARK_SUCCESS, **options).save(path)
+        path = new_path(self.spark, f"{self.folder}/edition={number:010d}-{kind}")
+        try:
+            rows.write.save(path, file_format, **_MARK_SUCCESS, **options)
+        except BaseException:
+            discard(self.spark, path)
+            raise
         return path
 
 
 def write_export(rows: DataFrame, folder: str, file_format: str, **options: str) -> str:
-    """Write a new edition of an export, which replaces the last once it is complete. Returns its path."""
+    """Write a new edition of an export and return its path. Earlier editions of this process are then removed."""
     log = CommitLog(rows.sparkSession, folder)
-    return log.write(rows, log.next_number(), "export", file_format, **options)
+    path = log.write(rows, log.next_number(), "export", file_format, **options)
+    for edition in log.commits()[:-1]:
+        discard(rows.sparkSession, edition.path)
+    return path
 
 
 def latest_export(spark: SparkSession, folder: str) -> str:
@@ -84,57 +120,119 @@ def latest_export(spark: SparkSession, folder: str) -> str:
     return editions[-1].path
 
 
-class AppendTable:
+class _CommittedTable:
+    def __init__(self, spark: SparkSession, folder: str, table: Table, partitioning: Partitioning):
+        self.spark = spark
+        self.table = self._layout = table
+        self.partitioning = partitioning
+        self.log = CommitLog(spark, f"{folder}/{table.name}")
+
+    def vacuum(self) -> None:
+        """Remove the commits of this process that no partition needs any more. Earlier reads may depend on them."""
+        needed = {entry.path.rpartition("/")[0] for entries in self._partitions() for entry in entries}
+        commits = self.log.commits()
+        for commit in commits:
+            if commit.path not in needed and commit.number < commits[-1].number:
+                discard(self.spark, commit.path)
+
+    def _partitions(self, scope: DataFrame | None = None) -> list[list[Commit]]:
+        """The partitions that the rows of ``scope`` fall into; all if it does not tell."""
+        current, columns = self.log.partitions(), self.partitioning.columns
+        if scope is None or len(current) < 2 or not set(columns) <= set(scope.columns):
+            return list(current.values())
+        touched = scope.select(self.partitioning.of_row()).distinct().collect()
+        return [current[part] for (part,) in touched if part in current]
+
+    def _scan(self, partitions: Iterable[Sequence[Commit]]) -> DataFrame:
+        if paths := [entry.path for entries in partitions for entry in entries]:
+            return self.spark.read.schema(self._layout.ddl).parquet(*paths, recursiveFileLookup=True)
+        return inline_table(self.spark, [], self._layout).limit(0)
+
+    def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
+        placed = rows.withColumn(_PART, self.partitioning.of_row())
+        # Rebalancing gathers each partition into few files, and still splits a large one.
+        gathered = placed.hint("rebalance", _PART) if self.partitioning.columns else placed
+        self.log.write(gathered, number, kind, partitionBy=_PART)
+
+    def _longer_than(self, limit: int) -> list[list[Commit]]:
+        return [entries for entries in self._partitions() if len(entries) > limit]
+
+
+class AppendTable(_CommittedTable):
     """A table that grows by numbered batches. Appending a number again changes nothing.
 
-    With ``max_batches``, that many batches are folded into a snapshot, so a table that is read often does not
-    fall into ever more small folders. Batches must then come in the order of their numbers.
+    With ``max_batches``, a partition of more batches is folded into one folder, so a table that is read often does
+    not fall into ever more small ones. Batches must then come in the order of their numbers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table, max_batches: int | None = None):
-        self.table = table
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        table: Table,
+        max_batches: int | None = None,
+        partitioning: Partitioning = Partitioning(),
+    ):
+        super().__init__(spark, folder, table, partitioning)
         self.max_batches = max_batches
-        self.log = CommitLog(spark, f"{folder}/{table.name}")
 
     def has(self, number: int) -> bool:
-        return bool(self.log.commits(number))
+        return number < self.log.next_number() if self.max_batches else bool(self.log.commits(number))
 
     def append(self, rows: DataFrame, number: int) -> None:
         if not self.has(number):
-            self.log.write(rows.select(*self.table.columns), number, "batch")
-            if self.max_batches and len(self.log.current()) > self.max_batches:
-                self.log.write(self.read(), number, "snapshot")
+            self._commit(rows.select(*self.table.columns), number, "batch")
+            if self.max_batches and (fragmented := self._longer_than(self.max_batches)):
+                self._commit(self._scan(fragmented), number, "fold")
 
     def read(self) -> DataFrame:
-        return self.log.read(self.log.current(), self.table)
+        return self._scan(self._partitions())
+
+    def lookup(self, scope: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``scope`` in all its columns."""
+        return keep_keys(self._scan(self._partitions(scope)), scope, scope.columns)
 
     def batch(self, number: int) -> DataFrame:
-        return self.log.read([commit for commit in self.log.commits(number) if commit.kind == "batch"], self.table)
+        return self._scan([[commit for commit in self.log.commits(number) if commit.kind == "batch"]])
 
+    def vacuum(self) -> None:
+        # Without folds nothing is superseded, and even an empty batch shows that its number is taken.
+        if self.max_batches:
+            super().vacuum()
 
-class KeyedTable:
+
+class KeyedTable(_CommittedTable):
     """A table with one row per key, stored as a snapshot and the changes made since.
 
-    A change writes only the rows that it touches. After ``max_changes`` of them, they are folded into a
-    new snapshot so that reading stays cheap. The folders before the last snapshot are no longer read.
+    A change writes only the rows that it touches. A partition of more than ``max_changes`` folders is folded into
+    one so that reading stays cheap. The columns of the partitioning must be part of the key.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table, max_changes: int = MAX_CHANGES):
-        self.table = table
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        table: Table,
+        max_changes: int = MAX_CHANGES,
+        partitioning: Partitioning = Partitioning(),
+    ):
+        if not set(partitioning.columns) <= set(table.key):
+            raise ValueError(f"{table.name} can only be partitioned by its key, {table.key}")
+        super().__init__(spark, folder, table, partitioning)
+        self._layout = table.plus(Field(_LIVE, "boolean"), Field(_COMMIT, "int"))
         self.key = list(table.key)
         self.max_changes = max_changes
-        self.log = CommitLog(spark, f"{folder}/{table.name}")
 
     def exists(self) -> bool:
         return bool(self.log.commits())
 
     def read(self) -> DataFrame:
         """The rows as they are now; later changes do not show in the result."""
-        return self._resolved().where(_LIVE).select(*self.table.columns)
+        return self._live(self._resolved(self._partitions()))
 
     def lookup(self, scope: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``scope`` in all its columns, which are part of the key."""
-        return self._newest(self._history(scope)).where(_LIVE).select(*self.table.columns)
+        return self._live(self._newest(self._history(scope)))
 
     def overwrite(self, rows: DataFrame) -> None:
         self._write(self._marked(rows, live=True), "snapshot")
@@ -155,7 +253,7 @@ class KeyedTable:
     def merge(self, versions: DataFrame, order: Sequence[str]) -> None:
         """Store each key's highest version by ``order``, unless the stored one is at least as high.
 
-        So batches can come in any order and any number of times. ``versions`` is read twice.
+        So batches can come in any order and any number of times. ``versions`` is read more than once.
         """
         stored = self._history(versions.select(*self.key)).select(*self.table.columns, F.lit(True).alias(_STORED))
         offered = versions.select(*self.table.columns, F.lit(False).alias(_STORED))
@@ -164,30 +262,29 @@ class KeyedTable:
 
     def _change(self, marked: DataFrame) -> None:
         self._write(marked, "change")
-        if len(self.log.current()) > self.max_changes:
-            self._write(self._resolved(), "snapshot")
+        if fragmented := self._longer_than(self.max_changes):
+            self._write(self._resolved(fragmented), "fold")
 
     def _write(self, marked: DataFrame, kind: str) -> None:
         number = self.log.next_number()
-        self.log.write(marked.withColumn(_COMMIT, F.lit(number)), number, kind)
+        self._commit(marked.withColumn(_COMMIT, F.lit(number)), number, kind)
 
     def _marked(self, rows: DataFrame, live: bool) -> DataFrame:
         return rows.select(*self.table.columns, F.lit(live).alias(_LIVE))
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        return self.log.read(commits, self.table.plus(Field(_LIVE, "boolean"), Field(_COMMIT, "int")))
+    def _live(self, entries: DataFrame) -> DataFrame:
+        return entries.where(_LIVE).select(*self.table.columns)
 
-    def _resolved(self) -> DataFrame:
-        """The newest entry of each key, deleted or not. The snapshot needs no shuffle while changes are few."""
-        commits = self.log.current()
-        snapshot = self._scan(commits[:1])
-        if len(commits) <= 1:
-            return snapshot
-        changes = self._scan(commits[1:])
-        return delete_keys(snapshot, changes, self.key).unionByName(self._newest(changes))
+    def _resolved(self, partitions: Sequence[Sequence[Commit]]) -> DataFrame:
+        """The newest entry of each key, deleted or not. The oldest folders need no shuffle while changes are few."""
+        oldest = self._scan(entries[:1] for entries in partitions)
+        if all(len(entries) == 1 for entries in partitions):
+            return oldest
+        changes = self._scan(entries[1:] for entries in partitions)
+        return delete_keys(oldest, changes, self.key).unionByName(self._newest(changes))
 
     def _history(self, scope: DataFrame) -> DataFrame:
-        return keep_keys(self._scan(self.log.current()), scope, scope.columns)
+        return keep_keys(self._scan(self._partitions(scope)), scope, scope.columns)
 
     def _newest(self, history: DataFrame) -> DataFrame:
         return latest_per_key(history, self.key, [_COMMIT, _LIVE])

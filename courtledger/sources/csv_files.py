@@ -1,12 +1,22 @@
-"""Reading headed CSV files as text."""
+"""Reading headed CSV files as text, in parallel, without letting one broken line spoil the next.
+
+Spark's own reader either splits a file and breaks quoted line breaks, or reads it in one task and lets an unclosed
+quote swallow the lines after it. Here every file is read line by line in splits. Only the few lines that leave a
+quote open are then joined with their successors, and only if that gives a complete, well-quoted record.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtledger.functions.csv_lines import split_fields
+from courtledger.functions import csv_lines
+from courtledger.operators.joins import broadcast_if_small, equi_join, lookup_join
+from courtledger.operators.layout import with_columns_once
 from courtledger.schemas import Table
+from courtledger.sources.workspace import materialize
 
 # Quotes are escaped by doubling, so a backslash is plain text. White space is kept.
 DIALECT = {
@@ -16,35 +26,126 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-OVERFULL_RECORD = "overfull_record"
+RECORD_FAULT, FAULTY_RECORD = "record_fault", "faulty_record"
+_SPLIT = ["file_path", "file_block_start"]
 
 
-def scan_csv(spark: SparkSession, path: str, table: Table, multiline: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, table: Table, max_record_lines: int = 1000) -> DataFrame:
     """Read a CSV file or folder, binding fields to the table's columns by position, whatever the header says.
 
-    Empty fields, and those that a short record lacks, are null. ``overfull_record`` holds the text of a
-    record with surplus fields and is otherwise null.
+    Empty fields, and those that a short record lacks, are null. ``line_no`` counts through all files in order of
+    their paths. A record that cannot be bound has its text in ``faulty_record`` and a ``record_fault``:
+    ``'too_many_fields'``, or ``'bad_quotes'`` for a line whose quote is not closed within ``max_record_lines`` lines
+    so that a record with all the table's fields results. The lines after such a one are read as usual.
+    """
+    record, fields = F.col("record"), F.col("fields")
+    records = _scan_records(spark, path, len(table.fields), max_record_lines).where("line_no > 1")
+    split = with_columns_once(records, fields=F.when(F.col("well_quoted"), csv_lines.split_fields(record)))
+    fault = F.when(fields.isNull(), "bad_quotes").when(F.array_size(fields) > len(table.fields), "too_many_fields")
+    return split.select(
+        *(F.expr(f"nullif(get(fields, {at}), '') AS {name}") for at, name in enumerate(table.columns)),
+        F.col("position").alias("line_no"),
+        fault.alias(RECORD_FAULT),
+        F.when(fault.isNotNull(), record).alias(FAULTY_RECORD),
+    )
+
 
-    Quoted line breaks need ``multiline``, which reads each file in one task. Turn it off for very large
-    files that have none, so that they are split.
+def scan_key_list(spark: SparkSession, path: str, column: str, max_record_lines: int = 1000) -> DataFrame:
+    """Read one column of ids, found by its header name in any case. Repeats are kept.
+
+    Only an unquoted empty field is null; ``""`` is empty text. A header without the column, or a badly quoted
+    line, raises ``ValueError``: a list that silently lacked an id would delete that player's box scores.
     """
-    records = spark.read.options(**DIALECT).csv(
-        path,
-        schema=f"{table.ddl}, {OVERFULL_RECORD} string",
-        columnNameOfCorruptRecord=OVERFULL_RECORD,
-        multiLine=multiline,
+    records = _scan_records(spark, path, 1, max_record_lines)
+    names = csv_lines.split_fields(F.lower("record"))
+    headers = records.where("line_no = 1").select("file_path", F.array_position(names, column.lower()).alias("place"))
+    placed = lookup_join(records, broadcast_if_small(headers), ["file_path"]).fillna(0, "place")
+    if fault := placed.where("place = 0 OR NOT well_quoted").orderBy("position").first():
+        problem = f"no column {column!r}" if fault.well_quoted else "bad quotes"
+        raise ValueError(f"{fault.file_path}, line {fault.line_no}: {problem}")
+    written = F.get(csv_lines.written_fields(F.col("record")), F.col("place").cast("int") - 1)
+    ids = with_columns_once(placed.where("line_no > 1"), written=F.nullif(written, F.lit("")))
+    return ids.select(csv_lines.unquote(F.col("written")).alias(column))
+
+
+def text_lines(scanned: DataFrame) -> DataFrame:
+    """The ``line_text`` of a scan that splits at line feeds, with its ``ending`` and its file and split."""
+    value, returns = F.col("value"), F.col("value").endswith("\r")
+    return scanned.select(
+        *(f"_metadata.{name}" for name in _SPLIT),
+        F.when(returns, F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
+        F.when(returns, "\r\n").otherwise("\n").alias("ending"),
     )
-    misfit = F.col(OVERFULL_RECORD)
-    return records.withColumn(OVERFULL_RECORD, F.when(F.size(split_fields(misfit)) > len(table.fields), misfit))
 
 
-def file_position() -> Column:
-    """A value that orders the rows of a file scan as they stand in the files, taken in order of their paths."""
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+def number_lines(lines: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Add ``line_no`` within the file, and ``position`` within all, to :func:`text_lines` in the order of their scan.
+
+    Only one row per split passes through a window, so large files stay spread over tasks. Spark may cut other splits
+    for a later action, so a result that several use needs a ``store`` step, such as ``materialize``.
+    """
+    counted = store(lines.withColumn("row", F.monotonically_increasing_id()))
+    splits = counted.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+    spans = {"line_no": Window.partitionBy("file_path").orderBy(*_SPLIT), "position": Window.orderBy(*_SPLIT)}
+    shifts = ((F.sum("lines").over(span) - F.col("last_row")).alias(name) for name, span in spans.items())
+    shifted = lookup_join(counted, store(splits.select(*_SPLIT, *shifts)), _SPLIT)
+    return shifted.withColumns({name: F.col(name) + F.col("row") for name in spans}).drop("row", "file_block_start")
+
+
+def _scan_records(spark: SparkSession, path: str, min_fields: int, max_lines: int) -> DataFrame:
+    """Each non-empty ``record``, the header included, with where it starts and whether it is ``well_quoted``."""
+    scanned, line = text_lines(spark.read.text(path, lineSep="\n")), F.col("line_text")
+    tested = with_columns_once(scanned, well_quoted=csv_lines.is_well_quoted(line))
+    opens = ~F.col("well_quoted") & csv_lines.ends_in_quotes(line)
+    lines = number_lines(tested.withColumns({"opens": opens, "closes": csv_lines.closes_quotes(line)}), materialize)
+
+    one_line_file = F.when((F.col("line_no") == 1) & line.contains("\r"), F.col("file_path"))
+    any_open, unsplit = lines.agg(F.bool_or("opens"), F.min(one_line_file)).first()
+    if unsplit:
+        raise ValueError(f"{unsplit} ends its lines with bare carriage returns; use line feeds")
+    records = lines.select("file_path", "line_no", "position", line.alias("record"), "well_quoted")
+    if any_open:
+        joined = materialize(_first_come(_joined_records(lines, min_fields, max_lines)))
+        taken = joined.select(F.explode(F.sequence("position", "last")).alias("position"))
+        single = equi_join(records, broadcast_if_small(taken), ["position"], "left_anti")
+        records = single.unionByName(joined.drop("last").withColumn("well_quoted", F.lit(True)))
+    return records.where(F.col("record") != "")
+
+
+def _joined_records(lines: DataFrame, min_fields: int, max_lines: int) -> DataFrame:
+    """The sound records that run from a line which opens a quote to the ``last``, the next one that closes it."""
+    position, span = F.col("position"), ["file_path", "line_no", "first", "last"]
+    # A line is also shown to the stretch before its own, so no window needs more than two stretches.
+    stretch = F.floor(position / max_lines)
+    marks = lines.where("opens OR closes").withColumn("stretch", F.explode(F.array(stretch, stretch - 1)))
+    backwards = Window.partitionBy("file_path", "stretch").orderBy(position.desc())
+    closing = F.min(F.when(F.col("closes"), position)).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    spans = marks.withColumn("last", closing).where(F.expr("opens AND line_no > 1") & (F.col("stretch") == stretch))
+    spans = spans.where(F.col("last") - position < max_lines).withColumnRenamed("position", "first")
+    wanted = materialize(spans.select(*span)).select("*", F.explode(F.sequence("first", "last")).alias("position"))
+
+    parts = lines.select("position", "line_text", "ending").join(broadcast_if_small(wanted), "position")
+    text = F.concat("line_text", F.when(position < F.col("last"), F.col("ending")).otherwise(""))
+    in_order = F.sort_array(F.collect_list(F.struct("position", text.alias("text"))))["text"]
+    joined, record = parts.groupBy(*span).agg(F.array_join(in_order, "").alias("record")), F.col("record")
+    sound = csv_lines.is_well_quoted(record) & (F.array_size(csv_lines.written_fields(record)) >= min_fields)
+    return joined.where(sound).withColumnRenamed("first", "position")
+
+
+def _first_come(records: DataFrame) -> DataFrame:
+    """Drop the records that start inside an earlier one, as a reader going from the top would.
+
+    A field that ends in a line break makes a line that can both close a record and open one.
+    """
+    in_file = Window.partitionBy("file_path").orderBy("position")
+    reach = F.max("last").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    apart = records.withColumn("apart", ~(F.col("position") <= reach).eqNullSafe(True))
+    overlapping = apart.withColumn("cluster", F.count_if("apart").over(in_file)).groupBy("file_path", "cluster")
 
+    def take(kept: Column, record: Column) -> Column:
+        inside = record["position"] <= F.try_element_at(kept, F.lit(-1))["last"]
+        return F.when(inside, kept).otherwise(F.concat(kept, F.array(record)))
 
-def scan_key_list(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """Read one column of ids, found by its header name in any case. Repeats are kept."""
-    # With a null marker that no id can be, only an unquoted empty field is null and ``""`` stays empty text.
-    listed = spark.read.options(**DIALECT).csv(path, enforceSchema=False, multiLine=True, nullValue="\0")
-    return listed.select(F.col(column).alias(column))
+    others = (name for name in records.columns if name != "position")
+    clusters = overlapping.agg(F.sort_array(F.collect_list(F.struct("position", *others))).alias("records"))
+    return clusters.select(F.inline(F.aggregate("records", F.slice("records", 1, 0), take)))

@@ -1,9 +1,17 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop-compatible file system."""
+"""The few file operations that Spark's readers and writers lack, on any Hadoop-compatible file system.
+
+The library removes only what this very process has made under a new name. No argument, setting or stored record can
+therefore point it at anything else, at the price that what earlier runs wrote is never removed by a later one.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
+_made_here: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` that serves ``path``, and the path as a Hadoop ``Path``."""
@@ -17,9 +25,66 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path, with its scheme, that listings use too."""
     filesystem, hadoop_path = locate(spark, path)
-    return filesystem.getFileStatus(hadoop_path).getLen()
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
+def new_path(spark: SparkSession, prefix: str) -> str:
+    """A path that starts with ``prefix`` and that nothing has yet. :func:`discard` can remove it again."""
+    path = qualified(spark, f"{prefix}-{uuid.uuid4().hex}")
+    _made_here.add(path)
+    return path
+
+
+def new_subfolder(spark: SparkSession, parent: str, name: str) -> str:
+    """Make a folder within a :func:`new_path`, which can then be discarded on its own."""
+    if parent not in _made_here:
+        raise ValueError(f"This process did not make {parent}")
+    make_folder(spark, f"{parent}/{name}")
+    _made_here.add(f"{parent}/{name}")
+    return f"{parent}/{name}"
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a path if this process made it, and its parent if that is such a one and now empty. Others stay."""
+    if path in _made_here:
+        _made_here.discard(path)
+        filesystem, hadoop_path = locate(spark, path)
+        filesystem.delete(hadoop_path, True)
+        parent = path.rpartition("/")[0]
+        if parent in _made_here and not children(spark, parent):
+            discard(spark, parent)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, hadoop_path = locate(spark, path)
+    stream = filesystem.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears under its name only when it is complete."""
+    filesystem, hadoop_path = locate(spark, path)
+    unfinished = hadoop_path.suffix(".unfinished")
+    stream = filesystem.create(unfinished, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not filesystem.rename(unfinished, hadoop_path):
+        raise OSError(f"Could not finish {path}")
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The paths in a folder, sorted; none if it is missing."""
+    filesystem, hadoop_path = locate(spark, folder)
+    listed = filesystem.listStatus(hadoop_path) if filesystem.exists(hadoop_path) else ()
+    return sorted(status.getPath().toString() for status in listed)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,20 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like :func:`materialize`, but bucketed, so that no later ``==`` join on ``key`` shuffles the rows again."""
+    spark, name = rows.sparkSession, f"courtledger_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Rebalancing gives each bucket few files, and still splits the writing of a hot key.
+    writer = rows.hint("rebalance", *key).write.bucketBy(buckets, *key)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"))
+    try:
+        return spark.table(name).select("*")
+    finally:
+        # The table is external: only its name goes, and the plan above keeps its files and buckets.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Store ``rows`` as a reliable checkpoint. Unlike a table, that keeps their partitions and their order."""
     shared_folder(rows.sparkSession)

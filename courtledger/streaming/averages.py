@@ -11,7 +11,7 @@ from courtledger.operators.cleaning import nullify_when
 from courtledger.operators.joins import join_known
 from courtledger.plans.staging import stage
 from courtledger.schemas import BOX_SCORE_FILE, BOX_SCORE_KEY, LANDED_AT, PHASE, SEASON_STATS, Field, Table, text, typed
-from courtledger.sources.commits import KeyedTable
+from courtledger.sources.commits import BY_PHASE, KeyedTable
 from courtledger.streaming.runtime import StreamJob, cached
 
 LIVE_MEASURES = ("pts", "fga", "ast")
@@ -40,8 +40,8 @@ class SeasonAverages(StreamJob):
     def __init__(self, spark: SparkSession, store: str, games: DataFrame):
         super().__init__(spark, store)
         self.phases = games.select("game_id", *PHASE)
-        self.versions = KeyedTable(spark, store, COUNTING_VERSIONS)
-        self.averages = KeyedTable(spark, store, LIVE_AVERAGES)
+        self.versions = KeyedTable(spark, store, COUNTING_VERSIONS, partitioning=BY_PHASE)
+        self.averages = KeyedTable(spark, store, LIVE_AVERAGES, partitioning=BY_PHASE)
 
     def prepare(self, box_scores: DataFrame) -> DataFrame:
         lines = nullify_when(stage(box_scores, BOX_SCORE_FILE), F.col("mins") == MISSING, LIVE_MEASURES)

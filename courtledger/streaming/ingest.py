@@ -4,65 +4,57 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger import schemas
 from courtledger.functions.text import pack, staged_column, unpack
-from courtledger.operators.cleaning import REASON
-from courtledger.operators.joins import lookup_join
+from courtledger.operators.aggregates import count_by_key
+from courtledger.operators.cleaning import REASON, accepted, rejected
+from courtledger.operators.joins import equi_join
 from courtledger.plans.players import RESPONSE_ORDER, judge_responses, player_records, unusable_responses
 from courtledger.plans.scorer_files import LOADED, SKIPPED, corrupt_lines, judge_lines
-from courtledger.plans.staging import is_too_long
-from courtledger.schemas import BOX_SCORE_FILE, Field, Table, typed
-from courtledger.sources.commits import AppendTable, KeyedTable
-from courtledger.streaming.runtime import DEFAULT_BATCH_BYTES, DISK_STATE, StreamJob, cached, inbox_reader
+from courtledger.plans.staging import staging_reason
+from courtledger.schemas import BOX_SCORE_FILE, CURRENT_PLAYERS, Field, Table
+from courtledger.sources.commits import BY_GAME, BY_PLAYER, MAX_CHANGES, AppendTable, KeyedTable
+from courtledger.sources.csv_files import number_lines, text_lines
+from courtledger.streaming.runtime import DEFAULT_BATCH_BYTES, StreamJob, cached, inbox_reader
 
+SEEN_LINES = Table("seen_lines", (Field("game_id"), Field("digest", "binary")))
 REJECTED_BOX_SCORES = replace(schemas.LANDED_BOX_SCORES.plus(Field(REASON)), name="quarantine")
 CORRUPT_LINES = Table(
     "quarantine", (Field("file_path"), Field("line_no", "bigint"), Field("line_text"), Field("verdict"))
 )
-FILE_LEDGER = Table(
-    "ledger", (Field("file_path"), *typed("total_lines skipped_lines loaded_lines rejected_lines games", "bigint"))
-)
+LINE_COUNTS = Table("ledger", (Field("file_path"), Field("verdict"), Field("game_id"), Field("lines", "bigint")))
 UNUSABLE_RESPONSES = replace(schemas.PLAYER_PAYLOADS.plus(Field("verdict")), name="quarantine")
-CURRENT_PLAYERS = schemas.PLAYER_BASICS.plus(Field("response_id", "bigint"), Field("fetched_at", "timestamp_ntz"))
-_EXACT_TIME = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class BoxScoreIngest(StreamJob):
     """Stages a stream of box scores, dropping every line that equals one seen before, however long ago.
 
-    The stream's state remembers each line, so a batch never has to read the stored table. It is kept by an
-    aggregation because that, unlike ``dropDuplicates``, merges the copies of a line before they are shuffled.
+    The job remembers a SHA-256 digest of each line, by game, so a batch reads only the digests in its own games'
+    partitions and never the staged table. Over-long lines are quarantined unchanged, as often as they land.
     """
 
-    settings = DISK_STATE
-
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
         self.staged = AppendTable(spark, store, BOX_SCORE_FILE)
+        self.seen = AppendTable(spark, store, SEEN_LINES, MAX_CHANGES, BY_GAME)
         self.quarantine = AppendTable(spark, store, REJECTED_BOX_SCORES)
 
     def prepare(self, box_scores: DataFrame) -> DataFrame:
-        too_long = is_too_long(BOX_SCORE_FILE)
-        # A rejected line is quarantined unchanged, once for each time at which it landed.
-        lines = box_scores.select(
-            F.when(~too_long, pack(*map(staged_column, BOX_SCORE_FILE.columns))).alias("staged"),
-            F.when(too_long, F.to_json(F.struct(*schemas.LANDED_BOX_SCORES.columns), _EXACT_TIME)).alias("rejected"),
-            F.current_timestamp().alias("batch_time"),
-        )
-        is_new = F.min("batch_time") == F.max("batch_time")
-        return lines.groupBy("staged", "rejected").agg(is_new.alias("is_new")).where("is_new")
+        return box_scores.withColumn(REASON, staging_reason(box_scores, BOX_SCORE_FILE))
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
+        self.quarantine.append(rejected(batch), number)
+        line, digest = pack(*map(staged_column, BOX_SCORE_FILE.columns)).alias("line"), F.unhex(F.sha2("line", 256))
+        offered = accepted(batch).select(line).distinct().withColumn("digest", digest)
+        seen = self.seen.lookup(batch.select(staged_column("game_id").alias("game_id")))
+        new = equi_join(offered, seen, ["digest"], "left_anti").select(unpack(F.col("line")).alias("fields"))
         fields = (f"fields[{at}] AS {name}" for at, name in enumerate(BOX_SCORE_FILE.columns))
-        original = F.from_json("rejected", schemas.LANDED_BOX_SCORES.ddl, _EXACT_TIME)
-        with cached(batch) as lines:
-            staged = lines.dropna(subset="staged").select(unpack(F.col("staged")).alias("fields"))
-            self.staged.append(staged.selectExpr(*fields), number)
-            rejected = lines.dropna(subset="rejected").select(original.alias("line"))
-            self.quarantine.append(rejected.select("line.*", F.lit("too_long").alias(REASON)), number)
+        self.staged.append(new.selectExpr(*fields), number)
+        # Digests come last and from what was stored, so a retry never takes its own lines for old ones.
+        self.seen.append(self.staged.batch(number).select("game_id", line).withColumn("digest", digest), number)
 
     def result(self) -> DataFrame:
         return self.staged.read()
@@ -70,48 +62,39 @@ class BoxScoreIngest(StreamJob):
 
 def scorer_file_stream(spark: SparkSession, inbox: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """The lines of the text files that appear under ``inbox``, with the file and the split they come from."""
-    lines = inbox_reader(spark, batch_bytes).text(inbox)
-    return lines.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text"))
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` to lines that are still in the order of their scan. Large files stay split over tasks."""
-    split = ["file_path", "file_block_start"]
-    counted = lines.withColumn("row", F.monotonically_increasing_id())
-    splits = counted.groupBy(*split).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-    last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    shifts = splits.select(*split, (last_line - F.col("last_row")).alias("shift"))
-    return lookup_join(counted, shifts, split).select("file_path", F.expr("row + shift AS line_no"), "line_text")
+    return text_lines(inbox_reader(spark, batch_bytes).text(inbox, lineSep="\n"))
 
 
 class ScorerFileIngest(StreamJob):
-    """Loads each box-score CSV file exactly once, quarantines its corrupt lines and keeps a ledger per file."""
+    """Loads each box-score CSV file exactly once, quarantines its corrupt lines and keeps a ledger per file.
+
+    The stream is a :func:`scorer_file_stream`, whose lines are numbered here, or has lines that bring their own
+    ``file_path`` and ``line_no``. Those are judged as they are, whatever they hold and in whichever batch they come.
+    """
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
         self.staged = AppendTable(spark, store, BOX_SCORE_FILE)
         self.quarantine = AppendTable(spark, store, CORRUPT_LINES)
-        self.ledger = AppendTable(spark, store, FILE_LEDGER)
+        self.ledger = AppendTable(spark, store, LINE_COUNTS)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
-        verdict = F.col("verdict")
-        with cached(judge_lines(number_lines(batch))) as judged:
-            self.staged.append(judged.where(verdict == LOADED), number)
+        with cached(judge_lines(batch if "line_no" in batch.columns else number_lines(batch))) as judged:
+            self.staged.append(judged.where(F.col("verdict") == LOADED), number)
             self.quarantine.append(corrupt_lines(judged), number)
-            entries = judged.groupBy("file_path").agg(
-                F.count("*").alias("total_lines"),
-                F.count_if(verdict == SKIPPED).alias("skipped_lines"),
-                F.count_if(verdict == LOADED).alias("loaded_lines"),
-                F.count_if(~verdict.isin(SKIPPED, LOADED)).alias("rejected_lines"),
-                F.count_distinct("game_id").alias("games"),
-            )
-            self.ledger.append(entries, number)
+            self.ledger.append(count_by_key(judged, ["file_path", "verdict", "game_id"], "lines"), number)
 
     def result(self) -> DataFrame:
-        return self.ledger.read()
+        verdict = F.col("verdict")
+        kinds = {"skipped": verdict == SKIPPED, "loaded": verdict == LOADED, "rejected": ~verdict.isin(SKIPPED, LOADED)}
+        return self.ledger.read().groupBy("file_path").agg(
+            F.sum("lines").alias("total_lines"),
+            *(F.sum(F.when(test, F.col("lines")).otherwise(0)).alias(f"{kind}_lines") for kind, test in kinds.items()),
+            F.count_distinct("game_id").alias("games"),
+        )
 
 
 class PlayerUpsert(StreamJob):
@@ -121,7 +104,7 @@ class PlayerUpsert(StreamJob):
         super().__init__(spark, store)
         self.player_ids = player_ids
         self.as_of_year = as_of_year
-        self.players = KeyedTable(spark, store, CURRENT_PLAYERS)
+        self.players = KeyedTable(spark, store, CURRENT_PLAYERS, partitioning=BY_PLAYER)
         self.quarantine = AppendTable(spark, store, UNUSABLE_RESPONSES)
 
     def prepare(self, responses: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions.text import is_filled, staged_column
-from courtledger.operators.joins import keep_keys, lookup_join, union_all
+from courtledger.operators.joins import lookup_join, union_all
 from courtledger.plans.box_scores import pack_versions, published_form
 from courtledger.plans.staging import is_too_long
 from courtledger.schemas import BOX_SCORE_FILE, BOX_SCORE_KEY, LANDED_AT, Field, Table, text, typed
-from courtledger.sources.commits import MAX_CHANGES, AppendTable, KeyedTable
+from courtledger.sources.commits import BY_GAME, MAX_CHANGES, AppendTable, KeyedTable
 from courtledger.streaming.runtime import StreamJob
 
 SIGHTINGS = Table("sightings", (*text("game_id player_id"), Field("digest", "binary"), LANDED_AT))
@@ -44,8 +44,8 @@ class ConflictAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self.sightings = AppendTable(spark, store, SIGHTINGS, MAX_CHANGES)
-        self.alerts = KeyedTable(spark, store, ALERTS)
+        self.sightings = AppendTable(spark, store, SIGHTINGS, MAX_CHANGES, BY_GAME)
+        self.alerts = KeyedTable(spark, store, ALERTS, partitioning=BY_GAME)
 
     def prepare(self, box_scores: DataFrame) -> DataFrame:
         digest = F.unhex(F.sha2(published_form(), 256))
@@ -53,7 +53,7 @@ class ConflictAlerts(StreamJob):
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
         self.sightings.append(batch, number)
-        self.alerts.put(conflicts(keep_keys(self.sightings.read(), self.sightings.batch(number), ["game_id"])))
+        self.alerts.put(conflicts(self.sightings.lookup(self.sightings.batch(number).select("game_id"))))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -82,8 +82,8 @@ class GameMatching(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self.arrivals = AppendTable(spark, store, ARRIVALS, MAX_CHANGES)
-        self.matches = KeyedTable(spark, store, MATCHES)
+        self.arrivals = AppendTable(spark, store, ARRIVALS, MAX_CHANGES, BY_GAME)
+        self.matches = KeyedTable(spark, store, MATCHES, partitioning=BY_GAME)
 
     def prepare(self, headers: DataFrame, box_scores: DataFrame) -> DataFrame:
         both = union_all(
@@ -94,7 +94,7 @@ class GameMatching(StreamJob):
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
         self.arrivals.append(_per_instant(batch), number)
-        self.matches.put(match_headers(keep_keys(self.arrivals.read(), self.arrivals.batch(number), ["game_id"])))
+        self.matches.put(match_headers(self.arrivals.lookup(self.arrivals.batch(number).select("game_id"))))
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -14,17 +14,10 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from courtledger.schemas import Table
 from courtledger.session import session_settings
+from courtledger.sources.commits import AppendTable, KeyedTable
 
 DEFAULT_BATCH_BYTES = 8 * 1024**3
 
-# State that grows with the feed belongs on the executors' disks, not on their heaps.
-DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def inbox_reader(spark: SparkSession, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataStreamReader:
     """A reader for the files that appear anywhere under a folder. A backlog is taken in bounded batches."""
@@ -38,10 +31,7 @@ def landed_stream(spark: SparkSession, inbox: str, table: Table, batch_bytes: in
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch in full and cache it while it feeds several writes.
-
-    Joins then know its true size, and a stateful step gets to commit even if every write is skipped.
-    """
+    """Compute a batch in full and cache it while it feeds several writes. Joins then know its true size."""
     try:
         rows.persist().count()
         yield rows
@@ -56,8 +46,6 @@ class StreamJob(ABC):
     the same tables however much of it had run before.
     """
 
-    settings: dict[str, str] = {}
-
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.store = store
@@ -81,10 +69,16 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
-        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.store_batch)
-        with session_settings(self.spark, {**self.settings, **sizing}):
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._store_and_tidy)
+        with session_settings(self.spark, sizing):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.store}/checkpoint")
 
     def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start(*streams, partitions=partitions).awaitTermination()
+
+    def _store_and_tidy(self, batch: DataFrame, number: int) -> None:
+        self.store_batch(batch, number)
+        for table in vars(self).values():
+            if isinstance(table, (AppendTable, KeyedTable)):
+                table.vacuum()
