@@ -10,10 +10,9 @@ from courtledger.operators.checks import enforce_constraints
 from courtledger.operators.joins import lookup_join
 from courtledger.plans.defaults import built_in_calendar
 from courtledger.plans.games import with_phases
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.schemas import GAME_FILE, PHASE, SEASONS
 from courtledger.sources.catalog import Database
-from courtledger.sources.landed import read_landed
 
 
 def game_days(raw_games: DataFrame) -> DataFrame:
@@ -47,15 +46,15 @@ def phase_usage(raw_games: DataFrame, calendar: DataFrame) -> DataFrame:
     return lookup_join(calendar, usage, PHASE).fillna(0, ["games", "shared_games"])
 
 
-def calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Every game date against the league's calendar, exposing gaps and overlapping phases."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     return date_coverage(league.raw(GAME_FILE), league.calendar)
 
 
-def default_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def default_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Check and store the built-in calendar, and show how many games each of its phases would label."""
     calendar = built_in_calendar(spark)
     enforce_constraints([SEASONS], {SEASONS.name: calendar})
     stored = Database.scratch(spark).replace_table(calendar, SEASONS.name)
-    return phase_usage(read_landed(spark, folder, GAME_FILE), stored)
+    return phase_usage(League.of(spark, source).feed(GAME_FILE), stored)

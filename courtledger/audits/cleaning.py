@@ -9,7 +9,7 @@ from courtledger.operators.checks import exceeds_bounds
 from courtledger.operators.cleaning import REASON
 from courtledger.operators.corrections import CORRECTED
 from courtledger.operators.joins import delete_keys, flag_known, union_all
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.plans.staging import staging_reason
 from courtledger.schemas import BOX_SCORE_FILE, BOX_SCORE_KEY, LANDED_BOX_SCORES, PLAYER_IDS, SHOTS
 
@@ -42,25 +42,25 @@ def cleaning_funnel(raw: DataFrame, judged: DataFrame) -> DataFrame:
     return halves.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in halves.columns))
 
 
-def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+def cleaning_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The row counts of a whole cleaning run, from raw lines to published box scores."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     return cleaning_funnel(league.raw(LANDED_BOX_SCORES), league.judged_box_scores)
 
 
-def duplicate_box_score_keys(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_box_score_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The players and games with several versions, and how many of those the corrections leave."""
     return (
-        League.landed(spark, folder)
+        League.of(spark, source)
         .box_score_versions.groupBy("player_id", "game_id")
         .agg(F.count("*").alias("dup"), F.count_if(~F.col(CORRECTED)).alias("dup_after"))
         .where(F.col("dup") > 1)
     )
 
 
-def orphan_players(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_players(spark: SparkSession, source: Source) -> DataFrame:
     """Players with box scores but no record: what their removal costs, and whether they are on the id list."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     orphans = delete_keys(league.box_score_versions.where(~F.col(CORRECTED)), league.players, ["player_id"])
     losses = orphans.groupBy("player_id").agg(
         F.count("*").alias("box_scores"), F.count_distinct("game_id").alias("games")

@@ -11,7 +11,7 @@ from courtledger.operators.joins import lookup_join
 from courtledger.operators.layout import with_columns_once
 from courtledger.plans.box_scores import played
 from courtledger.plans.games import by_side
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.schemas import BOX_SCORE_KEY, SHOTS
 
 # Percentages are stated to three decimals, so they may be off by half of the last one.
@@ -48,14 +48,14 @@ def arithmetic_errors(box_scores: DataFrame) -> DataFrame:
     return with_arithmetic(played(box_scores)).select(*BOX_SCORE_KEY, F.inline("wrong_sums"))
 
 
-def box_score_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
+def box_score_arithmetic(spark: SparkSession, source: Source) -> DataFrame:
     """Clean box scores whose points, rebounds or percentages do not follow from their counts."""
-    return arithmetic_errors(League.landed(spark, folder).box_scores)
+    return arithmetic_errors(League.of(spark, source).box_scores)
 
 
-def made_exceeds_attempted(spark: SparkSession, folder: str) -> DataFrame:
+def made_exceeds_attempted(spark: SparkSession, source: Source) -> DataFrame:
     """Clean box scores with more field goals, three-pointers or free throws made than attempted."""
-    return bound_violations(League.landed(spark, folder).box_scores, SHOTS.values())
+    return bound_violations(League.of(spark, source).box_scores, SHOTS.values())
 
 
 def reconcile_scores(games: DataFrame, box_scores: DataFrame) -> DataFrame:
@@ -76,9 +76,9 @@ def reconcile_scores(games: DataFrame, box_scores: DataFrame) -> DataFrame:
     )
 
 
-def score_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def score_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Each side's final score against the sum of its players' points."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     return reconcile_scores(league.games, league.box_scores)
 
 
@@ -104,7 +104,7 @@ def header_problems(games: DataFrame, staged_games: DataFrame) -> DataFrame:
     return checked.select("game_id", found.alias("problem"), "game_date_est").dropna(subset="problem")
 
 
-def game_header_checks(spark: SparkSession, folder: str) -> DataFrame:
+def game_header_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Published games with a wrong winner flag, a tie, one score, one team, crossed ids or another season."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     return header_problems(league.games, league.staged_games)

@@ -12,7 +12,7 @@ from courtledger.operators.corrections import CORRECTED, rule_position
 from courtledger.operators.joins import keep_keys, lookup_join
 from courtledger.operators.versions import latest_per_key
 from courtledger.plans.box_scores import COLUMNS, VERSION, flagged_versions, pack_versions, unpack_versions
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.schemas import BOX_SCORE_KEY, CORRECTIONS, LANDED_BOX_SCORES
 from courtledger.sources.workspace import materialize
 
@@ -32,9 +32,9 @@ def differing_values(packed: DataFrame) -> DataFrame:
     return count_by_key(cells, cells.columns, "versions").where(F.col("versions") < F.col("dup")).drop("dup")
 
 
-def conflicting_fields(spark: SparkSession, folder: str) -> DataFrame:
+def conflicting_fields(spark: SparkSession, source: Source) -> DataFrame:
     """The columns and values in which the versions of a box score differ, before any correction."""
-    return differing_values(League.landed(spark, folder).packed_box_scores)
+    return differing_values(League.of(spark, source).packed_box_scores)
 
 
 def rule_effects(packed: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -59,9 +59,9 @@ def rule_effects(packed: DataFrame, corrections: DataFrame) -> DataFrame:
     return effects.select(*CORRECTIONS.columns, "copies", *counts, outcome.alias("outcome"))
 
 
-def correction_effects(spark: SparkSession, folder: str) -> DataFrame:
+def correction_effects(spark: SparkSession, source: Source) -> DataFrame:
     """Which correction rules resolve a conflict, match nothing, or delete a box score entirely."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     return rule_effects(league.packed_box_scores, league.corrections)
 
 
@@ -98,9 +98,9 @@ def proposed_rules(raw_box_scores: DataFrame, staged_games: DataFrame, correctio
     ).agg(F.max(F.struct("merit", evidence.alias("name")))["name"].alias("evidence"))
 
 
-def propose_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def propose_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """New correction rules for the conflicts that the list does not yet resolve."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     return proposed_rules(league.raw(LANDED_BOX_SCORES), league.staged_games, league.corrections)
 
 

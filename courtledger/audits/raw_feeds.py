@@ -11,11 +11,10 @@ from courtledger.functions.text import MISSING, is_filled
 from courtledger.operators.aggregates import value_counts
 from courtledger.operators.checks import any_null, dangling_keys, key_violations
 from courtledger.operators.joins import union_all
-from courtledger.operators.layout import spread
 from courtledger.operators.ranking import top_key_counts
+from courtledger.plans.league import League, Source
 from courtledger.plans.staging import is_too_long
 from courtledger.schemas import BOX_SCORE_FILE, CORRECTIONS, GAME_FILE, PLAYER_IDS, SEASONS, TEAM_FILE, Table
-from courtledger.sources.landed import read_landed
 
 # Each link between feeds: the child, the parent, and the child's columns with their partners.
 FEED_LINKS = {
@@ -29,26 +28,26 @@ FEED_LINKS = {
 _PLAIN_NUMBER = r"^[+-]?[0-9]+(?:[.][0-9]+)?\z"
 
 
-def top_repeated_games(spark: SparkSession, folder: str) -> DataFrame:
+def top_repeated_games(spark: SparkSession, source: Source) -> DataFrame:
     """The five game ids that were delivered most often."""
-    headers = read_landed(spark, folder, GAME_FILE).where(is_filled(F.col("game_id")))
+    headers = League.of(spark, source).feed(GAME_FILE).where(is_filled(F.col("game_id")))
     return top_key_counts(headers, ["game_id"], 5)
 
 
-def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+def primary_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Key values that repeat or have a null part, in each of the five keyed feeds."""
     return union_all(
-        key_violations(read_landed(spark, folder, table), table.key).select(
+        key_violations(League.of(spark, source).feed(table), table.key).select(
             F.lit(table.name).alias("table_name"), *_key_parts(table.key), "row_count", "problem"
         )
         for table in (TEAM_FILE, GAME_FILE, BOX_SCORE_FILE, PLAYER_IDS, SEASONS)
     )
 
 
-def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+def foreign_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Ids in the feeds that point to no team, game, player or box score, with the rows that hold them."""
     return union_all(
-        dangling_keys(read_landed(spark, folder, child), read_landed(spark, folder, parent), mapping).select(
+        dangling_keys(League.of(spark, source).feed(child), League.of(spark, source).feed(parent), mapping).select(
             F.lit(name).alias("check_name"), *_key_parts(list(mapping)), "child_rows"
         )
         for name, (child, parent, mapping) in FEED_LINKS.items()
@@ -72,10 +71,10 @@ def offending_values(raw: DataFrame, table: Table) -> DataFrame:
     ).dropna(subset="problem")
 
 
-def field_violations(spark: SparkSession, folder: str) -> DataFrame:
+def field_violations(spark: SparkSession, source: Source) -> DataFrame:
     """The values in box scores and games that are null although required, or too long."""
     tables = (BOX_SCORE_FILE, GAME_FILE)
-    return union_all(offending_values(read_landed(spark, folder, table), table) for table in tables)
+    return union_all(offending_values(League.of(spark, source).feed(table), table) for table in tables)
 
 
 def profile_columns(raw: DataFrame, table: Table) -> DataFrame:
@@ -90,7 +89,7 @@ def profile_columns(raw: DataFrame, table: Table) -> DataFrame:
         F.explode(F.lit(table.columns)).alias("column_name"), F.lit(0).alias("occurrences")
     )
     return (
-        union_all([value_counts(spread(raw), table.columns), every_column])
+        union_all([value_counts(raw, table.columns), every_column])
         .groupBy(F.lit(table.name).alias("table_name"), "column_name")
         .agg(
             F.sum(occurrences).alias("row_count"),
@@ -104,10 +103,10 @@ def profile_columns(raw: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Missing, numeric and distinct values and the greatest length, for every column of the three files."""
     tables = (BOX_SCORE_FILE, GAME_FILE, TEAM_FILE)
-    return union_all(profile_columns(read_landed(spark, folder, table), table) for table in tables)
+    return union_all(profile_columns(League.of(spark, source).feed(table), table) for table in tables)
 
 
 def _key_parts(key: Sequence[str]) -> tuple[Column, Column]:

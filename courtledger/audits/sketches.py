@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from courtledger.functions.numbers import measure
 from courtledger.functions.text import is_filled
 from courtledger.plans.box_scores import played
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.schemas import LANDED_BOX_SCORES, PHASE, Field, Table, typed
 from courtledger.sources.catalog import Database
-from courtledger.sources.landed import read_landed
 
 IDS = ("game_id", "team_id", "player_id")
 ID_SKETCHES = Table(
@@ -54,9 +53,9 @@ def estimate_ids(sketches: DataFrame) -> DataFrame:
     return parts.unionByName(overall, allowMissingColumns=True).select("grain", *ID_SKETCHES.columns)
 
 
-def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_players(spark: SparkSession, source: Source) -> DataFrame:
     """Store sketches of the landed box scores, and estimate distinct players and games from them."""
-    sketches = sketch_ids(read_landed(spark, folder, LANDED_BOX_SCORES))
+    sketches = sketch_ids(League.of(spark, source).feed(LANDED_BOX_SCORES))
     return estimate_ids(Database.scratch(spark).append_table(sketches, ID_SKETCHES))
 
 
@@ -72,9 +71,9 @@ def measure_quantiles(game_log: DataFrame) -> DataFrame:
     return per_measure.select("*", levels).select(*PHASE, "measure_name", "pct_level", "observations", "estimate")
 
 
-def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_measure_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Percentiles of minutes, points, rebounds and assists in one game, for each season phase."""
-    return measure_quantiles(League.landed(spark, folder).game_log)
+    return measure_quantiles(League.of(spark, source).game_log)
 
 
 def heavy_ids(box_scores: DataFrame, share: float = 0.005) -> DataFrame:
@@ -93,6 +92,6 @@ def heavy_ids(box_scores: DataFrame, share: float = 0.005) -> DataFrame:
     )
 
 
-def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Game, team and player ids with an outsized share of the box scores, such as placeholder ids."""
-    return heavy_ids(read_landed(spark, folder, LANDED_BOX_SCORES))
+    return heavy_ids(League.of(spark, source).feed(LANDED_BOX_SCORES))

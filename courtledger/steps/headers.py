@@ -13,58 +13,57 @@ from courtledger.operators.cleaning import fill_sentinel, nullify_sentinel
 from courtledger.operators.ranking import top_key_counts
 from courtledger.plans.defaults import built_in_calendar
 from courtledger.plans.games import SCORES, labelled_headers
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.schemas import GAME_BASICS, GAME_FILE
-from courtledger.sources.landed import read_landed
 
 
-def teams_without_league(spark: SparkSession, folder: str) -> DataFrame:
+def teams_without_league(spark: SparkSession, source: Source) -> DataFrame:
     """The loaded teams without the league id; empty capacities are not yet null."""
-    return League.landed(spark, folder).loaded_teams.drop("league_id")
+    return League.of(spark, source).loaded_teams.drop("league_id")
 
 
-def marked_headers(spark: SparkSession, folder: str) -> DataFrame:
+def marked_headers(spark: SparkSession, source: Source) -> DataFrame:
     """Every header with its missing values marked, including those that are too long to be staged."""
-    return fill_sentinel(read_landed(spark, folder, GAME_FILE), GAME_FILE.columns)
+    return fill_sentinel(League.of(spark, source).feed(GAME_FILE), GAME_FILE.columns)
 
 
-def headers_with_null_scores(spark: SparkSession, folder: str) -> DataFrame:
+def headers_with_null_scores(spark: SparkSession, source: Source) -> DataFrame:
     """The staged headers once a missing score has become null."""
-    staged = League.landed(spark, folder).staged_games.select(*GAME_FILE.columns)
+    staged = League.of(spark, source).staged_games.select(*GAME_FILE.columns)
     return nullify_sentinel(staged, dict.fromkeys(SCORES, MISSING))
 
 
-def headers_in_phases(spark: SparkSession, folder: str) -> DataFrame:
+def headers_in_phases(spark: SparkSession, source: Source) -> DataFrame:
     """Every readable header, once for each calendar phase that encloses its date."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     return labelled_headers(league.staged_games, league.calendar)
 
 
-def built_in_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def built_in_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Every game date against the built-in calendar, to see what going without a calendar would give."""
-    return date_coverage(read_landed(spark, folder, GAME_FILE), built_in_calendar(spark))
+    return date_coverage(League.of(spark, source).feed(GAME_FILE), built_in_calendar(spark))
 
 
-def candidate_games(spark: SparkSession, folder: str) -> DataFrame:
+def candidate_games(spark: SparkSession, source: Source) -> DataFrame:
     """The labelled headers with repeats merged, before any game is withheld."""
-    return headers_in_phases(spark, folder).distinct()
+    return headers_in_phases(spark, source).distinct()
 
 
-def candidates_per_game(spark: SparkSession, folder: str) -> DataFrame:
+def candidates_per_game(spark: SparkSession, source: Source) -> DataFrame:
     """How many different candidate rows each game has."""
-    return count_by_key(candidate_games(spark, folder), GAME_BASICS.key)
+    return count_by_key(candidate_games(spark, source), GAME_BASICS.key)
 
 
-def most_contested_games(spark: SparkSession, folder: str) -> DataFrame:
+def most_contested_games(spark: SparkSession, source: Source) -> DataFrame:
     """The five games with the most candidate rows."""
-    return top_key_counts(candidate_games(spark, folder), GAME_BASICS.key, 5)
+    return top_key_counts(candidate_games(spark, source), GAME_BASICS.key, 5)
 
 
-def contested_games(spark: SparkSession, folder: str) -> DataFrame:
+def contested_games(spark: SparkSession, source: Source) -> DataFrame:
     """The game ids that would break the game table's key."""
-    return key_violations(candidate_games(spark, folder), GAME_BASICS.key)
+    return key_violations(candidate_games(spark, source), GAME_BASICS.key)
 
 
-def games_of_seasons(spark: SparkSession, folder: str, seasons: tuple[str, ...] = ("2020", "2021")) -> DataFrame:
+def games_of_seasons(spark: SparkSession, source: Source, seasons: tuple[str, ...] = ("2020", "2021")) -> DataFrame:
     """The clean games of the seasons that the leaderboard covers."""
-    return League.landed(spark, folder).games.where(F.col("season").isin(*seasons))
+    return League.of(spark, source).games.where(F.col("season").isin(*seasons))

@@ -12,101 +12,100 @@ from courtledger.operators.corrections import delete_corrections
 from courtledger.operators.joins import delete_keys, lookup_join, orphan_keys
 from courtledger.operators.ranking import preview
 from courtledger.plans.box_scores import COLUMNS, published_ratio
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.plans.seasons import AVERAGED, leaderboard
 from courtledger.plans.tables import normalize_box_scores
 from courtledger.schemas import BOX_SCORE_FILE, BOX_SCORE_KEY, MEASURES, PHASE, SEASON_STATS, SHOTS
-from courtledger.sources.landed import read_landed
 
 
-def incomplete_lines(spark: SparkSession, folder: str) -> DataFrame:
+def incomplete_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The raw lines with a null in a required column."""
-    return checks.null_violations(read_landed(spark, folder, BOX_SCORE_FILE), BOX_SCORE_FILE.required)
+    return checks.null_violations(League.of(spark, source).feed(BOX_SCORE_FILE), BOX_SCORE_FILE.required)
 
 
-def overlong_lines(spark: SparkSession, folder: str) -> DataFrame:
+def overlong_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The raw lines that staging rejects for a value longer than its column."""
-    return checks.width_violations(read_landed(spark, folder, BOX_SCORE_FILE), BOX_SCORE_FILE.widths)
+    return checks.width_violations(League.of(spark, source).feed(BOX_SCORE_FILE), BOX_SCORE_FILE.widths)
 
 
-def impossible_lines(spark: SparkSession, folder: str) -> DataFrame:
+def impossible_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The raw lines with more shots made than attempted, whether or not cleaning keeps them."""
-    return checks.bound_violations(read_landed(spark, folder, BOX_SCORE_FILE), SHOTS.values())
+    return checks.bound_violations(League.of(spark, source).feed(BOX_SCORE_FILE), SHOTS.values())
 
 
-def narrowed_lines(spark: SparkSession, folder: str) -> DataFrame:
+def narrowed_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The staged lines cut to the 24 columns of a box score. Repeats stay."""
-    return League.landed(spark, folder).staged_box_scores.select(*COLUMNS)
+    return League.of(spark, source).staged_box_scores.select(*COLUMNS)
 
 
-def merged_lines(spark: SparkSession, folder: str) -> DataFrame:
+def merged_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The narrowed lines merged after their percentages have been written with three decimals."""
     ratios = {name: published_ratio(F.col(name)) for name in SHOTS}
-    return narrowed_lines(spark, folder).withColumns(ratios).distinct()
+    return narrowed_lines(spark, source).withColumns(ratios).distinct()
 
 
-def lines_without_strays(spark: SparkSession, folder: str) -> DataFrame:
+def lines_without_strays(spark: SparkSession, source: Source) -> DataFrame:
     """The narrowed lines with every measure null for a player who did not play."""
-    return nullify_when(narrowed_lines(spark, folder), F.col("mins") == MISSING, MEASURES)
+    return nullify_when(narrowed_lines(spark, source), F.col("mins") == MISSING, MEASURES)
 
 
-def contested_box_scores(spark: SparkSession, folder: str) -> DataFrame:
+def contested_box_scores(spark: SparkSession, source: Source) -> DataFrame:
     """The players and games with several versions, before any correction."""
-    return aggregates.duplicate_keys(normalize_box_scores(spark, folder), BOX_SCORE_KEY)
+    return aggregates.duplicate_keys(normalize_box_scores(spark, source), BOX_SCORE_KEY)
 
 
-def contested_box_score_count(spark: SparkSession, folder: str) -> DataFrame:
+def contested_box_score_count(spark: SparkSession, source: Source) -> DataFrame:
     """How many players and games have several versions, before any correction."""
-    return aggregates.count_duplicate_keys(normalize_box_scores(spark, folder), BOX_SCORE_KEY)
+    return aggregates.count_duplicate_keys(normalize_box_scores(spark, source), BOX_SCORE_KEY)
 
 
-def standing_versions(spark: SparkSession, folder: str) -> DataFrame:
+def standing_versions(spark: SparkSession, source: Source) -> DataFrame:
     """The versions that no correction rule deletes."""
-    corrections = League.landed(spark, folder).corrections
-    return delete_corrections(normalize_box_scores(spark, folder), corrections, BOX_SCORE_KEY, COLUMNS)
+    corrections = League.of(spark, source).corrections
+    return delete_corrections(normalize_box_scores(spark, source), corrections, BOX_SCORE_KEY, COLUMNS)
 
 
-def unknown_player_ids(spark: SparkSession, folder: str) -> DataFrame:
+def unknown_player_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The player ids of staged lines that the player table lacks."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     return orphan_keys(league.staged_box_scores, league.players, ["player_id"])
 
 
-def lines_of_known_players(spark: SparkSession, folder: str) -> DataFrame:
+def lines_of_known_players(spark: SparkSession, source: Source) -> DataFrame:
     """The narrowed lines left when those of unknown players are deleted."""
-    return delete_keys(narrowed_lines(spark, folder), unknown_player_ids(spark, folder), ["player_id"])
+    return delete_keys(narrowed_lines(spark, source), unknown_player_ids(spark, source), ["player_id"])
 
 
-def lines_with_abbreviation(spark: SparkSession, folder: str) -> DataFrame:
+def lines_with_abbreviation(spark: SparkSession, source: Source) -> DataFrame:
     """Each staged line's ids with the abbreviation that it carries and the one in the team table."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     lines = league.staged_box_scores.select("game_id", "team_id", "player_id", "team_abbreviation")
     return lookup_join(lines, league.teams.select("team_id", "abbreviation"), ["team_id"])
 
 
-def lines_with_phase(spark: SparkSession, folder: str) -> DataFrame:
+def lines_with_phase(spark: SparkSession, source: Source) -> DataFrame:
     """Each staged line's ids with the date and phase of its game; null if the game is not published."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     lines = league.staged_box_scores.select("game_id", "team_id", "player_id")
     return lookup_join(lines, league.games.select("game_id", "game_date_est", *PHASE), ["game_id"])
 
 
-def box_score_preview(spark: SparkSession, folder: str) -> DataFrame:
+def box_score_preview(spark: SparkSession, source: Source) -> DataFrame:
     """The ten clean box scores with the lowest keys."""
-    return preview(League.landed(spark, folder).box_scores, 10, BOX_SCORE_KEY)
+    return preview(League.of(spark, source).box_scores, 10, BOX_SCORE_KEY)
 
 
-def season_means(spark: SparkSession, folder: str) -> DataFrame:
+def season_means(spark: SparkSession, source: Source) -> DataFrame:
     """The 16 rounded means per player, team, season and phase."""
-    return aggregates.zero_filled_means(League.landed(spark, folder).game_log, SEASON_STATS.key, AVERAGED)
+    return aggregates.zero_filled_means(League.of(spark, source).game_log, SEASON_STATS.key, AVERAGED)
 
 
-def season_shooting(spark: SparkSession, folder: str) -> DataFrame:
+def season_shooting(spark: SparkSession, source: Source) -> DataFrame:
     """The rounded means of shots made and attempted, and the percentages that are taken from them."""
     shots = [name for pair in SHOTS.values() for name in pair]
-    return aggregates.ratio_of_means(season_means(spark, folder).select(*SEASON_STATS.key, *shots), SHOTS)
+    return aggregates.ratio_of_means(season_means(spark, source).select(*SEASON_STATS.key, *shots), SHOTS)
 
 
-def shooting_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+def shooting_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
     """The 20 highest field-goal percentages of 2020 and 2021, where impossible lines come to the top."""
-    return leaderboard(League.landed(spark, folder).season_stats, ["2020", "2021"], "fg_pct")
+    return leaderboard(League.of(spark, source).season_stats, ["2020", "2021"], "fg_pct")

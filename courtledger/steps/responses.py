@@ -9,49 +9,48 @@ from courtledger.functions.dates import activity_status, year_span
 from courtledger.functions.json_cells import cell_text, zip_lookup
 from courtledger.operators.joins import keep_keys
 from courtledger.operators.layout import spread
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.plans.players import PROFILE_FIELDS, USABLE, first_result_rows, profile_cell, profile_year
 from courtledger.schemas import PLAYER_IDS, PLAYER_PAYLOADS
-from courtledger.sources.landed import read_landed
 
 
-def listed_responses(spark: SparkSession, folder: str) -> DataFrame:
+def listed_responses(spark: SparkSession, source: Source) -> DataFrame:
     """The responses to ids that are on the list of players to fetch."""
-    responses, listed = (read_landed(spark, folder, table) for table in (PLAYER_PAYLOADS, PLAYER_IDS))
+    responses, listed = (League.of(spark, source).feed(table) for table in (PLAYER_PAYLOADS, PLAYER_IDS))
     return keep_keys(responses, listed, ["player_id"])
 
 
-def responses_with_a_row(spark: SparkSession, folder: str) -> DataFrame:
+def responses_with_a_row(spark: SparkSession, source: Source) -> DataFrame:
     """The responses left when error pages, cut-off text and empty result sets are skipped."""
-    return _with_a_row(spark, folder).select(*PLAYER_PAYLOADS.columns)
+    return _with_a_row(spark, source).select(*PLAYER_PAYLOADS.columns)
 
 
-def display_names(spark: SparkSession, folder: str) -> DataFrame:
+def display_names(spark: SparkSession, source: Source) -> DataFrame:
     """The cell under ``DISPLAY_NAME``, which the player table does not keep, of each response with a row."""
     name = cell_text(zip_lookup(F.col("headers"), F.col("row"), "DISPLAY_NAME"))
-    return _with_a_row(spark, folder).select("response_id", name.alias("display_name"))
+    return _with_a_row(spark, source).select("response_id", name.alias("display_name"))
 
 
-def uncleaned_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def uncleaned_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The profile fields of each usable response as they were sent, before blanks become ``'None'``."""
-    return _of_usable(spark, folder, *(cell_text(profile_cell(name)).alias(name.lower()) for name in PROFILE_FIELDS))
+    return _of_usable(spark, source, *(cell_text(profile_cell(name)).alias(name.lower()) for name in PROFILE_FIELDS))
 
 
-def career_lengths(spark: SparkSession, folder: str) -> DataFrame:
+def career_lengths(spark: SparkSession, source: Source) -> DataFrame:
     """The years between the first and last season in each usable response; 0 if either is blank."""
-    return _of_usable(spark, folder, year_span(profile_year("FROM_YEAR"), profile_year("TO_YEAR")).alias("years"))
+    return _of_usable(spark, source, year_span(profile_year("FROM_YEAR"), profile_year("TO_YEAR")).alias("years"))
 
 
-def activity(spark: SparkSession, folder: str) -> DataFrame:
+def activity(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each usable response makes its player active or retired in the reporting year."""
-    status = activity_status(profile_year("TO_YEAR"), League.landed(spark, folder).as_of_year)
-    return _of_usable(spark, folder, status.alias("status"))
+    status = activity_status(profile_year("TO_YEAR"), League.of(spark, source).as_of_year)
+    return _of_usable(spark, source, status.alias("status"))
 
 
-def _with_a_row(spark: SparkSession, folder: str) -> DataFrame:
-    return first_result_rows(spread(read_landed(spark, folder, PLAYER_PAYLOADS))).dropna(subset=["headers", "row"])
+def _with_a_row(spark: SparkSession, source: Source) -> DataFrame:
+    return first_result_rows(spread(League.of(spark, source).feed(PLAYER_PAYLOADS))).dropna(subset=["headers", "row"])
 
 
-def _of_usable(spark: SparkSession, folder: str, *columns: Column) -> DataFrame:
-    usable = League.landed(spark, folder).judged_responses.where(F.col("verdict") == USABLE)
+def _of_usable(spark: SparkSession, source: Source, *columns: Column) -> DataFrame:
+    usable = League.of(spark, source).judged_responses.where(F.col("verdict") == USABLE)
     return usable.select("response_id", *columns)

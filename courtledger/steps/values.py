@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,70 +13,70 @@ from courtledger.functions.text import scrub_apostrophes
 from courtledger.operators.aggregates import value_counts
 from courtledger.plans.box_scores import published_ratio
 from courtledger.plans.games import SCORES
+from courtledger.plans.league import League, Source
 from courtledger.plans.seasons import AVERAGED
 from courtledger.schemas import BOX_SCORE_FILE, GAME_FILE, SHOTS, Table
-from courtledger.sources.landed import read_landed
 
 
-def name_readings(spark: SparkSession, folder: str) -> DataFrame:
+def name_readings(spark: SparkSession, source: Source) -> DataFrame:
     """Names and comments of the box scores as they are stored, without apostrophes."""
     columns = ["team_city", "player_name", "nickname", "comment_text"]
-    return _readings(spark, folder, BOX_SCORE_FILE, columns, scrub_apostrophes)
+    return _readings(spark, source, BOX_SCORE_FILE, columns, scrub_apostrophes)
 
 
-def date_readings(spark: SparkSession, folder: str) -> DataFrame:
+def date_readings(spark: SparkSession, source: Source) -> DataFrame:
     """The date that each delivered game date stands for; null if it is unreadable."""
-    return _readings(spark, folder, GAME_FILE, ["game_date_est"], text_to_date)
+    return _readings(spark, source, GAME_FILE, ["game_date_est"], text_to_date)
 
 
-def score_readings(spark: SparkSession, folder: str) -> DataFrame:
+def score_readings(spark: SparkSession, source: Source) -> DataFrame:
     """The whole number that each delivered final score is rounded to; null if it is none."""
-    return _readings(spark, folder, GAME_FILE, SCORES, numbers.text_to_int)
+    return _readings(spark, source, GAME_FILE, SCORES, numbers.text_to_int)
 
 
-def measure_readings(spark: SparkSession, folder: str) -> DataFrame:
+def measure_readings(spark: SparkSession, source: Source) -> DataFrame:
     """The leading number of each measure in the box scores; null for a null."""
-    return _readings(spark, folder, BOX_SCORE_FILE, AVERAGED, numbers.numeric_prefix)
+    return _readings(spark, source, BOX_SCORE_FILE, AVERAGED, numbers.numeric_prefix)
 
 
-def averaged_readings(spark: SparkSession, folder: str) -> DataFrame:
+def averaged_readings(spark: SparkSession, source: Source) -> DataFrame:
     """What minutes and plus-minus, the measures most often missing, contribute to an average."""
-    return _readings(spark, folder, BOX_SCORE_FILE, ["mins", "plus_minus"], numbers.number_or_zero)
+    return _readings(spark, source, BOX_SCORE_FILE, ["mins", "plus_minus"], numbers.number_or_zero)
 
 
-def shot_count_readings(spark: SparkSession, folder: str) -> DataFrame:
+def shot_count_readings(spark: SparkSession, source: Source) -> DataFrame:
     """The whole numbers by which shots made and attempted are compared."""
     columns = [name for pair in SHOTS.values() for name in pair]
-    return _readings(spark, folder, BOX_SCORE_FILE, columns, numbers.integer_prefix)
+    return _readings(spark, source, BOX_SCORE_FILE, columns, numbers.integer_prefix)
 
 
-def header_ratio_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The shooting ratios of the game headers, written with three decimals."""
+def header_ratio_readings(spark: SparkSession, source: Source) -> DataFrame:
+    """The shooting ratios of the game headers, written with three decimals. A missing one stays null."""
     columns = [f"{name}_{side}" for name in SHOTS for side in ("home", "away")]
-    return _readings(spark, folder, GAME_FILE, columns, partial(numbers.reformat_fixed, places=3))
+    return _readings(spark, source, GAME_FILE, columns, published_ratio)
 
 
-def box_ratio_readings(spark: SparkSession, folder: str) -> DataFrame:
+def box_ratio_readings(spark: SparkSession, source: Source) -> DataFrame:
     """The shooting ratios of the box scores as they are published: null if missing, else three decimals."""
-    return _readings(spark, folder, BOX_SCORE_FILE, list(SHOTS), published_ratio)
+    return _readings(spark, source, BOX_SCORE_FILE, list(SHOTS), published_ratio)
 
 
-def rounded_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def rounded_scoring(spark: SparkSession, source: Source) -> DataFrame:
     """Each raw player id's mean points per line, before and after rounding with ties to even."""
     mean = F.avg(numbers.measure("pts"))
-    players = read_landed(spark, folder, BOX_SCORE_FILE).groupBy("player_id")
+    players = League.of(spark, source).feed(BOX_SCORE_FILE).groupBy("player_id")
     return players.agg(mean.alias("mean_pts"), numbers.round_even(mean, 1).alias("pts"))
 
 
-def three_point_percentages(spark: SparkSession, folder: str) -> DataFrame:
+def three_point_percentages(spark: SparkSession, source: Source) -> DataFrame:
     """Each raw player id's three-point totals and percentage, which is defined also without an attempt."""
     made, attempted = (F.sum(numbers.measure(name)) for name in SHOTS["fg3_pct"])
-    players = read_landed(spark, folder, BOX_SCORE_FILE).groupBy("player_id")
+    players = League.of(spark, source).feed(BOX_SCORE_FILE).groupBy("player_id")
     percentage = numbers.guarded_percent(made, attempted)
     return players.agg(made.alias("fg3m"), attempted.alias("fg3a"), percentage.alias("fg3_pct"))
 
 
 def _readings(
-    spark: SparkSession, folder: str, table: Table, columns: Sequence[str], read: Callable[[Column], Column]
+    spark: SparkSession, source: Source, table: Table, columns: Sequence[str], read: Callable[[Column], Column]
 ) -> DataFrame:
-    return value_counts(read_landed(spark, folder, table), columns).withColumn("reading", read(F.col("text")))
+    return value_counts(League.of(spark, source).feed(table), columns).withColumn("reading", read(F.col("text")))
