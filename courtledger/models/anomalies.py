@@ -9,7 +9,7 @@ from courtledger.audits.consistency import with_fault_count
 from courtledger.functions.numbers import clock_minutes, measure
 from courtledger.operators.joins import lookup_join
 from courtledger.plans.box_scores import played
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.sources.workspace import materialize
 
 WATCHED = ("pts", "fga", "fg3a", "fta", "oreb", "dreb", "ast", "stl", "blk", "tos", "pf")
@@ -39,9 +39,9 @@ def unusual_lines(box_scores: DataFrame, threshold: float = 5.0) -> DataFrame:
     return scored.where(F.abs("score") > threshold).select(*compared.columns, "score")
 
 
-def box_score_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def box_score_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Suspicious counts in otherwise sound box scores, with the expected value and a score."""
-    return unusual_lines(League.landed(spark, folder).box_scores)
+    return unusual_lines(League.of(spark, source).box_scores)
 
 
 def _with_expected_counts(lines: DataFrame) -> DataFrame:

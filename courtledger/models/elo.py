@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtledger.operators.joins import lookup_join, union_all
 from courtledger.plans.games import by_side, decided
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.schemas import Field, Table
 from courtledger.sources.landed import inline_table
 from courtledger.sources.workspace import materialize, scratch_folder
@@ -45,9 +45,9 @@ def elo_ratings(games: DataFrame) -> DataFrame:
     return read(*paths).dropna(subset="games") if paths else ratings
 
 
-def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def team_elo_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Every team's strength through time, as Elo ratings updated month by month."""
-    return elo_ratings(League.landed(spark, folder).games)
+    return elo_ratings(League.of(spark, source).games)
 
 
 def _after_month(ratings: DataFrame, pairings: DataFrame) -> DataFrame:

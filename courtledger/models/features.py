@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,9 +36,14 @@ def style_spreads() -> Column:
     return F.array(*map(spread, STYLE_MEASURES))
 
 
-def clipped(value: Column, low: float, high: float) -> Column:
-    """``value`` held within bounds, so that one typing error cannot ruin a fit."""
-    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
+def damped(value: Column, scale: float) -> Column:
+    """``value`` in units of ``scale``: nearly linear up to there and logarithmic beyond.
+
+    Order is kept, so no value is cut off, and yet one typing error cannot ruin a fit. ``sinh`` undoes it.
+    """
+    half = F.least(F.abs(value), F.lit(sys.float_info.max)) / scale / 2
+    # This is asinh, in a form that does not overflow.
+    return F.signum(value) * (F.log(half + F.hypot(half, 0.5)) + math.log(2))
 
 
 def earlier_totals(games: DataFrame, key: str, value: str, horizons: Mapping[str, int | None]) -> DataFrame:

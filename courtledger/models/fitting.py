@@ -19,6 +19,7 @@ EVALUATION = Table(
     "evaluation", (Field("metric"), Field("rows", "bigint"), *typed("model baseline", "double"), Field("model_path"))
 )
 ANCHOR_WEIGHT = 1e-3
+MAX_ITERATIONS = 300
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,11 @@ def with_anchors(training: DataFrame, labels: Sequence[float], dimensions: int)
     return training.select("label", "features", F.lit(1.0).alias("weight")).union(anchors)
 
 
+def warn_unless_converged(model: str, iterations: int, max_iterations: int) -> None:
+    if iterations >= max_iterations:
+        log.warning("%s has not converged after %d iterations; allow more for a better fit", model, iterations)
+
+
 class SavedModel:
     """Fits a model, saves it under a new name in ``folder``, and scores with the copy loaded from there."""
 
@@ -46,6 +52,7 @@ class SavedModel:
         self.folder = folder
         self.path = f"{folder}/model-{uuid.uuid4().hex}"
         fitted = estimator.fit(training)
+        warn_unless_converged(type(estimator).__name__, fitted.summary.totalIterations, estimator.getMaxIter())
         fitted.save(self.path)
         self.model = type(fitted).load(self.path)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,12 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions.numbers import measure
-from courtledger.models.features import clipped, earlier_totals
+from courtledger.models.features import damped, earlier_totals
 from courtledger.models.fitting import SavedModel, feature_vector, with_anchors
 from courtledger.operators.joins import lookup_join
 from courtledger.plans.box_scores import played
 from courtledger.plans.games import SIDES, by_side, decided
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.schemas import BOX_SCORE_KEY
 from courtledger.sources.workspace import materialize, scratch_folder
 
@@ -27,8 +28,8 @@ TEAM_HORIZONS = {"all": None, "recent": 30}
 PLAYER_HORIZONS = {"all": None, "season": 30, "recent": 8}
 # A team's record is diluted with this many even games, so that a short one counts for little.
 TEAM_PRIOR_GAMES = 5
-# Larger margins and point totals are typing errors. They are clipped for learning.
-MAX_MARGIN, MAX_POINTS = 80, 100
+# A clear margin and a good night's points. Far larger values, mostly typing errors, are damped for learning.
+MARGIN_SCALE, POINTS_SCALE = 20, 20
 _NEVER_CERTAIN = 1e-6
 
 
@@ -38,16 +39,16 @@ def home_win_forecast(games: DataFrame, model_folder: str, first_test_day: date
     estimator = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-9)
     model = SavedModel(estimator, with_anchors(training, [0.0, 1.0], len(TEAM_HORIZONS)), model_folder)
 
-    chance = clipped(vector_to_array(F.col("probability"))[1], _NEVER_CERTAIN, 1 - _NEVER_CERTAIN)
+    chance = _NEVER_CERTAIN + (1 - 2 * _NEVER_CERTAIN) * vector_to_array(F.col("probability"))[1]
     forecast = model.score(test).select("game_id", "home_won", chance.alias("home_win_probability"))
     usual_share = _mean(training, "label")
     model.report(forecast, "log_loss", _log_loss(F.col("home_win_probability")), _log_loss(usual_share))
     return forecast
 
 
-def home_win_model(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+def home_win_model(spark: SparkSession, source: Source, model_folder: str | None = None) -> DataFrame:
     """The chance of a home win in every decided game of the test period, beside the true outcome."""
-    return home_win_forecast(League.landed(spark, folder).games, model_folder or scratch_folder(spark, "model"))
+    return home_win_forecast(League.of(spark, source).games, model_folder or scratch_folder(spark, "model"))
 
 
 def points_forecast(game_log: DataFrame, model_folder: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
@@ -57,21 +58,21 @@ def points_forecast(game_log: DataFrame, model_folder: str, first_test_day: date
     estimator = LinearRegression(weightCol="weight", regParam=0.001, solver="normal")
     model = SavedModel(estimator, with_anchors(training, [0.0], len(PLAYER_HORIZONS) + 1), model_folder)
 
-    predicted = clipped(F.col("prediction"), 0.0, MAX_POINTS)
+    predicted = F.least(POINTS_SCALE * F.sinh(F.greatest("prediction", F.lit(0.0))), F.lit(sys.float_info.max))
     forecast = model.score(test).select(*BOX_SCORE_KEY, "pts", predicted.alias("predicted_pts"))
     errors = (F.abs(F.col("pts") - guess) for guess in (F.col("predicted_pts"), _mean(training, "pts")))
     model.report(forecast, "mean_absolute_error", *errors)
     return forecast
 
 
-def player_points_forecast(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+def player_points_forecast(spark: SparkSession, source: Source, model_folder: str | None = None) -> DataFrame:
     """The predicted and the true points of every game played in the test period."""
-    return points_forecast(League.landed(spark, folder).game_log, model_folder or scratch_folder(spark, "model"))
+    return points_forecast(League.of(spark, source).game_log, model_folder or scratch_folder(spark, "model"))
 
 
 def _match_ups(results: DataFrame) -> DataFrame:
     """One example per game. Its features are the home team's lead in mean past margin, per horizon."""
-    margins = by_side(results).withColumn("margin", clipped(F.col("margin"), -MAX_MARGIN, MAX_MARGIN))
+    margins = by_side(results).withColumn("margin", damped(F.col("margin"), MARGIN_SCALE))
     history = earlier_totals(margins, "team_id", "margin", TEAM_HORIZONS)
     form = F.array(*(F.col(f"{span}_margin") / (F.col(f"{span}_games") + TEAM_PRIOR_GAMES) for span in TEAM_HORIZONS))
     for side, name in zip(SIDES, ("home_form", "visitor_form")):
@@ -90,7 +91,7 @@ def _scoring_histories(games: DataFrame) -> DataFrame:
     Each mean is diluted with one scoreless game, and that game's weight is a feature too. So the fit learns
     what to expect of a player with little or no history.
     """
-    labelled = games.withColumn("label", clipped(F.col("pts"), 0.0, MAX_POINTS))
+    labelled = games.withColumn("label", damped(F.col("pts"), POINTS_SCALE))
     history = earlier_totals(labelled, "player_id", "label", PLAYER_HORIZONS)
     means = [F.col(f"{span}_label") / (F.col(f"{span}_games") + 1) for span in PLAYER_HORIZONS]
     features = feature_vector([*means, 1 / (F.col("all_games") + 1)])

@@ -9,7 +9,7 @@ from courtledger.functions.numbers import measure
 from courtledger.operators.joins import join_known, lookup_join, union_all
 from courtledger.operators.linear import conjugate_gradient
 from courtledger.plans.games import scored, with_own_side
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.sources.workspace import materialize
 
 GAME_MINUTES = 48
@@ -49,9 +49,9 @@ def player_impacts(game_log: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     )
 
 
-def adjusted_plus_minus(spark: SparkSession, folder: str) -> DataFrame:
+def adjusted_plus_minus(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's effect on the margin per 48 minutes, allowing for teammates, opponents and the venue."""
-    return player_impacts(League.landed(spark, folder).game_log)
+    return player_impacts(League.of(spark, source).game_log)
 
 
 def _design_matrix(game_log: DataFrame) -> DataFrame:

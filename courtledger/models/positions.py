@@ -6,21 +6,20 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.functions.numbers import measure
-from courtledger.models.features import STYLE_MEASURES, career_sums, clipped
-from courtledger.models.fitting import SavedModel, feature_vector, with_anchors
-from courtledger.plans.league import League
+from courtledger.functions.numbers import height_inches, measure
+from courtledger.models.features import STYLE_MEASURES, career_sums, damped
+from courtledger.models.fitting import MAX_ITERATIONS, SavedModel, feature_vector, with_anchors
+from courtledger.plans.league import League, Source
 from courtledger.sources.workspace import materialize, scratch_folder
 
 POSITIONS = ["G", "F", "C"]
 MIN_GAMES = 10
-MAX_PER_MINUTE = 3
 TYPICAL_INCHES, TYPICAL_POUNDS = 78, 215
 
-_FEET_AND_INCHES = r"^([0-9])-([0-9]{1,2})\z"
 
-
-def predicted_positions(players: DataFrame, box_scores: DataFrame, model_folder: str) -> DataFrame:
+def predicted_positions(
+    players: DataFrame, box_scores: DataFrame, model_folder: str, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Multinomial logistic regression of the position on production per minute and body size.
 
     Players whose id ends in 0 or 5 are held out to measure its accuracy.
@@ -38,7 +37,9 @@ def predicted_positions(players: DataFrame, box_scores: DataFrame, model_folder:
     known, held_out = F.col("known_position"), F.col("held_out")
     label = F.array_position(F.lit(POSITIONS), known) - 1.0
     training = examples.where(known.isNotNull() & ~held_out).withColumn("label", label)
-    estimator = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4)
+    estimator = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=0.01, maxIter=max_iterations, tol=1e-4
+    )
     model = SavedModel(estimator, with_anchors(training, [0.0, 1.0, 2.0], len(features)), model_folder)
 
     predicted = F.get(F.lit(POSITIONS), F.col("prediction").cast("int")).alias("predicted_position")
@@ -49,17 +50,17 @@ def predicted_positions(players: DataFrame, box_scores: DataFrame, model_folder:
     return scored
 
 
-def position_classifier(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+def position_classifier(spark: SparkSession, source: Source, model_folder: str | None = None) -> DataFrame:
     """The likely position of every player with ten games played, beside the recorded one."""
-    league = League.landed(spark, folder)
+    league = League.of(spark, source)
     return predicted_positions(league.players, league.box_scores, model_folder or scratch_folder(spark, "model"))
 
 
 def _features() -> list[Column]:
     """Rates per minute, and each size relative to a typical one. A missing or absurd size is flagged instead."""
-    features = [clipped(F.zeroifnull(F.try_divide(name, "total_mins")), 0, MAX_PER_MINUTE) for name in STYLE_MEASURES]
-    feet, inches = (F.regexp_extract("height", _FEET_AND_INCHES, part).try_cast("double") for part in (1, 2))
-    for relative in ((12 * feet + inches) / TYPICAL_INCHES, measure("weight") / TYPICAL_POUNDS):
+    rates = (F.try_divide(name, "total_mins") for name in STYLE_MEASURES)
+    features = [damped(F.nanvl(F.zeroifnull(rate), F.lit(0.0)), 1) for rate in rates]
+    for relative in (height_inches(F.col("height")) / TYPICAL_INCHES, measure("weight") / TYPICAL_POUNDS):
         believable = F.when(relative.between(0.5, 2), relative - 1)
         features += [F.zeroifnull(believable), believable.isNull().cast("double")]
     return features

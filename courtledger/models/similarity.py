@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtledger.models.features import STYLE_MEASURES, style_spreads
 from courtledger.operators.joins import lookup_join
 from courtledger.operators.neighbors import nearest_neighbors
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.sources.workspace import materialize
 
 
@@ -35,6 +35,6 @@ def comparable_seasons(season_stats: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def similar_player_seasons(spark: SparkSession, folder: str) -> DataFrame:
+def similar_player_seasons(spark: SparkSession, source: Source) -> DataFrame:
     """The five most similar lines of other players for every regular-season line."""
-    return comparable_seasons(League.landed(spark, folder).season_stats)
+    return comparable_seasons(League.of(spark, source).season_stats)

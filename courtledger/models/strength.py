@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtledger.operators.joins import lookup_join
 from courtledger.operators.linear import conjugate_gradient
 from courtledger.plans.games import by_side, scored
-from courtledger.plans.league import League
+from courtledger.plans.league import League, Source
 from courtledger.schemas import PHASE
 from courtledger.sources.workspace import materialize
 
@@ -53,6 +53,6 @@ def strength_ratings(games: DataFrame, tolerance: float = 2e-5) -> DataFrame:
     return solved.join(system, key).select(*key, "games", rating.alias("rating"))
 
 
-def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def team_strength_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Scoring margins adjusted for the strength of the opponents, per team and phase; 100 is average."""
-    return strength_ratings(League.landed(spark, folder).games)
+    return strength_ratings(League.of(spark, source).games)

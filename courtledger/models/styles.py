@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.models.features import STYLE_MEASURES, career_sums, style_spreads
-from courtledger.models.fitting import feature_vector
-from courtledger.plans.league import League
+from courtledger.models.fitting import MAX_ITERATIONS, feature_vector, warn_unless_converged
+from courtledger.plans.league import League, Source
 from courtledger.session import run_together
 from courtledger.sources.commits import write_export
 from courtledger.sources.workspace import checkpoint, materialize, scratch_folder
@@ -22,7 +22,7 @@ _SEEDS = (1, 2, 3, 4)
 _PLAYERS_PER_PARTITION = 200_000
 
 
-def playing_styles(box_scores: DataFrame, model_folder: str) -> DataFrame:
+def playing_styles(box_scores: DataFrame, model_folder: str, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """k-means on standardised production per minute. The centres and the scaling go to ``model_folder``."""
     careers = career_sums(box_scores).where(F.col("total_mins") >= MIN_MINUTES)
     rates = materialize(careers.withColumns({name: F.col(name) / F.col("total_mins") for name in STYLE_MEASURES}))
@@ -31,7 +31,7 @@ def playing_styles(box_scores: DataFrame, model_folder: str) -> DataFrame:
         name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
         for name, mean, spread in zip(STYLE_MEASURES, means, spreads)
     }
-    assigned = materialize(_cluster(rates.withColumns(standardised), players))
+    assigned = materialize(_cluster(rates.withColumns(standardised), players, max_iterations))
 
     centres = assigned.groupBy("archetype").agg(F.array(*map(F.avg, STYLE_MEASURES)).alias("centre"))
     scaling = {
@@ -47,12 +47,12 @@ def playing_styles(box_scores: DataFrame, model_folder: str) -> DataFrame:
     return with_centre.select("player_id", "total_mins", "archetype", distance.alias("distance"))
 
 
-def player_archetypes(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+def player_archetypes(spark: SparkSession, source: Source, model_folder: str | None = None) -> DataFrame:
     """Every regular player's playing style, out of six, and their distance from its centre."""
-    return playing_styles(League.landed(spark, folder).box_scores, model_folder or scratch_folder(spark, "model"))
+    return playing_styles(League.of(spark, source).box_scores, model_folder or scratch_folder(spark, "model"))
 
 
-def _cluster(points: DataFrame, count: int) -> DataFrame:
+def _cluster(points: DataFrame, count: int, max_iterations: int) -> DataFrame:
     """Add ``archetype`` from the tightest of several seeded k-means runs."""
     # MLlib can fail when asked for more clusters than there are different points.
     clusters = points.select(*STYLE_MEASURES).distinct().limit(STYLES).count()
@@ -61,7 +61,9 @@ def _cluster(points: DataFrame, count: int) -> DataFrame:
     # The seeding samples by partition and position, so both are fixed to make the clusters repeat.
     partitioned = points.repartition(1 + count // _PLAYERS_PER_PARTITION, "player_id").sortWithinPartitions("player_id")
     laid_out = checkpoint(partitioned.select("*", feature_vector(STYLE_MEASURES)))
-    runs = (KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="archetype") for seed in _SEEDS)
+    settings = {"k": clusters, "maxIter": max_iterations, "tol": 1e-3, "predictionCol": "archetype"}
+    runs = (KMeans(seed=seed, **settings) for seed in _SEEDS)
     models = run_together(points.sparkSession, *(partial(run.fit, laid_out) for run in runs))
     best = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))
+    warn_unless_converged("KMeans", best.summary.numIter, max_iterations)
     return best.transform(laid_out).drop("features")
