@@ -8,6 +8,7 @@ import random
 import pytest
 
 from courtledger import schemas
+from courtledger.plans.build import refresh
 from courtledger.plans.league import League
 from courtledger.plans.scorer_files import corrupt_lines, judge_lines
 from courtledger.plans.staging import judge_staging
@@ -16,22 +17,54 @@ from courtledger.sources.csv_files import scan_csv, scan_key_list
 from tests.feeds import frame, listed
 
 LAYOUT = schemas.Table("layout", schemas.text("id a b", width=8))
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "6000"}
 
 
-def test_fields_survive_a_round_trip_whatever_the_header_says(spark, tmp_path):
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_fields_survive_a_round_trip_in_splits_whatever_the_header_says(spark, tmp_path, ending):
     dice = random.Random(1)
     pieces = ['"', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "'", "é😀", "x"]
     records = [["".join(dice.choices(pieces, k=dice.randrange(5))) for _ in range(3)] for _ in range(3000)]
     with open(tmp_path / "file.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator="\n").writerows([["b", "TO", "id"], *records])
+        csv.writer(file, lineterminator=ending).writerows([["b", "TO", "id"], *records])
     expected = [(*(field or None for field in record), None) for record in records]
-    assert sorted(map(tuple, scan_csv(spark, str(tmp_path), LAYOUT).collect()), key=repr) == sorted(expected, key=repr)
+    with session_settings(spark, SMALL_SPLITS):
+        scanned = scan_csv(spark, str(tmp_path), LAYOUT)
+    assert len(scanned.inputFiles()) > 5
+    assert list(map(tuple, scanned.orderBy("line_no").select(*LAYOUT.columns, "record_fault").collect())) == expected
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_short_records_are_filled_and_overfull_ones_set_aside(spark, tmp_path, multiline):
+def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
+    lines = ["h,h,h", '1,"cut off', "2,a,b", '3,"x,y",b', '4,"cut off', "5,a,b", '6,"', '7,"two', 'lines",b', '8,"a"b,c']
+    (tmp_path / "file.csv").write_text("\n".join([*lines, '9,"', '",b', '10,"', '",b', '11,a,"at the end']))
+    judged = judge_staging(scan_csv(spark, str(tmp_path), LAYOUT), LAYOUT).orderBy("line_no").collect()
+    assert [row.id for row in judged if row.reason != "bad_quotes"] == ["2", "3", "5", "7", "9", "10"]
+    broken = [(row.line_no, row.faulty_record) for row in judged if row.reason == "bad_quotes"]
+    assert broken == [(2, '1,"cut off'), (5, '4,"cut off'), (7, '6,"'), (10, '8,"a"b,c'), (15, '11,a,"at the end')]
+
+
+def test_a_broken_team_line_is_quarantined_and_the_others_load(spark, database, tmp_path):
+    lines = [f'"00","{number}","","","AAA"' for number in range(100)]
+    lines[10] = lines[10][:-2]
+    (tmp_path / "teams.csv").write_text("\n".join(["header", *lines]))
+    refresh(League.from_files(spark, str(tmp_path)), database, [schemas.TEAMS])
+    assert database.scan_table("teams").count() == 99
+    assert listed(database.quarantine.scan_table("teams")) == [(12, lines[10], "bad_quotes")]
+
+
+@pytest.mark.parametrize(
+    ("text", "problem"),
+    [('PLAYER_ID\n1\n"2\n3', "line 3: bad quotes"), ("ID\n1", "no column"), ("PLAYER_ID\r1\r2", "carriage returns")],
+)
+def test_an_unreadable_id_list_fails_loudly(spark, tmp_path, text, problem):
+    (tmp_path / "ids.csv").write_bytes(text.encode())
+    with pytest.raises(ValueError, match=problem):
+        scan_key_list(spark, str(tmp_path), "player_id")
+
+
+def test_short_records_are_filled_and_overfull_ones_set_aside(spark, tmp_path):
     (tmp_path / "file.csv").write_bytes(b'h,h,h\r\n1,"a,b,c"\r\n2,a,b,\r\n3,O\'Hara,\r\n4,it\'s too long,b\r\n')
-    judged = judge_staging(scan_csv(spark, str(tmp_path), LAYOUT, multiline), LAYOUT)
+    judged = judge_staging(scan_csv(spark, str(tmp_path), LAYOUT), LAYOUT)
     assert listed(judged.select("id", "a", "b", "reason")) == [
         ("1", "a,b,c", "None", None),
         ("2", "a", "b", "too_many_fields"),
@@ -48,8 +81,8 @@ def test_the_id_list_is_found_by_header_name_and_keeps_repeats(spark, tmp_path):
 def test_the_first_line_of_a_team_wins_also_when_the_file_is_split(spark, tmp_path):
     lines = [f"00,{number % 500},,,A'{number},{number},,,,,,,," for number in range(5000)]
     (tmp_path / "teams.csv").write_text("\n".join(["header", *lines]))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "6000"}):
-        teams = League.from_files(spark, str(tmp_path), multiline=False).teams.collect()
+    with session_settings(spark, SMALL_SPLITS):
+        teams = League.from_files(spark, str(tmp_path)).teams.collect()
     assert len(teams) == 500
     assert all(team.nickname == team.team_id and team.abbreviation == f"A'{team.team_id[0]}" for team in teams)
     assert all(team.arena_capacity is None and team.city == "" for team in teams)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from courtledger import schemas
@@ -12,7 +13,7 @@ from courtledger.incremental.season_store import SeasonStore, incremental_season
 from courtledger.incremental.upserts import apply_corrections, latest_box_scores, latest_games, merge_delivery
 from courtledger.plans.league import League
 from tests.compare import Statements, assert_same_table
-from tests.feeds import NOON, frame, header, line, listed, phase, rule, write_landing_area
+from tests.feeds import NOON, frame, header, line, listed, phase, response, rule, team, write_landing_area
 from tests.golden import golden_feeds
 
 LATER = NOON + timedelta(days=400)
@@ -93,6 +94,58 @@ def test_the_store_follows_late_rows_a_stop_and_a_changed_calendar(spark, tmp_pa
     assert listed(store.calendar.read()) == listed(frame(spark, schemas.SEASONS, feeds["seasons"]))
 
 
+def test_new_players_and_teams_release_what_waited_for_them(spark, tmp_path):
+    feeds = golden_feeds()
+    feeds["games"].append(header("107", away="30"))
+    feeds["game_details"] += [line("107", "10", "2"), line("103", "30", "3")]
+    store = SeasonStore(spark, str(tmp_path / "store"))
+    store.initialise(League.landed(spark, write_landing_area(tmp_path / "first", **feeds)))
+
+    late = {
+        "teams": [team(5, "30", abbreviation="CCC"), team(0, "20", abbreviation="NEW"), team(9, "10")],
+        "player_payloads": [response(20, "9"), response(21, "1", LATER, JERSEY="7"), response(0, "2", JERSEY="stale")],
+    }
+    delivery = League.landed(spark, write_landing_area(tmp_path / "late", player_ids=feeds["player_ids"], **late))
+    changes = store.merge_dimensions(delivery.raw(schemas.LANDED_TEAMS), delivery.player_records)
+    assert listed(changes.select("table_name", "game_id", "player_id", "team_id", "changed_columns")) == [
+        ("game_basics", "107", None, None, []),
+        ("player_basics", None, "1", None, ["jersey"]),
+        ("player_basics", None, "9", None, []),
+        ("player_game_stats", "101", "9", "20", []),
+        ("player_game_stats", "103", "3", "30", []),
+        ("player_game_stats", "107", "2", "10", []),
+        ("player_team_season_stats", None, "1", "20", ["abbreviation"]),
+        ("player_team_season_stats", None, "2", "10", []),
+        ("player_team_season_stats", None, "2", "20", ["abbreviation"]),
+        ("player_team_season_stats", None, "2", "20", ["abbreviation"]),
+        ("player_team_season_stats", None, "3", "20", ["abbreviation"]),
+        ("player_team_season_stats", None, "3", "30", []),
+        ("player_team_season_stats", None, "9", "20", []),
+        ("teams", None, None, "20", ["abbreviation"]),
+        ("teams", None, None, "30", []),
+    ]
+    assert store.merge_dimensions(delivery.raw(schemas.LANDED_TEAMS), delivery.player_records).isEmpty()
+    whole = {name: rows + late.get(name, []) for name, rows in feeds.items()}
+    assert_equals_rebuild(store, write_landing_area(tmp_path / "whole", **whole))
+
+
+def test_a_one_game_delivery_opens_no_other_partition(spark, tmp_path):
+    feeds = golden_feeds()
+    feeds["games"].append(header("70001", "2021-11-01"))
+    feeds["game_details"].append(line("70001", "10", "1", pts="4.0"))
+    store = SeasonStore(spark, str(tmp_path / "store"))
+    store.initialise(League.landed(spark, write_landing_area(tmp_path / "first", **feeds)))
+
+    # The files of all other games are made unreadable on purpose.
+    by_game = [file for file in (tmp_path / "store").rglob("*.parquet") if "game_id" in pq.read_schema(file).names]
+    others = [file for file in by_game if "70001" not in pq.ParquetFile(file).read()["game_id"].to_pylist()]
+    for file in others:
+        file.write_text("unreadable")
+    nothing, late = frame(spark, schemas.LANDED_GAMES, []), [line("70001", "20", "2")]
+    changes = store.deliver(1, nothing, frame(spark, schemas.LANDED_BOX_SCORES, late))
+    assert len(others) >= 6 and changed(changes) == [("2", "2021", "insert")]
+
+
 def test_catching_up_reports_the_difference_between_two_rebuilds(spark, rough_folder):
     expected = Statements(rough_folder).query(SEASON_CHANGES_SQL)
     assert set(expected["change_type"].to_pylist()) == {"insert", "delete", "update", "same"}

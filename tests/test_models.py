@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtledger import schemas
 from courtledger.models.anomalies import unusual_lines
-from courtledger.models.features import STYLE_MEASURES
+from courtledger.models.features import STYLE_MEASURES, damped
 from courtledger.models.forecasts import FIRST_TEST_DAY, home_win_forecast, points_forecast
 from courtledger.models.positions import predicted_positions
 from courtledger.models.styles import playing_styles
@@ -155,3 +155,23 @@ def test_planted_slips_are_flagged_but_a_specialist_is_not(spark):
         ("slip", "newcomer", "blk", 11.0),
         ("slip", "p1", "ast", 16.0),
     ]
+
+
+def test_forecasts_have_no_ceiling(spark, game_log, tmp_path):
+    high_scoring = game_log.withColumn("pts", (F.col("pts").try_cast("double") + 300).cast("string"))
+    forecast = points_forecast(high_scoring, str(tmp_path))
+    assert 250 < forecast.agg(F.median("predicted_pts")).first()[0] < 350
+
+
+def test_damping_keeps_order_and_stays_finite(spark):
+    values = [-np.inf, -1e9, -3.0, 0.0, 0.5, 90.0, 101.0, 1e300, np.inf]
+    found = spark.range(1).select(F.transform(F.lit(values), lambda value: damped(value, 20))).first()[0]
+    assert np.isfinite(found).all() and (np.diff(found) > 0).all()
+    assert found[1:-1] == pytest.approx(np.arcsinh(np.array(values[1:-1]) / 20))
+
+
+def test_a_fit_that_stops_early_says_so(spark, sample_sql, game_log, tmp_path, caplog):
+    players = spark.createDataFrame(sample_sql.table("player_basics"))
+    predicted_positions(players, game_log, str(tmp_path / "positions"), max_iterations=1)
+    playing_styles(game_log, str(tmp_path / "styles"), max_iterations=1)
+    assert "LogisticRegression has not converged" in caplog.text and "KMeans has not converged" in caplog.text

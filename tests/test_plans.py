@@ -14,7 +14,10 @@ from courtledger.operators import joins, layout
 from courtledger.operators.joins import join_known, keep_keys
 from courtledger.plans.league import League
 from courtledger.session import session_settings
-from tests.compare import assert_same_table
+from courtledger.sources.workspace import materialize_by
+from tests.compare import Statements, assert_same_table
+from tests.feeds import line, rule, write_landing_area
+from tests.golden import golden_feeds
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 TINY_SKEW_THRESHOLD = {
@@ -32,9 +35,12 @@ def plan_of(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
 
-@pytest.fixture
-def large_inputs(monkeypatch):
-    monkeypatch.setattr(layout, "SMALL_INPUT_BYTES", 0)
+def fact_shuffles(rows: DataFrame, capsys) -> int:
+    """The shuffles that carry the values of box scores."""
+    capsys.readouterr()
+    rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    return sum(bool(re.search(r"\b(verbatim|version|cells)#", columns)) for columns in inputs)
 
 
 @pytest.mark.parametrize(
@@ -63,13 +69,43 @@ def test_top_rows_per_group_are_limited_before_their_shuffle(spark, rough_folder
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(reports()[name](spark, rough_folder), capsys))
 
 
-def test_large_feeds_are_reduced_before_their_shuffle_and_never_broadcast(spark, rough_folder, capsys, large_inputs):
-    plan = plan_of(League.landed(spark, rough_folder).game_log, capsys)
+def test_corrections_merging_and_conflicts_share_one_shuffle_and_id_checks_add_none(spark, rough_folder, capsys):
+    with session_settings(spark, NOTHING_IS_SMALL):
+        league = League.landed(spark, rough_folder)
+        assert [fact_shuffles(rows, capsys) for rows in (league.judged_box_scores, league.box_scores)] == [1, 1]
+        # These two need the columns of each game, and so one join with the games.
+        assert [fact_shuffles(rows, capsys) for rows in (league.game_log, league.season_stats)] == [2, 2]
+
+
+def test_hot_keys_are_reduced_before_their_shuffle_and_feeds_are_never_broadcast(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(layout, "MIN_HOT_ROWS", 0)
+    feeds = golden_feeds()
+    feeds["game_details"] += [line("103", "20", "2", pts=f"{copy % 2}.0") for copy in range(200)]
+    feeds["game_details"] += [line("104", "20", "2", pts=f"{copy % 50}.0") for copy in range(200)]
+    feeds["corrections"].append(rule("2", "103", "pts", "1.0"))
+    folder = write_landing_area(tmp_path, **feeds)
+    league, expected = League.landed(spark, folder), Statements(folder)
+
+    plan = plan_of(league.game_log, capsys)
+    assert re.search(r"Exchange hashpartitioning\(game_id#\d+, player_id#\d+, version#.*\n.*HashAggregate", plan)
     assert re.search(r"Exchange hashpartitioning\(game_id#\d+, player_id#\d+, \d+\).*\n.*partial_min", plan)
     assert "BuildLeft" not in plan
+    assert_same_table(league.box_scores.toArrow(), expected.table("player_game_stats"))
+    assert_same_table(league.judged_box_scores.toArrow(), expected.table("judged_box_scores"))
+
+
+def test_other_seasons_go_before_the_box_scores_are_shuffled(spark, rough_folder, capsys):
+    plan = plan_of(reports()["scoring_leaderboard"](spark, rough_folder), capsys)
+    assert re.search(r"REPARTITION_BY_COL.*\n(?:.*(?:Project|Filter|Generate).*\n)*.*LeftSemi", plan)
+
+
+def test_a_bucketed_table_is_joined_without_a_shuffle_of_its_own(spark, capsys):
+    with session_settings(spark, NOTHING_IS_SMALL):
+        joined = materialize_by(spark.range(1000), ["id"]).join(spark.range(10), "id", "left_semi")
+        assert plan_of(joined, capsys).count("Exchange") == 1 and joined.count() == 10
 
 
-def test_results_are_the_same_when_nothing_can_be_broadcast(spark, rough_folder, rough_sql, capsys, large_inputs):
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, rough_folder, rough_sql, capsys):
     with session_settings(spark, {**NOTHING_IS_SMALL, "spark.sql.shuffle.partitions": "3"}):
         league = League.landed(spark, rough_folder)
         assert_same_table(league.season_stats.toArrow(), rough_sql.table("season_stats"))
@@ -89,11 +125,11 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys, j
     assert "skew=true" in plan_of(per_game, capsys)
 
 
-def test_games_and_players_are_marked_for_broadcast_only_up_to_the_limit(spark, rough_folder, capsys, monkeypatch):
+def test_parents_are_marked_for_broadcast_only_up_to_the_limit(spark, rough_folder, capsys, monkeypatch):
     def hints() -> int:
         League.landed(spark, rough_folder).game_log.explain(extended=True)
         return capsys.readouterr().out.count("rightHint=(strategy=broadcast)")
 
-    assert hints() == 2
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    assert hints() == 3
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     assert hints() == 0

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import csv
 import json
+import os
+import re
+import subprocess
+import sys
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
+import courtledger
 from courtledger import schemas
 from courtledger.analytics.players import totals_by_grain
 from courtledger.cli import main
@@ -20,7 +26,8 @@ from courtledger.plans.gate import strict_refresh
 from courtledger.plans.league import League
 from courtledger.plans.loader import load, transform
 from courtledger.plans.published import PublishedLeague
-from courtledger.plans.resume import RefreshAttempt
+from courtledger.plans.resume import RefreshAttempt, retired_folders
+from courtledger.sources.catalog import Database
 from courtledger.sources.jdbc import JdbcTarget, read_jdbc
 from tests.feeds import LANDED_FEEDS, frame, header, line, listed, write_landing_area
 from tests.golden import SEASON_COLUMNS, SEASON_ROWS, golden_feeds
@@ -84,6 +91,25 @@ def test_files_are_loaded_transformed_and_exported_from_the_command_line(spark,
     ) == SEASON_ROWS
 
 
+def test_load_and_transform_run_as_separate_programs_and_reports_read_their_result(spark, tmp_path, capsys):
+    place = ["--database", "apart", "--location", str(tmp_path / "apart")]
+    environment = {**os.environ, "PYTHONPATH": str(Path(courtledger.__file__).parents[1])}
+    for command in ("load", "transform"):
+        program = [sys.executable, "-m", "courtledger", command, "--input", golden_files(tmp_path), "--csv", *place]
+        finished = subprocess.run(program, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)
+        assert finished.returncode == 0, finished.stderr
+    database = Database.open(spark, "apart", str(tmp_path / "apart"))
+    assert database.table_names() == FINAL_NAMES and season_rows(database) == SEASON_ROWS
+
+    assert main(["report", "scoring_leaderboard", *place, "--seasons", "2021", "--output", str(tmp_path / "top")]) == 0
+    assert listed(spark.read.parquet(str(tmp_path / "top")).select("place", "pts")) == [(1, 25.0), (2, 22.0)]
+    PublishedLeague(database).season_stats_of(["2021"]).explain()
+    assert re.search(r"PartitionFilters: \[.*= is-2021", capsys.readouterr().out)
+    with pytest.raises(SystemExit, match="raw feed 'games'"):
+        main(["report", "top_repeated_games", *place])
+    assert main(["retired", *place]) == 0 and "/game_details-" in capsys.readouterr().out
+
+
 def test_a_refresh_repeats_and_a_failed_check_leaves_the_old_tables(spark, database, tmp_path):
     league = golden_league(spark, tmp_path / "sound", game_details=[line("103", "20", "2", mins="123456789")])
     for _ in range(2):
@@ -98,6 +124,7 @@ def test_a_refresh_repeats_and_a_failed_check_leaves_the_old_tables(spark, datab
         refresh(golden_league(spark, tmp_path / "broken", seasons=golden_feeds()["seasons"]), database)
     assert season_rows(database) == SEASON_ROWS
     assert database.scan_table("seasons").count() == len(PHASES)
+    assert database.retired_folders() == []
 
 
 def test_loaded_tables_outlive_a_mistyped_load_and_a_failed_transform(spark, database, tmp_path):
@@ -131,7 +158,9 @@ def test_a_resumed_refresh_reuses_only_tables_whose_inputs_are_unchanged(spark,
     stopped = RefreshAttempt(golden_league(spark, tmp_path / "first", games=[header("101", pts_home="1")]), database)
     for table in schemas.PUBLISHED_TABLES[:5]:
         stopped.finish(table)
+    stopped.build.write(schemas.SEASON_STATS)
     assert database.table_names() == []
+    assert any("player_team_season_stats" in folder for folder in retired_folders(database))
 
     report = RefreshAttempt(golden_league(spark, tmp_path / "second"), database).run()
     assert listed(report) == [
@@ -142,7 +171,7 @@ def test_a_resumed_refresh_reuses_only_tables_whose_inputs_are_unchanged(spark,
         ("seasons", 8, 1),
         ("teams", 2, 1),
     ]
-    assert season_rows(database) == SEASON_ROWS
+    assert season_rows(database) == SEASON_ROWS and database.retired_folders() == []
 
 
 def test_the_built_in_calendar_and_rules_apply_when_none_are_landed(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from courtledger.operators.layout import spread
 from courtledger.plans.exports import player_documents, player_fetch_backlog
 from courtledger.schemas import Field, Table, text
-from courtledger.sources.catalog import Database
-from courtledger.sources.commits import AppendTable, KeyedTable, latest_export, write_export
+from courtledger.sources import filesystem, jdbc
+from courtledger.sources.catalog import Database, NotStoredError
+from courtledger.sources.commits import BY_GAME, AppendTable, KeyedTable, latest_export, write_export
 from courtledger.sources.csv_files import scan_key_list
 from courtledger.sources.jdbc import embedded_database, read_jdbc, write_jdbc
 from courtledger.sources.workspace import shared_folder
@@ -62,6 +64,54 @@ def test_reset_drops_tables_and_views_and_ignores_missing_ones(spark, database):
     assert database.table_names() == []
 
 
+def test_replaced_and_dropped_tables_leave_no_files_but_foreign_ones_stay(spark, tmp_path):
+    foreign = [tmp_path / "notes.txt", tmp_path / f"scores-{'0' * 32}" / "looks-like-ours.parquet"]
+    for file in foreign:
+        file.parent.mkdir(exist_ok=True)
+        file.write_text("not ours")
+    database = Database(spark, "tidy", str(tmp_path))
+    for points in (1, 2):
+        for target in (database, database.quarantine):
+            target.replace_table(scores(spark, ("1", "a", points)).coalesce(1), "scores")
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 2
+    database.reset_tables()
+    filesystem.discard(spark, filesystem.qualified(spark, str(foreign[1].parent)))
+    assert not list(tmp_path.rglob("part-*")) and all(file.read_text() == "not ours" for file in foreign)
+
+
+def test_folders_of_an_earlier_run_are_listed_as_retired_and_left_alone(spark, tmp_path, monkeypatch):
+    earlier = Database(spark, "inherited", str(tmp_path))
+    earlier.replace_table(scores(spark, ("1", "a", 1)), "scores")
+    old_folder = earlier.recorded()["scores"].path
+    earlier.close()
+    monkeypatch.setattr(filesystem, "_made_here", set())
+
+    database = Database.open(spark, "inherited", str(tmp_path))
+    assert listed(database.scan_table("scores")) == [("1", "a", 1)] and database.retired_folders() == []
+    database.replace_table(scores(spark, ("1", "a", 2)), "scores")
+    assert listed(database.scan_table("scores")) == [("1", "a", 2)]
+    assert database.retired_folders() == [old_folder] and filesystem.exists(spark, old_folder)
+
+
+def test_a_missing_database_or_table_is_named(spark, database, tmp_path):
+    with pytest.raises(NotStoredError, match="no database 'nowhere'"):
+        Database.open(spark, "nowhere", str(tmp_path / "nowhere"))
+    with pytest.raises(NotStoredError, match="no table 'scores'"):
+        database.scan_table("scores")
+    assert not list(tmp_path.iterdir())
+
+
+def test_partition_labels_read_back_unchanged_and_prune_the_scan(spark, database):
+    table, labels = replace(SCORES, partitioned_by="side"), [None, "", " ", "007", "7", "a/b=%", "none", "é"]
+    rows = [("1", label, at) for at, label in enumerate(labels)]
+    database.replace_table(scores(spark, *rows[:4]), table.name, table.partitioned_by)
+    assert listed(database.append_table(scores(spark, *rows[4:]), table)) == rows
+    chosen = database.scan_partitions(table, ["", "7", "a/b=%"])
+    assert listed(chosen) == [rows[1], rows[4], rows[5]]
+    assert "PartitionFilters: [part#" in chosen._jdf.queryExecution().executedPlan().toString()
+    assert listed(database.scan_partitions(table, [None])) == rows[:1]
+
+
 def test_tables_stay_inside_a_location_with_odd_characters(spark, tmp_path):
     location = tmp_path / "the club's 100% data"
     database = Database(spark, "odd_location", str(location))
@@ -106,6 +156,21 @@ def test_a_keyed_table_follows_puts_replacements_merges_and_deletes(spark, tmp_p
     assert first_state.count() == 3
 
 
+def test_a_change_reads_and_folds_only_its_own_partition(spark, tmp_path):
+    layout = Table("points", (Field("game_id"), Field("points", "int")), key=("game_id",))
+    table = KeyedTable(spark, str(tmp_path), layout, max_changes=1, partitioning=BY_GAME)
+    table.overwrite(tuples(spark, layout.ddl, [(f"{run}000{game}", 0) for run in "123" for game in "12"]))
+    untouched = set(table.read().inputFiles())
+    delivery = tuples(spark, layout.ddl, [("20001", 5)])
+    (own_file,) = table.lookup(delivery.select("game_id")).inputFiles()
+
+    table.merge(delivery, ["points"])
+    table.vacuum()
+    assert len(untouched) == 3 and set(table.read().inputFiles()) & untouched == untouched - {own_file}
+    assert [commit.kind for commit in table.log.commits()] == ["snapshot", "fold"]
+    assert [points for _, points in listed(table.read())] == [0, 0, 5, 0, 0, 0]
+
+
 def test_an_export_replaces_the_last_only_when_it_is_complete(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         latest_export(spark, str(tmp_path))
@@ -114,6 +179,7 @@ def test_an_export_replaces_the_last_only_when_it_is_complete(spark, tmp_path):
     with pytest.raises(WRITE_FAILURE, match="stopped on purpose"):
         write_export(failing(spark), str(tmp_path), "json")
     assert listed(spark.read.json(latest_export(spark, str(tmp_path)), SCORES.ddl)) == [("1", "a", 2)]
+    assert listed(spark.read.json(str(tmp_path)).select("points")) == [(2,)]
 
 
 def test_documents_and_the_fetch_list_are_exported(spark, tmp_path):
@@ -141,6 +207,24 @@ def test_jdbc_keeps_every_value_and_each_row_once(spark):
     assert listed(read_jdbc(spark, target, SCORES, "points", (0, 10))) == listed(rows)
 
 
+def test_jdbc_loads_again_only_the_slices_that_were_inserted_twice(spark, monkeypatch):
+    target, save, loads = embedded_database(spark), jdbc._save, []
+    rows = scores(spark, *((str(number), "a", number) for number in range(600)))
+
+    def save_one_row_twice(batch, *arguments):
+        if arguments[-1] == "append":
+            loads.append(batch.count())
+            batch = batch.union(batch.where("points = 7")) if len(loads) == 1 else batch
+        save(batch, *arguments)
+
+    monkeypatch.setattr(jdbc, "_save", save_one_row_twice)
+    write_jdbc(rows, target, SCORES)
+    assert len(loads) == 2 and loads[1] < 20
+    assert listed(read_jdbc(spark, target, SCORES, "points", (0, 600))) == listed(rows)
+    write_jdbc(rows.limit(0), target, SCORES)
+    assert read_jdbc(spark, target, SCORES, "points", (0, 600)).count() == 0
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

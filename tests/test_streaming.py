@@ -74,13 +74,14 @@ def test_ingest_drops_redeliveries_but_keeps_versions(spark, tmp_path):
     first, overlong = line("1", "10", "a"), line("1", "10", "b", mins="123456789")
     deliveries = (
         [first, first],
-        [{**first, "landed_at": at(-90_000), "nickname": "None"}, {**first, "pts": "2.0"}, overlong],
+        [{**first, "landed_at": at(-90_000), "nickname": "None"}, {**first, "pts": "2.0"}, overlong, overlong],
         [{**first, "pts": "2.0", "landed_at": at(90_000)}, line(None, "10", "a")],
     )
     job = BoxScoreIngest(spark, str(tmp_path))
     stored = run_with_a_crash(job, Feed(spark, tmp_path, schemas.LANDED_BOX_SCORES, *deliveries))
     assert [(row[0], row[-2]) for row in stored] == [("1", "0.0"), ("1", "2.0"), ("None", "0.0")]
-    assert listed(job.quarantine.read().select("player_name", "reason")) == [("Pat O'Hara", "too_long")]
+    assert listed(job.quarantine.read().select("player_name", "reason")) == [("Pat O'Hara", "too_long")] * 2
+    assert [len(digest) for _, digest in listed(job.seen.read())] == [32] * 3
 
 
 def test_a_running_job_takes_a_backlog_in_bounded_batches(spark, tmp_path):
@@ -110,6 +111,15 @@ def test_each_scorer_file_is_loaded_once_with_true_line_numbers(spark, tmp_path)
     assert listed(job.quarantine.read().select("line_no", "verdict")) == [(902, "bad_quotes"), (904, "too_many_fields")]
 
 
+def test_lines_that_bring_their_numbers_are_judged_as_they_are(spark, tmp_path):
+    layout = schemas.SCORER_LINES.without("file_id").plus(schemas.Field("file_path"))
+    texts = {2: "1,10", 3: '2,"a\rb"', 9: '2,"a\nb"'}
+    deliveries = ([{"file_path": "sent", "line_no": number, "line_text": text}] for number, text in texts.items())
+    job = ScorerFileIngest(spark, str(tmp_path))
+    assert run_with_a_crash(job, Feed(spark, tmp_path, layout, *deliveries)) == [("sent", 3, 0, 3, 0, 2)]
+    assert listed(job.staged.read().select("team_id")) == [("10",), ("a\nb",), ("a\rb",)]
+
+
 def test_only_a_newer_usable_response_replaces_a_player(spark, tmp_path):
     deliveries = (
         [response(5, "1", at(1), JERSEY="kept"), response(6, "2", JERSEY="old")],
