@@ -22,7 +22,8 @@ WITH sent AS (
            coalesce(list(name ORDER BY place) FILTER (kept IS NOT NULL AND value IS DISTINCT FROM kept[place]), [])
                AS differing_columns
     FROM converted
-    LEFT JOIN (SELECT game_id, player_id, [UNPACK(COLUMNS(*))] AS kept FROM player_game_stats) USING (game_id, player_id)
+    LEFT JOIN (SELECT game_id, player_id, [UNPACK(COLUMNS(*))] AS kept FROM player_game_stats)
+    USING (game_id, player_id)
     GROUP BY ALL
 )
 SELECT file_id, line_no, game_id, player_id,

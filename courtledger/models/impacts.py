@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions.numbers import measure
-from courtledger.operators.joins import join_known, lookup_join, union_all
+from courtledger.operators.joins import join_known, union_all
 from courtledger.operators.linear import conjugate_gradient
 from courtledger.plans.games import scored, with_own_side
 from courtledger.plans.league import League, Source
-from courtledger.sources.workspace import materialize
+from courtledger.session import run_together
+from courtledger.sources.workspace import materialize, materialize_by
 
 GAME_MINUTES = 48
 IMPACT_PENALTY = 20.0
@@ -36,10 +37,19 @@ def player_impacts(game_log: DataFrame, tolerance: float = 1e-4) -> DataFrame:
         )
     )
 
+    # Bucketed both ways, the matrix stays in place and only vectors move. The home edge would be a hot key.
+    by_player, by_game = run_together(
+        design.sparkSession,
+        lambda: materialize_by(design.dropna(subset="player_id"), ["player_id"]),
+        lambda: materialize_by(design, ["game_id"]),
+    )
+
     def multiply(vector: DataFrame) -> DataFrame:
-        terms = lookup_join(design, vector, ["player_id"])
+        edge = vector.where(F.isnull("player_id")).agg(F.max("value")).scalar()
+        terms = by_player.join(vector, "player_id", "left")
         margins = terms.groupBy("game_id").agg(F.expr("sum(weight * value) AS margin"))
-        fitted = lookup_join(design, margins, ["game_id"]).selectExpr("player_id", "weight * margin AS product")
+        product = (F.col("weight") * (F.col("margin") + edge)).alias("product")
+        fitted = by_game.join(margins, "game_id", "left").select("player_id", product)
         return fitted.unionByName(vector.select("player_id", (penalty * F.col("value")).alias("product")))
 
     solved = conjugate_gradient(system, ["player_id"], multiply, _loss_is_within(tolerance, system))

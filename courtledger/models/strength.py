@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.operators.joins import lookup_join
 from courtledger.operators.linear import conjugate_gradient
 from courtledger.plans.games import by_side, scored
 from courtledger.plans.league import League, Source
 from courtledger.schemas import PHASE
-from courtledger.sources.workspace import materialize
+from courtledger.sources.workspace import materialize, materialize_by
 
 AVERAGE_STRENGTH = 100.0
 # Every team counts as having also tied this many games against an average opponent.
@@ -34,14 +33,15 @@ def strength_ratings(games: DataFrame, tolerance: float = 2e-5) -> DataFrame:
         (F.sum("games") + float(PRIOR_GAMES)).alias("diagonal"),
         F.sum("margin").cast("double").alias("target"),
     )
-    matrix = materialize(
-        pairings.select(*key, "opponent_id", (-F.col("games")).alias("entry")).unionByName(
-            system.select(*key, F.col("team_id").alias("opponent_id"), F.col("diagonal").alias("entry"))
-        )
+    entries = pairings.select(*key, "opponent_id", (-F.col("games")).alias("entry")).unionByName(
+        system.select(*key, F.col("team_id").alias("opponent_id"), F.col("diagonal").alias("entry"))
     )
+    # Bucketed by the unknown that an entry multiplies, the matrix stays in place and only the vector moves.
+    unknown = F.struct(*PHASE, F.col("opponent_id").alias("team_id")).alias("unknown")
+    matrix = materialize_by(entries.select(*key, unknown, "entry"), ["unknown"])
 
     def multiply(vector: DataFrame) -> DataFrame:
-        terms = lookup_join(matrix, vector.withColumnRenamed("team_id", "opponent_id"), [*PHASE, "opponent_id"])
+        terms = matrix.join(vector.select(F.struct(*key).alias("unknown"), "value"), "unknown", "left")
         return terms.selectExpr(*key, "entry * value AS product")
 
     # The unknowns are the distances from the average, for which the target is just the sum of margins. Each

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.dates import month_number
+from courtledger.operators.layout import unused_name
 from courtledger.schemas import DEFAULT_WIDTH
 from courtledger.sources.workspace import materialize
 
@@ -70,7 +71,7 @@ def equi_join(
     next to an aggregation on the same key shares that aggregation's shuffle and so cannot be split.
     Turn ``null_safe`` off where that sharing is wanted, because hot keys have been taken out.
     """
-    renamed = {name: f"_right_{name}" for name in key}
+    renamed = {name: unused_name(left, f"right_{name}") for name in key}
     equals = "<=>" if null_safe else "="
     equal = F.expr(" AND ".join(f"`{name}` {equals} `{other}`" for name, other in renamed.items()))
     joined = left.join(right.withColumnsRenamed(renamed), equal if also is None else equal & also, how)

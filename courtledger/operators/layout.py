@@ -31,6 +31,14 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return bucket.isin(hot) if hot else None
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with no column of ``rows``."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row, at this point of the plan.
 

@@ -35,8 +35,9 @@ def test_fields_survive_a_round_trip_in_splits_whatever_the_header_says(spark, t
 
 
 def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
-    lines = ["h,h,h", '1,"cut off', "2,a,b", '3,"x,y",b', '4,"cut off', "5,a,b", '6,"', '7,"two', 'lines",b', '8,"a"b,c']
-    (tmp_path / "file.csv").write_text("\n".join([*lines, '9,"', '",b', '10,"', '",b', '11,a,"at the end']))
+    lines = ["h,h,h", '1,"cut off', "2,a,b", '3,"x,y",b', '4,"cut off', "5,a,b", '6,"', '7,"two', 'lines",b']
+    lines += ['8,"a"b,c', '9,"', '",b', '10,"', '",b', '11,a,"at the end']
+    (tmp_path / "file.csv").write_text("\n".join(lines))
     judged = judge_staging(scan_csv(spark, str(tmp_path), LAYOUT), LAYOUT).orderBy("line_no").collect()
     assert [row.id for row in judged if row.reason != "bad_quotes"] == ["2", "3", "5", "7", "9", "10"]
     broken = [(row.line_no, row.faulty_record) for row in judged if row.reason == "bad_quotes"]
