@@ -18,15 +18,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.llm.batches import as_binary, list_parts, map_texts, offsets_of, owners_of
-from courtledger.llm.frames import long_array, store_numbered, unused_name, whole_text, with_fields
+from courtledger.llm.frames import long_array, store_numbered, whole_text, with_fields
 from courtledger.llm.key_ranges import sort_key, split_keys
 from courtledger.llm.vocabularies import tokenizer_ids
+from courtledger.operators.layout import unused_name
 
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 
 
 class Slots(NamedTuple):
-    """Room for ``count`` pieces of one length: ``per_sequence`` of them from ``offset`` on, in consecutive sequences."""
+    """Room for ``count`` pieces of one length: ``per_sequence`` from ``offset`` on, in consecutive sequences."""
 
     length: int
     first_rank: int

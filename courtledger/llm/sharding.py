@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtledger.llm.frames import long_array, store_numbered, unused_name
+from courtledger.llm.frames import long_array, store_numbered
 from courtledger.llm.key_ranges import default_range_count, sort_key, split_keys
+from courtledger.operators.layout import unused_name
 
 
 def assign_shards(records: DataFrame, shards: int, key: Sequence[str | Column], size: str = "size") -> DataFrame:

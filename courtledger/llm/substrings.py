@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.llm.batches import Words, as_binary, as_bytes, byte_parts, hash_strings, offsets_of, run_heads
-from courtledger.llm.frames import store_numbered, unused_name, whole_text
+from courtledger.llm.frames import store_numbered, whole_text
 from courtledger.operators.joins import union_all
+from courtledger.operators.layout import unused_name
 from courtledger.session import session_settings, share_package
 from courtledger.sources.workspace import materialize
 
@@ -55,11 +56,13 @@ def remove_repeats(
     Earlier means in a document with a lower integer id, or further up in the same one. Windows are judged on the
     input, not on what is left. Words are split at ASCII white space and compared as they are. The text keeps the
     white space between its remaining words, and ``removed_spans`` (``start`` and ``length``, in words) and
-    ``n_removed`` are added.
+    ``n_removed`` are added. Doubling ends when no candidate survives, or at ``window``: every longer repeat is
+    covered by its windows already.
 
     Every row stays, and a text that loses nothing is unchanged, null included. Null ids come last. Rows that share an
     id count in reading order, so the second of two repeated rows loses its words.
     """
+    share_package(docs.sparkSession)
     stored, row = store_numbered(docs)
     stretches = _whole_texts(stored, row, text, doc_id)
     lengths = _doubling_lengths(first_length, window)
@@ -85,6 +88,7 @@ def with_longest_repeat(
     Doubling goes on until no candidate survives. The value is 0 if no window of the text repeats, and otherwise more
     than half of its longest repeated passage. First occurrences count too, as do repeated rows.
     """
+    share_package(docs.sparkSession)
     stored, row = store_numbered(docs)
     stretches, length = _whole_texts(stored, row, text, doc_id), first_length
     reached = [stretches.select("row", F.lit(0).cast("long").alias("length"))]
@@ -124,7 +128,6 @@ def _flagged_stretches(
     size = stretches.agg(F.sum(F.octet_length("text"))).first()[0]
     if not size:
         return stretches.limit(0)
-    share_package(spark)
     level = _Level(length, record, following, buckets=-(-size // block_bytes))
 
     # Spark reads a function's signature to decide what to pass it, and miscounts that of a bound method.

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtledger.llm.frames import lower_ascii, unused_name, whole_text
+from courtledger.llm.frames import lower_ascii, whole_text
 from courtledger.llm.key_ranges import KeyRanges, sort_key, split_keys
 from courtledger.operators.joins import lookup_join, union_all
+from courtledger.operators.layout import unused_name
 from courtledger.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -63,16 +64,10 @@ def prefix_join(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     interval that last opened at that height. The order is cut into ranges of equally many events, and each range
     opens again the intervals that reach into it, so all ranges are swept side by side.
     """
-    key = F.col("key").cast("binary")
-    # The hash lets a range end among equal keys, which splits a hot one.
-    events = materialize(
-        union_all(
-            [
-                points.select(key.alias("key"), F.lit(_POINT).alias("event"), F.xxhash64("point").alias("salt"), "point"),
-                prefixes.select(key.alias("key"), F.lit(_OPEN).alias("event"), "prefix"),
-            ]
-        )
-    )
+    key = F.col("key").cast("binary").alias("key")
+    # The salt lets a range end among equal keys, which splits a hot one.
+    probes = points.select(key, F.lit(_POINT).alias("event"), F.xxhash64("point").alias("salt"), "point")
+    events = materialize(union_all([probes, prefixes.select(key, F.lit(_OPEN).alias("event"), "prefix")]))
     ranges = split_keys(events, sort_key("key", "event", "salt"), F.lit(1))
     placed = events.withColumn("range", ranges.index(sort_key("key", "event", "salt"))).drop("salt")
     borders = _interval_borders(placed.where(F.col("event") == _OPEN), ranges)
@@ -98,8 +93,8 @@ def _interval_borders(openings: DataFrame, ranges: KeyRanges) -> DataFrame:
 
 
 def _usable(rules: DataFrame) -> DataFrame:
-    cleaned = rules.select(
-        lower_ascii(whole_text("host")).alias("host"), whole_text("path").alias("path"), F.lower("verdict").alias("verdict")
+    cleaned = rules.withColumns(
+        {"host": lower_ascii(whole_text("host")), "path": whole_text("path"), "verdict": F.lower("verdict")}
     )
     known = cleaned.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
     blocks = F.bool_or(F.col("verdict") == BLOCK)

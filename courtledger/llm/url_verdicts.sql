@@ -4,7 +4,8 @@ WITH rules(host, path, verdict) AS (
 ), parsed AS (
     SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts FROM pages
 ), addresses AS (
-    SELECT page_id, translate(parts.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, parts.path
+    SELECT page_id, translate(parts.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           parts.path
     FROM parsed
 )
 SELECT a.*, best.rule, coalesce(best.verdict, 'allow') AS verdict

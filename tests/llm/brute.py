@@ -76,7 +76,7 @@ def components(fingerprints: dict[int, int], distance: int) -> dict[int, int]:
         frontier = [] if start in lowest else [start]
         while frontier:
             bits = fingerprints[frontier.pop()]
-            near = [n for n, other in fingerprints.items() if (bits ^ other).bit_count() <= distance and n not in lowest]
+            near = [n for n in fingerprints if n not in lowest and (bits ^ fingerprints[n]).bit_count() <= distance]
             lowest.update(dict.fromkeys(near, start))
             frontier += near
     return lowest

@@ -20,7 +20,8 @@ def corpus_folder(tmp_path_factory) -> str:
     }
     for name, rows in added.items():
         sample = pq.read_table(f"{source}/{name}.parquet")
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), folder / f"{name}.parquet")
+        odd = pa.Table.from_pylist(rows, sample.schema)
+        pq.write_table(pa.concat_tables([sample, odd]), folder / f"{name}.parquet")
     return str(folder)
 
 

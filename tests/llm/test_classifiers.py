@@ -37,7 +37,10 @@ def test_held_out_accuracy(spark, sample_folder, report, label, folds, fold):
 @pytest.mark.parametrize(("report", "label", "folds", "fold"), REPORTS)
 def test_held_out_labels_change_no_score(spark, corpus_folder, corpus_texts, tmp_path, report, label, folds, fold):
     labels = pq.read_table(f"{corpus_folder}/labels.parquet")
-    turned = [{**row, label: int(not row[label])} if is_held_out(row["doc_id"], folds, fold) else row for row in labels.to_pylist()]
+    turned = labels.to_pylist()
+    for row in turned:
+        if is_held_out(row["doc_id"], folds, fold):
+            row[label] = int(not row[label])
     pq.write_table(pa.Table.from_pylist(turned, labels.schema), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{corpus_folder}/documents.parquet")
     scores = by_id(report(spark, corpus_folder), "score")

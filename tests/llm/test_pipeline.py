@@ -35,7 +35,7 @@ def test_filters_only_drop_rows(steps):
 
 
 def test_labelled_documents_go_or_stay(steps, corpus_folder):
-    labels = [row for row in pq.read_table(f"{corpus_folder}/labels.parquet").to_pylist() if row["doc_id"] in range(200)]
+    labels = pq.read_table(f"{corpus_folder}/labels.parquet").drop_null().to_pylist()
     harmless, good = ({row.doc_id for row in steps[name]} for name in ("toxicity", "quality_rules"))
     assert all(row["doc_id"] in harmless for row in labels if not row["toxic"])
     assert sum(row["doc_id"] in good for row in labels if not row["quality"]) <= 1
@@ -50,7 +50,9 @@ def test_passages_are_cut_and_lengths_follow(steps):
     before, after = (sorted(steps[name]) for name in ("simhash_near_dedup", "substring_dedup"))
     assert [brute.words(row.text) for row in after] == brute.kept_words((row.text for row in before), 20)
     changed = [(old, new) for old, new in zip(before, after) if old != new]
-    assert changed and all(new.asDict() == {**old.asDict(), "text": new.text, "n_chars": len(new.text)} for old, new in changed)
+    assert changed
+    for old, new in changed:
+        assert new.asDict() == {**old.asDict(), "text": new.text, "n_chars": len(new.text)}
 
 
 def test_run_packs_what_the_stages_keep(spark, corpus_folder, steps):

@@ -30,10 +30,11 @@ def test_report_measures_every_text(spark, corpus_folder, corpus_texts):
 
 
 def test_shards_are_equal_key_ranges_despite_a_hot_key(spark):
-    records = spark.range(6000, numPartitions=5).selectExpr("id", "if(id % 3 = 0, 7, hash(id)) AS key", "id % 97 AS size")
+    records = spark.range(6000).selectExpr("id", "if(id % 3 = 0, 7, hash(id)) AS key", "id % 97 AS size")
     rows = sorted(assign_shards(records, 7, ["key"]).collect(), key=lambda row: (row.key, row.id))
     ends = list(accumulate(row.size for row in rows))
-    assert [row.shard for row in rows] == [min(int((end - row.size / 2) / ends[-1] * 7), 6) for row, end in zip(rows, ends)]
+    middles = (end - row.size / 2 for row, end in zip(rows, ends))
+    assert [row.shard for row in rows] == [min(int(middle / ends[-1] * 7), 6) for middle in middles]
     assert rows == sorted(rows, key=lambda row: (row.shard, row.slot))
     assert_gapless(rows)
     sizes = sum((Counter({row.shard: row.size}) for row in rows), Counter())

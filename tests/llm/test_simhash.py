@@ -50,7 +50,8 @@ def test_a_dense_group_gives_few_links(spark):
 def test_one_row_of_each_group_stays_unchanged(spark):
     long, other = prose(1, 3000), prose(2, 80)
     rows = [(9, long), (4, long.upper() + " end"), (None, long), (7, other), (7, other), (None, None), (None, " ")]
-    docs = table(spark, [(*row, at, "x") for at, row in enumerate(rows)], "doc_id long, text string, id int, doc string")
+    columns = "doc_id long, text string, id int, doc string"
+    docs = table(spark, [(*row, at, "x") for at, row in enumerate(rows)], columns)
     kept = drop_near_duplicates(docs.withColumn("fingerprint", F.lit("own")))
     assert sorted(row[2:] for row in kept.collect()) == [(1, "x", "own"), (3, "x", "own"), (5, "x", "own")]
 

@@ -48,7 +48,8 @@ def test_layout_odd_ids_and_clashing_columns(spark):
         (8, None),
         (9, "A b c"),
     ]
-    docs = table(spark, [(*row, at, "x") for at, row in enumerate(rows)], "doc_id int, text string, _row int, n_removed string")
+    columns = "doc_id int, text string, _row int, n_removed string"
+    docs = table(spark, [(*row, at, "x") for at, row in enumerate(rows)], columns)
     cut = remove_repeats(docs, window=3).orderBy("_row").collect()
     assert [row.text for row in cut] == ["first", "Title\n\nend of\nit", " a b c ", "x y z", "", None, "A b c"]
     assert [row.n_removed for row in cut] == [3, 3, 0, 0, 3, 0, 0]

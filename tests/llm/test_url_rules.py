@@ -45,7 +45,8 @@ def test_odd_rules_and_clashing_columns(spark):
         ("b.org", "/", "maybe"),
     ]
     urls = ["ftp://a.org", "ftp://a.org/ok", "ftp://a.org/ok/both", "ftp://b.org/", None]
-    pages = table(spark, [(at, url, 1, "x") for at, url in enumerate(urls)], "_rule int, link string, Host int, key string")
+    columns = "_rule int, link string, Host int, key string"
+    pages = table(spark, [(at, url, 1, "x") for at, url in enumerate(urls)], columns)
     judged = judge_urls(pages, table(spark, rules, RULES), url="link", default="block").orderBy("_rule")
     assert [(row.rule, row.verdict, row.key) for row in judged.collect()] == [
         ("a.org", "block", "x"),
