@@ -23,7 +23,7 @@ from courtledger.llm.batches import Words, as_binary, as_lists, as_strings, byte
 
 # The published split pattern of byte-level BPE: contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 600_000
+MEMO_BYTES = 24 * 1024**2
 
 Encode = Callable[[pa.Array], pa.ListArray]
 
@@ -46,19 +46,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class WordMemo:
-    """Remembers the ints that ``encode`` gave for a bounded number of words. When full, it keeps the most used."""
+    """Remembers what ``encode`` gave for words, up to ``capacity`` bytes. When full, it keeps the most used."""
 
-    def __init__(self, encode: Encode, capacity: int = REMEMBERED_WORDS):
+    def __init__(self, encode: Encode, capacity: int = MEMO_BYTES):
         self._encode, self._capacity = encode, capacity
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
         self._uses = np.zeros(0, np.float32)
 
+    @property
+    def size(self) -> int:
+        return self._words.nbytes + self._ids.nbytes
+
     def __call__(self, words: Words) -> pa.ListArray:
         """For each text, the ints of its words laid end to end."""
-        if len(self._words) > self._capacity:
-            kept = np.sort(np.argsort(-self._uses, kind="stable")[: self._capacity * 3 // 4])
-            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] * 0.9
+        if self.size > self._capacity:
+            self._forget()
         distinct = words.distinct.cast(pa.string())
         codes = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(codes >= 0)
@@ -75,6 +78,13 @@ class WordMemo:
             self._uses = np.concatenate([self._uses, np.ones(len(new), np.float32)])
         return words.expand(self._ids.take(places))
 
+    def _forget(self) -> None:
+        sizes = pc.binary_length(self._words).to_numpy() + 4 * self._ids.value_lengths().to_numpy() + 8
+        by_use = np.argsort(-self._uses, kind="stable")
+        kept = np.sort(by_use[np.cumsum(sizes[by_use]) <= self._capacity * 3 // 4])
+        # Old uses fade, so the memo follows a change of language.
+        self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] * 0.9
+
 
 @lru_cache(maxsize=2)
 def worker_memo(load: Callable[..., Encode], *arguments: object) -> WordMemo:

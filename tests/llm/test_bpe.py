@@ -78,7 +78,10 @@ def test_a_vocabulary_needs_every_byte():
 
 
 def test_a_full_memo_forgets_words_but_not_their_ids():
-    memo = WordMemo(lambda words: pa.array([list(w.encode()) for w in as_strings(words)], pa.list_(pa.int32())), 20)
+    memo = WordMemo(lambda words: pa.array([list(w.encode()) for w in as_strings(words)], pa.list_(pa.int32())), 900)
     for seed in range(10):
         text = prose(seed, 40)
         assert memo(Words.split(pa.array([text, ""]))).to_pylist() == [list(text.replace(" ", "").encode()), []]
+    memo(Words.split(pa.array(["x" * 100_000])))
+    memo(Words.split(pa.array([""])))
+    assert memo.size <= 900
