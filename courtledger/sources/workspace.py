@@ -46,13 +46,19 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Like :func:`materialize`, but bucketed, so that no later ``==`` join on ``key`` shuffles the rows again."""
+def materialize_by(
+    rows: DataFrame, key: Sequence[str], grouped: bool = False, compression: str | None = None
+) -> DataFrame:
+    """Like :func:`materialize`, but bucketed, so that no later grouping or ``==`` join on ``key`` shuffles the rows.
+
+    Rows that come ``grouped`` by the key are written where they are. Others are first rebalanced, which gives each
+    bucket few files and still splits the writing of a hot key.
+    """
     spark, name = rows.sparkSession, f"courtledger_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Rebalancing gives each bucket few files, and still splits the writing of a hot key.
-    writer = rows.hint("rebalance", *key).write.bucketBy(buckets, *key)
-    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"))
+    writer = (rows if grouped else rows.hint("rebalance", *key)).write
+    writer = writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), *key)
+    codec = compression or spark.conf.get("spark.sql.parquet.compression.codec")
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"), compression=codec)
     try:
         return spark.table(name).select("*")
     finally:
