@@ -3,10 +3,11 @@
 A window of words can only repeat if all its shorter windows do. So short windows are judged first, and only the
 stretches of text in which they repeat go on to windows twice as long (Karp, Miller and Rosenberg, 1972).
 
-On each level the stretches are dealt into blocks of a few megabytes. A block sends each of its distinct windows
-once, as a packed hash, to the bucket that owns the hash, and gets back one flag for it. So a passage that a third of
-all documents share reaches its bucket once per block, and no window ever becomes a row. Levels that only prune send
-four bytes per window. The level that decides compares 96 bits within a bucket of some 100,000 windows.
+The texts are dealt once into blocks of a few megabytes, where their stretches stay. On each level a block sends each
+of its distinct windows once, as a packed hash, to the bucket that owns the hash, and gets back one bit for it. So a
+passage that a third of all documents share reaches its bucket once per block, and no window ever becomes a row.
+Levels that only prune send four bytes per window. The level that decides compares 96 bits within a bucket of under a
+million windows.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from courtledger.llm.frames import store_numbered, whole_text
 from courtledger.operators.joins import union_all
 from courtledger.operators.layout import unused_name
 from courtledger.session import session_settings, share_package
-from courtledger.sources.workspace import materialize
+from courtledger.sources.workspace import materialize_by
 
 BLOCK_BYTES = 4 * 1024**2
 
@@ -35,7 +36,7 @@ _MAYBE_REPEATED = np.dtype([("key", "<u4")])
 _REPEATED = np.dtype([*_MAYBE_REPEATED.descr, ("check", "<u8")])
 _SEEN_EARLIER = np.dtype([*_REPEATED.descr, ("id", "<i8"), ("row", "<i8")])
 
-_STRETCH = "id long, row long, start long, n_words long, text string"
+_STRETCH = "block long, id long, row long, start long, n_words long, text string"
 # Odd multipliers of two independent hashes, from the finalisers of SplitMix64 and MurmurHash3.
 _KEY_HASH = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _CHECK_HASH = (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53)
@@ -64,7 +65,7 @@ def remove_repeats(
     """
     share_package(docs.sparkSession)
     stored, row = store_numbered(docs)
-    stretches = _whole_texts(stored, row, text, doc_id)
+    stretches = _whole_texts(stored, row, text, doc_id, block_bytes)
     lengths = _doubling_lengths(first_length, window)
     for length, following in zip(lengths, [*lengths[1:], None]):
         record = _MAYBE_REPEATED if following else _SEEN_EARLIER
@@ -90,7 +91,7 @@ def with_longest_repeat(
     """
     share_package(docs.sparkSession)
     stored, row = store_numbered(docs)
-    stretches, length = _whole_texts(stored, row, text, doc_id), first_length
+    stretches, length = _whole_texts(stored, row, text, doc_id, block_bytes), first_length
     reached = [stretches.select("row", F.lit(0).cast("long").alias("length"))]
     while not stretches.isEmpty():
         repeats = _flagged_stretches(stretches, length, _REPEATED, length, block_bytes)
@@ -109,9 +110,10 @@ def _doubling_lengths(first_length: int, window: int) -> list[int]:
     return [*_doubling_lengths(first_length, half), window] if first_length <= half < window else [window]
 
 
-def _whole_texts(stored: DataFrame, row: str, text: str, doc_id: str) -> DataFrame:
-    last = F.lit(np.iinfo(np.int64).max)
+def _whole_texts(stored: DataFrame, row: str, text: str, doc_id: str, block_bytes: int) -> DataFrame:
+    blocks, last = max(_count_parts(stored, text, block_bytes), 1), F.lit(np.iinfo(np.int64).max)
     return stored.select(
+        F.pmod(F.xxhash64(row), F.lit(blocks)).alias("block"),
         F.coalesce(F.col(doc_id).cast("long"), last).alias("id"),
         F.col(row).alias("row"),
         F.lit(0).cast("long").alias("start"),
@@ -120,15 +122,17 @@ def _whole_texts(stored: DataFrame, row: str, text: str, doc_id: str) -> DataFra
     )
 
 
+def _count_parts(rows: DataFrame, text: str, part_bytes: int) -> int:
+    return -(-(rows.agg(F.sum(F.octet_length(text))).first()[0] or 0) // part_bytes)
+
+
 def _flagged_stretches(
     stretches: DataFrame, length: int, record: np.dtype, following: int | None, block_bytes: int
 ) -> DataFrame:
     """One level: the stretches that runs of flagged windows cover, stored."""
-    spark = stretches.sparkSession
-    size = stretches.agg(F.sum(F.octet_length("text"))).first()[0]
-    if not size:
+    level = _Level(length, record, following, buckets=_count_parts(stretches, "text", block_bytes))
+    if not level.buckets:
         return stretches.limit(0)
-    level = _Level(length, record, following, buckets=-(-size // block_bytes))
 
     # Spark reads a function's signature to decide what to pass it, and miscounts that of a bound method.
     def ask(block: pa.Table) -> pa.Table:
@@ -140,13 +144,13 @@ def _flagged_stretches(
     def keep(block: pa.Table, answers: pa.Table) -> pa.Table:
         return level.keep(block, answers)
 
-    blocks = stretches.withColumn("block", F.pmod(F.xxhash64("row", "start"), F.lit(level.buckets))).groupBy("block")
+    blocks = stretches.groupBy("block")
     questions = blocks.applyInArrow(ask, "bucket long, sender long, records binary")
-    answers = questions.groupBy("bucket").applyInArrow(answer, "bucket long, sender long, flags binary")
+    answers = questions.groupBy("bucket").applyInArrow(answer, "bucket long, sender long, n long, flags binary")
     kept = blocks.cogroup(answers.groupBy("sender")).applyInArrow(keep, _STRETCH)
     # Only the stored result is read again, so each level's shuffle files can go before the next level starts.
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(kept, "zstd")
+    with session_settings(kept.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize_by(kept, ["block"], grouped=True, compression="zstd")
 
 
 @dataclass(frozen=True)
@@ -190,15 +194,18 @@ class _Level:
         data, offsets = byte_parts(bucket["records"].combine_chunks())
         records = data.view(self.record)
         order = _order_by([records[name] for name in self.record.names])
-        flags = np.empty(len(records), bool)
-        flags[order] = self._flags(run_heads(*(records[name][order] for name in self.record.names[:2])))
-        return bucket.drop_columns("records").append_column("flags", as_binary(flags, offsets // records.itemsize))
+        counts = np.diff(offsets) // records.itemsize
+        places, bounds = _bit_places(counts)
+        flags = np.zeros(8 * bounds[-1], bool)
+        flags[places[order]] = self._flags(run_heads(*(records[name][order] for name in self.record.names[:2])))
+        packed = as_binary(np.packbits(flags), bounds)
+        return pa.table({"bucket": bucket["bucket"], "sender": bucket["sender"], "n": counts, "flags": packed})
 
     def keep(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The stretches of the block that its flagged windows cover."""
-        windows = self._windows(block)
-        words = windows.words
-        elsewhere = byte_parts(answers.sort_by("bucket")["flags"].combine_chunks())[0].view(bool)
+        windows, answers = self._windows(block), answers.sort_by("bucket")
+        words, bits = windows.words, np.unpackbits(byte_parts(answers["flags"].combine_chunks())[0]).view(bool)
+        elsewhere = bits[_bit_places(answers["n"].to_numpy())[0]]
         flagged = np.empty(len(windows.order), bool)
         flagged[windows.order] = self._flags(windows.heads) | elsewhere[np.cumsum(windows.heads) - 1]
 
@@ -210,10 +217,10 @@ class _Level:
         firsts, counts = firsts[long_enough], counts[long_enough]
 
         owners = words.owners[firsts]
-        parents = windows.stretches.select(["id", "row", "start"]).take(owners)
-        start = parents["start"].to_numpy() + firsts - words.offsets[owners]
+        parents = {name: windows.stretches[name].to_numpy()[owners] for name in ("block", "id", "row", "start")}
+        start = parents["start"] + firsts - words.offsets[owners]
         texts = _joined(words, firsts, counts) if self.following else pa.nulls(len(firsts), pa.string())
-        return pa.table({"id": parents["id"], "row": parents["row"], "start": start, "n_words": counts, "text": texts})
+        return pa.table({**parents, "start": start, "n_words": counts, "text": texts})
 
     def _windows(self, block: pa.Table) -> _Windows:
         stretches = block.sort_by([(name, "ascending") for name in ("id", "row", "start")])
@@ -232,6 +239,12 @@ class _Level:
         return ~heads if self.record == _SEEN_EARLIER else ~(heads & np.roll(heads, -1))
 
 
+def _bit_places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For answers of so many flags, each starting on a new byte: every flag's bit, and every answer's byte."""
+    flags, bounds = offsets_of(counts), offsets_of(-(-counts // 8))
+    return np.arange(flags[-1]) + np.repeat((8 * bounds - flags)[:-1], counts), bounds
+
+
 def _order_by(columns: list[np.ndarray]) -> np.ndarray:
     """The order that sorts rows. With several columns it is stable; with one, ties do not matter to any caller."""
     return np.argsort(columns[0]) if len(columns) == 1 else np.lexsort(columns[::-1])
