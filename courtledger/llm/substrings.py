@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.llm.batches import Words, as_binary, as_bytes, byte_parts, hash_strings, offsets_of, run_heads
-from courtledger.llm.frames import store_numbered, whole_text
+from courtledger.llm.frames import bind, store_numbered, whole_text
 from courtledger.operators.joins import union_all
 from courtledger.operators.layout import unused_name
 from courtledger.session import session_settings, share_package
@@ -73,7 +73,7 @@ def remove_repeats(
 
     name = unused_name(stored, "spans")
     spans = F.sort_array(F.collect_list(F.struct("start", F.col("n_words").alias("length"))))
-    found = stretches.groupBy(F.col("row").alias(row)).agg(spans.alias(name))
+    found = stretches.groupBy(F.col("row").alias(row)).agg(_disjoint(spans).alias(name))
     touched = F.col(name).isNotNull()
     cut = F.arrow_udf(_cut_spans, "string")(F.when(touched, whole_text(text)), name)
     removed = F.coalesce(name, F.array())
@@ -270,6 +270,18 @@ def _joined(words: Words, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), chosen), " ")
 
 
+def _disjoint(spans: Column) -> Column:
+    """Make sorted spans disjoint. Neighbouring stretches can share words, but neither lies within the other."""
+
+    def trim(ordered: Column) -> Column:
+        def before_next(span: Column, at: Column) -> Column:
+            return span.withField("length", F.least(span["length"], F.get(ordered, at + 1)["start"] - span["start"]))
+
+        return F.transform(ordered, before_next)
+
+    return bind(spans, trim)
+
+
 def _total_length(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["length"])
 

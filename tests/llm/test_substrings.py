@@ -38,6 +38,13 @@ def test_many_small_blocks_agree_with_brute_force(spark, window, first_length):
     assert [row.n_removed for row in cut] == [len(text.split()) - len(words) for text, words in zip(texts, kept)]
 
 
+def test_words_shared_by_two_removed_passages_count_once(spark):
+    words = [f"w{number}" for number in range(60)]
+    texts = [" ".join(part) for part in (words[:26], words[23:50], words)]
+    last = remove_repeats(documents(spark, texts)).where("doc_id = 2").first()
+    assert (last.n_removed, last.text.split()) == (50, words[50:])
+
+
 def test_layout_odd_ids_and_clashing_columns(spark):
     rows = [
         (None, "a b c first"),
