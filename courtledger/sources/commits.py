@@ -138,7 +138,7 @@ class _CommittedTable:
     def _partitions(self, scope: DataFrame | None = None) -> list[list[Commit]]:
         """The partitions that the rows of ``scope`` fall into; all if it does not tell."""
         current, columns = self.log.partitions(), self.partitioning.columns
-        if scope is None or len(current) < 2 or not set(columns) <= set(scope.columns):
+        if scope is None or not (current and columns) or not set(columns) <= set(scope.columns):
             return list(current.values())
         touched = scope.select(self.partitioning.of_row()).distinct().collect()
         return [current[part] for (part,) in touched if part in current]

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.session import is_local
-from courtledger.sources.filesystem import locate
+from courtledger.sources.filesystem import discard, locate, new_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANING_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 _run_folders: dict[str, str] = {}
+# For each scratch table, a weak reference in the JVM to the file list that every plan which reads it holds.
+_readers: dict[str, object] = {}
+_tracking = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,19 +36,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path for a new folder within the shared folder. It is removed when the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    return new_path(spark, f"{_run_folder(spark, shared_folder(spark))}/{label}")
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as a scratch table and read it back.
 
     Use it for a result that feeds several branches. Later steps prune its columns and see its true size.
+    Where Spark is set to clean checkpoints, the table likewise goes once no DataFrame is left that reads it.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     writer.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _tracked(spark.read.schema(rows.schema).parquet(path), path)
 
 
 def materialize_by(
@@ -58,9 +64,10 @@ def materialize_by(
     writer = (rows if grouped else rows.hint("rebalance", *key)).write
     writer = writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), *key)
     codec = compression or spark.conf.get("spark.sql.parquet.compression.codec")
-    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"), compression=codec)
+    path = scratch_folder(spark, "buckets")
+    writer.saveAsTable(name, "parquet", path=path, compression=codec)
     try:
-        return spark.table(name).select("*")
+        return _tracked(spark.table(name).select("*"), path)
     finally:
         # The table is external: only its name goes, and the plan above keeps its files and buckets.
         spark.sql(f"DROP TABLE {name}")
@@ -72,8 +79,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _tracked(stored: DataFrame, path: str) -> DataFrame:
+    """Watch a new scratch table, and remove those that nothing can read any more."""
+    spark = stored.sparkSession
+    if spark.conf.get(CLEANING_SETTING, "false").lower() == "true":
+        file_list = stored._jdf.queryExecution().analyzed().collectLeaves().head().relation().location()
+        with _tracking:
+            unread = [table for table, reference in _readers.items() if reference.refersTo(None)]
+            for table in unread:
+                del _readers[table]
+            _readers[path] = spark.sparkContext._jvm.java.lang.ref.WeakReference(file_list)
+        for table in unread:
+            discard(spark, table)
+    return stored
+
+
 def _run_folder(spark: SparkSession, shared: str) -> str:
-    """This process's own folder in ``shared``: made here under a new name, and the only one ever removed."""
+    """This process's own folder in ``shared``: made here under a new name, and removed at its end."""
     if shared not in _run_folders:
         filesystem, path = locate(spark, f"{shared}/courtledger-{uuid.uuid4().hex}")
         filesystem.mkdirs(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -18,7 +19,7 @@ from courtledger.sources.catalog import Database, NotStoredError
 from courtledger.sources.commits import BY_GAME, AppendTable, KeyedTable, latest_export, write_export
 from courtledger.sources.csv_files import scan_key_list
 from courtledger.sources.jdbc import embedded_database, read_jdbc, write_jdbc
-from courtledger.sources.workspace import shared_folder
+from courtledger.sources.workspace import materialize, shared_folder
 from tests.feeds import listed, response, tuples, write_landing_area
 from tests.golden import golden_feeds
 
@@ -225,6 +226,18 @@ def test_jdbc_loads_again_only_the_slices_that_were_inserted_twice(spark, monkey
     assert read_jdbc(spark, target, SCORES, "points", (0, 600)).count() == 0
 
 
+def test_a_scratch_table_stays_exactly_as_long_as_something_can_read_it(spark):
+    derived = materialize(spark.range(5)).where("id > 2").select(-F.col("id"))
+    abandoned_file = materialize(spark.range(5)).inputFiles()[0]
+    for _ in range(10):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        materialize(spark.range(1))
+        if not filesystem.exists(spark, abandoned_file):
+            break
+    assert not filesystem.exists(spark, abandoned_file) and listed(derived) == [(-4,), (-3,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
