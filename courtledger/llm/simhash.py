@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from courtledger.llm.batches import as_bytes, list_parts, map_texts, owners_of, slices
 from courtledger.llm.frames import store_numbered, whole_text
 from courtledger.operators.graphs import label_components
-from courtledger.operators.joins import equi_join, keep_keys, lookup_join, union_all
+from courtledger.operators.joins import broadcast_if_small, equi_join, lookup_join, union_all
 from courtledger.session import share_package
 from courtledger.sources.workspace import materialize
 
@@ -69,7 +69,9 @@ def drop_near_duplicates(
     stored, row = store_numbered(with_simhash(whole_rows, shingle_words).drop("text"))
     precedence = F.struct(F.col("id").isNull().alias("unnamed"), "id", row)
     lowest = _component_minima(stored, precedence, distance, BUCKET_LIMIT)
-    return keep_keys(stored, lowest.select(F.col("lowest")[row].alias(row)), [row]).select("doc.*")
+    judged = lookup_join(stored.select(row, "fingerprint"), lowest, ["fingerprint"])
+    copies = materialize(judged.where(F.col(row) != F.col("lowest")[row]).select(row))
+    return stored.join(broadcast_if_small(copies), row, "left_anti").select("doc.*")
 
 
 def near_links(fingerprints: DataFrame, distance: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -79,15 +81,15 @@ def near_links(fingerprints: DataFrame, distance: int, bucket_limit: int = BUCKE
     they fit, which they must, because their members differ in the open bits. A bucket gives a spanning forest, so a
     large group of near copies never turns into all its pairs.
     """
-    if not 0 <= distance < 64:
-        raise ValueError("distance must be from 0 to 63")
+    if not 0 <= distance < 32:
+        raise ValueError("distance must be from 0 to 31")
     # A larger bucket has enough open bits to give every segment of its ring one.
     limit = max(bucket_limit, 2**distance)
     share_package(fingerprints.sparkSession)
     crowded, buckets = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("fixed")).dropna(), []
     while True:
         entries = materialize(crowded.mapInArrow(partial(_bucket_entries, distance), _ENTRY))
-        oversized = materialize(entries.groupBy(*_BUCKET).count().where(F.col("count") > float(limit)))
+        oversized = materialize(entries.groupBy(*_BUCKET).count().where(F.col("count") > limit))
         fitting = equi_join(entries, oversized, _BUCKET, "left_anti").repartition(*_BUCKET)
         buckets.append(fitting.groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("members")))
         if oversized.isEmpty():
