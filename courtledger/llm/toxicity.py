@@ -171,7 +171,7 @@ def _all_terms(texts: pa.Array) -> pa.ListArray:
 
 def _known_terms(terms: np.ndarray, hashes: pa.ListArray) -> pa.ListArray:
     """Each list's places in ``terms``, without the hashes that are not there."""
-    places = pc.index_in(hashes.flatten(), value_set=pa.array(terms))
+    places = pc.index_in(hashes.flatten(), value_set=pa.array(terms, pa.int32()))
     known = offsets_of(places.is_valid().to_numpy(zero_copy_only=False))
     return as_lists(places.drop_null(), known[list_parts(hashes)[1]])
 

@@ -1,19 +1,23 @@
-"""What the classifiers share: a bounded sample of labelled texts, and a minimiser to fit them on it."""
+"""What the classifiers share: a bounded sample of labelled texts, a minimiser, and saving and loading."""
 
 from __future__ import annotations
 
+import json
 import logging
 from collections import deque
 from collections.abc import Callable
+from typing import TypeVar
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.llm.frames import whole_text
+from courtledger.sources.filesystem import read_text, write_text
 
 log = logging.getLogger(__name__)
 
+Model = TypeVar("Model")
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _REMEMBERED_STEPS = 10
@@ -40,6 +44,15 @@ def labelled_sample(
     return texts.groupBy("id", "label").agg(F.max(whole_text("text")).alias("text"))
 
 
+def save_model(spark: SparkSession, model: object, path: str) -> None:
+    """Write a fitted model's numbers to a new JSON file, so that other corpora can be scored without labels."""
+    write_text(spark, path, json.dumps({name: np.asarray(value).tolist() for name, value in vars(model).items()}))
+
+
+def load_model(spark: SparkSession, kind: type[Model], path: str) -> Model:
+    return kind(**{name: np.array(value)[()] for name, value in json.loads(read_text(spark, path)).items()})
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtledger.llm.line_quality import Chains, fit_line_quality
 from courtledger.llm.reports import quality_scores, read_corpus_table, toxicity_scores
 from courtledger.llm.toxicity import fit_toxicity
-from courtledger.llm.training import labelled_sample, minimize
+from courtledger.llm.training import labelled_sample, load_model, minimize, save_model
 from tests.llm.corpus import by_id, documents, prose, table
 
 # Each report with its label, the number of folds and the fold that it holds out.
@@ -86,6 +86,15 @@ def test_a_mixed_document_scores_the_share_of_its_good_lines(spark, sample_folde
     assert [(row.score, row.line_scores) for row in blank] == [(0, [])] * 2
 
 
+@pytest.mark.parametrize("fit", [fit_toxicity, fit_line_quality])
+def test_a_saved_model_scores_alike(spark, corpus_folder, tmp_path, fit):
+    docs, labels = (read_corpus_table(spark, corpus_folder, name) for name in ("documents", "labels"))
+    model = fit(docs, labels)
+    save_model(spark, model, str(tmp_path / "model.json"))
+    loaded = load_model(spark, type(model), str(tmp_path / "model.json"))
+    assert by_id(loaded.score(docs), "score") == by_id(model.score(docs), "score")
+
+
 def test_models_without_examples(spark):
     docs, labels = documents(spark, ["some text", None]), table(spark, [], "doc_id long, toxic int, quality int")
     toxicity, quality = fit_toxicity(docs, labels), fit_line_quality(docs.limit(0), labels)
