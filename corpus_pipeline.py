@@ -2,10 +2,15 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last
 return the columns that they were given, so a stage can be rerun, or left out, on its own.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,9 @@ from courtledger.llm.fertility import judge_measured
 from courtledger.llm.packing import pack_pieces
 from courtledger.llm.simhash import drop_near_duplicates
 from courtledger.llm.substrings import remove_repeats
-from courtledger.sources.workspace import materialize
+from courtledger.session import build_session
+from courtledger.sources.commits import CommitLog, latest_export, write_export
+from courtledger.sources.workspace import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,14 +65,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply every stage to the corpus in ``sf_dir``. Each result is written as Parquet and read back by the next."""
+def run_stages(spark: SparkSession, sf_dir: str, output: str) -> Iterator[tuple[str, DataFrame]]:
+    """Write each stage's result as Parquet under ``output``, and yield it as read back for the next.
+
+    A stage that is complete there is not run again, so a job that stopped resumes. Give each corpus its own folder.
+    """
     docs = reports.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), "zstd")
-    return docs
+    for name, stage in STAGES:
+        folder = f"{output}/{name}"
+        if not CommitLog(spark, folder).commits():
+            write_export(stage(spark, docs, sf_dir), folder, "parquet", compression="zstd")
+        docs = spark.read.parquet(latest_export(spark, folder))
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply every stage to the corpus in ``sf_dir``, in scratch space, and return the packed pieces."""
+    *_, (_, packed) = run_stages(spark, sf_dir, scratch_folder(spark, "pipeline"))
+    return packed
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for each stage's result")
+    options = parser.parse_args()
+    for name, rows in run_stages(build_session(), options.corpus, options.output):
+        print(f"{name}: {rows.count():,} rows")
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """The ``needed`` columns, and the whole row as ``doc``, where no result column can replace a part of it."""
     return docs.select(F.struct("*").alias("doc"), *needed)
+
+
+if __name__ == "__main__":
+    main()
