@@ -61,6 +61,20 @@ def test_run_packs_what_the_stages_keep(spark, corpus_folder, steps):
     assert {row.doc_id for row in pieces} == {row.doc_id for row in steps["substring_dedup"]}
 
 
+def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, corpus_folder, tmp_path, monkeypatch):
+    calls = []
+
+    def halve(_, docs, __):
+        calls.append(docs.count())
+        return docs.limit(calls[-1] // 2)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    next(corpus_pipeline.run_stages(spark, corpus_folder, str(tmp_path)))
+    results = dict(corpus_pipeline.run_stages(spark, corpus_folder, str(tmp_path)))
+    assert calls == [calls[0], calls[0] // 2] and results["second"].count() == calls[0] // 4
+    assert results["second"].columns == read_corpus_table(spark, corpus_folder, "documents").columns
+
+
 def test_an_empty_table_passes_through_every_stage(spark, corpus_folder):
     docs = read_corpus_table(spark, corpus_folder, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
