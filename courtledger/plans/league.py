@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cache, cached_property, partial
@@ -34,7 +35,7 @@ class League:
     """
 
     def __init__(self, raw: Callable[[Table], DataFrame], as_of_year: int | None = REPORTING_YEAR):
-        self.raw = cache(raw)
+        self.raw = _opened_once(raw)
         self.as_of_year = as_of_year or date.today().year
 
     @classmethod
@@ -186,5 +187,16 @@ class League:
         return IdCheck.of(self.box_score_ids, self.teams, "team_id", self.raw(schemas.LANDED_TEAMS))
 
 
+def _opened_once(open_feed: Callable[[Table], DataFrame]) -> Callable[[Table], DataFrame]:
+    """Opening a CSV feed scans it, so steps that run side by side wait for the first one's result."""
+    opened, locks = cache(open_feed), {}
+
+    def feed(table: Table) -> DataFrame:
+        with locks.setdefault(table, threading.Lock()):
+            return opened(table)
+
+    return feed
+
+
 # What a report runs on: the folder of a landing area, or any league.
 Source = str | League
