@@ -14,7 +14,9 @@ from tests.rough import roughen
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+    # The jobs here are too short to repay the optimising compiler.
+    compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java_options = f"-XX:+UseParallelGC {compiler} -Dderby.system.home={folder}"
     settings = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": java_options,
