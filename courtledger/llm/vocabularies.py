@@ -129,7 +129,9 @@ def piece_encoder(path: str) -> Encode:
 def rank_encoder(path: str) -> Encode:
     """Encodes bare words, as they stand after a blank, with the ranks of a byte-level vocabulary."""
     ranks = read_ranks(path)
-    model = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # The library's pattern matcher overflows on a million wide spaces in a row, so such a run is matched in parts.
+    pattern = SPLIT_PATTERN.replace(r"\s+(?!", r"\s{1,10000}(?!")
+    model = tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     token_bytes = _token_lengths(ranks)
 
     def encode(texts: pa.Array) -> pa.ListArray:

@@ -29,8 +29,8 @@ ODD_TEXTS = [
     "one",
     "  Two WORDS\n",
     "it's   they'll\n\n\n  I'M 12345 3.14 <|endoftext|> \x00 \x1c\x1f x",
-    "no break   \n wide　 \x85    gaps ",
-    "İÉ ǅ é 日本語のテキスト 🙂🙂 привет мир �",
+    "no\u00a0break\u00a0 \u2003\n wide\u3000 \x85 \u2028\u2028 gaps\u00a0",
+    "İÉ ǅ e\u0301 日本語のテキスト 🙂🙂 привет мир \ufffd",
     "a " * 300,
     "same line\nsame line\n \n \nsame line \nother\r\nother\r",
     "ab" * 3000 + " " + "x" * 700,

@@ -38,7 +38,7 @@ def test_report_agrees_with_tiktoken_and_decodes_to_the_text(spark, corpus_folde
 @pytest.mark.parametrize("name", [RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_random_mixtures_of_awkward_characters(spark, name):
     draw, path = random.Random(3), vocabulary_path(name)
-    alphabet = [*"   \n\n\t\r\x0b\x1c\x85  　àÅ's1²٣.!日🙂́", "'ll", "the", "ing"]
+    alphabet = [*"   \n\n\t\r\x0b\x1c\x85\u00a0\u2009\u3000àÅ's1²٣.!日🙂\u0301", "'ll", "the", "ing"]
     texts = ["".join(draw.choices(alphabet, k=draw.randint(0, 30))) for _ in range(3000)]
     encoding = library(read_ranks(path))
     assert by_id(encode_texts(documents(spark, texts), path), "ids") == list(map(encoding.encode_ordinary, texts))
@@ -69,7 +69,7 @@ def test_ids_that_stand_for_nothing_decode_to_null(spark):
 
 def test_invalid_utf8_reads_as_the_replacement_character(spark):
     path, docs = vocabulary_path(RANKS), spark.sql("SELECT 0 AS doc_id, string(X'61FF62') AS text")
-    assert by_id(decode_ids(encode_texts(docs, path), path), "decoded") == ["a�b".encode()]
+    assert by_id(decode_ids(encode_texts(docs, path), path), "decoded") == ["a\ufffdb".encode()]
 
 
 def test_a_vocabulary_needs_every_byte():

@@ -64,6 +64,11 @@ def test_the_script_is_that_of_most_letters(spark):
     assert by_id(with_quality_measures(documents(spark, texts)), "script") == expected
 
 
+def test_a_word_of_a_million_wide_spaces_is_measured(spark):
+    measured = with_quality_measures(documents(spark, ["\u00a0" * 1_100_000 + "a"])).drop("text").first()
+    assert (measured.n_words, measured.word_chars) == (1, 1_100_001) and measured.chars_per_token > 0
+
+
 @pytest.mark.parametrize("texts", [[], [None], [prose(1, 60)] * 2], ids=["empty", "null", "alone"])
 def test_tables_too_small_for_bands(spark, texts):
     judged = judge_measured(with_quality_measures(documents(spark, texts)), lang=None)
