@@ -24,6 +24,7 @@ from courtledger.llm.training import labelled_sample, minimize, sigmoid
 # The kinds of ASCII character whose shares describe a line. All other bytes count as plain letters.
 CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,;:'\"()-", "!?", "|", "#*$%&<>=_~^{}[]\\/@+`")
 _LINE_FEATURES = len(CHARACTER_KINDS) + 9
+_TRAINING_CHAIN = 128
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,8 @@ def fit_line_quality(
     offsets //= _LINE_FEATURES
     good = np.repeat(table["label"].to_numpy(), np.diff(offsets))
 
-    paired = np.append(offsets[:-1:2], offsets[-1])
+    # A step of the fit takes as long as its longest chain, so chains are also cut at regular intervals.
+    paired = np.union1d(np.append(offsets[::2], offsets[-1]), np.arange(0, offsets[-1], _TRAINING_CHAIN))
     chains, features = Chains(paired), _with_neighbours(values.reshape(-1, _LINE_FEATURES), paired)
     agreements = np.count_nonzero(good[chains.followers] == good[chains.followers - 1])
 
