@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.llm.batches import as_lists, as_strings, byte_parts, map_texts, offsets_of, owners_of, slices
-from courtledger.llm.frames import whole_text
+from courtledger.llm.frames import whole_text, with_fields
 from courtledger.llm.vocabularies import SPLIT_PATTERN, Encode, encode_in_runs, read_ranks, spaced_words, worker_memo
 from courtledger.session import share_package
 
@@ -60,6 +60,17 @@ def decode_ids(rows: DataFrame, ranks_path: str, ids: str = "ids", into: str = "
     return rows.withColumn(into, F.arrow_udf(decode, "binary").asNondeterministic()(ids))
 
 
+def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`, in one Python worker per task instead of two."""
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        ids = _encode(ranks_path, pattern, texts)
+        return pa.StructArray.from_arrays([ids, _vocabulary(ranks_path).decode(ids)], ["ids", "decoded"])
+
+    returns = "struct<ids: array<int>, decoded: binary>"
+    return with_fields(docs, map_texts(docs.sparkSession, whole_text(text), both_ways, returns))
+
+
 class Vocabulary:
     """The tokens of a byte-level BPE vocabulary, whose ranks are also their ids."""
 

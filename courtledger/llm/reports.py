@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.llm.bpe import decode_ids, encode_texts
+from courtledger.llm.bpe import encode_and_decode
 from courtledger.llm.fertility import judge_measured, measure_texts
 from courtledger.llm.frames import hex_digits, whole_text
 from courtledger.llm.line_quality import fit_line_quality
@@ -116,8 +116,7 @@ def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Every document with its number of tokens, a digest of their ids, and a digest of the bytes they decode to."""
     ranks = vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_folder)
-    decoded = decode_ids(encode_texts(_texts(spark, folder), ranks).drop("text"), ranks)
-    return decoded.select(
+    return encode_and_decode(_texts(spark, folder), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
