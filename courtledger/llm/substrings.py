@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from courtledger.llm.batches import Words, as_binary, as_bytes, byte_parts, hash_strings, offsets_of, run_heads
 from courtledger.llm.frames import bind, store_numbered, whole_text
-from courtledger.operators.joins import broadcast_if_small, union_all
+from courtledger.operators.joins import is_small, union_all
 from courtledger.operators.layout import unused_name
 from courtledger.session import session_settings, share_package
 from courtledger.sources.workspace import materialize_by
@@ -78,8 +78,9 @@ def remove_repeats(
     cut = F.arrow_udf(_cut_spans, "string")(F.when(touched, whole_text(text)), name)
     removed = F.coalesce(name, F.array())
     results = {text: F.coalesce(cut, text), "removed_spans": removed, "n_removed": _total_length(removed)}
-    # The spans are counted one by one, not by document, so their number bounds the broadcast.
-    return stored.join(broadcast_if_small(found, stretches), row, "left").withColumns(results).drop(row, name)
+    # A span takes less room than the stretch that it comes from, so their size bounds the broadcast.
+    found = F.broadcast(found) if is_small(stretches) else found
+    return stored.join(found, row, "left").withColumns(results).drop(row, name)
 
 
 def with_longest_repeat(
