@@ -7,6 +7,7 @@ learn that an insult beside a group's name is worse than both apart, which a sum
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,16 @@ from courtledger.llm.frames import whole_text
 from courtledger.llm.training import labelled_sample, minimize, sigmoid
 from courtledger.sources.workspace import materialize
 
-STEM_LENGTHS = (4, 5, 6, 7)
-# The G statistic that a term unrelated to the label reaches once in a thousand times.
-SIGNIFICANT = 10.83
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+# The G statistic that a term unrelated to the label reaches once in a hundred times.
+SIGNIFICANT = 6.63
+# The constants of BM25: how slowly repeats of a term stop counting, and how far a text's length discounts them.
+SATURATION, LENGTH_SHARE, TYPICAL_WORDS = 2.0, 0.5, 300
 # The log odds of a toxic text, as long as no example says otherwise.
 PRIOR_BIAS = -2.0
 
+_FEATURES = "array<struct<term: int, strength: float>>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -37,13 +42,15 @@ class ToxicityModel:
     factors: np.ndarray
 
     def score(self, docs: DataFrame, text: str = "text", into: str = "score") -> DataFrame:
-        """Add the probability that each whole text is toxic. A null or empty one has no terms and scores the bias."""
+        """Add each whole text's chance to be toxic, given that toxic and harmless texts count as equally common.
+
+        A null or empty text has no terms and scores the bias. Equal texts score alike.
+        """
         return docs.withColumn(into, map_texts(docs.sparkSession, whole_text(text), self._probabilities, "double"))
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        words = Words.split(texts)
-        known = _distinct(words.expand(_known_terms(self.terms, _hashed_terms(words.distinct))))
-        return pa.array(sigmoid(_Presence(known, len(self.terms)).forward(self.bias, self.weights, self.factors)[0]))
+        matrix = _TermMatrix(_features(self.terms, texts), len(self.terms))
+        return pa.array(sigmoid(matrix.forward(self.bias, self.weights, self.factors)[0]))
 
 
 def fit_toxicity(
@@ -53,38 +60,36 @@ def fit_toxicity(
     max_examples: int = 30_000,
     max_terms: int = 2048,
     rank: int = 4,
-    weight_penalty: float = 0.15,
-    factor_penalty: float = 0.3,
+    weight_penalty: float = 80.0,
+    factor_penalty: float = 2.0,
     max_steps: int = 1000,
 ) -> ToxicityModel:
     """Fit a model on at most ``max_examples`` labelled documents (see :func:`labelled_sample`).
 
     A term is a lower-cased run of letters or digits, or the first ``STEM_LENGTHS`` characters of one, so that an
-    unseen inflection still counts. It is hashed to 31 bits and is either present or not. Spark picks up to
-    ``max_terms`` terms for the model, so at most ``max_examples * max_terms`` numbers are collected. A weight is
-    penalised the less, the more one-sided its term is (Wang and Manning, 2012). Without examples nothing is toxic.
+    unseen inflection still counts. It is hashed to 31 bits, and its strength in a text is its BM25 frequency
+    (Robertson and Walker, 1994). Spark picks up to ``max_terms`` terms for the model, so at most
+    ``max_examples * max_terms`` strengths are collected. A weight is penalised the less, the more one-sided its term
+    is (Wang and Manning, 2012). The toxic examples together weigh as much as the others, however few they are.
+    Without examples nothing is toxic.
     """
-    sample = labelled_sample(docs, labels, label, max_examples)
-    hashed = map_texts(docs.sparkSession, F.col("text"), _all_terms, "array<int>")
-    examples = materialize(sample.select("id", "label", hashed.alias("terms")))
+    examples = materialize(labelled_sample(docs, labels, label, max_examples), "zstd")
     terms, leanings = _telling_terms(examples, max_terms)
-
-    def known(hashes: pa.Array) -> pa.Array:
-        return _known_terms(terms, hashes)
-
-    table = examples.withColumn("terms", F.arrow_udf(known, "array<int>")("terms")).toArrow().sort_by("id")
-    present, targets = _Presence(table["terms"].combine_chunks(), len(terms)), table["label"].to_numpy()
+    features = map_texts(docs.sparkSession, F.col("text"), partial(_features, terms), _FEATURES)
+    table = examples.select("id", "label", features.alias("features")).toArrow().sort_by("id")
+    matrix, targets = _TermMatrix(table["features"].combine_chunks(), len(terms)), table["label"].to_numpy()
+    importance = np.where(targets, (len(targets) - targets.sum() + 0.5) / (targets.sum() + 0.5), 1)
 
     def unpack(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         return point[0], point[1 : 1 + len(terms)] * leanings, point[1 + len(terms) :].reshape(rank, len(terms))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         bias, weights, factors = unpack(point)
-        logits, sums = present.forward(bias, weights, factors)
-        errors = sigmoid(logits) - targets
-        by_weight, by_factor = present.backward(errors, sums, factors)
+        logits, sums = matrix.forward(bias, weights, factors)
+        errors = importance * (sigmoid(logits) - targets)
+        by_weight, by_factor = matrix.backward(errors, sums, factors)
         slopes = np.concatenate([[errors.sum()], by_weight * leanings, by_factor.ravel()])
-        loss = (np.logaddexp(0, logits) - targets * logits).sum()
+        loss = importance @ (np.logaddexp(0, logits) - targets * logits)
         return loss + penalties @ (point - prior) ** 2, slopes + 2 * penalties * (point - prior)
 
     sizes = [1, len(terms), rank * len(terms)]
@@ -94,42 +99,48 @@ def fit_toxicity(
     return ToxicityModel(terms, *unpack(minimize(objective, start, max_steps, tolerance=3e-3)))
 
 
-class _Presence:
-    """Which terms each text holds, as a sparse matrix, and the model's sums over it.
+class _TermMatrix:
+    """The strength of each term in each text, as a sparse matrix, and the model's sums over it.
 
     The pairs of a text are divided by its number of terms, so that they do not drown the weights in a long one.
     """
 
-    def __init__(self, lists: pa.ListArray, n_terms: int):
-        terms, offsets = list_parts(lists)
-        self._terms, self._texts = terms.astype(np.intp), batches.owners_of(offsets)
-        self._n_terms, self._scale = n_terms, 1 / np.maximum(np.diff(offsets), 1)
+    def __init__(self, features: pa.ListArray, n_terms: int):
+        terms, strengths = (field.to_numpy() for field in features.flatten().flatten())
+        sizes = features.value_lengths().to_numpy()
+        self._terms, self._texts = terms.astype(np.intp), batches.owners_of(offsets_of(sizes))
+        self._strengths, self._squares = strengths, strengths.astype(float) ** 2
+        self._n_terms, self._scale = n_terms, 1 / np.maximum(sizes, 1)
 
     def forward(self, bias: float, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The logits, and each text's sum of vectors. Its square holds every pair twice, and each term with itself."""
-        sums = np.array([self._by_text(row) for row in factors]).reshape(len(factors), len(self._scale))
-        pairs = ((sums**2).sum(axis=0) - self._by_text((factors**2).sum(axis=0))) / 2
-        return bias + self._by_text(weights) + self._scale * pairs, sums
+        sums = np.array([self._by_text(row, self._strengths) for row in factors])
+        sums = sums.reshape(len(factors), len(self._scale))
+        pairs = ((sums**2).sum(axis=0) - self._by_text((factors**2).sum(axis=0), self._squares)) / 2
+        return bias + self._by_text(weights, self._strengths) + self._scale * pairs, sums
 
     def backward(self, errors: np.ndarray, sums: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         scaled = errors * self._scale
-        pulls = np.array([self._by_term(scaled * row) for row in sums]).reshape(factors.shape)
-        return self._by_term(errors), pulls - factors * self._by_term(scaled)
+        pulls = np.array([self._by_term(scaled * row, self._strengths) for row in sums]).reshape(factors.shape)
+        return self._by_term(errors, self._strengths), pulls - factors * self._by_term(scaled, self._squares)
 
-    def _by_text(self, per_term: np.ndarray) -> np.ndarray:
-        return np.bincount(self._texts, per_term[self._terms], len(self._scale))
+    def _by_text(self, per_term: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        return np.bincount(self._texts, per_term[self._terms] * cells, len(self._scale))
 
-    def _by_term(self, per_text: np.ndarray) -> np.ndarray:
-        return np.bincount(self._terms, per_text[self._texts], self._n_terms)
+    def _by_term(self, per_text: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        return np.bincount(self._terms, per_text[self._texts] * cells, self._n_terms)
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
     """The terms most tied to the label, by the G-test, and the commonest, which may only matter in pairs.
 
-    Each comes with its leaning: how far its log odds of a toxic text lie from those of all examples.
+    Each comes with its leaning: how far its log odds of a toxic text lie from those of all examples, times how many
+    standard errors the test finds for that. So a term that two toxic texts share by chance gets little room. Both go
+    by presence, so the same holds for a term that is in every text, however often the toxic ones repeat it.
     """
     n_texts, n_toxic = map(F.lit, examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first())
-    occurrences = examples.select(F.explode("terms").alias("term"), "label")
+    hashed = map_texts(examples.sparkSession, F.col("text"), _all_terms, "array<int>")
+    occurrences = examples.select(F.explode(hashed).alias("term"), "label")
     counted = occurrences.groupBy("term").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
     counted = materialize(counted.where(F.col("texts") > 1))
 
@@ -138,8 +149,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
     evidence = 2 * (apart - _log_likelihood(n_toxic, n_texts))
     common = counted.orderBy(texts.desc(), "term").limit(max_terms // 32)
     tied = counted.where(evidence > SIGNIFICANT).orderBy(evidence.desc(), "term").limit(max_terms - max_terms // 32)
-    leaning = F.abs(F.log((toxic + rate) / (texts - toxic + 1 - rate) * (1 - rate) / rate))
-    chosen = common.union(tied).select("term", (leaning + 0.1).alias("leaning")).toArrow()
+    shift = F.abs(F.log((toxic + rate) / (texts - toxic + 1 - rate) * (1 - rate) / rate))
+    leaning = (shift + 0.1) * F.sqrt(F.greatest(evidence, F.lit(1.0)))
+    chosen = common.union(tied).select("term", leaning.alias("leaning")).toArrow()
     terms, firsts = np.unique(chosen["term"].to_numpy(), return_index=True)
     return terms, chosen["leaning"].to_numpy()[firsts]
 
@@ -151,6 +163,7 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
 
 
 def _hashed_terms(words: pa.Array) -> pa.ListArray:
+    """The hashes of each word's terms. A short run is its own longer stems, so every run gives equally many."""
     runs = pc.split_pattern_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+")
     present = pc.not_equal(runs.flatten(), "")
     whole = runs.flatten().filter(present)
@@ -165,8 +178,20 @@ def _hashes(strings: pa.Array) -> np.ndarray:
 
 
 def _all_terms(texts: pa.Array) -> pa.ListArray:
+    """The distinct hashes of each text's terms."""
     words = Words.split(texts)
-    return _distinct(words.expand(_hashed_terms(words.distinct)))
+    owners, hashes, _ = batches.value_counts(words.expand(_hashed_terms(words.distinct)))
+    return as_lists(hashes, np.searchsorted(owners, np.arange(len(texts) + 1)))
+
+
+def _features(terms: np.ndarray, texts: pa.Array) -> pa.ListArray:
+    """For each text, the places in ``terms`` of those that it holds, and their strengths."""
+    words = Words.split(texts)
+    owners, places, counts = batches.value_counts(words.expand(_known_terms(terms, _hashed_terms(words.distinct))))
+    discount = 1 - LENGTH_SHARE + LENGTH_SHARE * words.counts[owners] / TYPICAL_WORDS
+    strengths = counts * (SATURATION + 1) / (counts + SATURATION * discount)
+    cells = pa.StructArray.from_arrays([places, strengths.astype(np.float32)], ["term", "strength"])
+    return as_lists(cells, np.searchsorted(owners, np.arange(len(texts) + 1)))
 
 
 def _known_terms(terms: np.ndarray, hashes: pa.ListArray) -> pa.ListArray:
@@ -174,8 +199,3 @@ def _known_terms(terms: np.ndarray, hashes: pa.ListArray) -> pa.ListArray:
     places = pc.index_in(hashes.flatten(), value_set=pa.array(terms, pa.int32()))
     known = offsets_of(places.is_valid().to_numpy(zero_copy_only=False))
     return as_lists(places.drop_null(), known[list_parts(hashes)[1]])
-
-
-def _distinct(lists: pa.ListArray) -> pa.ListArray:
-    owners, values, _ = batches.value_counts(lists)
-    return as_lists(values, np.searchsorted(owners, np.arange(len(lists) + 1)))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import logging
+import os
 import random
 import zlib
 from itertools import product
@@ -62,6 +63,23 @@ def test_toxicity_that_only_pairs_of_terms_reveal(spark):
     assert accuracy(rank=4) >= 0.95 and accuracy(rank=0) <= 0.7
 
 
+def test_an_insult_counts_more_when_repeated_and_less_in_a_long_text(spark):
+    # A made-up insult, in one text of ten.
+    toxic = np.arange(200) % 10 == 0
+    docs = documents(spark, [prose(at, 30) + " zorp" * int(bad) for at, bad in enumerate(toxic)])
+    model = fit_toxicity(docs, table(spark, enumerate(toxic.tolist()), "doc_id long, toxic boolean"))
+    texts = ["x " * 30, "x " * 3000 + "zorp", "x " * 30 + "zorp", "x " * 30 + "zorp Zorps, zorping"]
+    harmless, diluted, once, thrice = by_id(model.score(documents(spark, texts)), "score")
+    assert harmless < diluted < once < thrice and harmless < 0.5 < once
+
+
+def test_most_held_out_toxic_texts_are_caught_and_few_others(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    unseen = toxicity_scores(spark, folder).where("held_out").join(read_corpus_table(spark, folder, "labels"), "doc_id")
+    flagged = dict(unseen.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01
+
+
 def test_forward_backward_agrees_with_listing_every_labelling():
     offsets, bond = np.array([0, 1, 1, 7, 10]), 1.3
     evidence = np.random.default_rng(0).normal(0, 2, 10)
