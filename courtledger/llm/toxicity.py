@@ -96,7 +96,9 @@ def fit_toxicity(
     prior, penalties = np.repeat([PRIOR_BIAS, 0, 0], sizes), np.repeat([0.005, weight_penalty, factor_penalty], sizes)
     # Vectors that start at 0 would stay there.
     start = np.random.default_rng(0).normal(prior, np.repeat([0, 0, 0.1], sizes))
-    return ToxicityModel(terms, *unpack(minimize(objective, start, max_steps, tolerance=3e-3)))
+    reach = np.concatenate([[1], matrix.mean_squares(importance) * leanings**2, np.zeros(sizes[2])])
+    best = minimize(objective, start, max_steps, tolerance=3e-3, curvature=2 * penalties + reach)
+    return ToxicityModel(terms, *unpack(best))
 
 
 class _TermMatrix:
@@ -124,6 +126,10 @@ class _TermMatrix:
         pulls = np.array([self._by_term(scaled * row, self._strengths) for row in sums]).reshape(factors.shape)
         return self._by_term(errors, self._strengths), pulls - factors * self._by_term(scaled, self._squares)
 
+    def mean_squares(self, importance: np.ndarray) -> np.ndarray:
+        """Each term's squared strength, averaged over texts of the given importance."""
+        return self._by_term(importance, self._squares) / max(importance.sum(), 1)
+
     def _by_text(self, per_term: np.ndarray, cells: np.ndarray) -> np.ndarray:
         return np.bincount(self._texts, per_term[self._terms] * cells, len(self._scale))
 

@@ -57,10 +57,13 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def minimize(objective: Objective, start: np.ndarray, max_steps: int, tolerance: float = 1e-4) -> np.ndarray:
+def minimize(
+    objective: Objective, start: np.ndarray, max_steps: int, tolerance: float = 1e-4, curvature: np.ndarray | float = 1
+) -> np.ndarray:
     """Minimise a smooth function that returns its value and gradient, by L-BFGS (Liu and Nocedal, 1989).
 
     It stops once ten steps together gain less than ``tolerance`` of the value, and warns if ``max_steps`` come first.
+    A rough ``curvature`` per coordinate saves many steps where they differ by orders of magnitude.
     """
     point, (value, gradient) = start, objective(start)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
@@ -68,7 +71,7 @@ def minimize(objective: Objective, start: np.ndarray, max_steps: int, tolerance:
     for _ in range(max_steps):
         if values[0] - value <= tolerance * max(abs(value), 1) or np.abs(gradient).max() < 1e-9:
             return point
-        step = _descent(gradient, history)
+        step = _descent(gradient, history, curvature)
         for _ in range(50):
             next_value, next_gradient = objective(point + step)
             if next_value <= value + 1e-4 * (gradient @ step):
@@ -86,16 +89,18 @@ def minimize(objective: Objective, start: np.ndarray, max_steps: int, tolerance:
     return point
 
 
-def _descent(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _descent(
+    gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]], curvature: np.ndarray | float
+) -> np.ndarray:
     """The quasi-Newton step that the remembered moves and their changes of gradient suggest."""
     if not history:
-        return -gradient / np.linalg.norm(gradient)
+        return -gradient / curvature / np.sqrt(gradient @ (gradient / curvature))
     direction, shares = -gradient, []
     for move, change in reversed(history):
         shares.append(move @ direction / (move @ change))
         direction = direction - shares[-1] * change
     move, change = history[-1]
-    direction = direction * (move @ change / (change @ change))
+    direction = direction / curvature * (move @ change / (change @ (change / curvature)))
     for move, change in history:
         direction = direction + (shares.pop() - change @ direction / (move @ change)) * move
     return direction

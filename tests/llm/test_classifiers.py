@@ -140,3 +140,13 @@ def test_the_minimiser_finds_a_valley_floor_or_says_that_it_has_not(caplog):
         assert not caplog.records
         minimize(valley, np.array([-1.2, 1]), 3)
     assert "not converged" in caplog.text
+
+
+def test_a_known_curvature_lets_the_minimiser_finish_in_a_few_steps():
+    steepness = np.logspace(0, 8, 50)
+
+    def bowl(point: np.ndarray) -> tuple[float, np.ndarray]:
+        return steepness @ point**2, 2 * steepness * point
+
+    assert np.abs(minimize(bowl, np.ones(50), 5, curvature=steepness)).max() < 1e-6
+    assert np.abs(minimize(bowl, np.ones(50), 5)).max() > 0.5
