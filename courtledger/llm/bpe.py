@@ -14,9 +14,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from courtledger.llm.batches import as_lists, as_strings, byte_parts, map_texts, offsets_of, owners_of, slices
 from courtledger.llm.frames import whole_text, with_fields
@@ -212,9 +212,8 @@ def _spaced_word_encoder(ranks_path: str) -> Encode:
 
 
 def _encode_matches(vocabulary: Vocabulary, pattern: str, texts: pa.Array) -> pa.ListArray:
-    splitter = regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("A split pattern must not capture; write its groups as (?:...)")
-    matches = pa.array([splitter.findall(text) for text in as_strings(texts)], pa.list_(pa.string()))
+    # Only the library's pattern matcher is used. It agrees with tiktoken's on which characters are letters and numbers.
+    find = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+    matches = pa.array([[match for match, _ in find(text)] for text in as_strings(texts)], pa.list_(pa.string()))
     ids = vocabulary.encode(matches.flatten())
     return pa.ListArray.from_arrays(ids.offsets.take(matches.offsets), ids.values)

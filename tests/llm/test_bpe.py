@@ -44,6 +44,15 @@ def test_random_mixtures_of_awkward_characters(spark, name):
     assert by_id(encode_texts(documents(spark, texts), path), "ids") == list(map(encoding.encode_ordinary, texts))
 
 
+def test_old_new_and_unassigned_characters_split_as_in_tiktoken(spark):
+    # The contraction is one token after a letter or number, and falls apart after any other sign.
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["'s ".join(characters[at : at + 500]) + "'s" for at in range(0, len(characters), 500)]
+    path = vocabulary_path(RANKS)
+    encoding = library(read_ranks(path))
+    assert by_id(encode_texts(documents(spark, texts), path), "ids") == list(map(encoding.encode_ordinary, texts))
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_ties_go_left_in_pieces_of_every_length(seed):
     draw = random.Random(seed)
