@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.text import is_filled, staged_column
 from courtledger.operators.joins import lookup_join, union_all
+from courtledger.operators.sieves import Sieve, pick_keys
 from courtledger.plans.box_scores import pack_versions, published_form
 from courtledger.plans.staging import is_too_long
 from courtledger.schemas import BOX_SCORE_FILE, BOX_SCORE_KEY, LANDED_AT, Field, Table, text, typed
@@ -52,8 +53,12 @@ class ConflictAlerts(StreamJob):
         return pack_versions(box_scores, "landed_at").select(*BOX_SCORE_KEY, digest.alias("digest"), "landed_at")
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
-        self.sightings.append(batch, number)
-        self.alerts.put(conflicts(self.sightings.lookup(self.sightings.batch(number).select("game_id"))))
+        self.sightings.append(batch, number, in_place=True)
+        games = self.sightings.batch(number).select("game_id")
+        nearby = self.sightings.around(games)
+        # A key that was seen once cannot conflict, so its digest stays where it is.
+        repeated = Sieve.of_repeated(nearby, BOX_SCORE_KEY).caught(nearby)
+        self.alerts.put(conflicts(pick_keys(repeated, games, ["game_id"])))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
