@@ -12,12 +12,15 @@ from courtledger.functions.text import pack, staged_column, unpack
 from courtledger.operators.aggregates import count_by_key
 from courtledger.operators.cleaning import REASON, accepted, rejected
 from courtledger.operators.joins import equi_join
+from courtledger.operators.layout import with_columns_once
+from courtledger.operators.sieves import Sieve
 from courtledger.plans.players import RESPONSE_ORDER, judge_responses, player_records, unusable_responses
 from courtledger.plans.scorer_files import LOADED, SKIPPED, corrupt_lines, judge_lines
 from courtledger.plans.staging import staging_reason
 from courtledger.schemas import BOX_SCORE_FILE, CURRENT_PLAYERS, Field, Table
 from courtledger.sources.commits import BY_GAME, BY_PLAYER, MAX_CHANGES, AppendTable, KeyedTable
 from courtledger.sources.csv_files import number_lines, text_lines
+from courtledger.sources.workspace import materialize
 from courtledger.streaming.runtime import DEFAULT_BATCH_BYTES, StreamJob, cached, inbox_reader
 
 SEEN_LINES = Table("seen_lines", (Field("game_id"), Field("digest", "binary")))
@@ -47,14 +50,20 @@ class BoxScoreIngest(StreamJob):
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
         self.quarantine.append(rejected(batch), number)
-        line, digest = pack(*map(staged_column, BOX_SCORE_FILE.columns)).alias("line"), F.unhex(F.sha2("line", 256))
-        offered = accepted(batch).select(line).distinct().withColumn("digest", digest)
-        seen = self.seen.lookup(batch.select(staged_column("game_id").alias("game_id")))
-        new = equi_join(offered, seen, ["digest"], "left_anti").select(unpack(F.col("line")).alias("fields"))
+        line = pack(*BOX_SCORE_FILE.columns)
+        digest = F.unhex(F.sha2(line, 256))
+        staged = accepted(batch).select(*(staged_column(name).alias(name) for name in BOX_SCORE_FILE.columns))
+        offered = with_columns_once(materialize(staged, "zstd"), digest=digest)
+        seen = self.seen.around(batch.select(staged_column("game_id").alias("game_id"))).select("digest")
+        # A line whose digest occurs once is new, and goes to the table without a shuffle.
+        repeated = Sieve.of_repeated(offered.select("digest").union(seen), ["digest"])
+        doubtful = repeated.caught(offered).select(line.alias("line"), "digest").distinct()
+        new = equi_join(doubtful, repeated.caught(seen), ["digest"], "left_anti")
         fields = (f"fields[{at}] AS {name}" for at, name in enumerate(BOX_SCORE_FILE.columns))
-        self.staged.append(new.selectExpr(*fields), number)
+        unpacked = new.select(unpack(F.col("line")).alias("fields")).selectExpr(*fields)
+        self.staged.append(repeated.passed(offered).drop("digest").unionByName(unpacked), number)
         # Digests come last and from what was stored, so a retry never takes its own lines for old ones.
-        self.seen.append(self.staged.batch(number).select("game_id", line).withColumn("digest", digest), number)
+        self.seen.append(self.staged.batch(number).select("game_id", digest.alias("digest")), number, in_place=True)
 
     def result(self) -> DataFrame:
         return self.staged.read()
