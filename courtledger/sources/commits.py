@@ -272,13 +272,18 @@ class KeyedTable(_CommittedTable):
     def merge(self, versions: DataFrame, order: Sequence[str]) -> None:
         """Store each key's highest version by ``order``, unless the stored one is at least as high.
 
-        So batches can come in any order and any number of times. ``versions`` is read more than once.
+        So batches can come in any order and any number of times. ``versions`` is read more than once. The only
+        version of a new key has no rival, and is written without a shuffle.
         """
-        history = keep_keys(self._scan(self._partitions(versions.select(*self.key))), versions, self.key)
+        history = self._scan(self._partitions(versions.select(*self.key)))
         stored = history.select(*self.table.columns, F.lit(True).alias(_STORED))
         offered = versions.select(*self.table.columns, F.lit(False).alias(_STORED))
-        winners = latest_per_key(offered.unionByName(stored), self.key, [*order, _STORED])
-        self.put(winners.where(~F.col(_STORED)))
+        repeated = self._repeated(offered.unionByName(stored))
+        contested = repeated.caught(offered)
+        rivals = contested.unionByName(keep_keys(repeated.caught(stored), contested, self.key))
+        winners = latest_per_key(rivals, self.key, [*order, _STORED]).where(~F.col(_STORED))
+        unrivalled = self._marked(repeated.passed(offered), live=True, in_place=True)
+        self._change(unrivalled.unionByName(self._marked(winners, live=True)))
 
     def _change(self, marked: DataFrame) -> None:
         self._write(marked, "change")
