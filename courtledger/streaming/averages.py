@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from courtledger.functions.numbers import measures
 from courtledger.functions.text import MISSING
 from courtledger.operators.cleaning import nullify_when
-from courtledger.operators.joins import join_known
+from courtledger.operators.joins import IdCheck, keep_keys
+from courtledger.operators.sieves import Sieve, lookup_labels
 from courtledger.plans.staging import stage
 from courtledger.schemas import BOX_SCORE_FILE, BOX_SCORE_KEY, LANDED_AT, PHASE, SEASON_STATS, Field, Table, text, typed
 from courtledger.sources.commits import BY_PHASE, KeyedTable
-from courtledger.streaming.runtime import StreamJob, cached
+from courtledger.sources.workspace import materialize
+from courtledger.streaming.runtime import StreamJob
 
 LIVE_MEASURES = ("pts", "fga", "ast")
 # Of two versions of a box score, the greater in these columns counts.
@@ -48,14 +50,17 @@ class SeasonAverages(StreamJob):
         return lines.select(*BOX_SCORE_KEY, "team_id", "landed_at", *measures(LIVE_MEASURES))
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(join_known(batch, self.phases, "game_id")) as lines:
-            self.versions.merge(lines, VERSION_ORDER)
-            # A revision can move a game to another team, so all of the player's teams are recomputed.
-            touched = lines.select("player_id", *PHASE)
-            averages = self.versions.lookup(touched).groupBy(*LIVE_AVERAGES.key).agg(
-                F.count("*").alias("games"), *(F.avg(name).alias(name) for name in LIVE_MEASURES)
-            )
-            self.averages.replace(touched, averages)
+        checked = IdCheck.of(batch, self.phases, "game_id").flag(batch)
+        known = checked.where("game_id_known").drop("game_id_known")
+        lines = materialize(lookup_labels(known, self.phases, ["game_id"]), "zstd")
+        self.versions.merge(lines, VERSION_ORDER)
+        # A revision can move a game to another team, so all of the player's teams are recomputed.
+        touched = materialize(lines.select("player_id", *PHASE).distinct())
+        counting = Sieve.of(touched, touched.columns).caught(self.versions.around(touched))
+        averages = counting.groupBy(*LIVE_AVERAGES.key).agg(
+            F.count("*").alias("games"), *(F.avg(name).alias(name) for name in LIVE_MEASURES)
+        )
+        self.averages.replace(touched, keep_keys(averages, touched, touched.columns))
 
     def result(self) -> DataFrame:
         return self.averages.read()
