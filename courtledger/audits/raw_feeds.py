@@ -12,6 +12,7 @@ from courtledger.operators.aggregates import value_counts
 from courtledger.operators.checks import any_null, dangling_keys, key_violations
 from courtledger.operators.joins import union_all
 from courtledger.operators.ranking import top_key_counts
+from courtledger.operators.sieves import Sieve
 from courtledger.plans.league import League, Source
 from courtledger.plans.staging import is_too_long
 from courtledger.schemas import BOX_SCORE_FILE, CORRECTIONS, GAME_FILE, PLAYER_IDS, SEASONS, TEAM_FILE, Table
@@ -46,12 +47,15 @@ def primary_key_violations(spark: SparkSession, source: Source) -> DataFrame:
 
 def foreign_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Ids in the feeds that point to no team, game, player or box score, with the rows that hold them."""
-    return union_all(
-        dangling_keys(League.of(spark, source).feed(child), League.of(spark, source).feed(parent), mapping).select(
-            F.lit(name).alias("check_name"), *_key_parts(list(mapping)), "child_rows"
-        )
-        for name, (child, parent, mapping) in FEED_LINKS.items()
-    )
+    league, reports = League.of(spark, source), []
+    for name, (child, parent, mapping) in FEED_LINKS.items():
+        children, parents, key = league.feed(child), league.feed(parent), list(mapping.values())
+        if parent == BOX_SCORE_FILE:
+            # Nearly every row has a key of its own, and only the few that a child names need to be collected.
+            parents = Sieve.of(children.select(*mapping).toDF(*key), key).caught(parents)
+        dangling = dangling_keys(children, parents, mapping)
+        reports.append(dangling.select(F.lit(name).alias("check_name"), *_key_parts(list(mapping)), "child_rows"))
+    return union_all(reports)
 
 
 def offending_values(raw: DataFrame, table: Table) -> DataFrame:
