@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger import schemas
-from courtledger.operators.cleaning import REASON, fill_sentinel, rejected
-from courtledger.operators.joins import IdCheck, broadcast_if_small, equi_join, join_known
+from courtledger.operators.cleaning import REASON, rejected
+from courtledger.operators.joins import IdCheck, broadcast_if_small, is_small, join_known
 from courtledger.operators.layout import spread
+from courtledger.operators.sieves import Sieve
 from courtledger.plans import box_scores
 from courtledger.plans.feeds import delivered_feed, landed_feed
 from courtledger.plans.games import clean_games, labelled_headers
@@ -132,7 +133,7 @@ class League:
     def game_log(self) -> DataFrame:
         """The clean box scores, each with all columns of its game."""
         versions, games, *checks = self._measured(self._versions, self._games, self._check_players, self._check_teams)
-        known = box_scores.with_known_ids(versions.settled(), checks)
+        known = box_scores.with_known_ids(self._settled_for(versions, games), checks)
         return box_scores.unpack_versions(join_known(known, games, "game_id"))
 
     @cached_property
@@ -142,7 +143,7 @@ class League:
 
     @cached_property
     def season_stats(self) -> DataFrame:
-        return self._season_stats(self._versions)
+        return self._season_stats(self._versions, self.games)
 
     def games_of(self, seasons: Sequence[str]) -> DataFrame:
         return self.games.where(F.col("season").isin(*seasons))
@@ -153,13 +154,13 @@ class League:
         def versions() -> box_scores.Versions:
             phases = self.calendar.where(F.col("season").isin(*seasons))
             dated = labelled_headers(self.staged_games, phases).dropna(subset="season").select("game_id")
-            return self._versions(broadcast_if_small(dated, self.raw(schemas.LANDED_GAMES)))
+            return self._versions(Sieve.of(dated, ["game_id"]))
 
-        return self._season_stats(versions)
+        return self._season_stats(versions, self.games_of(seasons))
 
-    def _season_stats(self, lines: Callable[[], box_scores.Versions]) -> DataFrame:
-        versions, games = self._measured(lines, partial(self._games, "game_id", *schemas.PHASE))
-        labelled = join_known(versions.settled(), games, "game_id")
+    def _season_stats(self, lines: Callable[[], box_scores.Versions], games: DataFrame) -> DataFrame:
+        versions, phases = self._measured(lines, partial(self._games, games.select("game_id", *schemas.PHASE)))
+        labelled = join_known(self._settled_for(versions, phases), phases, "game_id")
         averages = season_averages(box_scores.unpack_versions(labelled), self.teams)
         # Player and team are grouping keys, so unknown ones can be dropped from the far smaller result.
         return join_known(averages, self.players.select("player_id"), "player_id")
@@ -168,14 +169,16 @@ class League:
         """Run steps that each measure a feed side by side."""
         return run_together(self.corrections.sparkSession, *steps)
 
-    def _versions(self, game_ids: DataFrame | None = None) -> box_scores.Versions:
-        raw = self.raw(schemas.LANDED_BOX_SCORES)
-        if game_ids is not None:
-            raw = equi_join(fill_sentinel(raw, ["game_id"]), game_ids, ["game_id"], "left_semi")
-        return box_scores.Versions(box_scores.narrow_lines(raw), self.corrections, self.box_score_ids)
+    def _versions(self, games: Sieve = Sieve(["game_id"])) -> box_scores.Versions:
+        lines = games.caught(box_scores.narrow_lines(self.raw(schemas.LANDED_BOX_SCORES)))
+        return box_scores.Versions(lines, self.corrections, self.box_score_ids)
+
+    def _settled_for(self, versions: box_scores.Versions, games: DataFrame) -> DataFrame:
+        """Lines that a join with ``games`` will shuffle are spared the shuffle by key, so most move only once."""
+        return versions.settled(sift=not is_small(games, self.raw(schemas.LANDED_GAMES)))
 
-    def _games(self, *columns: str) -> DataFrame:
-        return broadcast_if_small(self.games.select(*columns or "*"), self.raw(schemas.LANDED_GAMES))
+    def _games(self, games: DataFrame | None = None) -> DataFrame:
+        return broadcast_if_small(self.games if games is None else games, self.raw(schemas.LANDED_GAMES))
 
     def _check_players(self) -> IdCheck:
         return IdCheck.of(self.box_score_ids, self.players, "player_id", self.raw(schemas.PLAYER_PAYLOADS))
