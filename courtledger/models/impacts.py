@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions.numbers import measure
-from courtledger.operators.joins import join_known, union_all
+from courtledger.operators.joins import broadcast_if_small, delete_keys, lookup_join, union_all
 from courtledger.operators.linear import conjugate_gradient
 from courtledger.plans.games import scored, with_own_side
 from courtledger.plans.league import League, Source
-from courtledger.session import run_together
+from courtledger.session import session_settings, unsorted_writes
+from courtledger.sources.commits import BY_GAME
 from courtledger.sources.workspace import materialize, materialize_by
 
 GAME_MINUTES = 48
 IMPACT_PENALTY = 20.0
+# A join on a block and one more column may use the buckets by block.
+_JOIN_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def player_impacts(game_log: DataFrame, tolerance: float = 1e-4) -> DataFrame:
@@ -25,7 +28,8 @@ def player_impacts(game_log: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     one more unknown, under a null id and without a penalty. The loss ends within the relative ``tolerance``
     of the least possible.
     """
-    design = _design_matrix(game_log)
+    entries, edges = _design_matrix(game_log)
+    design = union_all([entries, edges])
     penalty = F.when(F.isnotnull("player_id"), IMPACT_PENALTY).otherwise(0.0)
     system = materialize(
         design.groupBy("player_id").agg(
@@ -37,22 +41,24 @@ def player_impacts(game_log: DataFrame, tolerance: float = 1e-4) -> DataFrame:
         )
     )
 
-    # Bucketed both ways, the matrix stays in place and only vectors move. The home edge would be a hot key.
-    by_player, by_game = run_together(
-        design.sparkSession,
-        lambda: materialize_by(design.dropna(subset="player_id"), ["player_id"]),
-        lambda: materialize_by(design, ["game_id"]),
-    )
+    # The matrix stays in place. What moves is one value per player of a block and one per side of a game.
+    rosters = materialize_by(entries.select("block", "player_id").distinct(), ["player_id"])
 
     def multiply(vector: DataFrame) -> DataFrame:
         edge = vector.where(F.isnull("player_id")).agg(F.max("value")).scalar()
-        terms = by_player.join(vector, "player_id", "left")
-        margins = terms.groupBy("game_id").agg(F.expr("sum(weight * value) AS margin"))
+        values = rosters.join(vector, "player_id", "left").repartition("block")
+        terms = entries.join(values.hint("shuffle_hash"), ["block", "player_id"], "left")
+        sides = terms.groupBy("block", "game_id").agg(F.expr("sum(weight * value) AS margin"))
+        margins = sides.withColumn("margin", F.sum("margin").over(Window.partitionBy("game_id"))).repartition("block")
         product = (F.col("weight") * (F.col("margin") + edge)).alias("product")
-        fitted = by_game.join(margins, "game_id", "left").select("player_id", product)
-        return fitted.unionByName(vector.select("player_id", (penalty * F.col("value")).alias("product")))
-
-    solved = conjugate_gradient(system, ["player_id"], multiply, _loss_is_within(tolerance, system))
+        fitted = entries.join(margins.hint("shuffle_hash"), ["block", "game_id"], "left").select("player_id", product)
+        # The home edge has weight 1 in every game, so its row of the equations is the total weight of each unknown.
+        weighted = lookup_join(vector, system.select("player_id", "total_weight"), ["player_id"])
+        of_edge = weighted.agg(F.expr("sum(total_weight * value) AS product")).dropna()
+        return union_all([fitted, of_edge, vector.select("player_id", (penalty * F.col("value")).alias("product"))])
+
+    with session_settings(game_log.sparkSession, _JOIN_WITHIN_BLOCKS):
+        solved = conjugate_gradient(system, ["player_id"], multiply, _loss_is_within(tolerance, system))
     home_edge = solved.where(F.isnull("player_id")).agg(F.max("solution")).first()[0]
     return solved.join(system, "player_id").select(
         "player_id", "games", F.col("solution").alias("impact"), F.lit(home_edge).cast("double").alias("home_edge")
@@ -64,25 +70,26 @@ def adjusted_plus_minus(spark: SparkSession, source: Source) -> DataFrame:
     return player_impacts(League.of(spark, source).game_log)
 
 
-def _design_matrix(game_log: DataFrame) -> DataFrame:
-    """The entries of the regression: game, player and ``weight``, with the game's ``home_margin``.
+def _design_matrix(game_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries of the players and of the home edge: game, player and ``weight``, with the game's ``home_margin``.
 
     A weight is the share of the game that was played, negative for the visitor. Games count only if both
     teams have minutes, and each has one more entry, of weight 1, for the home edge.
+
+    The players' entries are bucketed by ``block``: a team in a run of games, where the same few players recur.
     """
     sign = F.when(F.col("at_home"), 1).otherwise(-1)
     on_court = with_own_side(scored(game_log)).where(measure("mins") > 0)
     weight, home_margin = sign * measure("mins") / GAME_MINUTES, sign * F.col("margin")
-    entries = materialize(
-        on_court.select("game_id", "player_id", weight.alias("weight"), home_margin.alias("home_margin"))
-    )
-    games = materialize(
-        entries.groupBy("game_id", "home_margin")
-        .agg(((F.min("weight") < 0) & (F.max("weight") > 0)).alias("both_sides"))
-        .where("both_sides")
-        .select("game_id", "home_margin", F.lit(1.0).alias("weight"))
-    )
-    return materialize(union_all([join_known(entries, games.select("game_id"), "game_id"), games]))
+    block = F.hash("team_id", BY_GAME.of_row())
+    columns = block.alias("block"), weight.alias("weight"), home_margin.alias("home_margin")
+    with unsorted_writes(game_log.sparkSession):
+        entries = materialize_by(on_court.select("game_id", "player_id", *columns), ["block"], compression="zstd")
+    both_sides = ((F.min("weight") < 0) & (F.max("weight") > 0)).alias("both_sides")
+    games = materialize(entries.groupBy("game_id", "home_margin").agg(both_sides))
+    one_sided = broadcast_if_small(games.where("NOT both_sides").select("game_id"))
+    edges = games.where("both_sides").select("game_id", "home_margin", F.lit(1.0).alias("weight"))
+    return delete_keys(entries, one_sided, ["game_id"]), edges
 
 
 def _loss_is_within(tolerance: float, system: DataFrame) -> Column:
