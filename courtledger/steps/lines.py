@@ -9,13 +9,14 @@ from courtledger.functions.text import MISSING
 from courtledger.operators import aggregates, checks
 from courtledger.operators.cleaning import nullify_when
 from courtledger.operators.corrections import delete_corrections
-from courtledger.operators.joins import delete_keys, lookup_join, orphan_keys
+from courtledger.operators.joins import broadcast_if_small, delete_keys, lookup_join, orphan_keys
 from courtledger.operators.ranking import preview
 from courtledger.plans.box_scores import COLUMNS, published_ratio
 from courtledger.plans.league import League, Source
 from courtledger.plans.seasons import AVERAGED, leaderboard
 from courtledger.plans.tables import normalize_box_scores
 from courtledger.schemas import BOX_SCORE_FILE, BOX_SCORE_KEY, MEASURES, PHASE, SEASON_STATS, SHOTS
+from courtledger.sources.workspace import materialize
 
 
 def incomplete_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,7 +74,8 @@ def unknown_player_ids(spark: SparkSession, source: Source) -> DataFrame:
 
 def lines_of_known_players(spark: SparkSession, source: Source) -> DataFrame:
     """The narrowed lines left when those of unknown players are deleted."""
-    return delete_keys(narrowed_lines(spark, source), unknown_player_ids(spark, source), ["player_id"])
+    unknown = broadcast_if_small(materialize(unknown_player_ids(spark, source)))
+    return delete_keys(narrowed_lines(spark, source), unknown, ["player_id"])
 
 
 def lines_with_abbreviation(spark: SparkSession, source: Source) -> DataFrame:
