@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.dates import text_to_date
 from courtledger.functions.numbers import height_inches, leading_number
-from courtledger.functions.text import MISSING
+from courtledger.functions.text import MISSING, pack, unpack
 from courtledger.incremental.history import profile_versions
-from courtledger.operators.joins import equi_join, lookup_join
+from courtledger.operators.joins import broadcast_if_small, equi_join, lookup_join
+from courtledger.operators.layout import with_columns_once
 from courtledger.plans.league import League, Source
 from courtledger.schemas import BOX_SCORE_KEY, MEASURES, SHOTS, Field, Table, text, typed
 from courtledger.sources.catalog import Database
@@ -54,17 +55,19 @@ def analysis_rows(game_log: DataFrame, teams: DataFrame, history: DataFrame) ->
         leading_number(F.col("weight")).alias("weight"),
         text_to_date(F.col("birthdate")).alias("born"),
     )
-    named = lookup_join(game_log, materialize(teams.select("team_id", "abbreviation")), ["team_id"])
     at_home, away = (F.col("team_id") == F.col(side) for side in ("home_team_id", "visitor_team_id"))
     opponent = F.when(at_home, F.col("visitor_team_id")).otherwise(F.col("home_team_id"))
     derived = {
         "opponent_id": F.when(at_home != away, opponent),
         "at_home": F.when(at_home != away, at_home),
         "age_days": F.datediff("game_date_est", "born"),
-        **{name: leading_number(F.col(name)) for name in _COUNTS},
+        **{name: leading_number(F.get("cells", at)) for at, name in enumerate(_COUNTS)},
     }
-    profiled = equi_join(named, materialize(profiles), ["player_id"], "left", valid)
-    return conform(profiled.withColumns(derived), ANALYSIS_TABLE)
+    # The measures pass the shuffle by player as one text, and a hash join spares them the sorting.
+    packed = with_columns_once(game_log, counts=pack(*_COUNTS)).drop(*MEASURES)
+    profiled = equi_join(packed, materialize(profiles).hint("shuffle_hash"), ["player_id"], "left", valid)
+    named = lookup_join(profiled, broadcast_if_small(materialize(teams.select("team_id", "abbreviation"))), ["team_id"])
+    return conform(with_columns_once(named, cells=unpack(F.col("counts"))).withColumns(derived), ANALYSIS_TABLE)
 
 
 def export_analysis_table(spark: SparkSession, source: Source, database: Database | None = None) -> DataFrame:
