@@ -8,6 +8,7 @@ quote open are then joined with their successors, and only if that gives a compl
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,7 +98,8 @@ def _scan_records(spark: SparkSession, path: str, min_fields: int, max_lines: in
     scanned, line = text_lines(spark.read.text(path, lineSep="\n")), F.col("line_text")
     tested = with_columns_once(scanned, well_quoted=csv_lines.is_well_quoted(line))
     opens = ~F.col("well_quoted") & csv_lines.ends_in_quotes(line)
-    lines = number_lines(tested.withColumns({"opens": opens, "closes": csv_lines.closes_quotes(line)}), materialize)
+    marked = tested.withColumns({"opens": opens, "closes": csv_lines.closes_quotes(line)})
+    lines = number_lines(marked, partial(materialize, compression="zstd"))
 
     one_line_file = F.when((F.col("line_no") == 1) & line.contains("\r"), F.col("file_path"))
     any_open, unsplit = lines.agg(F.bool_or("opens"), F.min(one_line_file)).first()
