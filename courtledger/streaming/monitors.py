@@ -12,6 +12,7 @@ from courtledger.plans.box_scores import pack_versions, published_form
 from courtledger.plans.staging import is_too_long
 from courtledger.schemas import BOX_SCORE_FILE, BOX_SCORE_KEY, LANDED_AT, Field, Table, text, typed
 from courtledger.sources.commits import BY_GAME, MAX_CHANGES, AppendTable, KeyedTable
+from courtledger.sources.workspace import materialize
 from courtledger.streaming.runtime import StreamJob
 
 SIGHTINGS = Table("sightings", (*text("game_id player_id"), Field("digest", "binary"), LANDED_AT))
@@ -165,7 +166,9 @@ class FeedHealth(StreamJob):
     def store_batch(self, batch: DataFrame, number: int) -> None:
         per_game = batch.groupBy("game_id", "day").agg(F.count("*").alias("lines"), F.count_if("fits").alias("staged"))
         staged, is_late = F.col("staged"), F.datediff("day", "game_date_est") > LATE_AFTER_DAYS
-        dated = lookup_join(per_game, self.game_dates, ["game_id"])
+        counted = materialize(per_game, "zstd")
+        # Without the pick, every batch would shuffle and sort the whole game table once that outgrows a broadcast.
+        dated = lookup_join(counted, pick_keys(self.game_dates, counted, ["game_id"]), ["game_id"])
         self.days.put(
             dated.groupBy("day").agg(
                 F.lit(number).cast("bigint").alias("batch"),
