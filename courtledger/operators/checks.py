@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courtledger.functions.numbers import integer_prefix
 from courtledger.functions.text import exceeds_widths
 from courtledger.operators.aggregates import count_by_key
-from courtledger.operators.joins import union_all
+from courtledger.operators.joins import union_all, unmatched_groups
 from courtledger.schemas import Table
 
 
@@ -40,8 +40,8 @@ def dangling_keys(child: DataFrame, parent: DataFrame, mapping: Mapping[str, str
     ``mapping`` pairs child columns with parent columns. Both sides are reduced to distinct keys first.
     """
     key = list(mapping)
-    parents = parent.select(*mapping.values()).toDF(*key).distinct()
-    return count_by_key(child.dropna(subset=key), key, "child_rows").join(parents, key, "left_anti")
+    parents = parent.select(*mapping.values()).toDF(*key)
+    return unmatched_groups(count_by_key(child.dropna(subset=key), key, "child_rows"), parents, key)
 
 
 def null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

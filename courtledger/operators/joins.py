@@ -61,7 +61,7 @@ class IdCheck(NamedTuple):
         known = parent.select(column)
         if _allows_broadcasts(known) and is_small(known, source):
             return cls(column, F.broadcast(known), lists_known=True)
-        unknown = materialize(delete_keys(child.select(column).distinct(), known, [column]))
+        unknown = materialize(unmatched_groups(child.select(column).distinct(), known, [column]))
         return cls(column, F.broadcast(unknown) if is_small(unknown) else unknown, lists_known=False)
 
     def flag(self, rows: DataFrame) -> DataFrame:
@@ -118,6 +118,15 @@ def delete_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFra
     return equi_join(rows, keys.select(*key).distinct(), key, "left_anti")
 
 
+def unmatched_groups(groups: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like :func:`delete_keys`, for the result of an aggregation by the key.
+
+    Catalyst moves an anti join below the aggregation, where it shuffles every input row. An outer join stays above.
+    """
+    known = unused_name(groups, "known")
+    return flag_known(groups, keys.select(*key).distinct(), key, known).where(~F.col(known)).drop(known)
+
+
 def orphan_keys(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct non-null keys of ``child`` that ``parent`` lacks. A null parent key hides nothing."""
     return delete_keys(child.select(*key).dropna().distinct(), parent, key)
