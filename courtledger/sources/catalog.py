@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtledger.operators.cleaning import REASON
+from courtledger.operators.cleaning import REASON, nullify_when
 from courtledger.schemas import Table
 from courtledger.session import unsorted_writes
 from courtledger.sources import filesystem as files
@@ -281,11 +281,13 @@ def _append(rows: DataFrame, folder: str, partitioned_by: str | None, *outer: st
         rows, outer = rows.withColumn(PART, _part(F.col(partitioned_by))), (*outer, PART)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     with unsorted_writes(rows.sparkSession):
-        writer.partitionBy(*outer).parquet(folder, "append")
+        writer.option("compression", "zstd").partitionBy(*outer).parquet(folder, "append")
 
 
 def _append_sides(judged: DataFrame, folder: str, table: Table) -> None:
-    _append(judged.withColumn("kept", F.col(REASON).isNull()), folder, table.partitioned_by, "kept")
+    """Both sides share one layout. Columns that only the quarantine shows, such as line numbers, are filled there."""
+    kept, quarantine_only = F.col(REASON).isNull(), [name for name in judged.columns if name not in table.columns]
+    _append(nullify_when(judged, kept, quarantine_only).withColumn("kept", kept), folder, table.partitioned_by, "kept")
 
 
 def _ddl_of(rows: DataFrame) -> str:
