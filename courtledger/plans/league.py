@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger import schemas
-from courtledger.operators.cleaning import REASON, rejected
+from courtledger.operators.cleaning import rejected
 from courtledger.operators.joins import IdCheck, broadcast_if_small, is_small, join_known
-from courtledger.operators.layout import spread
+from courtledger.operators.layout import spread, with_columns_once
 from courtledger.operators.sieves import Sieve
 from courtledger.plans import box_scores
 from courtledger.plans.feeds import delivered_feed, landed_feed
@@ -80,7 +80,7 @@ class League:
     def unstaged_box_scores(self) -> DataFrame | None:
         """The raw lines that staging rejects, with the ``reason``."""
         raw = self.raw(schemas.LANDED_BOX_SCORES)
-        return rejected(raw.withColumn(REASON, staging_reason(raw, schemas.BOX_SCORE_FILE)))
+        return rejected(with_columns_once(raw, reason=staging_reason(raw, schemas.BOX_SCORE_FILE)))
 
     @cached_property
     def packed_box_scores(self) -> DataFrame:

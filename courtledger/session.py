@@ -6,7 +6,7 @@ import os
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -18,9 +18,12 @@ _changing_settings = threading.RLock()
 
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 OPEN_FILES = 64
-# For each session that is in an unsorted write: how many are running, and its own setting.
-_unsorted_writes: dict[str, tuple[int, str | None]] = {}
-_counting_writes = threading.Lock()
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+# The JVM only interprets methods of more bytes, which rows of 29 text columns can reach.
+COMPILED_METHOD_BYTES = 8000
+# For each session and setting that threads share: how many hold it, and the session's own value.
+_shared_settings: dict[tuple[str, str], tuple[int, str | None]] = {}
+_counting_holders = threading.Lock()
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,8 +35,7 @@ SETTINGS = {
     # Most jobs share the cleaning stages. With stable names, their generated classes are compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM only interprets longer methods, which rows of 29 text columns can reach.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    METHOD_LIMIT_SETTING: str(COMPILED_METHOD_BYTES),
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A task writes to a few partition folders at once, instead of sorting its rows by them first.
@@ -79,28 +81,38 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(name, value)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let tasks write to several partition folders at once. By default each first sorts, and spills, all its rows."""
+    return _shared_setting(spark, OPEN_FILES_SETTING, OPEN_FILES, max)
+
+
+def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep generated code short enough for the JVM to compile. By default a stage over wide rows is interpreted."""
+    return _shared_setting(spark, METHOD_LIMIT_SETTING, COMPILED_METHOD_BYTES, min)
+
+
 @contextmanager
-def unsorted_writes(spark: SparkSession) -> Iterator[None]:
-    """Let tasks write to several partition folders at once. By default each first sorts, and spills, all its rows.
+def _shared_setting(spark: SparkSession, name: str, value: int, choose: Callable[[int, int], int]) -> Iterator[None]:
+    """Apply ``value`` or the session's own, as ``choose`` decides.
 
     Unlike with :func:`session_settings`, threads do not wait for each other. The last one restores the setting.
     """
-    session = spark._jsparkSession.sessionUUID()
-    with _counting_writes:
-        running, before = _unsorted_writes.get(session) or (0, spark.conf.get(OPEN_FILES_SETTING, None))
-        spark.conf.set(OPEN_FILES_SETTING, str(max(OPEN_FILES, int(before or 0))))
-        _unsorted_writes[session] = running + 1, before
+    held = spark._jsparkSession.sessionUUID(), name
+    with _counting_holders:
+        holders, before = _shared_settings.get(held) or (0, spark.conf.get(name, None))
+        spark.conf.set(name, str(choose(value, int(before or value))))
+        _shared_settings[held] = holders + 1, before
     try:
         yield
     finally:
-        with _counting_writes:
-            running, _ = _unsorted_writes.pop(session)
-            if running > 1:
-                _unsorted_writes[session] = running - 1, before
+        with _counting_holders:
+            holders, _ = _shared_settings.pop(held)
+            if holders > 1:
+                _shared_settings[held] = holders - 1, before
             elif before is None:
-                spark.conf.unset(OPEN_FILES_SETTING)
+                spark.conf.unset(name)
             else:
-                spark.conf.set(OPEN_FILES_SETTING, before)
+                spark.conf.set(name, before)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from courtledger.operators.cleaning import REASON, nullify_when
 from courtledger.schemas import Table
-from courtledger.session import unsorted_writes
+from courtledger.session import short_methods, unsorted_writes
 from courtledger.sources import filesystem as files
 from courtledger.sources.landed import conform
 from courtledger.sources.workspace import scratch_folder
@@ -280,7 +280,7 @@ def _append(rows: DataFrame, folder: str, partitioned_by: str | None, *outer: st
     if partitioned_by:
         rows, outer = rows.withColumn(PART, _part(F.col(partitioned_by))), (*outer, PART)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    with unsorted_writes(rows.sparkSession):
+    with unsorted_writes(rows.sparkSession), short_methods(rows.sparkSession):
         writer.option("compression", "zstd").partitionBy(*outer).parquet(folder, "append")
 
 

@@ -19,7 +19,7 @@ from courtledger.operators.joins import delete_keys, keep_keys
 from courtledger.operators.sieves import Sieve, pick_keys
 from courtledger.operators.versions import latest_per_key
 from courtledger.schemas import PHASE, Field, Table
-from courtledger.session import unsorted_writes
+from courtledger.session import short_methods, unsorted_writes
 from courtledger.sources.filesystem import discard, matching_paths, new_path
 from courtledger.sources.landed import inline_table
 
@@ -157,7 +157,7 @@ class _CommittedTable:
         return placed.hint("rebalance", _PART) if self.partitioning.columns and not in_place else placed
 
     def _commit(self, placed: DataFrame, number: int, kind: str) -> None:
-        with unsorted_writes(placed.sparkSession):
+        with unsorted_writes(placed.sparkSession), short_methods(placed.sparkSession):
             self.log.write(placed, number, kind, partitionBy=_PART, compression="zstd")
 
     def _longer_than(self, limit: int) -> list[list[Commit]]:
