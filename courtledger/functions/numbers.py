@@ -50,7 +50,9 @@ def measures(names: Iterable[str]) -> list[Column]:
 def integer_prefix(text: Column) -> Column:
     """The signed digits that ``text`` starts with: ``'3.9'`` is 3. No digits is 0, and null stays null."""
     digits = F.regexp_extract(text, _LEADING_INTEGER, 0)
-    return F.when(digits == "", 0).otherwise(digits.try_cast("bigint"))
+    # Most counts have a single digit, which can be read without matching a pattern.
+    one_digit = (F.octet_length(text) == 3) & text.endswith(".0") & text.between("0.0", "9.0")
+    return F.when(one_digit, F.ascii(text) - ord("0")).when(digits == "", 0).otherwise(digits.try_cast("bigint"))
 
 
 def is_int_sized(text: Column) -> Column:

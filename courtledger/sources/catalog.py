@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtledger.operators.cleaning import REASON, nullify_when
-from courtledger.schemas import Table
+from courtledger.schemas import MEASURES, Table
 from courtledger.session import short_methods, unsorted_writes
 from courtledger.sources import filesystem as files
 from courtledger.sources.landed import conform
@@ -280,10 +280,18 @@ def _append(rows: DataFrame, folder: str, partitioned_by: str | None, *outer: st
     if partitioned_by:
         rows, outer = rows.withColumn(PART, _part(F.col(partitioned_by))), (*outer, PART)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer = writer.options(**_unread_statistics(rows))
     with unsorted_writes(rows.sparkSession), short_methods(rows.sparkSession):
         writer.option("compression", "zstd").partitionBy(*outer).parquet(folder, "append")
 
 
+def _unread_statistics(rows: DataFrame) -> dict[str, str]:
+    """Options that spare Parquet some work on every cell. The lowest and highest *text* of a measure prune nothing."""
+    measures = (name for name, data_type in rows.dtypes if name in MEASURES and data_type == "string")
+    ranges = (f"parquet.column.statistics.enabled#{name}" for name in measures)
+    return dict.fromkeys(["parquet.size.statistics.enabled", *ranges], "false")
+
+
 def _append_sides(judged: DataFrame, folder: str, table: Table) -> None:
     """Both sides share one layout. Columns that only the quarantine shows, such as line numbers, are filled there."""
     kept, quarantine_only = F.col(REASON).isNull(), [name for name in judged.columns if name not in table.columns]
