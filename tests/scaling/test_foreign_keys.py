@@ -18,3 +18,11 @@ def test_rows_are_reduced_to_their_keys_before_they_meet_a_large_parent(spark):
         assert traffic.run(dangling) == [("2", 1000)]
         assert traffic.run(dangling.select(F.lit("broken"))) == [("broken",)]
     assert traffic.rows_with("game_id") < FEW
+
+
+def test_the_join_stays_above_the_aggregation_when_spark_guesses_the_parent_small(spark):
+    child = materialize(tuples(spark, "game_id string", [("1",), ("2",), ("2",)]))
+    dangling = dangling_keys(child, materialize(tuples(spark, "id string", [("1",)])), {"game_id": "id"})
+    plan = dangling._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("count(1)")
+    assert dangling.collect() == [("2", 2)]
