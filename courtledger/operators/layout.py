@@ -17,6 +17,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def pin_splits(scanned: DataFrame) -> DataFrame:
+    """Make every action read the files of a scan in the same splits and order, without storing its rows.
+
+    Spark otherwise cuts the splits anew for each action, by the settings and cores of that moment. The rows pass
+    through their RDD, within the JVM, so later filters and projections no longer reach the files.
+    """
+    spark, frame = scanned.sparkSession, scanned._jdf
+    pinned = spark._jsparkSession.internalCreateDataFrame(frame.queryExecution().toRdd(), frame.schema(), False)
+    return DataFrame(pinned, spark)
+
+
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A test that holds for every key with enough rows to fill a shuffle partition; None if there is no such key.
 

@@ -3,19 +3,18 @@
 Spark's own reader either splits a file and breaks quoted line breaks, or reads it in one task and lets an unclosed
 quote swallow the lines after it. Here every file is read line by line in splits. Only the few lines that leave a
 quote open are then joined with their successors, and only if that gives a complete, well-quoted record.
+
+Only those lines are stored. All others are read from the files, which must stay unchanged while the rows are in use.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions import csv_lines
 from courtledger.operators.joins import broadcast_if_small, equi_join, lookup_join
-from courtledger.operators.layout import with_columns_once
+from courtledger.operators.layout import pin_splits, with_columns_once
 from courtledger.schemas import Table
 from courtledger.sources.workspace import materialize
 
@@ -29,6 +28,7 @@ DIALECT = {
 }
 RECORD_FAULT, FAULTY_RECORD = "record_fault", "faulty_record"
 _SPLIT = ["file_path", "file_block_start"]
+_SPAN = ["file_path", "line_no", "first", "last"]
 
 
 def scan_csv(spark: SparkSession, path: str, table: Table, max_record_lines: int = 1000) -> DataFrame:
@@ -79,57 +79,84 @@ def text_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_no`` within the file, and ``position`` within all, to :func:`text_lines` in the order of their scan.
 
-    Only one row per split passes through a window, so large files stay spread over tasks. Spark may cut other splits
-    for a later action, so a result that several use needs a ``store`` step, such as ``materialize``.
+    Only one row per split passes through a window, so large files stay spread over tasks.
     """
-    counted = store(lines.withColumn("row", F.monotonically_increasing_id()))
-    splits = counted.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+    counted = lines.withColumn("row", F.monotonically_increasing_id())
+    return _numbered(counted, _split_shifts(counted, F.count("*")))
+
+
+def _split_shifts(rows: DataFrame, line_count: Column) -> DataFrame:
+    """For each split, what to add to the ``row`` of a line to get its ``line_no`` and its ``position``."""
+    splits = rows.groupBy(*_SPLIT).agg(line_count.alias("lines"), F.max("row").alias("last_row"))
     spans = {"line_no": Window.partitionBy("file_path").orderBy(*_SPLIT), "position": Window.orderBy(*_SPLIT)}
     shifts = ((F.sum("lines").over(span) - F.col("last_row")).alias(name) for name, span in spans.items())
-    shifted = lookup_join(counted, store(splits.select(*_SPLIT, *shifts)), _SPLIT)
-    return shifted.withColumns({name: F.col(name) + F.col("row") for name in spans}).drop("row", "file_block_start")
+    return splits.select(*_SPLIT, *shifts)
+
+
+def _numbered(rows: DataFrame, shifts: DataFrame) -> DataFrame:
+    numbers = {name: F.col(name) + F.col("row") for name in ("line_no", "position")}
+    return lookup_join(rows, shifts, _SPLIT).withColumns(numbers).drop("row", "file_block_start")
 
 
 def _scan_records(spark: SparkSession, path: str, min_fields: int, max_lines: int) -> DataFrame:
     """Each non-empty ``record``, the header included, with where it starts and whether it is ``well_quoted``."""
     scanned, line = text_lines(spark.read.text(path, lineSep="\n")), F.col("line_text")
-    tested = with_columns_once(scanned, well_quoted=csv_lines.is_well_quoted(line))
-    opens = ~F.col("well_quoted") & csv_lines.ends_in_quotes(line)
-    marked = tested.withColumns({"opens": opens, "closes": csv_lines.closes_quotes(line)})
-    lines = number_lines(marked, partial(materialize, compression="zstd"))
-
-    one_line_file = F.when((F.col("line_no") == 1) & line.contains("\r"), F.col("file_path"))
-    any_open, unsplit = lines.agg(F.bool_or("opens"), F.min(one_line_file)).first()
+    counted = pin_splits(scanned.withColumn("row", F.monotonically_increasing_id()))
+    tally = materialize(_tally_lines(counted), "zstd")
+    shifts = F.broadcast(materialize(_split_shifts(tally, F.sum("lines")), "zstd"))
+    lines = _numbered(counted, shifts)
+
+    returns = _numbered(tally.withColumn("row", F.col("first_return")), shifts)
+    one_line_file = F.when(F.col("line_no") == 1, F.col("file_path"))
+    any_open, unsplit = returns.agg(F.bool_or("opens"), F.min(one_line_file)).first()
     if unsplit:
         raise ValueError(f"{unsplit} ends its lines with bare carriage returns; use line feeds")
-    records = lines.select("file_path", "line_no", "position", line.alias("record"), "well_quoted")
+    records = lines.select("file_path", "line_no", "position", line.alias("record"))
+    records = records.withColumn("well_quoted", csv_lines.is_well_quoted(F.col("record")))
     if any_open:
-        joined = materialize(_first_come(_joined_records(lines, min_fields, max_lines)))
-        taken = joined.select(F.explode(F.sequence("position", "last")).alias("position"))
+        parts = materialize(_spanned_lines(lines, _numbered(tally.where("opens OR closes"), shifts), max_lines), "zstd")
+        joined = materialize(_first_come(_joined_records(parts, min_fields)), "zstd")
+        taken = parts.join(joined.select(F.col("position").alias("first")), "first", "left_semi").select("position")
         single = equi_join(records, broadcast_if_small(taken), ["position"], "left_anti")
         records = single.unionByName(joined.drop("last").withColumn("well_quoted", F.lit(True)))
     return records.where(F.col("record") != "")
 
 
-def _joined_records(lines: DataFrame, min_fields: int, max_lines: int) -> DataFrame:
-    """The sound records that run from a line which opens a quote to the ``last``, the next one that closes it."""
-    position, span = F.col("position"), ["file_path", "line_no", "first", "last"]
+def _tally_lines(counted: DataFrame) -> DataFrame:
+    """One group for each line that ``opens`` or ``closes`` a quote, and one for all the other lines of a split.
+
+    A group has its number of ``lines``, its last ``row``, and in ``first_return`` the first with a carriage return.
+    """
+    line, row = F.col("line_text"), F.col("row")
+    opens = ~csv_lines.is_well_quoted(line) & csv_lines.ends_in_quotes(line)
+    marked = with_columns_once(counted, opens=opens, closes=csv_lines.closes_quotes(line))
+    groups = marked.groupBy(*_SPLIT, "opens", "closes", F.when(F.expr("opens OR closes"), row).alias("alone"))
+    first_return = F.min(F.when(line.contains("\r"), row)).alias("first_return")
+    return groups.agg(F.count("*").alias("lines"), F.max(row).alias("row"), first_return).drop("alone")
+
+
+def _spanned_lines(lines: DataFrame, marks: DataFrame, max_lines: int) -> DataFrame:
+    """The lines from each ``first`` one that opens a quote to its ``last``, the next one that closes it."""
+    position = F.col("position")
     # A line is also shown to the stretch before its own, so no window needs more than two stretches.
     stretch = F.floor(position / max_lines)
-    marks = lines.where("opens OR closes").withColumn("stretch", F.explode(F.array(stretch, stretch - 1)))
+    marks = marks.withColumn("stretch", F.explode(F.array(stretch, stretch - 1)))
     backwards = Window.partitionBy("file_path", "stretch").orderBy(position.desc())
     closing = F.min(F.when(F.col("closes"), position)).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     spans = marks.withColumn("last", closing).where(F.expr("opens AND line_no > 1") & (F.col("stretch") == stretch))
     spans = spans.where(F.col("last") - position < max_lines).withColumnRenamed("position", "first")
-    wanted = materialize(spans.select(*span)).select("*", F.explode(F.sequence("first", "last")).alias("position"))
+    wanted = materialize(spans.select(*_SPAN)).select("*", F.explode(F.sequence("first", "last")).alias("position"))
+    return lines.select("position", "line_text", "ending").join(broadcast_if_small(wanted), "position")
+
 
-    parts = lines.select("position", "line_text", "ending").join(broadcast_if_small(wanted), "position")
-    text = F.concat("line_text", F.when(position < F.col("last"), F.col("ending")).otherwise(""))
+def _joined_records(parts: DataFrame, min_fields: int) -> DataFrame:
+    """The sound records among those that :func:`_spanned_lines` make up."""
+    text = F.concat("line_text", F.when(F.col("position") < F.col("last"), F.col("ending")).otherwise(""))
     in_order = F.sort_array(F.collect_list(F.struct("position", text.alias("text"))))["text"]
-    joined, record = parts.groupBy(*span).agg(F.array_join(in_order, "").alias("record")), F.col("record")
+    joined, record = parts.groupBy(*_SPAN).agg(F.array_join(in_order, "").alias("record")), F.col("record")
     sound = csv_lines.is_well_quoted(record) & (F.array_size(csv_lines.written_fields(record)) >= min_fields)
     return joined.where(sound).withColumnRenamed("first", "position")
 
